@@ -1,0 +1,101 @@
+"""Running a user's SQL file, written for one library, for many libraries.
+
+The file holds one Spark SQL query over the catalog tables. It may use the parameters
+``:tenant_id`` and ``:since``, and may return any columns.
+"""
+
+import logging
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfsync.functions.text import delimited_line
+from shelfsync.sources.catalog import Catalog
+from shelfsync.sources.schemas import CATALOG_TABLES
+from shelfsync.storage.paths import Location, SharedPath
+
+logger = logging.getLogger(__name__)
+
+# Quoted text and comments are matched too, so that look-alikes inside them stay as they are.
+_TOKEN = re.compile(
+    r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|(?<![\w:]):\w+|;""",
+    re.DOTALL,
+)
+
+
+@dataclass(frozen=True)
+class QueryResult:
+    """What a user's query returns for a set of tenants.
+
+    Attributes:
+        names: The query's column names, which need not be unique.
+        rows: ``tenant_id`` and then the query's columns, as ``value_0``, ``value_1`` and so on.
+    """
+
+    names: list[str]
+    rows: DataFrame
+
+    @property
+    def header(self) -> str:
+        return ",".join(self.names)
+
+    def lines(self) -> DataFrame:
+        """``tenant_id`` and each record as one comma-separated ``line``."""
+        values = map(F.col, self.rows.columns[1:])
+        return self.rows.select("tenant_id", delimited_line(values).alias("line"))
+
+
+def read_query(spark: SparkSession, path: Location) -> str:
+    """The text of a SQL file. A missing file raises ``FileNotFoundError``."""
+    return SharedPath(spark, path).read_bytes().decode("utf-8-sig")
+
+
+def run_query(catalog: Catalog, sql: str, tenants: DataFrame, since: date) -> QueryResult:
+    """Evaluate a query for each tenant in a ``tenant_id`` column.
+
+    The query is joined laterally to the tenants. Spark turns that into ordinary joins, so the
+    tables are scanned once however many tenants there are. Where Spark cannot, because of where
+    ``:tenant_id`` stands, the query is planned once per configured tenant instead.
+    """
+    tables = {
+        name: catalog[name] for name in CATALOG_TABLES if re.search(rf"(?i)\b{name}\b", sql)
+    }
+    tenant_ids = tenants.select(F.col("tenant_id").alias("run_tenant_id")).distinct()
+
+    def for_tenant(tenant_id: int) -> DataFrame:
+        return _over(catalog.spark, tables, _bind(sql, f"({tenant_id:d}L)", since))
+
+    template = for_tenant(0)
+    lateral = f"SELECT * FROM run_tenants, LATERAL {_bind(sql, 'run_tenant_id', since)}"
+    try:
+        rows = _over(catalog.spark, {**tables, "run_tenants": tenant_ids}, lateral)
+    except AnalysisException as error:
+        logger.warning("Running the query once per library: %s", error.getCondition())
+        rows = reduce(
+            DataFrame.union,
+            (for_tenant(tenant).select(F.lit(tenant), "*") for (tenant,) in tenant_ids.collect()),
+            template.select(F.lit(0).cast("bigint"), "*").limit(0),
+        )
+    values = [f"value_{index}" for index in range(len(template.columns))]
+    return QueryResult(template.columns, rows.toDF("tenant_id", *values))
+
+
+def _bind(sql: str, tenant: str, since: date) -> str:
+    """The query in parentheses, with typed expressions in place of its parameters."""
+    values = {":tenant_id": tenant, ":since": f"TIMESTAMP_NTZ '{since:%Y-%m-%d}'", ";": ""}
+    return "(\n" + _TOKEN.sub(lambda token: values.get(token[0], token[0]), sql) + "\n)"
+
+
+def _over(spark: SparkSession, tables: Mapping[str, DataFrame], query: str) -> DataFrame:
+    """Run a query that sees tables under their names, leaving no views in the session."""
+    if not tables:
+        return spark.sql(query)
+    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    escaped = query.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {definitions} {escaped}", **tables)
