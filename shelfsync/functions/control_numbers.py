@@ -78,8 +78,11 @@ def repaired_number(value: Column) -> Column:
     return F.when(matches(value, _REPAIRABLE), F.nullif(number, F.lit(0)))
 
 
+def is_feed_line(line: Column) -> Column:
+    """Whether a line has exactly the form in which runs write them, with an integer of any size."""
+    return matches(line, f",{_EXACT_PREFIX}-?[0-9]+")
+
+
 def sent_number(line: Column) -> Column:
-    """The integer in an intact data line of a feed file, or null if the line is damaged."""
-    return F.when(
-        matches(line, f",{_EXACT_PREFIX}-?[0-9]+"), parse_number(F.substr(line, F.lit(2)))
-    )
+    """The integer of a feed line, or null if it does not fit 64 bits."""
+    return F.substr(line, F.lit(len(NUMBER_PREFIX) + 2)).try_cast("bigint")

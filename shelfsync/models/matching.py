@@ -80,15 +80,17 @@ def describe_bibs(bibs: DataFrame) -> DataFrame:
 def closest_donors(bibs: DataFrame) -> DataFrame:
     """Each bib's best ``match_bib_id`` among the donors other than itself, with its pattern."""
     keyed = _file_under_keys(bibs)
-    with_gap = F.when(F.col("has_gap"), F.col("bib_id"))
+    donor = F.when(F.col("is_donor"), F.col("bib_id"))
+    with_gap = F.when(F.col("has_gap"), donor)
     offers = (
-        keyed.where("is_donor")
-        .groupBy("key")
+        keyed.groupBy("key")
         .agg(
             F.array(F.min(with_gap), F.max(with_gap)).alias("with_gap"),
-            F.array(F.min("bib_id"), F.max("bib_id")).alias("any"),
-            F.count("*").alias("donors"),
+            F.array(F.min(donor), F.max(donor)).alias("any"),
+            F.count(donor).alias("donors"),
+            F.count("*").alias("bibs"),
         )
+        .where((F.col("donors") > 0) & (F.col("bibs") > 1))
     )
 
     def other_than_itself(ends: str) -> Column:
@@ -154,11 +156,17 @@ def _file_under_keys(bibs: DataFrame) -> DataFrame:
         )
         for ignored in ("", *FIELDS)
     ]
+    # The looser the title's form, the less else may be ignored.
+    is_telling = (
+        (F.col("ignored") == "")
+        | ((F.col("words") > 0) & (F.col("likeness") == MAIN_TITLE))
+        | ((F.col("words") > 0) & (F.col("likeness") == ONE_WORD_OFF) & (F.col("ignored") == "initials"))
+    )
     return (
         bibs.where(F.size("whole_title") > 0)
         .select("bib_id", "is_donor", *FIELDS, F.inline(_title_forms()))
         .select("*", F.inline(F.array(choices)))
-        .where(F.col("fields").isNotNull() & ((F.col("words") > 0) | (F.col("ignored") == "")))
+        .where(F.col("fields").isNotNull() & is_telling)
         .select(
             "bib_id",
             "is_donor",

@@ -4,12 +4,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsync.operators.feeds import FEED, both_feeds, feed_lines
+from shelfsync.concurrency import concurrently
+from shelfsync.operators.feeds import FEED, FEED_TABLES, both_feeds, feed_lines
 from shelfsync.operators.sync_jobs import (
     manifest_of,
     planned,
@@ -77,7 +78,7 @@ class SyncResult:
 
     Attributes:
         folder: The output folder.
-        files: The jobs whose file was written, with ``file_name`` and ``record_count``.
+        jobs: Every job with its final ``state`` and, if its file was refused, the ``error``.
         headers: The header line of each operation's files.
         lines: The exported ``line`` rows per ``tenant_id`` and ``operation``.
         manifest: Whether and where each file ships.
@@ -86,19 +87,27 @@ class SyncResult:
     """
 
     folder: SharedPath
-    files: DataFrame
+    jobs: DataFrame
     headers: Mapping[str, str]
     lines: DataFrame
     manifest: DataFrame
     report: DataFrame
     deliveries: DataFrame | None
 
-    def failure_count(self) -> int:
-        """The number of failed jobs and failed deliveries."""
-        failures = self.report.where(F.col("outcome") == "failed").count()
+    @property
+    def files(self) -> DataFrame:
+        """The jobs whose file was written, with ``file_name`` and ``record_count``."""
+        return planned(self.jobs)
+
+    def failures(self) -> list[str]:
+        """A message for each job that failed and each file that could not be delivered."""
+        job = ["entry_no", "operation"]
+        reason = F.coalesce("error", F.lit("The tenant key or the file name is not valid"))
+        failed = self.jobs.where(F.col("state") == "failed").select(*job, reason)
         if self.deliveries is not None:
-            failures += self.deliveries.where(F.col("status") == "failed").count()
-        return failures
+            undelivered = self.deliveries.where(F.col("status") == "failed")
+            failed = failed.union(undelivered.select(*job, "error"))
+        return [f"Entry {no}, {name}: {why}" for no, name, why in sorted(failed.collect())]
 
 
 @dataclass(frozen=True)
@@ -129,17 +138,19 @@ class PreparedRun:
         """Write the manifest and the report, and deliver what the manifest calls ready."""
         not_run = self.jobs.where(F.col("state") != "planned")
         jobs = written.unionByName(not_run, allowMissingColumns=True)
-        manifest, deliveries = manifest_of(written, self.options.delivery_enabled), None
+        tables = {
+            "manifest": manifest_of(written, self.options.delivery_enabled).coalesce(1),
+            "report": report_of(jobs),
+        }
+        deliveries = None
         with Versions(self.folder / RECORDS_FOLDER).writing() as record:
-            manifest = write_new(manifest.coalesce(1), record / "manifest")
-            report = write_new(report_of(jobs), record / "report")
+            writes = [partial(write_new, rows, record / name) for name, rows in tables.items()]
+            manifest, report = concurrently(self.folder.spark, writes)
             if self.options.destination is not None:
                 sent = deliver_files(manifest, self.folder, self.options.destination)
                 deliveries = write_new(sent.coalesce(1), record / "deliveries")
         logger.info("Recorded the run in %s", record)
-        return SyncResult(
-            self.folder, planned(written), self.headers, self.lines, manifest, report, deliveries
-        )
+        return SyncResult(self.folder, jobs, self.headers, self.lines, manifest, report, deliveries)
 
 
 def run_sync(
@@ -150,10 +161,10 @@ def run_sync(
 ) -> SyncResult:
     """Write the feed files of all configured libraries, deliver them and record the outcome.
 
-    A missing or malformed settings or query file raises before anything is written. A bad entry,
-    or a file that cannot be written or delivered, is recorded and stops nothing else. A run can
-    be repeated at any point: it replaces the files of the same names and touches no others. Its
-    tables go to a new version below ``_runs`` in the output folder.
+    A missing or malformed settings or query file, or a missing column, raises before any file is
+    written. A bad entry, or a file that cannot be written or delivered, is recorded and stops
+    nothing else. A run can be repeated at any point: it replaces the files of the same names and
+    touches no others. Its tables go to a new version below ``_runs`` in the output folder.
     """
     run = prepare_run(spark, source, output_dir, options or SyncOptions())
     return run.finish(run.write_files(planned(run.jobs)))
@@ -189,6 +200,7 @@ def _compute_lines(
     logger.info("Computing the feeds of %s with changes since %s", options.run_date, since)
     headers, parts = {}, []
     if built_in := [operation for operation in options.operations if operation not in queries]:
+        catalog.check(*FEED_TABLES)
         wanted = jobs.where(F.col("operation").isin(built_in)).select(FEED)
         entries = both_feeds(catalog.for_tenants(wanted), since, options.policy)
         headers.update(dict.fromkeys(built_in, FEED_HEADER))

@@ -21,6 +21,14 @@ from shelfsync.sources.catalog import Catalog
 
 FEED = ["tenant_id", "operation"]
 FEED_ENTRY = [*FEED, "number"]
+FEED_TABLES = (
+    "organizations",
+    "record_statuses",
+    "bibs",
+    "control_numbers",
+    "item_records",
+    "item_history",
+)
 
 
 def new_title_items(catalog: Catalog, since: date, policy: Policy) -> DataFrame:

@@ -1,9 +1,9 @@
 """What the union catalog was last told about each library and number."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.functions.control_numbers import sent_number
+from shelfsync.functions.control_numbers import is_feed_line, sent_number
 from shelfsync.receiver import ADD, DELETE, OPERATIONS
 from shelfsync.storage.paths import SharedPath
 from shelfsync.storage.tables import KeyedTable
@@ -19,13 +19,13 @@ _SCHEMA = (
 
 def parsed_lines(archive: DataFrame) -> DataFrame:
     """Archive rows with their ``number``, which is null if the line or the operation is damaged."""
-    number = F.when(F.col("operation").isin(*OPERATIONS), sent_number(F.col("feed_line")))
-    return archive.withColumn("number", number)
+    return archive.withColumn("number", F.when(_is_well_formed(), sent_number(F.col("feed_line"))))
 
 
 def intact_lines(archive: DataFrame) -> DataFrame:
     """The archive rows that the receiver could read, with their ``number``."""
-    return parsed_lines(archive).where(F.col("number").isNotNull())
+    parsed = archive.where(_is_well_formed()).withColumn("number", sent_number(F.col("feed_line")))
+    return parsed.where(F.col("number").isNotNull())
 
 
 def ledger_of(archive: DataFrame) -> DataFrame:
@@ -64,6 +64,10 @@ class StoredLedger:
         return _with_last_operation(self._table.read())
 
 
+def _is_well_formed() -> Column:
+    return F.col("operation").isin(*OPERATIONS) & is_feed_line(F.col("feed_line"))
+
+
 def _sending_dates(archive: DataFrame) -> DataFrame:
     deleted_on = F.when(F.col("operation") == DELETE, F.col("run_date"))
     return (

@@ -1,0 +1,8 @@
+-- uses: sync_job_list
+-- The planned jobs, with the receiver's ending for each operation.
+SELECT
+    *,
+    file_stem || '.' || if(operation = 'ADD', 'NewOCLCRecords.csv', 'DeleteOCLCRecords.csv')
+        AS file_name
+FROM sync_job_list
+WHERE state = 'planned'

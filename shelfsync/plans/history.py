@@ -56,28 +56,27 @@ def history_breaks(
     event, the copy's ``present`` status. A break that hides a recovery means a missed add.
     """
     catalog = open_catalog(spark, source)
-    logged, found = F.col("logged_status"), F.col("found_status")
-    is_last = F.col("following").isNull()
+    logged, found = F.col("new_item_status"), F.col("found_status")
+    is_last, next_old = F.col("following").isNull(), F.col("following.old_item_status")
     events = status_sequences(catalog["item_history"], ["old_item_status"]).rows()
-    suspects = events.select(
-        "history_id",
-        "item_id",
-        F.when(is_last, "present").otherwise("gap").alias("kind"),
-        F.col("new_item_status").alias("logged_status"),
-        F.col("following.old_item_status").alias("found_status"),
-        # Gaps need no item row. Giving each its own slot spreads a busy item over all tasks.
-        F.when(is_last, 0).otherwise(F.col("position")).alias("slot"),
-    ).where((F.col("kind") == "present") | (logged != found))
-    present = catalog["item_records"].select("item_id", "item_status", F.lit(0).alias("slot"))
-    hides_recovery = status_in("logged_status", policy.recoverable) & status_in(
-        "found_status", policy.circulating
+    # Only a last event needs its item's row. The others travel under their own ids, so that the
+    # gaps of a busy item do not meet in one task.
+    suspects = events.where(is_last | (logged != next_old)).withColumn(
+        "lookup_id", F.when(is_last, F.col("item_id")).otherwise(F.col("history_id"))
     )
+    present = catalog["item_records"].select(F.col("item_id").alias("lookup_id"), "item_status")
+    was_lost = status_in("new_item_status", policy.recoverable)
     return (
-        suspects.join(present, ["item_id", "slot"], "left")
-        .withColumn("found_status", F.coalesce(found, "item_status"))
+        suspects.join(present, "lookup_id", "left")
+        .withColumn("found_status", F.when(is_last, F.col("item_status")).otherwise(next_old))
         .where(logged != found)
         .select(
-            "history_id", "item_id", "kind", logged, found, hides_recovery.alias("hides_recovery")
+            "history_id",
+            "item_id",
+            F.when(is_last, "present").otherwise("gap").alias("kind"),
+            logged.alias("logged_status"),
+            found,
+            (was_lost & status_in("found_status", policy.circulating)).alias("hides_recovery"),
         )
     )
 

@@ -1,12 +1,11 @@
 """Copying the catalog into one checked snapshot, so that all jobs of a night see the same data."""
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsync.concurrency import concurrently
 from shelfsync.sources.catalog import Catalog, ParquetFolder, Source, open_catalog
 from shelfsync.sources.schemas import CATALOG_TABLES, conform
 from shelfsync.storage.paths import Location, SharedPath
@@ -33,17 +32,10 @@ def catalog_landing(
     one only when all tables are complete; ``latest_snapshot`` finds it.
     """
     catalog = open_catalog(spark, source)
-    in_session = inheritable_thread_target(spark)
-    snapshots = Versions(folder_or_scratch(spark, output_dir, "snapshots"))
-    with ThreadPoolExecutor(len(CATALOG_TABLES)) as pool:
-        for check in [pool.submit(in_session(catalog.check), name) for name in CATALOG_TABLES]:
-            check.result()
-        with snapshots.writing() as snapshot:
-            landings = [
-                pool.submit(in_session(_land_table), catalog, name, snapshot)
-                for name in CATALOG_TABLES
-            ]
-            accounts = [landing.result() for landing in landings]
+    catalog.check(*CATALOG_TABLES)
+    with Versions(folder_or_scratch(spark, output_dir, "snapshots")).writing() as snapshot:
+        landings = [partial(_land_table, catalog, name, snapshot) for name in CATALOG_TABLES]
+        accounts = concurrently(spark, landings)
     return reduce(DataFrame.union, accounts)
 
 

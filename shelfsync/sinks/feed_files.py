@@ -9,6 +9,7 @@ from shelfsync.receiver import DEFAULT_FORMAT, FileFormat
 from shelfsync.storage.file_actions import for_each_file
 from shelfsync.storage.paths import SharedPath
 from shelfsync.storage.scratch import scratch_folder
+from shelfsync.storage.tables import in_even_ranges
 from shelfsync.tasks.files import assemble
 
 
@@ -35,16 +36,12 @@ def write_feed_files(
     Returns:
         The jobs with an ``error`` column, null where the file was written.
     """
-    spark = lines.sparkSession
     order = ["operation", "tenant_id", "line"]
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     preambles = {operation: file_format.preamble(header) for operation, header in headers.items()}
-    parts = scratch_folder(spark, "feed-parts")
+    parts = scratch_folder(lines.sparkSession, "feed-parts")
     try:
         (
-            lines.select(order)
-            .repartitionByRange(ranges, *order)
-            .sortWithinPartitions(order)
+            in_even_ranges(lines.select(order), *order)
             .write.partitionBy("operation", "tenant_id")
             .option("maxRecordsPerFile", 0)
             .text(str(parts), compression="none", lineSep=file_format.line_end)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsync.concurrency import concurrently
 from shelfsync.sources.schemas import SCHEMAS, check_schema
 from shelfsync.storage.paths import Location
 
@@ -43,23 +45,29 @@ class ParquetFolder:
 
 @dataclass(frozen=True)
 class Catalog:
-    """The input tables, read lazily by name: ``catalog["item_records"]``."""
+    """The input tables by name: ``catalog["item_records"]``.
+
+    A table is opened on first use and then kept, so all parts of a job see the same files.
+    """
 
     spark: SparkSession
     store: TableStore
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        return self.store.read(self.spark, name)
+        if name not in self._opened:
+            self._opened[name] = self.store.read(self.spark, name)
+        return self._opened[name]
 
-    def check(self, name: str) -> None:
+    def check(self, *names: str) -> None:
         """Raise ``SchemaError`` for a missing column, which a read would only fill with nulls."""
-        if name in self.overrides:
+        for name in self.overrides.keys() & names:
             check_schema(name, self.overrides[name])
-        else:
-            self.store.check(self.spark, name)
+        stored = [name for name in names if name not in self.overrides]
+        concurrently(self.spark, [partial(self.store.check, self.spark, name) for name in stored])
 
     def with_tables(self, **tables: DataFrame) -> Catalog:
         """This catalog with some tables replaced."""

@@ -27,6 +27,8 @@ _TOKEN = re.compile(
     r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|(?<![\w:]):\w+|;""",
     re.DOTALL,
 )
+# Spark accepts the tenant in the condition of an outer join, but then loses the unmatched rows.
+_UNSAFE_LATERAL = re.compile(r" Join (?!Inner).*outer\(")
 
 
 @dataclass(frozen=True)
@@ -59,31 +61,38 @@ def read_query(spark: SparkSession, path: Location) -> str:
 def run_query(catalog: Catalog, sql: str, tenants: DataFrame, since: date) -> QueryResult:
     """Evaluate a query for each tenant in a ``tenant_id`` column.
 
-    The query is joined laterally to the tenants. Spark turns that into ordinary joins, so the
-    tables are scanned once however many tenants there are. Where Spark cannot, because of where
-    ``:tenant_id`` stands, the query is planned once per configured tenant instead.
+    Where possible the tables are scanned once, however many tenants there are. Otherwise the query
+    is planned once per tenant.
     """
-    tables = {
-        name: catalog[name] for name in CATALOG_TABLES if re.search(rf"(?i)\b{name}\b", sql)
-    }
+    spark = catalog.spark
+    tables = {name: catalog[name] for name in CATALOG_TABLES if re.search(rf"(?i)\b{name}\b", sql)}
     tenant_ids = tenants.select(F.col("tenant_id").alias("run_tenant_id")).distinct()
 
     def for_tenant(tenant_id: int) -> DataFrame:
-        return _over(catalog.spark, tables, _bind(sql, f"({tenant_id:d}L)", since))
+        rows = _over(spark, tables, _bind(sql, f"({tenant_id:d}L)", since))
+        return rows.select(F.lit(tenant_id).cast("bigint"), "*")
 
     template = for_tenant(0)
+    rows = _for_all_tenants(spark, {**tables, "run_tenants": tenant_ids}, sql, since)
+    if rows is None:
+        logger.warning("The query's use of :tenant_id needs a separate run for each library")
+        each = (for_tenant(tenant_id) for (tenant_id,) in tenant_ids.collect())
+        rows = reduce(DataFrame.union, each, template.limit(0))
+    names = template.columns[1:]
+    values = [f"value_{index}" for index in range(len(names))]
+    return QueryResult(names, rows.toDF("tenant_id", *values))
+
+
+def _for_all_tenants(
+    spark: SparkSession, tables: Mapping[str, DataFrame], sql: str, since: date
+) -> DataFrame | None:
+    """The query joined laterally to the tenants, if Spark can turn that into ordinary joins."""
     lateral = f"SELECT * FROM run_tenants, LATERAL {_bind(sql, 'run_tenant_id', since)}"
     try:
-        rows = _over(catalog.spark, {**tables, "run_tenants": tenant_ids}, lateral)
-    except AnalysisException as error:
-        logger.warning("Running the query once per library: %s", error.getCondition())
-        rows = reduce(
-            DataFrame.union,
-            (for_tenant(tenant).select(F.lit(tenant), "*") for (tenant,) in tenant_ids.collect()),
-            template.select(F.lit(0).cast("bigint"), "*").limit(0),
-        )
-    values = [f"value_{index}" for index in range(len(template.columns))]
-    return QueryResult(template.columns, rows.toDF("tenant_id", *values))
+        rows = _over(spark, tables, lateral)
+    except AnalysisException:
+        return None
+    return None if _UNSAFE_LATERAL.search(rows._jdf.queryExecution().analyzed().toString()) else rows
 
 
 def _bind(sql: str, tenant: str, since: date) -> str:
@@ -94,6 +103,7 @@ def _bind(sql: str, tenant: str, since: date) -> str:
 
 def _over(spark: SparkSession, tables: Mapping[str, DataFrame], query: str) -> DataFrame:
     """Run a query that sees tables under their names, leaving no views in the session."""
+    logger.debug("Replacement query: %s", query)
     if not tables:
         return spark.sql(query)
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)

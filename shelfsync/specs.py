@@ -12,7 +12,7 @@ from pathlib import Path
 
 @cache
 def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/**/*.sql")}
 
 
 def has_spec(name: str) -> bool:

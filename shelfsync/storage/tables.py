@@ -29,6 +29,15 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(columns).limit(0)
 
 
+def in_even_ranges(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows cut into sorted ranges of about equal size, ready for a partitioned write.
+
+    With the partition columns first, a small partition gets one file and a large one many writers.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(ranges, *columns).sortWithinPartitions(*columns)
+
+
 class Versions:
     """The numbered versions inside a folder."""
 
@@ -77,11 +86,11 @@ def publish_table(
 ) -> DataFrame:
     """Make rows the content of the table in a folder, and return them as read from there.
 
-    Without a folder the table goes to scratch space under the label. A partitioned table is
-    rebalanced first, which gives small partitions one file and large ones several writers.
+    Without a folder the table goes to scratch space under the label.
     """
     spark = rows.sparkSession
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    others = [column for column in rows.columns if column not in partition_by]
+    balanced = in_even_ranges(rows, *partition_by, *others) if partition_by else rows
     with Versions(folder_or_scratch(spark, folder, label)).writing() as version:
         balanced.write.partitionBy(*partition_by).parquet(str(version))
     return spark.read.schema(rows.schema).parquet(str(version)).select(rows.columns)

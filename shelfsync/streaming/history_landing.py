@@ -1,5 +1,7 @@
 """Landing the status history continuously, each event exactly once."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -8,7 +10,7 @@ from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.sources.schemas import SCHEMAS
 from shelfsync.storage.paths import Location
 from shelfsync.storage.scratch import folder_or_scratch
-from shelfsync.storage.tables import no_rows
+from shelfsync.storage.tables import in_even_ranges, no_rows
 from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob
 
 _STORED = StructType([*SCHEMAS["item_history"], StructField("change_date", DateType())])
@@ -28,22 +30,17 @@ class HistoryLanding(StreamJob):
         return events.withColumn("change_date", F.col("changed_at").cast("date"))
 
     def write(self, batch: DataFrame) -> None:
-        lowest, highest, days = batch.select(
-            F.min("history_id"),
-            F.max("history_id"),
-            F.collect_set(F.concat(F.lit("change_date="), F.col("change_date").cast("string"))),
-        ).first()
+        extent = batch.select(F.min("history_id"), F.max("history_id"), F.collect_set("change_date"))
+        lowest, highest, days = extent.first()
         in_range = F.col("history_id").between(lowest, highest)
         is_usable = F.col("item_id").isNotNull() & F.col("changed_at").isNotNull()
 
         def unseen(events: DataFrame, stored: DataFrame) -> DataFrame:
             return events.distinct().join(stored.where(in_range), "history_id", "left_anti")
 
-        (
-            unseen(batch.where(is_usable), self._landed_days(days))
-            .hint("rebalance", "change_date")
-            .write.partitionBy("change_date")
-            .parquet(str(self.folder / "landed"), mode="append")
+        fresh = unseen(batch.where(is_usable), self._landed_days(days))
+        in_even_ranges(fresh, "change_date", "history_id").write.parquet(
+            str(self.folder / "landed"), mode="append", partitionBy="change_date"
         )
         damaged = unseen(batch.where(~is_usable), self.quarantine())
         damaged.write.parquet(str(self.folder / "quarantine"), mode="append")
@@ -75,10 +72,11 @@ class HistoryLanding(StreamJob):
             return no_rows(self.spark, _STORED)
         return self.spark.read.schema(_STORED).parquet(str(table))
 
-    def _landed_days(self, partitions: list[str]) -> DataFrame:
+    def _landed_days(self, days: list[date]) -> DataFrame:
         """Some partitions, without listing the files of the others."""
         table = self.folder / "landed"
-        paths = [f"{table}/{name}" for name in set(partitions) & set(table.names())]
+        partitions = {f"change_date={day}" for day in days}.intersection(table.names())
+        paths = [f"{table}/{name}" for name in partitions]
         if not paths:
             return no_rows(self.spark, _STORED)
         return self.spark.read.schema(_STORED).option("basePath", str(table)).parquet(*paths)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions.statuses import status_in
 from shelfsync.functions.times import interval, time_slot, wall_clock
+from shelfsync.operators.skew import join_summary
 from shelfsync.policy import DEFAULT_POLICY, LOST, MISSING, Policy
 from shelfsync.schedule import DEFAULT_RUN_DATE, run_start
 from shelfsync.sources.catalog import Source, open_catalog
@@ -17,6 +18,7 @@ from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob
 
 GRACE_PERIOD = timedelta(days=30)
 
+_SIGHTING = ["item_id", "slot"]
 _LOSSES = (
     "history_id bigint, item_id bigint, lost_status bigint, lost_at timestamp_ntz,"
     " due_at timestamp_ntz, is_answered boolean"
@@ -46,58 +48,55 @@ class UnrecoveredLosses(StreamJob):
         self._losses = KeyedTable(folder / "losses", _LOSSES, ["history_id"])
 
     def plan(self, events: DataFrame) -> DataFrame:
-        return events.select("history_id", "item_id", "changed_at", "new_item_status").dropna()
+        complete = events.select("history_id", "item_id", "changed_at", "new_item_status").dropna()
+        return complete.withColumn("slot", time_slot(F.col("changed_at"), self._grace))
 
     def write(self, batch: DataFrame) -> None:
-        events = batch.withColumn("slot", time_slot(F.col("changed_at"), self._grace))
-        seen = events.where(status_in("new_item_status", self._policy.circulating))
-        new_sightings = _first_and_last(seen, "changed_at", "changed_at")
-        stored = str(self.folder / "sightings")
-        new_sightings.write.partitionBy("slot").parquet(stored, mode="append")
-
-        lost = events.where(status_in("new_item_status", (LOST, MISSING))).distinct()
-        (slots,) = lost.select(F.collect_set("slot")).first()
-        in_reach = F.col("slot").isin([*slots, *(slot + 1 for slot in slots)])
-        sightings = self.spark.read.schema(new_sightings.schema).parquet(stored).where(in_reach)
-        new_losses = lost.select(
+        sightings = self._record_sightings(batch)
+        new_losses = batch.where(status_in("new_item_status", (LOST, MISSING))).select(
             "history_id",
             "item_id",
             F.col("new_item_status").alias("lost_status"),
             F.col("changed_at").alias("lost_at"),
             (F.col("changed_at") + interval(self._grace)).alias("due_at"),
+            F.lit(False).alias("is_stored"),
         )
-        opened = self._match(new_losses, _first_and_last(sightings, "first", "last"), "left_anti")
-        closed = self._match(self.result(), new_sightings, "left_semi")
-        self._losses.upsert(
-            opened.withColumn("is_answered", F.lit(False)).unionByName(
-                closed.withColumn("is_answered", F.lit(True))
-            )
-        )
+        losses = new_losses.unionByName(self.result().withColumn("is_stored", F.lit(True)))
+        is_news = F.col("is_stored") == F.col("is_answered")
+        self._losses.upsert(self._with_answers(losses, sightings).where(is_news))
 
     def result(self) -> DataFrame:
         """All unanswered losses, also those whose ``due_at`` is still to come."""
         return self._losses.read().where("not is_answered").drop("is_answered")
 
-    def _match(self, losses: DataFrame, sightings: DataFrame, how: str) -> DataFrame:
-        answers = sightings.select(
-            F.col("item_id").alias("seen_item_id"),
-            F.explode(F.array(F.col("slot"), F.col("slot") - 1)).alias("loss_slot"),
-            "first",
-            "last",
-        )
-        is_answer = (
-            (F.col("item_id") == F.col("seen_item_id"))
-            & (time_slot(F.col("lost_at"), self._grace) == F.col("loss_slot"))
-            & (F.col("last") >= F.col("lost_at"))
-            & (F.col("first") <= F.col("due_at"))
+    def _record_sightings(self, batch: DataFrame) -> DataFrame:
+        """Store a batch's sightings, and return all stored ones of the slots that it concerns."""
+        table = str(self.folder / "sightings")
+        seen = batch.where(status_in("new_item_status", self._policy.circulating))
+        sightings = _first_and_last(seen, "changed_at", "changed_at")
+        sightings.write.parquet(table, mode="append", partitionBy="slot")
+        (slots,) = batch.select(F.collect_set("slot")).first()
+        in_reach = F.col("slot").isin([*slots, *(slot + 1 for slot in slots)])
+        return self.spark.read.schema(sightings.schema).parquet(table).where(in_reach)
+
+    def _with_answers(self, losses: DataFrame, sightings: DataFrame) -> DataFrame:
+        """Each loss once, with ``is_stored`` and ``is_answered``."""
+        slot = time_slot(F.col("lost_at"), self._grace)
+        probes = losses.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+        wanted = sightings.join(probes.select(_SIGHTING).distinct(), _SIGHTING, "left_semi")
+        in_time = (F.col("last") >= F.col("lost_at")) & (F.col("first") <= F.col("due_at"))
+        return (
+            join_summary(probes, _first_and_last(wanted, "first", "last"), _SIGHTING, "left")
+            .groupBy(losses.drop("is_stored").columns)
+            .agg(
+                F.bool_or("is_stored").alias("is_stored"),
+                (F.count_if(in_time) > 0).alias("is_answered"),
+            )
         )
-        return losses.join(answers, is_answer, how)
 
 
 def _first_and_last(rows: DataFrame, earliest: str, latest: str) -> DataFrame:
-    return rows.groupBy("item_id", "slot").agg(
-        F.min(earliest).alias("first"), F.max(latest).alias("last")
-    )
+    return rows.groupBy(_SIGHTING).agg(F.min(earliest).alias("first"), F.max(latest).alias("last"))
 
 
 def stream_unrecovered_losses(
