@@ -1,26 +1,87 @@
 """Flagging feed files that differ from what their library usually sends."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfsync.functions.times import calendar_day
+from shelfsync.operators.feeds import both_feeds, feed_lines
 from shelfsync.operators.ledger import SENT_FILE, parsed_lines
-from shelfsync.schedule import LOOKBACK_DAYS
+from shelfsync.operators.sync_jobs import archive_rows, planned, sync_jobs
+from shelfsync.policy import DEFAULT_POLICY, Policy
+from shelfsync.schedule import DEFAULT_RUN_DATE, LOOKBACK_DAYS, reference_date
 from shelfsync.sources.catalog import Source, open_catalog
+from shelfsync.sources.settings import Settings, load_settings
 
 SERIES = ["tenant_id", "operation", "collection_id"]
 BASELINE_FILES = 10
 MIN_BASELINE_FILES = 4
+DEFAULT_THRESHOLD = 4.0
 
 # Ordinary variation that even a very steady series is allowed: a fraction of the usual size, and
-# points of a share.
+# points of each share.
 _SIZE_TOLERANCE = 0.25
 _SHARE_TOLERANCE = {"damaged": 0.01, "repeated": 0.02, "unfamiliar": 0.12}
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
 
+def unusual_feed_detection(
+    spark: SparkSession, source: Source, *, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Judge each sent file against those that its library, operation and collection sent before.
+
+    Only earlier files count, so the verdict is the one the file would have got before it shipped.
+    """
+    return judge_files(open_catalog(spark, source)["feed_archive"], threshold)
+
+
+def pre_shipment_review(
+    spark: SparkSession,
+    source: Source,
+    *,
+    threshold: float = DEFAULT_THRESHOLD,
+    run_date: date = DEFAULT_RUN_DATE,
+    settings: Settings = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Judge the non-empty files that tonight's run would write against the archive."""
+    catalog, today = open_catalog(spark, source), calendar_day(run_date)
+    jobs = planned(sync_jobs(load_settings(catalog, settings), run_date))
+    tonight = archive_rows(jobs, feed_lines(both_feeds(catalog, reference_date(run_date), policy)))
+    earlier = catalog["feed_archive"].where(F.col("run_date") < today)
+    return judge_files(earlier.unionByName(tonight), threshold).where(F.col("run_date") == today)
+
+
+def judge_files(archive: DataFrame, threshold: float) -> DataFrame:
+    """One row per file, with a ``verdict``: ``unusual``, ``normal`` or ``learning``.
+
+    The baseline is the median and median deviation of the series' latest files, which an initial
+    load or an earlier accident hardly moves. A series is learning while it has too few of them.
+    ``anomaly_score`` is the largest deviation in standard deviations, and ``reasons`` names those
+    beyond the threshold.
+    """
+    has_baseline = F.size("past_size") >= MIN_BASELINE_FILES
+    score = F.array_max(F.map_values("deviations"))
+    verdict = F.when(score > threshold, "unusual").when(has_baseline, "normal")
+    reasons = F.map_keys(F.map_filter("deviations", lambda _, value: value > threshold))
+    return (
+        _with_baselines(file_profiles(archive))
+        .withColumn("deviations", F.when(has_baseline, _deviations()))
+        .select(
+            *SENT_FILE,
+            "line_count",
+            F.when(has_baseline, F.round(F.exp("usual_size"), 1)).alias("expected_lines"),
+            F.round(score, 3).alias("anomaly_score"),
+            verdict.otherwise("learning").alias("verdict"),
+            F.array_join(reasons, ",").alias("reasons"),
+        )
+    )
+
+
 def file_profiles(archive: DataFrame) -> DataFrame:
-    """Per sent file, its ``line_count`` and how many lines are of each suspicious kind.
+    """Per file, its ``line_count`` and how many lines are of each suspicious kind.
 
     A line is ``damaged`` if unreadable, ``repeated`` if its number is already in the file, and
     ``unfamiliar`` if no earlier file of the series had the number.
@@ -43,55 +104,33 @@ def file_profiles(archive: DataFrame) -> DataFrame:
     )
 
 
-def unusual_feed_detection(
-    spark: SparkSession, source: Source, *, threshold: float = 4.0
-) -> DataFrame:
-    """Judge each file against the files that its library, operation and collection sent before.
-
-    Only earlier files count, so the verdict is the one the file would have got before it shipped.
-    The baseline is their median and median deviation, which an initial load or an earlier accident
-    hardly moves. ``anomaly_score`` is the largest deviation in standard deviations, ``reasons``
-    names those beyond the threshold, and ``verdict`` is ``unusual``, ``normal`` or, while a series
-    has too few files, ``learning``.
-    """
+def _with_baselines(profiles: DataFrame) -> DataFrame:
+    """Each file's measures, with their ``past_`` values and the ``usual_`` one among those."""
     in_order = Window.partitionBy(SERIES).orderBy("run_date")
     earlier = in_order.rowsBetween(-BASELINE_FILES, -1)
-    size = F.col("line_count")
-    measures = {"size": F.log(size), **{kind: F.col(kind) / size for kind in _SHARE_TOLERANCE}}
-    files = file_profiles(open_catalog(spark, source)["feed_archive"]).select(
-        *SENT_FILE,
-        size,
-        F.count("*").over(earlier).alias("earlier_files"),
-        F.datediff("run_date", F.lag("run_date").over(in_order)).alias("days_since_last"),
-        *(value.alias(name) for name, value in measures.items()),
-        *(F.collect_list(value).over(earlier).alias(f"past_{name}") for name, value in measures.items()),
+    shares = {kind: F.col(kind) / F.col("line_count") for kind in _SHARE_TOLERANCE}
+    measures = {"size": F.log("line_count"), **shares}
+    return (
+        profiles.withColumns(measures)
+        .withColumn("days_since_last", F.datediff("run_date", F.lag("run_date").over(in_order)))
+        .withColumns({f"past_{name}": F.collect_list(name).over(earlier) for name in measures})
+        .withColumns({f"usual_{name}": _median(F.col(f"past_{name}")) for name in measures})
     )
-    files = files.withColumns({f"usual_{name}": _median(F.col(f"past_{name}")) for name in measures})
 
-    expected = F.exp("usual_size")
-    growth = _deviation("size", noise=F.sqrt(1 / expected), tolerance=_SIZE_TOLERANCE)
+
+def _deviations() -> Column:
+    """A map from each possible reason for an alarm to how far the file deviates that way."""
+    lines = F.col("line_count")
+    growth = _deviation("size", F.sqrt(1 / F.exp("usual_size")), _SIZE_TOLERANCE)
     deviations = {"too_large": growth, "too_small": -growth}
     for kind, tolerance in _SHARE_TOLERANCE.items():
         usual = F.col(f"usual_{kind}")
-        noise = F.sqrt((usual * (1 - usual) + 1 / size) / size)
+        noise = F.sqrt((usual * (1 - usual) + 1 / lines) / lines)
         deviations[f"{kind}_lines"] = _deviation(kind, noise, tolerance)
     # After a pause the runs no longer overlap, so unfamiliar numbers are to be expected.
     overlaps = F.col("days_since_last") < LOOKBACK_DAYS
     deviations["unfamiliar_lines"] = F.when(overlaps, deviations["unfamiliar_lines"])
-
-    by_reason = F.map_from_arrays(F.lit(list(deviations)), F.array(*deviations.values()))
-    has_baseline = F.col("earlier_files") >= MIN_BASELINE_FILES
-    score = F.array_max(F.map_values("deviations"))
-    return files.withColumn("deviations", F.when(has_baseline, by_reason)).select(
-        *SENT_FILE,
-        size,
-        F.when(has_baseline, F.round(expected, 1)).alias("expected_lines"),
-        F.round(score, 3).alias("anomaly_score"),
-        F.when(score > threshold, "unusual").when(has_baseline, "normal").otherwise("learning").alias("verdict"),
-        F.array_join(
-            F.map_keys(F.map_filter("deviations", lambda _, value: value > threshold)), ","
-        ).alias("reasons"),
-    )
+    return F.map_from_arrays(F.lit(list(deviations)), F.array(*deviations.values()))
 
 
 def _deviation(measure: str, noise: Column, tolerance: float) -> Column:

@@ -1,51 +1,64 @@
 """Suggesting a numbered twin for each bib that cannot be synced.
 
-Bibs are never compared in pairs. Each is filed under a few keys that describe it with growing
+Bibs are never compared in pairs. Each is filed under keys that describe it with growing
 tolerance, and two bibs match in the *pattern* of the strictest key that they share. How often a
-pattern is right is learned from the numbered bibs. All donors that a key offers in the same
-pattern are equally good, so the smallest id stands for them however many there are.
+pattern is right is learned from the numbered bibs, the *donors*. All donors that a key offers in
+the same pattern are equally good, so the smallest id stands for them however many there are.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfsync.functions.descriptions import (
+    MAIN_TITLE,
+    NEAR_TITLE,
+    WHOLE_TITLE,
+    folded,
+    initials_of,
+    title_forms,
+    words_of,
+)
 from shelfsync.operators.numbers import identifying_numbers
 from shelfsync.operators.skew import join_summary
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.storage.scratch import materialize
-from shelfsync.tasks.unicode import decompose
 
-WHOLE_TITLE, MAIN_TITLE, ONE_WORD_OFF = range(3)
-FIELDS = ("initials", "pub_year", "material")
+UNKNOWN_YEAR = 9999
 
-# From the most to the least telling. ``conflict``: a field differs. ``likeness``: how the titles
-# agree. ``ignored``: the field that differs or is missing. ``brevity``: 0 if three or more title
-# words agree, up to 3 if none does. ``ambiguous``: the key offers several donors.
-PATTERN = ["conflict", "likeness", "ignored", "brevity", "ambiguous"]
+# The fields that are compared besides the title. A set of fields is the sum of their bits.
+FIELD_BITS = {"material": 1, "initials": 2, "pub_year": 4}
+# How many fields a key may ignore, by how closely the titles agree.
+MAY_IGNORE = {WHOLE_TITLE: 0, MAIN_TITLE: 2, NEAR_TITLE: 1}
+
+# ``conflicts`` is the set of fields that differ and ``unknowns`` the set that either bib lacks.
+# ``brevity`` runs from 0, for three or more agreeing words, to 3. ``ambiguous`` says that several
+# donors match equally well. Lower is better throughout, and earlier columns matter more.
+PATTERN = ["conflicts", "likeness", "unknowns", "brevity", "ambiguous"]
+FAMILY = PATTERN[:2]
 
 # A pattern's own record gets as much weight as that of its family at this many examples.
 _PRIOR_EXAMPLES = 5
 
 
 def missing_number_match(
-    spark: SparkSession, source: Source, *, hold_out_every: int | None = 5, min_score: float = 0.5
+    spark: SparkSession, source: Source, *, hold_out_every: int | None = 5, min_score: float = 0.4
 ) -> DataFrame:
     """For each bib without a usable number, a donor that is probably the same title, with a score.
 
-    The score estimates the chance that the suggestion is right. To measure that, numbered bibs
-    whose id is a multiple of ``hold_out_every`` are ``held_out``: treated as if they had no
-    number. Pass ``None`` to use them all as donors.
+    The score estimates the chance that the two would share a number. To measure that, numbered
+    bibs whose id is a multiple of ``hold_out_every`` are ``held_out``: treated as if they had no
+    number. Pass ``None`` or 0 to use them all as donors.
     """
     catalog = open_catalog(spark, source)
     is_hidden = F.col("bib_id") % hold_out_every == 0 if hold_out_every else F.lit(False)
     numbers = identifying_numbers(catalog)
     roles = numbers.select("bib_id", is_hidden.alias("held_out")).distinct()
     bibs = (
-        describe_bibs(catalog["bibs"])
+        catalog["bibs"]
         .join(roles.withColumn("is_donor", ~F.col("held_out")), "bib_id", "left")
         .fillna(False, ["held_out", "is_donor"])
     )
-    bibs = materialize(bibs, "described-bibs")
+    bibs = materialize(describe_bibs(bibs), "described-bibs")
     matches = materialize(closest_donors(bibs), "closest-donors")
     scores = learn_scores(matches.where("is_donor"), numbers.where(~is_hidden))
     suggestions = score_matches(matches.where("not is_donor"), scores)
@@ -57,57 +70,53 @@ def missing_number_match(
 
 
 def describe_bibs(bibs: DataFrame) -> DataFrame:
-    """Bibs without the differences of case, accents, punctuation, spacing and order of names."""
-    decomposed = F.arrow_udf(decompose, "string")
-
-    def folded(text: str) -> Column:
-        return F.regexp_replace(F.upper(decomposed(text)), r"\p{M}", "")
-
-    def words(text: Column) -> Column:
-        return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
-
-    initials = F.array_sort(F.transform(words(F.col("author")), lambda name: F.left(name, F.lit(1))))
-    return bibs.withColumns({"title": folded("title"), "author": folded("author")}).select(
-        "bib_id",
-        words(F.col("title")).alias("whole_title"),
-        words(F.substring_index("title", ":", 1)).alias("main_title"),
-        F.nullif(F.array_join(initials, ""), F.lit("")).alias("initials"),
-        "pub_year",
-        F.upper(F.trim("material")).alias("material"),
+    """Replace the description by the compared fields and the ``forms`` of the title, if any."""
+    whole, before_subtitle = F.col("whole"), F.col("before_subtitle")
+    main = F.when(F.size(before_subtitle) > 0, before_subtitle).otherwise(whole)
+    return (
+        bibs.withColumns({name: folded(F.col(name)) for name in ("title", "author")})
+        .withColumn("whole", words_of(F.col("title")))
+        .withColumn("before_subtitle", words_of(F.substring_index("title", ":", 1)))
+        .withColumns(
+            {
+                "forms": F.when(F.size(whole) > 0, title_forms(whole, main)),
+                "material": F.nullif(F.upper(F.trim("material")), F.lit("")),
+                "initials": initials_of(F.col("author")),
+                "pub_year": F.nullif("pub_year", F.lit(UNKNOWN_YEAR)),
+            }
+        )
+        .drop("title", "author", "whole", "before_subtitle")
     )
 
 
 def closest_donors(bibs: DataFrame) -> DataFrame:
     """Each bib's best ``match_bib_id`` among the donors other than itself, with its pattern."""
-    keyed = _file_under_keys(bibs)
-    donor = F.when(F.col("is_donor"), F.col("bib_id"))
-    with_gap = F.when(F.col("has_gap"), donor)
+    keyed = _under_keys(materialize(_shared_forms(bibs), "shared-forms"))
     offers = (
-        keyed.groupBy("key")
+        keyed.where("is_donor")
+        .groupBy("key", F.col("gaps").alias("donor_gaps"))
         .agg(
-            F.array(F.min(with_gap), F.max(with_gap)).alias("with_gap"),
-            F.array(F.min(donor), F.max(donor)).alias("any"),
-            F.count(donor).alias("donors"),
-            F.count("*").alias("bibs"),
+            F.min("bib_id").alias("lowest"),
+            F.max("bib_id").alias("highest"),
+            F.count("*").alias("donors"),
         )
-        .where((F.col("donors") > 0) & (F.col("bibs") > 1))
-    )
-
-    def other_than_itself(ends: str) -> Column:
-        return F.coalesce(*(F.nullif(F.col(ends)[end], F.col("bib_id")) for end in (0, 1)))
-
-    # A donor that agreed in the ignored field would have matched under a stricter key. Here it can
-    # only lack the field or contradict it.
-    explained = (F.col("ignored") == "") | F.col("has_gap")
-    candidates = join_summary(keyed, offers, "key").withColumns(
-        {
-            "match_bib_id": F.coalesce(other_than_itself("with_gap"), other_than_itself("any")),
-            "conflict": ~explained & other_than_itself("with_gap").isNull(),
-            "ambiguous": F.col("donors") - F.col("is_donor").cast("int") > 1,
-        }
     )
+    is_offered = F.col("is_donor") & (F.col("gaps") == F.col("donor_gaps"))
+    other_donors = F.col("donors") - is_offered.cast("int")
+    # A field that is ignored although both bibs have it counts as a conflict. If they do agree in
+    # it, they also share a stricter key, which then wins.
+    unknowns = F.col("gaps").bitwiseOR(F.col("donor_gaps"))
+    comparison = {
+        "conflicts": F.col("ignored") - unknowns,
+        "unknowns": unknowns,
+        "brevity": 3 - F.least("words", F.lit(3)),
+        "ambiguous": other_donors > 1,
+        "match_bib_id": F.coalesce(F.nullif("lowest", "bib_id"), "highest"),
+    }
     return (
-        candidates.where(F.col("match_bib_id").isNotNull())
+        join_summary(keyed, offers, "key")
+        .where(other_donors > 0)
+        .withColumns(comparison)
         .groupBy("bib_id", "is_donor")
         .agg(F.min(F.struct(*PATTERN, "match_bib_id")).alias("best"))
         .select("bib_id", "is_donor", "best.*")
@@ -117,7 +126,7 @@ def closest_donors(bibs: DataFrame) -> DataFrame:
 def learn_scores(matches: DataFrame, numbers: DataFrame) -> DataFrame:
     """Per pattern, the share of matches whose two bibs have a number in common, as ``score``.
 
-    A rare pattern leans on its family, the patterns with the same conflict and likeness.
+    A rare pattern leans on its family, the patterns with the same conflicts and likeness.
     """
     confirmed = (
         matches.join(numbers, "bib_id")
@@ -125,7 +134,7 @@ def learn_scores(matches: DataFrame, numbers: DataFrame) -> DataFrame:
         .select("bib_id", F.lit(True).alias("is_right"))
         .distinct()
     )
-    family = Window.partitionBy("conflict", "likeness")
+    family = Window.partitionBy(FAMILY)
     family_score = (F.sum("right").over(family) + 1) / (F.sum("seen").over(family) + 2)
     score = (F.col("right") + _PRIOR_EXAMPLES * family_score) / (F.col("seen") + _PRIOR_EXAMPLES)
     return (
@@ -138,71 +147,40 @@ def learn_scores(matches: DataFrame, numbers: DataFrame) -> DataFrame:
 
 def score_matches(matches: DataFrame, scores: DataFrame) -> DataFrame:
     """``bib_id``, ``match_bib_id`` and the score of the pattern, or else that of its family."""
-    families = scores.select("conflict", "likeness", "family_score").distinct()
     return (
-        matches.join(families, ["conflict", "likeness"])
+        matches.join(scores.select(*FAMILY, "family_score").distinct(), FAMILY)
         .join(scores.drop("family_score"), PATTERN, "left")
         .select("bib_id", "match_bib_id", F.coalesce("score", "family_score").alias("score"))
     )
 
 
-def _file_under_keys(bibs: DataFrame) -> DataFrame:
-    """A row per bib, form of its title and choice of at most one field to ignore."""
-    choices = [
-        F.struct(
-            F.lit(ignored).alias("ignored"),
-            (F.col(ignored).isNull() if ignored else F.lit(False)).alias("has_gap"),
-            _hash_if_known([name for name in FIELDS if name != ignored]).alias("fields"),
-        )
-        for ignored in ("", *FIELDS)
+def _shared_forms(bibs: DataFrame) -> DataFrame:
+    """A row per bib and form of its title, except for the many forms that can match no donor."""
+    forms = bibs.select("bib_id", "is_donor", *FIELD_BITS, F.inline("forms"))
+    can_match = (F.count("*") > 1) & F.bool_or("is_donor")
+    shared = forms.groupBy("form").agg(can_match.alias("can_match")).where("can_match")
+    return join_summary(forms, shared, "form", "left_semi")
+
+
+def _under_keys(forms: DataFrame) -> DataFrame:
+    """A ``key`` per form and set of ``ignored`` fields, which must include the bib's ``gaps``."""
+    ignored = F.col("ignored")
+    gaps = sum(F.col(name).isNull().cast("int") * bit for name, bit in FIELD_BITS.items())
+    compared = [
+        F.when(ignored.bitwiseAND(bit) == 0, F.col(name)) for name, bit in FIELD_BITS.items()
     ]
-    # The looser the title's form, the less else may be ignored.
-    is_telling = (
-        (F.col("ignored") == "")
-        | ((F.col("words") > 0) & (F.col("likeness") == MAIN_TITLE))
-        | ((F.col("words") > 0) & (F.col("likeness") == ONE_WORD_OFF) & (F.col("ignored") == "initials"))
-    )
     return (
-        bibs.where(F.size("whole_title") > 0)
-        .select("bib_id", "is_donor", *FIELDS, F.inline(_title_forms()))
-        .select("*", F.inline(F.array(choices)))
-        .where(F.col("fields").isNotNull() & is_telling)
-        .select(
-            "bib_id",
-            "is_donor",
-            "likeness",
-            "ignored",
-            "has_gap",
-            (3 - F.least("words", F.lit(3))).alias("brevity"),
-            F.xxhash64("likeness", "form", "ignored", "fields").alias("key"),
-        )
+        forms.withColumn("gaps", gaps)
+        .withColumn("ignored", F.explode(_ignorable_sets(F.col("likeness"))))
+        .where(ignored.bitwiseAND(F.col("gaps")) == F.col("gaps"))
+        .withColumn("key", F.xxhash64("form", "ignored", *compared))
     )
 
 
-def _title_forms() -> Column:
-    """Hashes of the whole title, the main title, and the main title with each word left out.
-
-    Leaving a word out forgives any typo in it. That hash is the XOR of the other words' hashes,
-    which takes one step per word however long the title is.
-    """
-
-    def form(likeness: int, digest: Column, words: Column) -> Column:
-        return F.struct(F.lit(likeness).alias("likeness"), digest.alias("form"), words.alias("words"))
-
-    def unspaced(likeness: int, title: str) -> Column:
-        return form(likeness, F.xxhash64(F.array_join(title, "")), F.size(title))
-
-    def each_left_out(total: Column) -> Column:
-        others = F.size("main_title") - 1
-        return F.transform(hashes, lambda word: form(ONE_WORD_OFF, total.bitwiseXOR(word), others))
-
-    hashes = F.transform("main_title", lambda word, place: F.xxhash64(word, place))
-    return F.concat(
-        F.array(unspaced(WHOLE_TITLE, "whole_title"), unspaced(MAIN_TITLE, "main_title")),
-        F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b), each_left_out),
+def _ignorable_sets(likeness: Column) -> Column:
+    sets = range(sum(FIELD_BITS.values()) + 1)
+    choices = (
+        F.when(likeness == kind, F.lit([fields for fields in sets if fields.bit_count() <= most]))
+        for kind, most in MAY_IGNORE.items()
     )
-
-
-def _hash_if_known(fields: list[str]) -> Column:
-    all_known = F.least(*(F.col(name).isNotNull() for name in fields))
-    return F.when(all_known, F.xxhash64(*fields))
+    return F.coalesce(*choices)

@@ -26,7 +26,7 @@ _PRIOR_PRECISION = 8.0
 
 
 def loss_examples(catalog: Catalog, policy: Policy) -> DataFrame:
-    """Each loss with the label ``came_back`` and categorical features that were known at the time."""
+    """Each loss with the label ``came_back`` and categorical features known at the time."""
     in_time = F.col("ended_at") <= F.col("lost_at") + interval(RETURN_WITHIN)
     idle_days = F.datediff(F.col("lost_at").cast("date"), F.col("last_seen_at").cast("date"))
     return (
@@ -55,8 +55,8 @@ def train_recovery_model(examples: DataFrame) -> PipelineModel:
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
         "double(id) AS label", "1L AS count"
     )
-    counted = examples.groupBy(*FEATURES, label).count().unionByName(prior, allowMissingColumns=True)
-    counted = materialize(counted, "training-cells")
+    counted = examples.groupBy(*FEATURES, label).count()
+    counted = materialize(counted.unionByName(prior, allowMissingColumns=True), "training-cells")
     (total,) = counted.select(F.sum("count")).first()
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from shelfsync.concurrency import concurrently
 from shelfsync.operators.feeds import FEED, FEED_TABLES, both_feeds, feed_lines
 from shelfsync.operators.sync_jobs import (
+    JOB,
+    archive_rows,
     manifest_of,
     planned,
     report_of,
@@ -21,11 +23,11 @@ from shelfsync.operators.sync_jobs import (
 )
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.receiver import DEFAULT_FORMAT, FEED_HEADER, OPERATIONS, FileFormat
-from shelfsync.schedule import DEFAULT_RUN_DATE, reference_date
+from shelfsync.schedule import reference_date
 from shelfsync.sinks.delivery import Destination, deliver_files
 from shelfsync.sinks.feed_files import write_feed_files
 from shelfsync.sources.catalog import Catalog, Source, open_catalog
-from shelfsync.sources.settings import read_settings, without_credentials
+from shelfsync.sources.settings import Settings, load_settings
 from shelfsync.sources.user_query import read_query, run_query
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch, materialize, write_new
@@ -35,8 +37,6 @@ logger = logging.getLogger(__name__)
 
 RECORDS_FOLDER = "_runs"
 
-Settings = DataFrame | Location | None
-
 
 @dataclass(frozen=True)
 class SyncOptions:
@@ -56,7 +56,7 @@ class SyncOptions:
             manifest.
     """
 
-    run_date: date = DEFAULT_RUN_DATE
+    run_date: date
     since: date | None = None
     tenant_key: str | None = None
     settings: Settings = None
@@ -99,14 +99,20 @@ class SyncResult:
         """The jobs whose file was written, with ``file_name`` and ``record_count``."""
         return planned(self.jobs)
 
+    def sent_lines(self) -> DataFrame:
+        """The lines of the files that were delivered, or else are ready, as rows of the archive."""
+        shipped = self.manifest.where(F.col("delivery") == "ready")
+        if self.deliveries is not None:
+            shipped = self.deliveries.where(F.col("status") == "delivered")
+        return archive_rows(self.files.join(shipped, JOB, "left_semi"), self.lines)
+
     def failures(self) -> list[str]:
         """A message for each job that failed and each file that could not be delivered."""
-        job = ["entry_no", "operation"]
         reason = F.coalesce("error", F.lit("The tenant key or the file name is not valid"))
-        failed = self.jobs.where(F.col("state") == "failed").select(*job, reason)
+        failed = self.jobs.where(F.col("state") == "failed").select(*JOB, reason)
         if self.deliveries is not None:
             undelivered = self.deliveries.where(F.col("status") == "failed")
-            failed = failed.union(undelivered.select(*job, "error"))
+            failed = failed.union(undelivered.select(*JOB, "error"))
         return [f"Entry {no}, {name}: {why}" for no, name, why in sorted(failed.collect())]
 
 
@@ -139,7 +145,7 @@ class PreparedRun:
         not_run = self.jobs.where(F.col("state") != "planned")
         jobs = written.unionByName(not_run, allowMissingColumns=True)
         tables = {
-            "manifest": manifest_of(written, self.options.delivery_enabled).coalesce(1),
+            "manifest": manifest_of(written, self.options.delivery_enabled),
             "report": report_of(jobs),
         }
         deliveries = None
@@ -148,16 +154,13 @@ class PreparedRun:
             manifest, report = concurrently(self.folder.spark, writes)
             if self.options.destination is not None:
                 sent = deliver_files(manifest, self.folder, self.options.destination)
-                deliveries = write_new(sent.coalesce(1), record / "deliveries")
+                deliveries = write_new(sent, record / "deliveries")
         logger.info("Recorded the run in %s", record)
         return SyncResult(self.folder, jobs, self.headers, self.lines, manifest, report, deliveries)
 
 
 def run_sync(
-    spark: SparkSession,
-    source: Source,
-    output_dir: Location | None = None,
-    options: SyncOptions | None = None,
+    spark: SparkSession, source: Source, output_dir: Location | None, options: SyncOptions
 ) -> SyncResult:
     """Write the feed files of all configured libraries, deliver them and record the outcome.
 
@@ -166,7 +169,7 @@ def run_sync(
     nothing else. A run can be repeated at any point: it replaces the files of the same names and
     touches no others. Its tables go to a new version below ``_runs`` in the output folder.
     """
-    run = prepare_run(spark, source, output_dir, options or SyncOptions())
+    run = prepare_run(spark, source, output_dir, options)
     return run.finish(run.write_files(planned(run.jobs)))
 
 
@@ -183,15 +186,6 @@ def prepare_run(
     return PreparedRun(options, folder_or_scratch(spark, output_dir, "feeds"), jobs, headers, lines)
 
 
-def load_settings(catalog: Catalog, settings: Settings = None) -> DataFrame:
-    """The entries of a settings table, a JSON file or the catalog's own table."""
-    if settings is None:
-        settings = catalog["library_settings"]
-    if isinstance(settings, DataFrame):
-        return without_credentials(settings)
-    return read_settings(catalog.spark, settings)
-
-
 def _compute_lines(
     catalog: Catalog, jobs: DataFrame, queries: Mapping[str, str], options: SyncOptions
 ) -> tuple[dict[str, str], DataFrame]:

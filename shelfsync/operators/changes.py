@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.operators.items import classified_items, tenant_items
-from shelfsync.operators.skew import join_summary
 from shelfsync.operators.titles import TITLE, summarize_titles, title_states
 from shelfsync.policy import Policy
 from shelfsync.sources.catalog import Catalog
@@ -38,7 +37,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
         (F.col("change_type") == "purge").alias("is_purged"),
         *ITEM_ATTRIBUTES,
     )
-    return changes.groupBy("item_id").agg(F.max(change).alias("latest")).select("item_id", "latest.*")
+    per_item = changes.groupBy("item_id").agg(F.max(change).alias("latest"))
+    return per_item.select("item_id", "latest.*")
 
 
 def apply_changes(items: DataFrame, latest: DataFrame) -> DataFrame:
@@ -71,7 +71,8 @@ class StoredItems:
             .select("item_id", F.struct(*_VERSION).alias("stored"))
         )
         is_newer = F.col("stored").isNull() | (F.struct(*_VERSION) > F.col("stored"))
-        return latest_changes(changes).join(stored, "item_id", "left").where(is_newer).drop("stored")
+        compared = latest_changes(changes).join(stored, "item_id", "left")
+        return compared.where(is_newer).drop("stored")
 
     def commit(self, pending: DataFrame) -> None:
         """Store pending changes, all or none."""
@@ -109,11 +110,14 @@ class StoredTitles:
         """
         pending = materialize(self._items.pending(changes), "pending-changes")
         before = self._items.read()
-        moved = before.join(pending, "item_id", "left_semi").select(ITEM_COLUMNS)
-        touched = tenant_items(self._with_items(moved.union(pending.select(ITEM_COLUMNS))))
-        touched = touched.select(TITLE).distinct()
-        after = classified_items(self._with_items(apply_changes(before, pending)), self._policy)
-        states = summarize_titles(join_summary(after, touched, TITLE, "left_semi"), self._policy)
+        old_rows = before.join(pending, "item_id", "left_semi")
+        changed = old_rows.select(ITEM_COLUMNS).union(pending.select(ITEM_COLUMNS))
+        touched = tenant_items(self._source, changed).select(TITLE).distinct()
+        touched = materialize(touched, "touched-titles")
+        after = classified_items(self._source, self._policy, apply_changes(before, pending))
+        # Without the rebalance, the aggregation would keep Spark from splitting a skewed join.
+        copies = after.join(touched, TITLE, "left_semi").hint("rebalance")
+        states = summarize_titles(copies, self._policy)
         self._titles.upsert(touched.join(states, TITLE, "left"))
         self._items.commit(pending)
 
@@ -123,7 +127,4 @@ class StoredTitles:
 
     def catalog(self) -> Catalog:
         """The catalog with the stored items in place of its own."""
-        return self._with_items(self._items.read())
-
-    def _with_items(self, items: DataFrame) -> Catalog:
-        return self._source.with_tables(item_records=items)
+        return self._source.with_tables(item_records=self._items.read())

@@ -30,9 +30,10 @@ def with_tenant(rows: DataFrame, catalog: Catalog, how: str = "inner") -> DataFr
     return rows.join(tenant_branches(catalog), "branch_id", how)
 
 
-def tenant_items(catalog: Catalog) -> DataFrame:
-    """The items that have a bib and a tenant, which are all that the feeds look at."""
-    return with_tenant(catalog["item_records"].where(F.col("bib_id").isNotNull()), catalog)
+def tenant_items(catalog: Catalog, items: DataFrame | None = None) -> DataFrame:
+    """The catalog's items, or other item rows, that have a bib and a tenant; no others count."""
+    items = catalog["item_records"] if items is None else items
+    return with_tenant(items.where(F.col("bib_id").isNotNull()), catalog)
 
 
 def deleted_status(catalog: Catalog, policy: Policy) -> Column:
@@ -42,7 +43,7 @@ def deleted_status(catalog: Catalog, policy: Policy) -> Column:
     return catalog["record_statuses"].where(is_named).select("record_status").scalar()
 
 
-def classified_items(catalog: Catalog, policy: Policy) -> DataFrame:
+def classified_items(catalog: Catalog, policy: Policy, items: DataFrame | None = None) -> DataFrame:
     """The tenants' items with the flags ``is_terminal``, ``is_deleted`` and ``is_active``.
 
     An item without a record status is neither deleted nor active, and so is every item if the
@@ -50,7 +51,7 @@ def classified_items(catalog: Catalog, policy: Policy) -> DataFrame:
     """
     deleted = F.col("is_deleted")
     return (
-        tenant_items(catalog)
+        tenant_items(catalog, items)
         .withColumn("is_deleted", F.col("record_status") == deleted_status(catalog, policy))
         .withColumns(
             {
@@ -67,19 +68,12 @@ def left_status(statuses: Iterable[int], since: date) -> Column:
     return status_in("old_item_status", statuses) & (F.col("changed_at") >= midnight(since))
 
 
-def returns_from(history: DataFrame, statuses: Iterable[int], since: date) -> DataFrame:
-    """``item_id`` and latest ``returned_at`` of the copies that lately left one of the statuses.
-
-    The filter reaches the scan, so of the largest table only a few days' rows are shuffled.
-    """
-    return (
-        history.where(left_status(statuses, since))
+def recovered_items(catalog: Catalog, since: date, policy: Policy) -> DataFrame:
+    """The tenants' usable items that lately came back, with the latest time ``returned_at``."""
+    returns = (
+        catalog.history_since(since)
+        .where(status_in("old_item_status", policy.recoverable))
         .groupBy("item_id")
         .agg(F.max("changed_at").alias("returned_at"))
     )
-
-
-def recovered_items(catalog: Catalog, since: date, policy: Policy) -> DataFrame:
-    """The tenants' usable items that lately came back, with the time ``returned_at``."""
-    returns = returns_from(catalog["item_history"], policy.recoverable, since)
     return tenant_items(catalog).where(is_usable(policy)).join(returns, "item_id")

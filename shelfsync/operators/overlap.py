@@ -1,6 +1,6 @@
 """How much the holders of things have in common."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.tasks.matrices import count_together
@@ -16,15 +16,17 @@ def holder_sets(holdings: DataFrame, thing: str, holder: str) -> DataFrame:
 
 
 def shared_counts(holdings: DataFrame, thing: str, holder: str) -> DataFrame:
-    """The number of things ``shared`` by holders ``a`` and ``b``, with ``a < b``, where above 0.
+    """Holders ``a < b`` with things in common: how many are ``shared``, ``size_a`` and ``size_b``.
 
     A task multiplies its slice of the thing-by-holder matrix with itself. A thing that everybody
     holds therefore costs no more than any other, and no row is made per thing and pair.
     """
+    own = F.max(F.when(F.col("a") == F.col("b"), F.col("shared")))
     return (
         holder_sets(holdings, thing, holder)
-        .where(F.size("members") > 1)
         .mapInArrow(count_together, "a bigint, b bigint, shared bigint")
         .groupBy("a", "b")
         .agg(F.sum("shared").alias("shared"))
+        .withColumns({f"size_{side}": own.over(Window.partitionBy(side)) for side in "ab"})
+        .where(F.col("a") < F.col("b"))
     )

@@ -34,7 +34,8 @@ class SentFiles:
         """The present rows of one of the three tables."""
         newest = self._scan("files").groupBy("run_date").agg(F.max("load").alias("load"))
         rows = self._scan(table)
-        return rows.join(newest, ["run_date", "load"], "left_semi").select(rows.columns).drop("load")
+        present = rows.join(newest, ["run_date", "load"], "left_semi")
+        return present.select(rows.columns).drop("load")
 
     def _scan(self, table: str) -> DataFrame:
         rows = self._spark.read.parquet(*(str(load / table) for load in self._loads.current()))

@@ -43,16 +43,19 @@ class Sequences:
             carried: The columns to show of a row's neighbours.
         """
         keys = hot_keys(rows, key)
+        if not keys:
+            return cls(key, order, carried, rows, None)
         is_hot = F.col(key).isin(keys)
-        ordinary = rows.where(~is_hot).repartition(key).distinct()
-        return cls(key, order, carried, ordinary, rows.where(is_hot).distinct() if keys else None)
+        # Ranges cannot part equal rows, so copies among the hot ones are combined beforehand.
+        return cls(key, order, carried, rows.where(~is_hot), rows.where(is_hot).distinct())
 
     def keep(self, condition: Column, **remembered: Column) -> Sequences:
         """The shorter sequences of the rows that meet a condition.
 
         The condition, and any further columns to remember, may use the three added columns.
         """
-        columns = [*self.ordinary.columns, *(value.alias(name) for name, value in remembered.items())]
+        added = [value.alias(name) for name, value in remembered.items()]
+        columns = [*self.ordinary.columns, *added]
         ordinary, hot = (
             None if rows is None else rows.where(condition).select(columns)
             for rows in self._annotated()
@@ -71,11 +74,16 @@ class Sequences:
     def _within(self, rows: DataFrame, *partition: str) -> DataFrame:
         window = Window.partitionBy(*partition).orderBy(*self.order)
         shown = F.struct(*self.carried)
-        return rows.select(
-            "*",
-            F.row_number().over(window).cast("bigint").alias("position"),
-            F.lag(shown).over(window).alias("previous"),
-            F.lead(shown).over(window).alias("following"),
+        return (
+            rows.select(
+                "*",
+                (F.row_number().over(window) > F.rank().over(window)).alias("is_copy"),
+                F.dense_rank().over(window).cast("bigint").alias("position"),
+                F.lag(shown).over(window).alias("previous"),
+            )
+            .where("not is_copy")
+            .drop("is_copy")
+            .withColumn("following", F.lead(shown).over(window))
         )
 
     def _across_ranges(self, rows: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def greedy_order(
 def _count_uncovered(
     sets: DataFrame, chosen: Sequence[int], shortlist: Sequence[int]
 ) -> tuple[dict[int, int], np.ndarray, np.ndarray]:
-    """Uncovered things per holder; and the bit patterns of shortlisted holders, with their counts."""
+    """Uncovered things per holder; bit patterns of shortlisted holders; things per pattern."""
     pattern = " + ".join(
         f"if(array_contains(members, {member:d}L), {1 << bit}L, 0L)"
         for bit, member in enumerate(shortlist)

@@ -15,9 +15,12 @@ from shelfsync.functions.file_names import (
     is_portable_stem,
 )
 from shelfsync.functions.text import is_missing, parse_integer
+from shelfsync.functions.times import calendar_day
 from shelfsync.operators.feeds import FEED
 from shelfsync.receiver import ADD, DELETE
 
+JOB = ["entry_no", "operation"]
+
 
 def select_tenant(settings: DataFrame, tenant_key: str | None) -> DataFrame:
     """The entries with exactly this key, or all of them if none is given."""
@@ -50,7 +53,8 @@ def sync_jobs(settings: DataFrame, run_date: date) -> DataFrame:
     last_writer = F.max("entry_no").over(Window.partitionBy("operation", "file_stem", "state"))
     runnable = F.when(F.col("entry_no") < last_writer, "overwritten").otherwise("planned")
     return (
-        jobs.withColumn("tenant_id", parse_integer(key, "int").cast("bigint"))
+        jobs.withColumn("run_date", calendar_day(run_date))
+        .withColumn("tenant_id", parse_integer(key, "int").cast("bigint"))
         .withColumn("file_stem", F.when(skipped.isNull(), file_stem(collection, prefix, run_date)))
         .withColumn("file_name", feed_file_name(stem, F.col("operation")))
         .withColumn("state", F.coalesce(skipped, failed))
@@ -70,6 +74,13 @@ def with_record_counts(jobs: DataFrame, records: DataFrame) -> DataFrame:
     return jobs.join(sizes, FEED, "left").withColumn("record_count", count)
 
 
+def archive_rows(jobs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the jobs' files in the form in which the archive keeps them."""
+    return lines.join(jobs, FEED).select(
+        "tenant_id", "run_date", "operation", "collection_id", F.col("line").alias("feed_line")
+    )
+
+
 def manifest_of(jobs: DataFrame, delivery_enabled: bool) -> DataFrame:
     """Whether and where the file of each planned, counted job ships."""
     unconfigured = ~F.col("has_credentials") | is_missing(F.col("remote_dir"))

@@ -8,6 +8,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfsync.functions.control_numbers import canonical_number
 from shelfsync.functions.times import calendar_day
 from shelfsync.operators.feeds import FEED, FEED_ENTRY, title_changes, with_sent_numbers
 from shelfsync.operators.ledger import HOLDING, StoredLedger, intact_lines, ledger_of
@@ -106,13 +107,8 @@ def holdings_reconciliation(
     """
     catalog = open_catalog(spark, source)
     ledger = _ledger(catalog, ledger_dir)
-    smallest = smallest_numbers(catalog, policy).withColumnRenamed("number", "add_number")
-    held = (
-        held_titles(catalog.for_tenants(ledger.select("tenant_id").distinct()), policy)
-        .join(join_summary(bib_numbers(catalog), smallest, "bib_id", "left"), "bib_id")
-        .groupBy(HOLDING)
-        .agg(F.bool_or(F.col("number").eqNullSafe(F.col("add_number"))).alias("is_due"))
-    )
+    senders = ledger.select("tenant_id").distinct()
+    held = _numbers_on_held_bibs(catalog.for_tenants(senders), policy)
     last, is_due = F.col("last_operation"), F.col("is_due")
     reason = (
         F.when(is_due & last.isNull(), "never_sent")
@@ -133,6 +129,36 @@ def holdings_reconciliation(
     return publish_table(corrections, output_dir, "corrections", partition_by=FEED)
 
 
+def superseded_numbers(
+    spark: SparkSession,
+    source: Source,
+    *,
+    policy: Policy = DEFAULT_POLICY,
+    ledger_dir: Location | None = None,
+) -> DataFrame:
+    """The holdings that the union catalog shows under a number that no held bib would send now.
+
+    That happens when a bib gains a smaller number after it was added. If the ``successor`` has
+    been added as well, the title ``is_shown_twice``.
+    """
+    catalog = open_catalog(spark, source)
+    shown = _ledger(catalog, ledger_dir).where(F.col("last_operation") == ADD)
+    successors = shown.select("tenant_id", F.col("number").alias("successor"), "last_operation")
+    return (
+        _numbers_on_held_bibs(catalog, policy)
+        .where(~F.col("is_due"))
+        .join(shown.select(*HOLDING, "last_sent_on"), HOLDING)
+        .join(successors, ["tenant_id", "successor"], "left")
+        .select(
+            "tenant_id",
+            feed_number(),
+            "last_sent_on",
+            canonical_number(F.col("successor")).alias("successor"),
+            F.col("last_operation").isNotNull().alias("is_shown_twice"),
+        )
+    )
+
+
 def catch_up_feeds(
     spark: SparkSession,
     source: Source,
@@ -162,7 +188,7 @@ def catch_up_feeds(
 
 
 def reported_holding_periods(spark: SparkSession, source: Source) -> DataFrame:
-    """The periods during which the union catalog showed each holding; many mean it keeps flipping."""
+    """The periods in which the union catalog showed each holding; many mean it keeps flipping."""
     is_shown = F.col("is_shown")
     # After the aggregation, a window holds at most one row per day.
     holding = Window.partitionBy(HOLDING)
@@ -218,6 +244,24 @@ def missed_run_gaps(
     )
 
 
+def _numbers_on_held_bibs(catalog: Catalog, policy: Policy) -> DataFrame:
+    """All valid numbers of each tenant's held bibs.
+
+    A number ``is_due`` if an add of one of those bibs sends it. Its ``successor`` is the smallest
+    number that any of them sends.
+    """
+    smallest = smallest_numbers(catalog, policy).withColumnRenamed("number", "add_number")
+    titles = held_titles(catalog, policy).join(smallest, "bib_id", "left")
+    return (
+        join_summary(bib_numbers(catalog), titles, "bib_id")
+        .groupBy(HOLDING)
+        .agg(
+            F.bool_or(F.col("number").eqNullSafe(F.col("add_number"))).alias("is_due"),
+            F.min("add_number").alias("successor"),
+        )
+    )
+
+
 def _ledger(catalog: Catalog, ledger_dir: Location | None) -> DataFrame:
     if ledger_dir is None:
         return ledger_of(catalog["feed_archive"])

@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfsync.nightly import Settings, load_settings
 from shelfsync.operators.feeds import FEED
 from shelfsync.operators.hierarchy import ancestry
 from shelfsync.operators.items import with_tenant
@@ -14,6 +13,7 @@ from shelfsync.receiver import OPERATIONS
 from shelfsync.schedule import DEFAULT_RUN_DATE
 from shelfsync.sources.catalog import Catalog, Source, open_catalog
 from shelfsync.sources.schemas import SCHEMAS
+from shelfsync.sources.settings import Settings, load_settings
 
 # Table, column, and the table whose first column it refers to.
 REFERENCES = (
@@ -113,16 +113,16 @@ def organization_rollup(spark: SparkSession, source: Source) -> DataFrame:
     rooted = pairs.join(roots.toDF("ancestor_id"), "ancestor_id", "left_semi").select(
         "org_id", F.col("ancestor_id").alias("root_org_id"), F.col("steps").alias("depth")
     )
+    is_child = F.col("parent_org_id") == F.col("ancestor_id")
     subtrees = (
         pairs.join(owned, F.col("org_id") == F.col("branch_id"), "left")
         .join(organizations, "org_id")
         .fillna(0, ["item_count"])
-        .withColumn("is_child", F.col("parent_org_id") == F.col("ancestor_id"))
         .groupBy(F.col("ancestor_id").alias("org_id"))
         .agg(
             F.count("*").alias("subtree_orgs"),
             F.sum("item_count").alias("subtree_items"),
-            F.sum(F.when(F.col("is_child"), F.col("item_count")).otherwise(0)).alias("direct_items"),
+            F.sum(F.when(is_child, F.col("item_count")).otherwise(0)).alias("direct_items"),
         )
     )
     return rooted.join(subtrees, "org_id", "right")

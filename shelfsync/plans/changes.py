@@ -64,12 +64,12 @@ def vanished_title_deletes(
         .withColumns({"is_before": F.lit(True), "is_after": stays})
     )
     new_rows = latest.where("not is_purged").withColumn("is_after", F.lit(True))
-    both = catalog.with_tables(item_records=old_rows.unionByName(new_rows, allowMissingColumns=True))
+    both = old_rows.unionByName(new_rows, allowMissingColumns=True)
 
     is_active, is_after = F.col("is_active"), F.col("is_after")
     was_active = F.count_if(is_active & F.col("is_before")) > 0
     return (
-        classified_items(both, policy)
+        classified_items(catalog, policy, both)
         .groupBy(TITLE)
         .agg(
             (was_active & ~F.bool_or(is_after)).alias("has_vanished"),

@@ -30,7 +30,7 @@ def approx_distinct_holdings(
     policy: Policy = DEFAULT_POLICY,
     output_dir: Location | None = None,
 ) -> DataFrame:
-    """Store a sketch of each branch's titles; estimate titles per branch, library and consortium."""
+    """Store a sketch per branch, and estimate the titles of branches, libraries and consortium."""
     branch = ["tenant_id", "branch_id"]
     sketches = (
         held_titles(open_catalog(spark, source), policy, branch)
@@ -81,22 +81,21 @@ def approx_holdings_overlap(
     sizes = materialize(sizes, "branch-sizes")
     uniform = F.xxhash64("bib_id") / 2.0**64 + 0.5
     samples = titles.join(sizes, "branch_id").where(uniform * F.col("titles") <= sample_size)
-    sampled = samples.groupBy("branch_id").agg(F.count("*").alias("sampled"))
+    in_samples = shared_counts(samples, thing="bib_id", holder="branch_id")
 
-    size_a, size_b = F.col("titles_a"), F.col("titles_b")
-    scale = F.when(size_a > size_b, size_a / F.col("sampled_a")).otherwise(
-        size_b / F.col("sampled_b")
-    )
-    common = F.least(F.coalesce(F.col("shared") * scale, F.lit(0.0)), size_a, size_b)
+    titles_a, titles_b = F.col("titles_a"), F.col("titles_b")
+    larger_sample = F.when(titles_a > titles_b, F.col("size_a")).otherwise(F.col("size_b"))
+    scaled = F.col("shared") * F.greatest(titles_a, titles_b) / larger_sample
+    common = F.least(F.coalesce(scaled, F.lit(0.0)), titles_a, titles_b)
     return (
-        _branch_pairs(sizes.join(sampled, "branch_id", "left"))
-        .join(shared_counts(samples, thing="bib_id", holder="branch_id"), ["a", "b"], "left")
+        _branch_pairs(sizes)
+        .join(in_samples, ["a", "b"], "left")
         .select(
             F.col("a").alias("branch_a"),
             F.col("b").alias("branch_b"),
-            size_a,
-            size_b,
-            (common / (size_a + size_b - common)).alias("approx_jaccard"),
+            titles_a,
+            titles_b,
+            (common / (titles_a + titles_b - common)).alias("approx_jaccard"),
         )
     )
 
@@ -106,9 +105,8 @@ def _branch_pairs(branches: DataFrame) -> DataFrame:
     placed = branches.withColumn("place", F.row_number().over(Window.orderBy("branch_id")))
     earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
     second = placed.where(F.col("place") > 1).withColumn("place", earlier_places)
-    return placed.toDF("a", "titles_a", "sampled_a", "place").join(
-        second.toDF("b", "titles_b", "sampled_b", "place"), "place"
-    )
+    first = placed.toDF("a", "titles_a", "place")
+    return first.join(second.toDF("b", "titles_b", "place"), "place")
 
 
 def approx_load_delay_quantiles(

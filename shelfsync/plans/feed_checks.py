@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfsync.functions.statuses import is_usable, status_in
 from shelfsync.functions.times import midnight
 from shelfsync.operators.feeds import title_changes, with_sent_numbers
-from shelfsync.operators.items import classified_items, left_status
+from shelfsync.operators.items import classified_items
 from shelfsync.operators.numbers import bib_numbers, feed_number
 from shelfsync.operators.titles import (
     TITLE,
@@ -23,6 +23,7 @@ from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.receiver import ADD, DELETE
 from shelfsync.schedule import DEFAULT_SINCE
 from shelfsync.sources.catalog import Source, open_catalog
+from shelfsync.storage.scratch import materialize
 
 
 def feed_conflicts(
@@ -50,12 +51,14 @@ def feed_conflicts(
         )
         .where("in_both")
     )
+    conflicts = materialize(conflicts, "conflicts")
+    carriers = bib_numbers(catalog).join(conflicts, "number", "left_semi")
     in_use = (
         classified_items(catalog, policy)
         .where("is_active")
         .select(TITLE)
         .distinct()
-        .join(bib_numbers(catalog), "bib_id")
+        .join(carriers, "bib_id")
         .select("tenant_id", "number", F.lit(ADD).alias("keep_operation"))
         .distinct()
     )
@@ -180,8 +183,8 @@ def missed_adds(
     catalog = open_catalog(spark, source)
     unrecoverable = sorted(set(policy.terminal) - set(policy.recoverable))
     comebacks = (
-        catalog["item_history"]
-        .where(left_status([*policy.recoverable, *unrecoverable], since))
+        catalog.history_since(since)
+        .where(status_in("old_item_status", [*policy.recoverable, *unrecoverable]))
         .groupBy("item_id")
         .agg(
             F.bool_or(status_in("old_item_status", policy.recoverable)).alias("recovered"),

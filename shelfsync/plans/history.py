@@ -1,12 +1,12 @@
 """What the status history says about copies, and about its own reliability."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsync.functions.statuses import status_in
-from shelfsync.functions.times import interval, month_start, wall_clock
+from shelfsync.functions.times import calendar_day, interval, month_start, wall_clock
 from shelfsync.operators.history import (
     EPISODE_BACKGROUND,
     EVENT_ORDER,
@@ -16,7 +16,7 @@ from shelfsync.operators.history import (
 from shelfsync.operators.items import classified_items, with_tenant
 from shelfsync.operators.titles import TITLE
 from shelfsync.policy import DEFAULT_POLICY, Policy
-from shelfsync.schedule import LOOKBACK_DAYS, RUN_HOUR
+from shelfsync.schedule import DEFAULT_RUN_DATE, LOOKBACK_DAYS, RUN_HOUR
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.storage.paths import Location
 from shelfsync.storage.tables import publish_table
@@ -47,6 +47,37 @@ def loss_episodes(
     return episodes_of_loss(history, policy).drop(*EPISODE_BACKGROUND)
 
 
+def return_curve(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The share of lost, missing and withdrawn copies that are back after each number of days.
+
+    It shows how many deletes a grace period of that length would save. This is the Kaplan-Meier
+    estimate: a loss that is still open, or ended otherwise, counts for as long as it was observed.
+    """
+    today = calendar_day(run_date)
+    lost_on, ended_on = F.col("lost_at").cast("date"), F.col("ended_at").cast("date")
+    by_status = Window.partitionBy("lost_status")
+    stays_away = 1 - F.col("returned") / F.col("still_away")
+    return (
+        episodes_of_loss(open_catalog(spark, source)["item_history"], policy)
+        .where(lost_on <= today)
+        .groupBy("lost_status", F.datediff(F.least(ended_on, today), lost_on).alias("days"))
+        .agg(
+            F.count("*").alias("episodes"),
+            F.count_if(F.col("recovered") & (ended_on <= today)).alias("returned"),
+        )
+        .withColumn("still_away", F.sum("episodes").over(by_status.orderBy(F.desc("days"))))
+        .where(F.col("returned") > 0)
+        .withColumn("share_back", 1 - F.product(stays_away).over(by_status.orderBy("days")))
+        .select("lost_status", "days", "still_away", "returned", "share_back")
+    )
+
+
 def history_breaks(
     spark: SparkSession, source: Source, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -143,7 +174,7 @@ def holdings_as_of(
     catalog = open_catalog(spark, source)
     then = wall_clock(instant)
     next_changes = (
-        catalog["item_history"]
+        catalog.history_since(instant)
         .where((F.col("changed_at") > then) & F.col("old_item_status").isNotNull())
         .groupBy("item_id")
         .agg(F.min_by("old_item_status", F.struct(*EVENT_ORDER)).alias("status_then"))

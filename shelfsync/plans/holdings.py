@@ -20,7 +20,7 @@ from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.storage.paths import Location
 from shelfsync.storage.scratch import materialize
-from shelfsync.storage.tables import publish_table
+from shelfsync.storage.tables import publish_table, small_table
 
 
 def current_holdings(
@@ -86,14 +86,14 @@ def number_coverage(
         .join(numbered, "bib_id", "left")
         .withColumn("is_first_holder", F.col("tenant_id") == first_holder)
     )
-    is_total = F.grouping("tenant_id") == 1
+    is_total, is_subtotal = F.grouping("tenant_id") == 1, F.grouping("material") == 1
 
     def count_titles(condition: Column) -> Column:
         """In the total, a title counts for only one of the libraries that hold it."""
         once = F.count_if(condition & F.col("is_first_holder"))
         return F.when(is_total, once).otherwise(F.count_if(condition))
 
-    level = F.when(is_total, "all").when(F.grouping("material") == 1, "tenant").otherwise("material")
+    level = F.when(is_total, "all").when(is_subtotal, "tenant").otherwise("material")
     return (
         titles.rollup("tenant_id", "material")
         .agg(
@@ -111,21 +111,15 @@ def holdings_overlap(
     spark: SparkSession, source: Source, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """For each two libraries with a number in common, how many they share and the Jaccard index."""
-    held = held_numbers(open_catalog(spark, source), policy).select("tenant_id", "number").distinct()
-    sizes = held.groupBy("tenant_id").count()
-    union = F.col("numbers_a") + F.col("numbers_b") - F.col("shared")
-    return (
-        shared_counts(held, thing="number", holder="tenant_id")
-        .join(sizes.toDF("a", "numbers_a"), "a")
-        .join(sizes.toDF("b", "numbers_b"), "b")
-        .select(
-            F.col("a").alias("tenant_a"),
-            F.col("b").alias("tenant_b"),
-            F.col("shared").alias("shared_numbers"),
-            "numbers_a",
-            "numbers_b",
-            (F.col("shared") / union).alias("jaccard"),
-        )
+    held = held_numbers(open_catalog(spark, source), policy)
+    in_either = F.col("size_a") + F.col("size_b") - F.col("shared")
+    return shared_counts(held, thing="number", holder="tenant_id").select(
+        F.col("a").alias("tenant_a"),
+        F.col("b").alias("tenant_b"),
+        F.col("shared").alias("shared_numbers"),
+        F.col("size_a").alias("numbers_a"),
+        F.col("size_b").alias("numbers_b"),
+        (F.col("shared") / in_either).alias("jaccard"),
     )
 
 
@@ -179,12 +173,10 @@ def monthly_holdings_change(
 def rollout_order(
     spark: SparkSession, source: Source, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """An order for bringing libraries on board in which each makes the most numbers newly visible."""
+    """An order of rollout in which each library in turn makes the most numbers newly visible."""
     held = held_numbers(open_catalog(spark, source), policy)
     picks = greedy_order(held, thing="number", holder="tenant_id")
     covered = accumulate(pick.gained for pick in picks)
     steps = [(step, *pick, next(covered)) for step, pick in enumerate(picks, start=1)]
-    return spark.createDataFrame(
-        steps,
-        "step int, tenant_id bigint, own_numbers bigint, new_numbers bigint, covered_numbers bigint",
-    )
+    counts = "own_numbers bigint, new_numbers bigint, covered_numbers bigint"
+    return small_table(spark, steps, f"step int, tenant_id bigint, {counts}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.concurrency import concurrently
+from shelfsync.functions.times import month_start
 from shelfsync.sources.catalog import Catalog, ParquetFolder, Source, open_catalog
 from shelfsync.sources.schemas import CATALOG_TABLES, conform
 from shelfsync.storage.paths import Location, SharedPath
@@ -28,8 +29,9 @@ def catalog_landing(
     """Land the catalog tables as a new snapshot, and account for each table's rows.
 
     A missing column stops the job before anything is copied. Rows that no feed could use go to
-    the snapshot's quarantine with a ``reject_reason``. The snapshot takes the place of the former
-    one only when all tables are complete; ``latest_snapshot`` finds it.
+    the snapshot's quarantine with a ``reject_reason``. The history is partitioned by month, so
+    that the feeds read only its end. The snapshot takes the place of the former one only when all
+    tables are complete; ``latest_snapshot`` finds it.
     """
     catalog = open_catalog(spark, source)
     catalog.check(*CATALOG_TABLES)
@@ -53,11 +55,10 @@ def _land_table(catalog: Catalog, name: str, snapshot: SharedPath) -> DataFrame:
     read = Observation()
     rows = conform(name, catalog[name]).observe(read, F.count("*").alias("rows"))
     by_reason = snapshot / QUARANTINE / f"{name}.parquet"
-    (
-        rows.withColumn("reject_reason", F.coalesce(*reasons, F.lit("none")))
-        .write.partitionBy("reject_reason")
-        .parquet(str(by_reason))
-    )
+    partitions = {"reject_reason": F.coalesce(*reasons, F.lit("none"))}
+    if name == "item_history":
+        partitions["change_month"] = month_start(F.col("changed_at"))
+    rows.withColumns(partitions).write.partitionBy(*partitions).parquet(str(by_reason))
     accepted = by_reason / "reject_reason=none"
     accepted.make_folder()
     accepted.rename(snapshot / f"{name}.parquet")

@@ -15,7 +15,7 @@ from shelfsync.operators.components import bib_clusters
 from shelfsync.operators.items import with_tenant
 from shelfsync.operators.numbers import bib_numbers, feed_number, identifying_numbers, valid_numbers
 from shelfsync.operators.skew import join_summary
-from shelfsync.operators.titles import is_dropped, title_states
+from shelfsync.operators.titles import held_numbers, is_dropped, title_states
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.schedule import DEFAULT_SINCE
 from shelfsync.sources.catalog import Source, open_catalog
@@ -114,14 +114,36 @@ def cluster_safe_deletes(
     since: date = DEFAULT_SINCE,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """A cautious delete feed: only numbers in whose whole cluster the library has nothing active."""
+    """A cautious delete feed: only numbers in whose cluster the library has nothing active."""
     catalog = open_catalog(spark, source)
     numbers = materialize(identifying_numbers(catalog), "numbers")
     clusters = materialize(bib_clusters(numbers).select("bib_id", "cluster_id"), "clusters")
     titles = title_states(catalog, policy).join(clusters, "bib_id")
     holding = ["tenant_id", "cluster_id"]
-    deletes = titles.where(is_dropped(since)).join(numbers, "bib_id").select(*holding, "number")
+    dropped = titles.where(is_dropped(since))
+    deletes = join_summary(numbers, dropped, "bib_id").select(*holding, "number")
     in_use = titles.where(F.col("active_items") > 0).select(holding).distinct()
     return join_summary(deletes.distinct(), in_use, holding, "left_anti").select(
         "tenant_id", feed_number(), "cluster_id"
     )
+
+
+def duplicate_holdings(
+    spark: SparkSession, source: Source, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The clusters of linked bibs that a library holds under several numbers.
+
+    Each shows as several holdings in the union catalog, so these are the merges that pay off first.
+    """
+    catalog = open_catalog(spark, source)
+    held = held_numbers(catalog, policy).where(F.col("number") > 0)
+    return (
+        held.join(duplicate_bib_clusters(spark, catalog), "bib_id")
+        .groupBy("tenant_id", "cluster_id")
+        .agg(
+            F.count_distinct("number").alias("number_count"),
+            F.count("*").alias("bib_count"),
+            F.sum("copy_count").alias("copy_count"),
+        )
+        .where(F.col("number_count") > 1)
+    )

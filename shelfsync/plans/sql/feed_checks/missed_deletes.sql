@@ -3,7 +3,8 @@ SELECT
     tenant_id,
     bib_id,
     CASE
-        WHEN bool_and(is_ill IS TRUE) FILTER (is_active) AND bool_or(is_ill IS FALSE) THEN 'only_ill'
+        WHEN bool_and(is_ill IS TRUE) FILTER (is_active) AND bool_or(is_ill IS FALSE)
+            THEN 'only_ill'
         WHEN bool_and(is_deleted) THEN 'all_deleted'
         WHEN NOT bool_or(is_active) THEN 'mixed'
     END AS reason,

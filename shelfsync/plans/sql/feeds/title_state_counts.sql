@@ -3,7 +3,8 @@ SELECT
     tenant_id,
     bib_id,
     count(*) FILTER (is_active) AS active_items,
-    count(*) FILTER (is_deleted AND record_status_at >= TIMESTAMP '2025-03-10') AS deleted_in_period,
+    count(*) FILTER (is_deleted AND record_status_at >= TIMESTAMP '2025-03-10')
+        AS deleted_in_period,
     count(*) FILTER (is_terminal) AS terminal_items,
     count(*) AS total_items,
     CASE

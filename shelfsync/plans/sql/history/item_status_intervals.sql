@@ -2,7 +2,8 @@
 WITH runs AS (
     SELECT
         *,
-        event_no - row_number() OVER (PARTITION BY item_id, new_item_status ORDER BY event_no) AS run
+        event_no - row_number() OVER (PARTITION BY item_id, new_item_status ORDER BY event_no)
+            AS run
     FROM ordered_events
 ),
 periods AS (

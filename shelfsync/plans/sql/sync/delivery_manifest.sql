@@ -8,8 +8,7 @@ WITH files AS (
 SELECT
     files.*,
     CASE
-        WHEN '' IN (coalesce(sftp_username, ''), coalesce(sftp_password, ''), coalesce(remote_dir, ''))
-            THEN 'missing_config'
+        WHEN ('' IN (sftp_username, sftp_password, remote_dir)) IS NOT FALSE THEN 'missing_config'
         WHEN record_count = 0 THEN 'empty'
         ELSE 'ready'
     END AS delivery,

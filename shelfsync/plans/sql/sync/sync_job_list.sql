@@ -13,8 +13,7 @@ checked AS (
         collection_id,
         collection_id || '.' || file_prefix || '.20250312' AS stem,
         CASE
-            WHEN '' IN (coalesce(tenant_key, ''), coalesce(tenant_name, ''), coalesce(file_prefix, ''))
-                THEN 'skipped_settings'
+            WHEN ('' IN (tenant_key, tenant_name, file_prefix)) IS NOT FALSE THEN 'skipped_settings'
             WHEN coalesce(collection_id, '') = '' THEN 'skipped_collection'
             WHEN tenant_id IS NULL OR strlen(stem) > 200 THEN 'failed'
             WHEN regexp_matches(stem, '[\x00-\x1F/\\:*?"<>|]') THEN 'failed'

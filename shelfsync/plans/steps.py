@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions import control_numbers as identifiers
 from shelfsync.functions.statuses import is_eligible
-from shelfsync.nightly import SyncOptions, load_settings, run_sync
+from shelfsync.nightly import SyncOptions, run_sync
 from shelfsync.operators import feeds, items, numbers, sync_jobs, titles
 from shelfsync.operators.sequences import Sequences
 from shelfsync.operators.skew import join_summary
@@ -20,6 +20,7 @@ from shelfsync.policy import DEFAULT_POLICY
 from shelfsync.schedule import DEFAULT_RUN_DATE, DEFAULT_SINCE, reference_date
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.sources.feed_files import fingerprint_files
+from shelfsync.sources.settings import load_settings
 from shelfsync.sources.user_query import read_query, run_query
 from shelfsync.storage.paths import Location
 from shelfsync.storage.scratch import materialize

@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsync.nightly import Settings, SyncOptions, load_settings, prepare_run, run_sync
+from shelfsync.nightly import SyncOptions, prepare_run, run_sync
 from shelfsync.operators.feeds import FEED, both_feeds
 from shelfsync.operators.sync_jobs import manifest_of, planned, sync_jobs, with_record_counts
 from shelfsync.policy import DEFAULT_POLICY, Policy
@@ -15,7 +15,7 @@ from shelfsync.schedule import DEFAULT_RUN_DATE, reference_date
 from shelfsync.sinks.delivery import Destination
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.sources.feed_files import fingerprint_files, list_feed_files, read_feed_lines
-from shelfsync.sources.settings import parse_settings
+from shelfsync.sources.settings import Settings, load_settings, parse_settings
 from shelfsync.storage.paths import Location
 from shelfsync.storage.scratch import folder_or_scratch
 from shelfsync.storage.tables import publish_table

@@ -68,7 +68,7 @@ def status_policy_impact(
     policy: Policy = DEFAULT_POLICY,
     since: date = DEFAULT_SINCE,
 ) -> DataFrame:
-    """The feed lines that each library would have ``gained`` or ``lost`` under a proposed policy."""
+    """Each library's feed lines that would be ``gained`` or ``lost`` under a proposed policy."""
     catalog = open_catalog(spark, source)
 
     def sent_under(rules: Policy, is_proposed: bool) -> DataFrame:

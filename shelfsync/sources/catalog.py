@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import partial
 from typing import Protocol, runtime_checkable
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.concurrency import concurrently
+from shelfsync.functions.times import calendar_day, midnight
 from shelfsync.sources.schemas import SCHEMAS, check_schema
 from shelfsync.storage.paths import Location
 
@@ -20,7 +22,7 @@ class TableStore(Protocol):
     """A place that holds the input tables."""
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """A table with its declared schema."""
+        """A table with its declared columns, and any columns by which it is partitioned."""
 
     def check(self, spark: SparkSession, name: str) -> None:
         """Raise ``SchemaError`` if what is stored does not provide the declared schema."""
@@ -28,13 +30,15 @@ class TableStore(Protocol):
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A folder with one Parquet file or dataset per table, named ``<table>.parquet``."""
+    """A folder with one Parquet file or dataset per table, named ``<table>.parquet``.
+
+    The history may be partitioned by ``change_date`` or ``change_month``, the month's first day.
+    """
 
     location: Location
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        schema = SCHEMAS[name]
-        return spark.read.schema(schema).parquet(self._path(name)).select(schema.names)
+        return spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def check(self, spark: SparkSession, name: str) -> None:
         check_schema(name, spark.read.parquet(self._path(name)))
@@ -56,11 +60,19 @@ class Catalog:
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.overrides:
-            return self.overrides[name]
-        if name not in self._opened:
-            self._opened[name] = self.store.read(self.spark, name)
-        return self._opened[name]
+        return self._open(name).selectExpr(SCHEMAS[name].names)
+
+    def history_since(self, day: date) -> DataFrame:
+        """The history rows from the start of a day on, read from only the partitions that have any.
+
+        Spark skips no Parquet row groups by a time without zone, so partitions are what saves the
+        nightly jobs from reading years of history.
+        """
+        history = self._open("item_history").where(F.col("changed_at") >= midnight(day))
+        for column, first in {"change_date": day, "change_month": day.replace(day=1)}.items():
+            if column in history.columns:
+                history = history.where(F.col(column) >= calendar_day(first))
+        return history.selectExpr(SCHEMAS["item_history"].names)
 
     def check(self, *names: str) -> None:
         """Raise ``SchemaError`` for a missing column, which a read would only fill with nulls."""
@@ -86,6 +98,13 @@ class Catalog:
         branches = self["organizations"].join(parents, "parent_org_id", "left_semi")
         return self.with_tables(organizations=branches)
 
+    def _open(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
+        if name not in self._opened:
+            self._opened[name] = self.store.read(self.spark, name)
+        return self._opened[name]
+
 
 Source = Location | TableStore | Catalog
 

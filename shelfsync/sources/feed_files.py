@@ -12,7 +12,8 @@ from shelfsync.receiver import DEFAULT_FORMAT, FILE_ENDINGS, FileFormat
 from shelfsync.storage.file_actions import for_each_file
 from shelfsync.storage.paths import SharedPath
 from shelfsync.storage.scratch import scratch_folder
-from shelfsync.tasks.files import copy_to_alias, measure
+from shelfsync.storage.tables import small_table
+from shelfsync.tasks.files import Folder, copy_to_alias, measure
 
 _PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9._-]*"
 
@@ -65,17 +66,15 @@ def _readable_paths(files: DataFrame, folder: SharedPath) -> tuple[DataFrame, li
     return named, [str(copies), *(f"{folder}/{file.file_name}" for file in names if file.is_plain)]
 
 
-def list_feed_files(folder: SharedPath, run_date: date | None = None) -> DataFrame:
-    """``file_name``, ``file_stem`` and ``operation`` of a folder's feed files, or of one date's."""
-    day = f"{run_date:%Y%m%d}" if run_date else "[0-9]{8}"
+def list_feed_files(folder: SharedPath, run_date: date) -> DataFrame:
+    """``file_name``, ``file_stem`` and ``operation`` of a run date's feed files in a folder."""
     found = [
         (name, match[1], operation)
-        for name in folder.names()
+        for name in Folder(folder.uri).names()
         for operation, ending in FILE_ENDINGS.items()
-        if (match := re.fullmatch(rf"(.+\.{day})\.{re.escape(ending)}", name))
+        if (match := re.fullmatch(rf"(.+\.{run_date:%Y%m%d})\.{re.escape(ending)}", name))
     ]
-    schema = "file_name string, file_stem string, operation string"
-    return folder.spark.createDataFrame(found, schema)
+    return small_table(folder.spark, found, "file_name string, file_stem string, operation string")
 
 
 def fingerprint_files(files: DataFrame, folder: SharedPath) -> DataFrame:

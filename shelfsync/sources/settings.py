@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.functions.text import is_missing, matches
+from shelfsync.sources.catalog import Catalog
 from shelfsync.storage.paths import Location, SharedPath
+from shelfsync.storage.tables import small_table
 
 PUBLIC_FIELDS = (
     "tenant_key",
@@ -36,11 +38,22 @@ LEGACY_KEYS = {
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+Settings = DataFrame | Location | None
+
 
 class SettingsError(ValueError):
     """A settings file is not a JSON list of entries."""
 
 
+def load_settings(catalog: Catalog, settings: Settings = None) -> DataFrame:
+    """The entries of a settings table, a JSON file or else the catalog's own table."""
+    if settings is None:
+        settings = catalog["library_settings"]
+    if isinstance(settings, DataFrame):
+        return without_credentials(settings)
+    return read_settings(catalog.spark, settings)
+
+
 def without_credentials(settings: DataFrame) -> DataFrame:
     """The entries of a settings table in the form that all jobs use."""
     return settings.select("entry_no", *_entry_columns(F.col))
@@ -89,8 +102,8 @@ def read_settings(spark: SparkSession, path: Location) -> DataFrame:
         text = content.decode("utf-16" if is_utf16 else "utf-8")
     except UnicodeDecodeError:
         raise SettingsError(f"{path} is neither UTF-8 nor UTF-16") from None
-    file = spark.createDataFrame([(str(path), text)], "file_path string, json_text string")
-    entries = parse_settings(file.coalesce(1), LEGACY_KEYS)
+    file = small_table(spark, [(str(path), text)], "file_path string, json_text string")
+    entries = parse_settings(file, LEGACY_KEYS)
     if entries.select("verdict").first().verdict == "malformed":
         raise SettingsError(f"{path} is not a JSON array of objects")
     return entries.where(F.col("verdict") == "ok").drop("file_path", "verdict")

@@ -92,7 +92,8 @@ def _for_all_tenants(
         rows = _over(spark, tables, lateral)
     except AnalysisException:
         return None
-    return None if _UNSAFE_LATERAL.search(rows._jdf.queryExecution().analyzed().toString()) else rows
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    return None if _UNSAFE_LATERAL.search(plan) else rows
 
 
 def _bind(sql: str, tenant: str, since: date) -> str:

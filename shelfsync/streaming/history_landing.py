@@ -30,8 +30,8 @@ class HistoryLanding(StreamJob):
         return events.withColumn("change_date", F.col("changed_at").cast("date"))
 
     def write(self, batch: DataFrame) -> None:
-        extent = batch.select(F.min("history_id"), F.max("history_id"), F.collect_set("change_date"))
-        lowest, highest, days = extent.first()
+        extent = [F.min("history_id"), F.max("history_id"), F.collect_set("change_date")]
+        lowest, highest, days = batch.select(extent).first()
         in_range = F.col("history_id").between(lowest, highest)
         is_usable = F.col("item_id").isNotNull() & F.col("changed_at").isNotNull()
 

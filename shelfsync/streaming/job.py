@@ -17,7 +17,7 @@ DEFAULT_BATCHES = 3
 
 
 class StreamJob(ABC):
-    """A streaming job whose checkpoint and tables lie in one folder.
+    """A streaming job whose checkpoint, tables and inbox lie in one folder.
 
     A job that is made on the same folder again goes on where the last one stopped. Spark may then
     hand over the last batch a second time, so ``write`` must be safe to repeat.
@@ -27,6 +27,7 @@ class StreamJob(ABC):
 
     def __init__(self, folder: SharedPath):
         self.folder = folder
+        self.inbox = folder / "inbox"
         self.spark = folder.spark
 
     def plan(self, events: DataFrame) -> DataFrame:
@@ -58,16 +59,15 @@ class StreamJob(ABC):
         The table is cut into periods of ``loaded_at``, so that no single batch has to take it all.
         For each period the job is resumed from its checkpoint and stopped again.
         """
-        inbox = self.folder / "inbox"
-        inbox.make_folder()
+        self.inbox.make_folder()
         with Versions(self.folder / "backfills").writing() as staged:
             periods = _with_arrival_period(conform(self.table, events), batches)
             periods.write.partitionBy("period").parquet(str(staged))
         for period in range(batches):
             arrivals = staged / f"period={period}"
             if arrivals.exists():
-                arrivals.rename(inbox / f"{staged.name}-{period}")
-                self.start(read_inbox(self.spark, inbox, self.table)).awaitTermination()
+                arrivals.rename(self.inbox / f"{staged.name}-{period}")
+                self.start(read_inbox(self.spark, self.inbox, self.table)).awaitTermination()
         return self.result()
 
 

@@ -20,7 +20,7 @@ _COUNTS = "tenant_id bigint, period_start date, losses bigint, recoveries bigint
 
 
 class LookbackCounts(StreamJob):
-    """Counts per library where they happened. A period starts at every midnight, so they overlap."""
+    """Counts events at the library where they happened. A new period starts every midnight."""
 
     table = "item_history"
 

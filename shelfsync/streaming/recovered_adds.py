@@ -17,14 +17,16 @@ from shelfsync.storage.scratch import folder_or_scratch, materialize
 from shelfsync.storage.tables import KeyedTable
 from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob, each_event_once
 
+_RETURNS = "item_id bigint, first_at timestamp_ntz, events bigint"
 _PENDING = "tenant_id bigint, number bigint, first_recovered_at timestamp_ntz, recoveries bigint"
 
 
 class RecoveredAdds(StreamJob):
     """Keeps a table of the numbers that are due for an add because a copy came back.
 
-    The catalog is reduced to the number that each usable copy sends once, when the job is made,
-    so a batch needs a single join.
+    The catalog is reduced to the number that each usable copy sends once, when the job is made.
+    The returns are stored before they meet it. Spark then knows their size and, while they are
+    few, joins them without shuffling the catalog.
     """
 
     table = "item_history"
@@ -43,19 +45,24 @@ class RecoveredAdds(StreamJob):
         self._senders = materialize(senders.select("item_id", "tenant_id", "number"), "senders")
         self._is_return = left_status(policy.recoverable, since)
         self._redelivery_limit = redelivery_limit
+        self._returns = KeyedTable(folder / "returns", _RETURNS, ["item_id"])
         self._pending = KeyedTable(folder / "pending_adds", _PENDING, ["tenant_id", "number"])
 
     def plan(self, events: DataFrame) -> DataFrame:
         returns = events.where(self._is_return).select("history_id", "item_id", "changed_at")
         return (
-            each_event_once(returns, self._redelivery_limit)
-            .join(self._senders, "item_id")
-            .groupBy("tenant_id", "number")
-            .agg(F.min("changed_at").alias("first_recovered_at"), F.count("*").alias("recoveries"))
+            each_event_once(returns.dropna(), self._redelivery_limit)
+            .groupBy("item_id")
+            .agg(F.min("changed_at").alias("first_at"), F.count("*").alias("events"))
         )
 
     def write(self, batch: DataFrame) -> None:
-        self._pending.upsert(batch)
+        self._returns.upsert(batch)
+        self._pending.replace(
+            self._senders.join(self._returns.read(), "item_id")
+            .groupBy("tenant_id", "number")
+            .agg(F.min("first_at").alias("first_recovered_at"), F.sum("events").alias("recoveries"))
+        )
 
     def result(self) -> DataFrame:
         return self._pending.read().select(

@@ -28,7 +28,7 @@ class Folder:
     def _path(self, name: str) -> str:
         return posixpath.normpath(f"{self._root}/{name}")
 
-    def names(self, subfolder: str) -> list[str]:
+    def names(self, subfolder: str = "") -> list[str]:
         selector = fs.FileSelector(self._path(subfolder), allow_not_found=True)
         return [entry.base_name for entry in self._system.get_file_info(selector)]
 

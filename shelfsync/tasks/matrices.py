@@ -9,7 +9,7 @@ GROUPS_PER_PRODUCT = 8_192
 
 
 def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the ``members`` lists in which two members both appear."""
+    """Partial counts of the ``members`` lists that have both ``a`` and ``b``, for ``a <= b``."""
     for batch in batches:
         for start in range(0, len(batch), GROUPS_PER_PRODUCT):
             groups = batch["members"].slice(start, GROUPS_PER_PRODUCT)
@@ -17,6 +17,6 @@ def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             rows = np.repeat(np.arange(len(groups)), groups.value_lengths().to_numpy())
             incidence = np.zeros((len(groups), len(members)), np.float32)
             incidence[rows, columns] = 1
-            together = np.triu(incidence.T @ incidence, k=1).astype(np.int64)
+            together = np.triu(incidence.T @ incidence).astype(np.int64)
             a, b = np.nonzero(together)
             yield pa.record_batch({"a": members[a], "b": members[b], "shared": together[a, b]})

@@ -13,6 +13,7 @@ BRANCHES = {1001: 201, 1002: 201, 1003: 202, 1004: 203, 1005: 203, 1006: 204}
 ODD_ORGANIZATIONS = {1010: 1001, 1011: 1010, 1020: 999, 1021: None, 1022: 1022}
 CYCLE = {1030: 1031, 1031: 1032, 1032: 1030, 1033: 1030}
 BIBS, ITEMS = 260, 900
+STATUSES = [1, 1, 1, 2, 2, 6, 7, 8, 9, 10, 11, 11, 13, 16, 20, 21, 99]
 HOT_BIB = HOT_ITEM = 1
 
 TICK = timedelta(microseconds=1)
@@ -34,7 +35,7 @@ SPELLINGS = 8 * ["(OCoLC){}"] + [
     "(OCoLC)-{}",
     "(OCoLC)0",
     "(OCoLC)ocm{}",
-    "\tON0{}. ",
+    "\tON0{}.\u00a0",
     "(OCoLC){}\n",
     " (OCoLC){}",
     "(OCoLC){}.5",
@@ -63,7 +64,7 @@ class _Maker(random.Random):
         return datetime(2025, 3, 14) - timedelta(minutes=30 * self.randrange(48 * 45))
 
     def status(self) -> int | None:
-        return self.or_null(self.choice([1, 1, 1, 2, 2, 6, 7, 8, 9, 10, 11, 11, 13, 16, 20, 21, 99]))
+        return self.or_null(self.choice(STATUSES))
 
     def branch(self) -> int | None:
         return self.or_null(self.choice([*6 * list(BRANCHES), 201, 1011, 1020, 1021, 1030, 7777]))
@@ -100,9 +101,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
             (bib, make.or_null(make.choice(titles)), None, 2000, make.choice(["a", "A", None]))
             for bib in range(-2, BIBS)
         ],
-        "control_numbers": make.with_copies(
-            [(make.or_null(make.randrange(-2, BIBS + 9)), make.number(SPELLINGS)) for _ in range(800)]
-        ),
+        "control_numbers": make.with_copies([_control_number(make) for _ in range(800)]),
         "item_records": [(item_id, *make.item_columns()) for item_id in range(ITEMS)],
         "item_history": make.with_copies([_history_row(make, number) for number in range(3000)]),
         "item_changes": make.with_copies([_change(make, number) for number in range(600)]),
@@ -112,6 +111,10 @@ def awkward_tables(seed: int) -> dict[str, list]:
     }
 
 
+def _control_number(make: _Maker) -> tuple:
+    return make.or_null(make.randrange(-2, BIBS + 9)), make.number(SPELLINGS)
+
+
 def _history_row(make: _Maker, history_id: int) -> tuple:
     at = make.moment()
     loaded_at = max(at, make.moment()) if make.random() < 0.4 else at

@@ -86,7 +86,10 @@ def test_ancestry_of_a_deep_chain_that_ends_in_a_cycle(spark):
 def test_shared_counts_are_the_sizes_of_the_intersections(spark):
     holdings = random_holdings(0) + [(99, 99)]
     sets = grouped(holdings)
-    expected = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(sets), 2)]
+    expected = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a]), len(sets[b]))
+        for a, b in combinations(sorted(sets), 2)
+    ]
     frame = spark.createDataFrame(holdings, "holder bigint, thing bigint")
     assert tuples(shared_counts(frame, "thing", "holder")) == [row for row in expected if row[2]]
 

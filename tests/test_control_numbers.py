@@ -25,21 +25,19 @@ VALID = {
     "(OCoLC)9223372036854775807": 2**63 - 1,
     "(OCoLC)-9223372036854775808": -(2**63),
 }
+NO_INTEGERS = ["ocm123", "12 3", "1.5", "1e5", "$5", "1,000", "+", "- 1", "1\n", "\t1", "٤٢"]
 REJECTED = {
     "blank": [None, "", "   "],
-    "other_prefix": ["(DLC)12345", " (OCoLC)123", "123", "\t", "(OCoLC", "(ОCoLC)1"],
+    "other_prefix": ["(DLC)12345", " (OCoLC)123", "123", "\t", "(OCoLC", "(\u041eCoLC)1"],
     "no_suffix": ["(OCoLC)", "(ocolc)  "],
-    "not_integer": [
-        f"(OCoLC){suffix}"
-        for suffix in ["ocm123", "12 3", "1.5", "1e5", "$5", "1,000", "+", "- 1", "1\n", "\t1", "٤٢"]
-    ],
+    "not_integer": [f"(OCoLC){suffix}" for suffix in NO_INTEGERS],
     "overflow": ["(OCoLC)9223372036854775808", "(OCoLC)-9223372036854775809"],
 }
 REPAIRS = {
     "(OCoLC)ocm00123": 123,
     "(ocolc)  OCN123.": 123,
     "on123": 123,
-    " \t(OCoLC)123\r\n": 123,
+    "\u00a0\t(OCoLC)123\r\n": 123,
     "123": None,
     "ocm 123": None,
     "ocm0": None,
@@ -61,7 +59,7 @@ def test_every_value_gets_its_verdict_and_number(spark, ansi):
     verdicts |= dict.fromkeys(VALID, "valid")
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, number_verdict, verdicts) == verdicts
-        assert evaluate(spark, valid_number, verdicts) == {text: VALID.get(text) for text in verdicts}
+        assert evaluate(spark, valid_number, verdicts) == dict.fromkeys(verdicts) | VALID
 
 
 def test_the_canonical_form_reads_back_as_the_same_number(spark):

@@ -57,7 +57,8 @@ def test_once_the_corrections_are_sent_nothing_is_left_to_correct(spark, awkward
     sent_ledger_upsert(spark, awkward, loads=1, ledger_dir=tmp_path)
     corrections = holdings_reconciliation(spark, awkward, ledger_dir=tmp_path)
     assert_matches_spec(corrections, "holdings_reconciliation", awkward)
-    as_sent = {"run_date": F.lit(date(2025, 4, 1)), "feed_line": F.concat(F.lit(","), "feed_number")}
+    line = F.concat(F.lit(","), "feed_number")
+    as_sent = {"run_date": F.lit(date(2025, 4, 1)), "feed_line": line}
     StoredLedger(SharedPath(spark, tmp_path)).merge(corrections.withColumns(as_sent))
     assert holdings_reconciliation(spark, awkward, ledger_dir=tmp_path).count() == 0
 

@@ -12,6 +12,7 @@ from shelfsync.sources.database import CIRCULATION_LAYOUT, Database, SourceTable
 from shelfsync.sources.schemas import SchemaError
 from tests.support import (
     NEW,
+    OLD,
     arrow_table,
     assert_matches_spec,
     assert_same_rows,
@@ -33,6 +34,22 @@ def test_a_snapshot_has_the_same_rows_and_feeds_as_its_source(spark, awkward, tm
     assert_same_rows(records(open_catalog(spark, snapshot)["item_history"]), usable)
 
 
+def test_the_feeds_read_only_the_last_month_of_a_snapshots_history(spark, tmp_path):
+    copy = item(1)
+    source = write_catalog(
+        tmp_path / "catalog",
+        bibs=[(1,)],
+        control_numbers=[(1, "(OCoLC)1")],
+        item_records=[copy],
+        item_history=[event(copy["item_id"], 1, 7, OLD), event(copy["item_id"], 7, 1, NEW)],
+    )
+    catalog_landing(spark, source, output_dir=tmp_path / "landed")
+    (old_file,) = (tmp_path / "landed").rglob("change_month=2024-06-01/*.parquet")
+    # Damaged on purpose: the job fails if it so much as opens the file.
+    old_file.write_bytes(b"not a Parquet file")
+    assert add_feed(spark, latest_snapshot(spark, tmp_path / "landed")).count() == 1
+
+
 def test_only_a_complete_landing_replaces_the_snapshot(spark, tmp_path):
     def land(name, items):
         source = write_catalog(tmp_path / name, item_records=items)

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfsync.models.add_volume import add_volume_forecast
-from shelfsync.models.feed_anomalies import unusual_feed_detection
+from shelfsync.models.feed_anomalies import pre_shipment_review, unusual_feed_detection
 from shelfsync.models.matching import missing_number_match
 from shelfsync.models.recovery import FEATURES, loss_examples, recovery_likelihood
 from shelfsync.policy import DEFAULT_POLICY
 from shelfsync.sources.catalog import open_catalog
 from shelfsync.specs import spec_sql
-from tests.support import duck, item, records, tuples, write_catalog
+from tests.support import duck, entry, item, records, tuples, write_catalog
 
 FIRST_DAY = date(2024, 9, 2)
 
@@ -34,7 +34,8 @@ class TestAddVolume:
 
         assert [row[:3] for row in forecast] == [(*day, actual[day]) for day in days]
         truth, predicted = np.array([row[2:] for row in forecast]).T
-        last_week = [actual[tenant, FIRST_DAY + timedelta(day.weekday() - 7)] for tenant, day in days]
+        last_monday = FIRST_DAY - timedelta(7)
+        last_week = [actual[tenant, last_monday + timedelta(day.weekday())] for tenant, day in days]
         assert predicted.min() >= 0
         assert predicted.sum() == pytest.approx(truth.sum(), rel=0.3)
         assert np.sum((predicted - truth) ** 2) <= 0.8 * np.sum((last_week - truth) ** 2)
@@ -107,7 +108,8 @@ class TestMatching:
 
         rows = tuples(missing_number_match(spark, source))
 
-        assert [row[:2] for row in rows] == [(bib, bib in held_out) for bib in sorted(bibs - donors)]
+        seekers = sorted(bibs - donors)
+        assert [row[:2] for row in rows] == [(bib, bib in held_out) for bib in seekers]
         for _, _, match, score in rows:
             assert (match, score) == (None, None) or (match in donors and 0 <= score <= 1)
         suggested = [(bib, match) for bib, hidden, match, _ in rows if hidden and match]
@@ -169,7 +171,9 @@ class TestUnusualFeeds:
             16: ("repeated_lines", 2 * lines(range(100))),
             19: ("unfamiliar_lines", lines(range(9000, 9200))),
         }
-        files = {day: lines(chance.sample(range(5000), chance.randint(170, 230))) for day in range(22)}
+        files = {
+            day: lines(chance.sample(range(5000), chance.randint(170, 230))) for day in range(22)
+        }
         files |= {0: lines(range(5000))} | {day: file for day, (_, file) in accidents.items()}
         archive = [
             (101, FIRST_DAY + timedelta(day), "DELETE", "c", line)
@@ -184,10 +188,32 @@ class TestUnusualFeeds:
             for day in range(4, 22)
         ]
 
-    def test_few_sample_files_are_flagged_and_later_ones_change_no_verdict(self, spark, sample_data):
+    def test_few_files_are_flagged_and_later_ones_change_no_verdict(self, spark, sample_data):
         catalog = open_catalog(spark, sample_data / "sf0.1")
         judged, is_early = unusual_feed_detection(spark, catalog), F.month("run_date") == 2
         verdicts = Counter(row["verdict"] for row in records(judged))
         assert verdicts["unusual"] < 0.05 * verdicts["normal"]
         early = catalog.with_tables(feed_archive=catalog["feed_archive"].where(is_early))
         assert tuples(unusual_feed_detection(spark, early)) == tuples(judged.where(is_early))
+
+    def test_tonights_files_are_judged_before_they_are_written(self, spark, tmp_path):
+        def weeded(branch_id, titles):
+            return [item(bib, branch_id=branch_id, item_status=11) for bib in range(titles)]
+
+        archive = [
+            (tenant, date(2025, 3, day), "DELETE", f"8{tenant}", f",(OCoLC){number}")
+            for tenant in (101, 102)
+            for day in range(5, 13)
+            for number in range(20)
+        ]
+        source = write_catalog(
+            tmp_path,
+            control_numbers=[(bib, f"(OCoLC){bib}") for bib in range(500)],
+            item_records=weeded(1000, 22) + weeded(1001, 500),
+            library_settings=[entry(1, "101"), entry(2, "102")],
+            feed_archive=archive,
+        )
+        assert tuples(pre_shipment_review(spark, source), "tenant_id", "line_count", "reasons") == [
+            (101, 22, ""),
+            (102, 500, "too_large,unfamiliar_lines"),
+        ]

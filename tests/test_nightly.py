@@ -1,6 +1,7 @@
 """The nightly run, as seen in its output folder and at the receiver."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from shelfsync.sources.schemas import SchemaError
 from shelfsync.sources.settings import SettingsError
 from tests.support import NEW, entry, item, session_settings, tuples, write_catalog
 
+TODAY = date(2025, 3, 12)
 HEADER = b"\xef\xbb\xbfLSN,OCLC_Number\r\n"
 ADDS_101 = "9101.lib101.20250312.NewOCLCRecords.csv"
 DELETES_101 = "8101.lib101.20250312.DeleteOCLCRecords.csv"
@@ -69,7 +71,8 @@ def test_a_run_replaces_its_own_files_ships_the_ready_ones_and_leaks_nothing(
     for name, content in {**yesterday, ADDS_101: 9 * FILES[ADDS_101]}.items():
         (output / name).write_bytes(content)
 
-    result = run_sync(spark, source, output, SyncOptions(destination=Destination(tmp_path / "far")))
+    options = SyncOptions(TODAY, destination=Destination(tmp_path / "far"))
+    result = run_sync(spark, source, output, options)
 
     assert files_in(output) == FILES | yesterday
     assert files_in(tmp_path / "far") == {
@@ -93,7 +96,7 @@ def test_failures_are_reported_and_stop_nothing_else(spark, output, tmp_path):
     (tmp_path / "far" / "in" / "102").write_bytes(b"not a folder")
     destination = Destination(tmp_path / "far", pause_seconds=0)
 
-    result = run_sync(spark, source, output, SyncOptions(destination=destination))
+    result = run_sync(spark, source, output, SyncOptions(TODAY, destination=destination))
 
     assert tuples(result.report, "entry_no", "operation", "outcome", "record_count", "run_ok") == [
         (1, "ADD", "exported", 2, False),
@@ -107,6 +110,10 @@ def test_failures_are_reported_and_stop_nothing_else(spark, output, tmp_path):
         (1, "delivered", 1, 2),
         (2, "failed", 2, None),
     ]
+    assert tuples(result.sent_lines()) == [
+        (101, TODAY, "ADD", "9101", ",(OCoLC)1000"),
+        (101, TODAY, "ADD", "9101", ",(OCoLC)900"),
+    ]
     failed = [message.split(":")[0] for message in result.failures()]
     assert failed == ["Entry 1, DELETE", "Entry 2, ADD", "Entry 3, ADD"]
     assert files_in(output).keys() == FILES.keys() - {DELETES_101}
@@ -115,6 +122,7 @@ def test_failures_are_reported_and_stop_nothing_else(spark, output, tmp_path):
 def test_settings_file_plain_format_and_delivery_switch(spark, source, output, tmp_path):
     (tmp_path / "settings.json").write_text(json.dumps(entry(1, "102")))
     options = SyncOptions(
+        TODAY,
         settings=tmp_path / "settings.json",
         file_format=FileFormat(byte_order_mark=False, line_end="\n"),
         delivery_enabled=False,
@@ -134,13 +142,13 @@ def test_broken_configuration_stops_the_run_before_any_file(spark, source, outpu
     catalog = open_catalog(spark, source)
     incomplete = catalog.with_tables(item_records=catalog["item_records"].drop("is_ill"))
     for tables, options, error in [
-        (catalog, SyncOptions(settings=tmp_path / "absent.json"), FileNotFoundError),
-        (catalog, SyncOptions(settings=tmp_path / "cut-off.json"), SettingsError),
-        (catalog, SyncOptions(query_files={"ADD": tmp_path / "absent.sql"}), FileNotFoundError),
-        (incomplete, SyncOptions(), SchemaError),
+        (catalog, {"settings": tmp_path / "absent.json"}, FileNotFoundError),
+        (catalog, {"settings": tmp_path / "cut-off.json"}, SettingsError),
+        (catalog, {"query_files": {"ADD": tmp_path / "absent.sql"}}, FileNotFoundError),
+        (incomplete, {}, SchemaError),
     ]:
         with pytest.raises(error):
-            run_sync(spark, tables, output, options)
+            run_sync(spark, tables, output, SyncOptions(TODAY, **options))
     assert list(output.iterdir()) == []
 
 
@@ -149,7 +157,7 @@ def test_a_replacement_query_fills_its_files_beside_the_built_in_feed(
 ):
     query = tmp_path / "adds.sql"
     query.write_text("SELECT NULL AS `L S N`, 'a,\"b\"\\r\\nc' AS text, :tenant_id AS text;")
-    result = run_sync(spark, source, output, SyncOptions(query_files={"ADD": query}))
+    result = run_sync(spark, source, output, SyncOptions(TODAY, query_files={"ADD": query}))
     exported = b'\xef\xbb\xbfL S N,text,text\r\n,a,"b"\r\nc,%d\r\n'
     assert files_in(output) == FILES | {ADDS_101: exported % 101, ADDS_102: exported % 102}
     assert tuples(result.manifest.where("operation = 'ADD'"), "record_count") == [(1,), (1,)]
@@ -183,4 +191,4 @@ def test_a_feed_written_in_many_parts_and_read_in_many_splits_stays_in_order(spa
 @pytest.mark.parametrize("options", [{"operations": []}, {"query_files": {"add": "adds.sql"}}])
 def test_unknown_operations_are_refused(options):
     with pytest.raises(ValueError):
-        SyncOptions(**options)
+        SyncOptions(TODAY, **options)

@@ -14,6 +14,13 @@ from tests.support import assert_matches_spec, executed_plan, session_settings
 
 # Makes a few hundred rows count as a hot key, and keeps their ranges from being merged again.
 SPLIT_EARLY = {HOT_KEY_SETTING: "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+ORDERING_JOBS = [
+    "item_status_intervals",
+    "loss_episodes",
+    "history_breaks",
+    "unsyncable_titles",
+    "sorted_feed",
+]
 
 
 def one_third_on_key_zero(spark, rows: int):
@@ -22,7 +29,7 @@ def one_third_on_key_zero(spark, rows: int):
 
 
 def scans(plan: str, table: str) -> list[str]:
-    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", plan)
 
 
 @pytest.fixture
@@ -64,10 +71,7 @@ def test_no_task_orders_a_whole_hot_key(spark):
         assert row.following == ((row.id + 3,) if row.id < 8997 else None)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["item_status_intervals", "loss_episodes", "history_breaks", "unsyncable_titles", "sorted_feed"],
-)
+@pytest.mark.parametrize("name", ORDERING_JOBS)
 def test_splitting_hot_keys_changes_no_result(spark, awkward, name):
     with session_settings(spark, SPLIT_EARLY):
         result = all_jobs()[name](spark, awkward)

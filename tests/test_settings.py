@@ -14,15 +14,15 @@ TEXTS = [
     None,
     "",
     " \r\n\t",
-    "﻿",
-    "﻿[ ]\r\n",
-    " ﻿[]",
-    " ",
+    "\ufeff",
+    "\ufeff[ ]\r\n",
+    " \ufeff[]",
+    "\u00a0",
     "{}",
     "[{}, {}]",
     '{"tenant_key": 7, "TENANT_NAME": " caf\\u00e9 \\"x\\" ", "remote_dir": null}',
     '[{"Tenant_Key": 123456789012345678901234567890123456789012, "extra": {"a": [1.5]}}]',
-    '[{"tenant_Key": "a Kelvin sign is no K"}]',
+    '[{"tenant_\u212aey": "a Kelvin sign is no K"}]',
     '[{"sftp_username": " ", "sftp_password": 0}, {"sftp_username": "u", "sftp_password": ""}]',
     '[{"tenant_key": "1"}] trailing',
     '[{"tenant_key": "1"}]]',
@@ -50,7 +50,7 @@ def expected_rows(path: str, text: str | None) -> list[dict]:
         raise ValueError(constant)
 
     blank = dict.fromkeys([*PUBLIC_FIELDS, "has_credentials"])
-    text = (text or "").removeprefix("﻿").strip(" \t\r\n")
+    text = (text or "").removeprefix("\ufeff").strip(" \t\r\n")
     try:
         value = json.loads(text or "[]", parse_int=str, parse_constant=reject)
     except ValueError:
@@ -122,7 +122,7 @@ def test_each_job_gets_the_first_state_that_applies(spark, tmp_path):
         entry(2, "102", delete_collection_id=None),
         entry(3, "abc", tenant_name="", add_collection_id=""),
         entry(4, "abc", add_collection_id=""),
-        entry(5, " 0101 ", file_prefix="lib101", add_collection_id="9101", delete_collection_id="?"),
+        entry(5, "101", delete_collection_id="?") | {"tenant_key": " 0101 "},
     ]
     source = write_catalog(tmp_path, library_settings=settings)
     jobs = sync_job_list(spark, source, run_date=date(2024, 1, 12))

@@ -40,8 +40,9 @@ QUERIES = {
         SELECT org_id, count(*) OVER () FROM organizations WHERE parent_org_id <> :tenant_id
         ORDER BY org_id DESC LIMIT 12 OFFSET 2""",
     "two groupings": f"""
-        SELECT n, count(*) FROM (SELECT count(*) AS n FROM {OWN_ITEMS} GROUP BY bib_id) GROUP BY n""",
-    "look-alikes": "SELECT ':tenant_id;{x}' AS text, '7'::int AS n /* :since's */, 1-:tenant_id AS m",
+        SELECT n, count(*) FROM (SELECT count(*) AS n FROM {OWN_ITEMS} GROUP BY bib_id)
+        GROUP BY n""",
+    "look-alikes": "SELECT ':tenant_id;{x}' AS t, '7'::int AS n /* :since's */, 1-:tenant_id AS m",
 }
 
 
