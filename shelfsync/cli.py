@@ -5,11 +5,12 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import UnionType
 from typing import get_args, get_origin
 
+import pandas as pd
 from pyspark.sql import SparkSession
 
 from shelfsync.jobs import Job, all_jobs
@@ -37,6 +38,8 @@ _CONVERTERS = {
     float: float,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    timedelta: lambda text: pd.Timedelta(text).to_pytimedelta(),
+    Policy: lambda path: Policy(**json.loads(Path(path).read_text())),
 }
 
 
@@ -74,7 +77,6 @@ def build_parser() -> argparse.ArgumentParser:
     option("--jdbc-options", type=Path, help="JSON file with JDBC options, such as the password")
     option("--jdbc-schema", help="qualifier of the table names in the database")
     option("--jdbc-layout", choices=_LAYOUTS, default="declared", help="names in the database")
-    option("--policy", type=_read_policy, default=Policy(), help="JSON file with status rules")
     option("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     option("--verbose", action="store_true", help="also log the SQL of replacement queries")
 
@@ -87,6 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--settings", help="JSON settings file; default: the source's settings table")
     option("--since", type=datetime.fromisoformat, help="default: two days before the run date")
     option("--tenant", help="sync only the settings entries with this key")
+    option("--policy", type=_CONVERTERS[Policy], default=Policy(), help="JSON file of status rules")
     option("--add-query", help="SQL file that replaces the add rule")
     option("--delete-query", help="SQL file that replaces the delete rule")
     option("--receiver", help="folder below which ready files are delivered")
@@ -148,10 +151,6 @@ def _source(arguments: argparse.Namespace) -> Source:
     return Database(arguments.source, options, arguments.jdbc_schema, layout)
 
 
-def _read_policy(path: str) -> Policy:
-    return Policy(**json.loads(Path(path).read_text()))
-
-
 def _keywords(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

@@ -71,7 +71,7 @@ def train_recovery_model(examples: DataFrame) -> PipelineModel:
 
 
 def score_losses(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Add the ``probability`` of a return, rounded so that the order of summation cannot show."""
+    """Add the ``probability`` of a return, rounded far above the noise of parallel sums."""
     probability = F.round(vector_to_array(F.col("probabilities"))[1], 6)
     return model.transform(examples).select(*examples.columns, probability.alias("probability"))
 

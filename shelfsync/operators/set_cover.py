@@ -1,16 +1,16 @@
 """Ordering holders greedily by how many uncovered things each one adds."""
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.operators.overlap import holder_sets
 from shelfsync.storage.scratch import materialize
 
-SHORTLIST_SIZE = 18
+SHORTLIST_SIZE = 14
 
 
 class Pick(NamedTuple):
@@ -27,58 +27,50 @@ def greedy_order(
     """Every holder, each time the one that adds the most, with ties going to the smallest id.
 
     One pass over the data settles several picks. It counts the uncovered things per holder, and
-    per combination of the holders on a shortlist, which gives at most ``2 ** shortlist_size``
-    counts. Gains never rise, so the shortlist decides exactly for as long as its best member
-    beats the last known gain of every other holder.
+    per combination of the most promising holders, which gives at most ``2 ** shortlist_size``
+    counts. These keep the gains on the shortlist exact from pick to pick. The gains of the others
+    can only have fallen, so the next pass is due when one of them seems best.
     """
     sets = materialize(holder_sets(holdings, thing, holder).groupBy("members").count(), "holders")
-    owned, _, _ = _count_uncovered(sets, chosen=[], shortlist=[])
+    owned, _ = _count_uncovered(sets, chosen=[], shortlist=[])
     gains, picks = dict(owned), []
-    while gains:
-        shortlist = sorted(gains, key=lambda member: (-gains[member], member))[:shortlist_size]
-        fresh, patterns, counts = _count_uncovered(sets, [pick.holder for pick in picks], shortlist)
-        gains = {member: fresh.get(member, 0) for member in gains}
-        for member, gained in _certain_picks(gains, shortlist, patterns, counts):
-            picks.append(Pick(member, owned[member], gained))
-    return picks
+
+    def ranking() -> list[int]:
+        return sorted(gains, key=lambda member: (-gains[member], member))
+
+    while any(gains.values()):
+        shortlist = ranking()[:shortlist_size]
+        fresh, combinations = _count_uncovered(sets, [pick.holder for pick in picks], shortlist)
+        gains = {member: fresh[member] for member in gains}
+        while gains and (best := ranking()[0]) in shortlist:
+            picks.append(Pick(best, owned[best], gains.pop(best)))
+            for members in [members for members in combinations if best in members]:
+                now_covered = combinations.pop(members)
+                for member in members - {best}:
+                    gains[member] -= now_covered
+    return picks + [Pick(member, owned[member], 0) for member in ranking()]
 
 
 def _count_uncovered(
     sets: DataFrame, chosen: Sequence[int], shortlist: Sequence[int]
-) -> tuple[dict[int, int], np.ndarray, np.ndarray]:
-    """Uncovered things per holder; bit patterns of shortlisted holders; things per pattern."""
-    pattern = " + ".join(
-        f"if(array_contains(members, {member:d}L), {1 << bit}L, 0L)"
-        for bit, member in enumerate(shortlist)
+) -> tuple[Counter[int], dict[frozenset[int], int]]:
+    """The things that no chosen holder has, per holder and per combination on the shortlist."""
+    uncovered = sets.where(~F.arrays_overlap("members", _id_array(chosen)))
+    per_holder = uncovered.select(F.explode("members").alias("holder"), "count")
+    per_combination = uncovered.select(
+        F.array_intersect("members", _id_array(shortlist)).alias("combination"), "count"
     )
-    covered = F.expr(f"array({', '.join(f'{member:d}L' for member in chosen)})")
-    uncovered = sets.where(~F.arrays_overlap("members", covered.cast("array<bigint>")))
     totals = (
-        uncovered.select(F.posexplode(F.array_prepend("members", F.expr(pattern or "0L"))), "count")
-        .groupBy((F.col("pos") == 0).alias("is_pattern"), "col")
-        .agg(F.sum("count"))
-        .toArrow()
+        per_holder.unionByName(per_combination, allowMissingColumns=True)
+        .groupBy("holder", "combination")
+        .agg(F.sum("count").alias("things"))
+        .collect()
+    )
+    return (
+        Counter({row.holder: row.things for row in totals if row.holder is not None}),
+        {frozenset(row.combination): row.things for row in totals if row.combination},
     )
-    is_pattern, keys, counts = (column.to_numpy() for column in totals.columns)
-    per_holder = dict(zip(keys[~is_pattern].tolist(), counts[~is_pattern].tolist(), strict=True))
-    return per_holder, keys[is_pattern], counts[is_pattern]
-
-
-def _certain_picks(
-    gains: dict[int, int], shortlist: Sequence[int], patterns: np.ndarray, counts: np.ndarray
-) -> Iterator[tuple[int, int]]:
-    """Take holders out of exact ``gains`` while the choice is certain; at least one is."""
-    bits = {member: 1 << bit for bit, member in enumerate(shortlist)}
-    all_exact = True
-    while gains:
-        best = min(gains, key=lambda member: (-gains[member], member))
-        if best not in bits and gains[best] > 0:
-            if all_exact:
-                yield best, gains.pop(best)
-            return
-        yield best, gains.pop(best)
-        all_exact = False
-        uncovered = patterns & bits.get(best, 0) == 0
-        patterns, counts = patterns[uncovered], counts[uncovered]
-        for member in bits.keys() & gains.keys():
-            gains[member] = int(counts[patterns & bits[member] != 0].sum())
+
+
+def _id_array(ids: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, ids))})").cast("array<bigint>")

@@ -104,7 +104,8 @@ def _branch_pairs(branches: DataFrame) -> DataFrame:
     """The rows of the report, whose number depends on the organizations alone."""
     placed = branches.withColumn("place", F.row_number().over(Window.orderBy("branch_id")))
     earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
-    second = placed.where(F.col("place") > 1).withColumn("place", earlier_places)
+    spread = placed.repartition(branches.sparkSession.sparkContext.defaultParallelism)
+    second = spread.where(F.col("place") > 1).withColumn("place", earlier_places)
     first = placed.toDF("a", "titles_a", "place")
     return first.join(second.toDF("b", "titles_b", "place"), "place")
 

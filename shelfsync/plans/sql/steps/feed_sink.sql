@@ -1,3 +1,3 @@
--- uses: named_files, sync_restart
-SELECT file_name, record_count, body_bytes, body_sha256
-FROM named_files JOIN sync_restart USING (file_stem, operation)
+-- uses: sync_restart
+-- An undisturbed run leaves the same files as one that was restarted.
+SELECT * FROM sync_restart

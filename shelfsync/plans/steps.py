@@ -189,12 +189,12 @@ def sorted_feed(spark: SparkSession, source: Source, *, since: date = DEFAULT_SI
 def feed_counts(
     spark: SparkSession, source: Source, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The name of each file that a run would write, and its number of records."""
+    """The stem of each file that a run would write, and its number of records."""
     catalog = open_catalog(spark, source)
     jobs = sync_jobs.planned(sync_jobs.sync_jobs(load_settings(catalog), run_date))
     entries = distinct_numbers(spark, catalog, since=reference_date(run_date))
     counted = sync_jobs.with_record_counts(jobs, entries)
-    return counted.select(*feeds.FEED, "file_name", "record_count")
+    return counted.select(*feeds.FEED, "file_stem", "record_count")
 
 
 def feed_sink(
@@ -206,7 +206,8 @@ def feed_sink(
 ) -> DataFrame:
     """Write a run's files without making any ready to ship, and fingerprint what was written."""
     result = run_sync(spark, source, output_dir, SyncOptions(run_date, delivery_enabled=False))
-    return fingerprint_files(result.files.select("file_name"), result.folder)
+    files = result.files.select("file_stem", "operation", "file_name")
+    return fingerprint_files(files, result.folder).drop("file_name")
 
 
 def parameterized_query(

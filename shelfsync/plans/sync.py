@@ -15,7 +15,7 @@ from shelfsync.schedule import DEFAULT_RUN_DATE, reference_date
 from shelfsync.sinks.delivery import Destination
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.sources.feed_files import fingerprint_files, list_feed_files, read_feed_lines
-from shelfsync.sources.settings import Settings, load_settings, parse_settings
+from shelfsync.sources.settings import Settings, check_settings_file, load_settings, parse_settings
 from shelfsync.storage.paths import Location
 from shelfsync.storage.scratch import folder_or_scratch
 from shelfsync.storage.tables import publish_table
@@ -177,6 +177,10 @@ def sync_job_list(
     return jobs.select("entry_no", "operation", "tenant_id", "collection_id", "file_stem", "state")
 
 
-def settings_load(spark: SparkSession, source: Source) -> DataFrame:
-    """Check draft settings files: their entries without credentials, or why they have none."""
+def settings_load(
+    spark: SparkSession, source: Source, *, path: Location | None = None
+) -> DataFrame:
+    """Check the source's draft settings files, or one at a path, showing no credentials."""
+    if path is not None:
+        return check_settings_file(spark, path)
     return parse_settings(open_catalog(spark, source)["settings_files"])

@@ -28,7 +28,7 @@ def write_feed_files(
 
     Args:
         lines: ``operation``, ``tenant_id`` and ``line``.
-        jobs: ``operation``, ``tenant_id``, a unique ``file_name`` and any other columns.
+        jobs: ``operation``, ``tenant_id``, ``record_count``, a unique ``file_name`` and others.
         headers: The header line of each operation.
         folder: Where the files go.
         file_format: Byte-order mark and line ends.

@@ -38,12 +38,12 @@ class ParquetFolder:
     location: Location
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
 
     def check(self, spark: SparkSession, name: str) -> None:
-        check_schema(name, spark.read.parquet(self._path(name)))
+        check_schema(name, spark.read.parquet(self.path_of(name)))
 
-    def _path(self, name: str) -> str:
+    def path_of(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
 
 
@@ -62,6 +62,11 @@ class Catalog:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name).selectExpr(SCHEMAS[name].names)
 
+    def location_of(self, name: str) -> str | None:
+        """Where a table's Parquet files lie, if it is read straight from such files."""
+        is_stored = isinstance(self.store, ParquetFolder) and name not in self.overrides
+        return self.store.path_of(name) if is_stored else None
+
     def history_since(self, day: date) -> DataFrame:
         """The history rows from the start of a day on, read from only the partitions that have any.
 

@@ -94,8 +94,8 @@ def parse_settings(files: DataFrame, aliases: Mapping[str, str] | None = None) -
     ).withColumn("has_credentials", F.when(is_ok, F.col("has_credentials")))
 
 
-def read_settings(spark: SparkSession, path: Location) -> DataFrame:
-    """The entries of one JSON file in UTF-8 or UTF-16. A missing or malformed file raises."""
+def check_settings_file(spark: SparkSession, path: Location) -> DataFrame:
+    """One UTF-8 or UTF-16 file, with either set of key names, as ``parse_settings`` gives it."""
     content = SharedPath(spark, path).read_bytes()
     is_utf16 = content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE))
     try:
@@ -103,7 +103,12 @@ def read_settings(spark: SparkSession, path: Location) -> DataFrame:
     except UnicodeDecodeError:
         raise SettingsError(f"{path} is neither UTF-8 nor UTF-16") from None
     file = small_table(spark, [(str(path), text)], "file_path string, json_text string")
-    entries = parse_settings(file, LEGACY_KEYS)
+    return parse_settings(file, LEGACY_KEYS)
+
+
+def read_settings(spark: SparkSession, path: Location) -> DataFrame:
+    """The entries of one JSON file. A missing or malformed file raises."""
+    entries = check_settings_file(spark, path)
     if entries.select("verdict").first().verdict == "malformed":
         raise SettingsError(f"{path} is not a JSON array of objects")
     return entries.where(F.col("verdict") == "ok").drop("file_path", "verdict")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -23,10 +24,6 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self}/{name}")
 
-    @property
-    def name(self) -> str:
-        return self._path.getName()
-
     @property
     def uri(self) -> str:
         """The path as an escaped URI, for code that runs in Python tasks."""
@@ -35,9 +32,6 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._system.isFile(self._path)
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -45,21 +39,19 @@ class SharedPath:
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
     def read_bytes(self) -> bytes:
-        """The content of a configuration file."""
-        if not self.is_file():
+        """The content of a small file."""
+        if not self._system.isFile(self._path):
             raise FileNotFoundError(f"No such file: {self}")
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def touch(self) -> None:
-        """Create an empty file that must not exist yet."""
-        self._system.create(self._path, False).close()
+    def create(self, content: bytes = b"") -> None:
+        """Write a small file that must not exist yet."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(content)
 
     def rename(self, target: SharedPath) -> None:
         if not self._system.rename(self._path, target._path):

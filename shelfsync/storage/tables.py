@@ -6,10 +6,12 @@ has one writer at a time. Nothing is removed here; ``Versions.superseded`` tells
 what no reader needs any more.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +23,7 @@ from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch
 
 MARKER = "_COMPLETE"
+SCHEMA_FILE = "_schema.json"
 MAX_INCREMENTS = 16
 _VERSION_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|increment)-[0-9a-f]+")
 
@@ -63,7 +66,7 @@ class Versions:
         kind = "increment" if increment else "full"
         version = self.folder / f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         yield version
-        (version / MARKER).touch()
+        (version / MARKER).create()
 
     def current(self) -> list[SharedPath]:
         """The latest full version followed by the increments after it, oldest first."""
@@ -102,12 +105,19 @@ def publish_table(
     balanced = in_even_ranges(rows, *partition_by, *others) if partition_by else rows
     with Versions(folder_or_scratch(spark, folder, label)).writing() as version:
         balanced.write.partitionBy(*partition_by).parquet(str(version))
-    return spark.read.schema(rows.schema).parquet(str(version)).select(rows.columns)
+        (version / SCHEMA_FILE).create(rows.schema.json().encode())
+    return _read_version(version)
 
 
 def read_table(spark: SparkSession, folder: Location) -> DataFrame:
     """The content that ``publish_table`` last gave to a folder."""
-    return spark.read.parquet(str(Versions(SharedPath(spark, folder)).latest()))
+    return _read_version(Versions(SharedPath(spark, folder)).latest())
+
+
+def _read_version(version: SharedPath) -> DataFrame:
+    """The files alone tell neither the types of partition columns nor an empty table's schema."""
+    schema = StructType.fromJson(json.loads((version / SCHEMA_FILE).read_bytes()))
+    return version.spark.read.schema(schema).parquet(str(version)).select(schema.names)
 
 
 class KeyedTable:
@@ -130,15 +140,15 @@ class KeyedTable:
         full, *increments = versions
         if not increments:
             return self._scan(full)
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("version"))
-        updated = (
-            self._scan(*increments)
-            .withColumn("version", F.col("_metadata.file_path"))
-            .withColumn("age", F.row_number().over(newest_first))
-            .where(F.col("age") == 1)
+        updates = reduce(
+            DataFrame.union,
+            (self._scan(path).withColumn("step", F.lit(no)) for no, path in enumerate(increments)),
         )
-        kept = self._scan(full).join(self._scan(*increments), self._key, "left_anti")
-        return self._conform(kept).union(self._conform(updated))
+        kept = self._scan(full).join(updates, self._key, "left_anti")
+        if len(increments) > 1:
+            age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc("step")))
+            updates = updates.withColumn("age", age).where(F.col("age") == 1)
+        return kept.selectExpr(self._schema.names).union(updates.selectExpr(self._schema.names))
 
     def replace(self, rows: DataFrame) -> None:
         """Make rows the whole content."""
@@ -156,8 +166,8 @@ class KeyedTable:
         if stored_versions > MAX_INCREMENTS:
             self.replace(self.read())
 
-    def _scan(self, *versions: SharedPath) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(str, versions))
+    def _scan(self, version: SharedPath) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(str(version))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])

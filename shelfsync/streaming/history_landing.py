@@ -91,4 +91,4 @@ def stream_history_landing(
 ) -> DataFrame:
     """Land the history as a stream, and count each day's landed and quarantined events."""
     job = HistoryLanding(folder_or_scratch(spark, state_dir, "history-landing"))
-    return job.backfill(open_catalog(spark, source)[job.table], batches)
+    return job.backfill(open_catalog(spark, source), batches)

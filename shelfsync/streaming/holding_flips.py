@@ -86,4 +86,4 @@ def stream_holding_flips(
     """Follow the item changes as a stream, and return the titles that a library gained or lost."""
     catalog = open_catalog(spark, source)
     job = HoldingFlips(folder_or_scratch(spark, state_dir, "holding-flips"), catalog, policy)
-    return job.backfill(catalog[job.table], batches)
+    return job.backfill(catalog, batches)

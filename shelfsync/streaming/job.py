@@ -1,5 +1,7 @@
 """What all streaming jobs share: starting, resuming and backfilling."""
 
+import math
+import uuid
 from abc import ABC, abstractmethod
 from datetime import timedelta
 from typing import ClassVar
@@ -9,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfsync.functions.times import time_slot
+from shelfsync.sources.catalog import Catalog
 from shelfsync.sources.schemas import SCHEMAS, conform
 from shelfsync.storage.paths import Location, SharedPath
-from shelfsync.storage.tables import Versions
 
 DEFAULT_BATCHES = 3
 
@@ -53,32 +55,42 @@ class StreamJob(ABC):
             .start()
         )
 
-    def backfill(self, events: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Stream a stored table in order of arrival, and return the result.
+    def backfill(self, catalog: Catalog, batches: int = DEFAULT_BATCHES) -> DataFrame:
+        """Stream the catalog's table in several batches, and return the result.
 
-        The table is cut into periods of ``loaded_at``, so that no single batch has to take it all.
-        For each period the job is resumed from its checkpoint and stopped again.
+        A table of many files is streamed where it lies, and a later call takes only its new files.
         """
+        location, events = catalog.location_of(self.table), catalog[self.table]
+        files = len(events.inputFiles()) if location else 0
+        if files > 1 and files >= batches:
+            in_place = read_inbox(self.spark, location, self.table, math.ceil(files / batches))
+            self.start(in_place).awaitTermination()
+        else:
+            self._replay(events, batches)
+        return self.result()
+
+    def _replay(self, events: DataFrame, batches: int) -> None:
+        """Copy a table to the inbox in periods of ``loaded_at``, resuming the job for each."""
         self.inbox.make_folder()
-        with Versions(self.folder / "backfills").writing() as staged:
-            periods = _with_arrival_period(conform(self.table, events), batches)
-            periods.write.partitionBy("period").parquet(str(staged))
+        staged = self.folder / f"staging/{uuid.uuid4().hex}"
+        _with_arrival_period(conform(self.table, events), batches).write.parquet(
+            str(staged), partitionBy="period"
+        )
         for period in range(batches):
             arrivals = staged / f"period={period}"
             if arrivals.exists():
-                arrivals.rename(self.inbox / f"{staged.name}-{period}")
+                arrivals.rename(self.inbox / uuid.uuid4().hex)
                 self.start(read_inbox(self.spark, self.inbox, self.table)).awaitTermination()
-        return self.result()
 
 
 def read_inbox(
     spark: SparkSession, inbox: Location, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The stream of a table's rows from Parquet files that appear anywhere below a folder."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    """The stream of a table's rows from the Parquet files, of any age, below a folder."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(inbox))
+    return reader.parquet(str(inbox), recursiveFileLookup=True)
 
 
 def each_event_once(events: DataFrame, redelivery_limit: timedelta | None) -> DataFrame:

@@ -81,4 +81,4 @@ def stream_lookback_counts(
     """Follow the history as a stream, and return losses and recoveries per library and period."""
     catalog = open_catalog(spark, source)
     job = LookbackCounts(folder_or_scratch(spark, state_dir, "lookback-counts"), catalog, policy)
-    return job.backfill(catalog[job.table], batches)
+    return job.backfill(catalog, batches)

@@ -83,4 +83,4 @@ def stream_recovered_adds(
     catalog = open_catalog(spark, source)
     folder = folder_or_scratch(spark, state_dir, "recovered-adds")
     job = RecoveredAdds(folder, catalog, since, policy)
-    return job.backfill(catalog[job.table], batches)
+    return job.backfill(catalog, batches)

@@ -111,5 +111,5 @@ def stream_unrecovered_losses(
 ) -> DataFrame:
     """Follow the history as a stream, and return the losses that were overdue at an instant."""
     job = UnrecoveredLosses(folder_or_scratch(spark, state_dir, "losses"), grace, policy)
-    unanswered = job.backfill(open_catalog(spark, source)[job.table], batches)
+    unanswered = job.backfill(open_catalog(spark, source), batches)
     return unanswered.where(F.col("due_at") <= wall_clock(instant))

@@ -88,4 +88,4 @@ def stream_weeding_sessions(
 ) -> DataFrame:
     """Follow the history as a stream, and return every session of withdrawals, open ones too."""
     job = WeedingSessions(folder_or_scratch(spark, state_dir, "weeding-sessions"), gap)
-    return job.backfill(open_catalog(spark, source)[job.table], batches)
+    return job.backfill(open_catalog(spark, source), batches)

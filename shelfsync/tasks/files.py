@@ -67,6 +67,8 @@ def assemble(parts_uri: str, output_uri: str, preambles: Mapping[str, bytes], jo
     parts = Folder(parts_uri)
     feed = f"operation={job['operation']}/tenant_id={job['tenant_id']}"
     names = [name for name in parts.names(feed) if name.startswith("part-")]
+    if job["record_count"] and not names:
+        raise FileNotFoundError(f"This executor cannot see the feed parts in {parts_uri}")
     names.sort(key=lambda name: int(name.split("-")[1]))
     body = chain.from_iterable(parts.read(f"{feed}/{name}") for name in names)
     try:

@@ -22,6 +22,13 @@ def test_a_write_that_breaks_off_leaves_the_former_file_and_nothing_else(tmp_pat
     ]
 
 
+def test_a_feed_whose_parts_cannot_be_seen_is_not_taken_for_empty(tmp_path):
+    job = {"operation": "ADD", "tenant_id": 101, "file_name": "feed.csv", "record_count": 1}
+    with pytest.raises(FileNotFoundError):
+        files.assemble((tmp_path / "unshared").as_uri(), tmp_path.as_uri(), {"ADD": b""}, job)
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_refused_delivery_is_tried_again_after_the_pause(tmp_path, monkeypatch):
     pauses = []
     (tmp_path / "feed.csv").write_bytes(b"header\r\na\r\nb\r\n")

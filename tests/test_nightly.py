@@ -1,5 +1,6 @@
 """The nightly run, as seen in its output folder and at the receiver."""
 
+import codecs
 import json
 from datetime import date
 from pathlib import Path
@@ -7,9 +8,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from shelfsync.nightly import RECORDS_FOLDER, SyncOptions, run_sync
-from shelfsync.plans.sync import consortium_sync, initial_library_sync
-from shelfsync.receiver import FileFormat
+from shelfsync.nightly import RECORDS_FOLDER, SyncOptions, prepare_run, run_sync
+from shelfsync.plans.sync import consortium_sync, initial_library_sync, sync_restart
+from shelfsync.receiver import ADD, DELETE, FEED_HEADER, FILE_ENDINGS, FileFormat
 from shelfsync.sinks.delivery import Destination
 from shelfsync.sources.catalog import open_catalog
 from shelfsync.sources.schemas import SchemaError
@@ -17,11 +18,11 @@ from shelfsync.sources.settings import SettingsError
 from tests.support import NEW, entry, item, session_settings, tuples, write_catalog
 
 TODAY = date(2025, 3, 12)
-HEADER = b"\xef\xbb\xbfLSN,OCLC_Number\r\n"
-ADDS_101 = "9101.lib101.20250312.NewOCLCRecords.csv"
-DELETES_101 = "8101.lib101.20250312.DeleteOCLCRecords.csv"
-ADDS_102 = "9102.lib102.20250312.NewOCLCRecords.csv"
-DELETES_102 = "8102.lib102.20250312.DeleteOCLCRecords.csv"
+HEADER = codecs.BOM_UTF8 + FEED_HEADER.encode() + b"\r\n"
+ADDS_101 = f"9101.lib101.20250312.{FILE_ENDINGS[ADD]}"
+DELETES_101 = f"8101.lib101.20250312.{FILE_ENDINGS[DELETE]}"
+ADDS_102 = f"9102.lib102.20250312.{FILE_ENDINGS[ADD]}"
+DELETES_102 = f"8102.lib102.20250312.{FILE_ENDINGS[DELETE]}"
 FILES = {
     ADDS_101: HEADER + b",(OCoLC)1000\r\n,(OCoLC)900\r\n",
     DELETES_101: HEADER + b",(OCoLC)5\r\n",
@@ -130,8 +131,8 @@ def test_settings_file_plain_format_and_delivery_switch(spark, source, output, t
     )
     result = run_sync(spark, source, output, options)
     assert files_in(output) == {
-        ADDS_102: b"LSN,OCLC_Number\n,(OCoLC)900\n",
-        DELETES_102: b"LSN,OCLC_Number\n",
+        ADDS_102: f"{FEED_HEADER}\n,(OCoLC)900\n".encode(),
+        DELETES_102: f"{FEED_HEADER}\n".encode(),
     }
     assert tuples(result.manifest, "delivery", "destination_stem") == 2 * [("disabled", None)]
     assert not (tmp_path / "far").exists()
@@ -163,6 +164,21 @@ def test_a_replacement_query_fills_its_files_beside_the_built_in_feed(
     assert tuples(result.manifest.where("operation = 'ADD'"), "record_count") == [(1,), (1,)]
 
 
+def test_a_run_that_stopped_partway_is_completed_by_the_next(spark, source, output):
+    stopped = prepare_run(spark, source, output, SyncOptions(TODAY))
+    stopped.write_files(stopped.jobs.where("entry_no = 2"))
+    assert files_in(output).keys() == {ADDS_102, DELETES_102}
+    others = {ADDS_101.replace("0312", "0311"): b"another day's file", ".0.unfinished": HEADER[:5]}
+    for name, content in others.items():
+        (output / name).write_bytes(content)
+
+    fingerprints = sync_restart(spark, source, output_dir=output)
+
+    assert files_in(output) == FILES | others
+    sizes = sorted((len(content) - len(HEADER),) for content in FILES.values())
+    assert tuples(fingerprints, "body_bytes") == sizes
+
+
 def test_an_initial_sync_covers_one_whole_collection_and_no_other_file(spark, source, output):
     (output / ADDS_101).write_bytes(b"another library's file")
     assert initial_library_sync(spark, source, tenant_key="0102", output_dir=output).count() == 0

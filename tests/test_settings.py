@@ -103,9 +103,17 @@ def test_a_file_may_use_either_set_of_key_names(spark, tmp_path, encoding):
     assert records(read_settings(spark, path)) == [{"entry_no": no} | values for no in (1, 2)]
 
 
-def test_an_empty_file_has_no_entries(spark, tmp_path):
-    (tmp_path / "settings.json").touch()
-    assert read_settings(spark, tmp_path / "settings.json").count() == 0
+def test_an_empty_file_has_no_entries(spark, empty, tmp_path):
+    path = tmp_path / "settings.json"
+    path.touch()
+    assert read_settings(spark, path).count() == 0
+    assert tuples(settings_load(spark, empty, path=path), "entry_no", "verdict") == [(0, "empty")]
+
+
+def test_no_query_plan_shows_a_credential(spark, tmp_path, capsys):
+    (tmp_path / "settings.json").write_text(json.dumps(entry(1, "101")))
+    read_settings(spark, tmp_path / "settings.json").explain(extended=True)
+    assert "made-up" not in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("content", [b'[{"sftp_password": "made-up"', b'["made-up\xff"]'])

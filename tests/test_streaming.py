@@ -1,5 +1,6 @@
 """Streaming jobs under late arrival, redelivery and crashes."""
 
+import os
 import random
 from datetime import date, datetime, timedelta
 
@@ -16,7 +17,7 @@ from shelfsync.streaming.job import read_inbox
 from shelfsync.streaming.lookback_counts import LookbackCounts
 from shelfsync.streaming.recovered_adds import RecoveredAdds
 from shelfsync.streaming.unrecovered_losses import UnrecoveredLosses
-from shelfsync.streaming.weeding_sessions import WeedingSessions
+from shelfsync.streaming.weeding_sessions import WeedingSessions, stream_weeding_sessions
 from tests.support import arrow_table, assert_matches_spec, duck, event, item, tuples, write_catalog
 
 JOBS = {
@@ -120,3 +121,16 @@ def test_one_landed_day_can_be_read_alone(spark, inbox, folder):
     day = spark.read.parquet(f"{folder}/landed/change_date=2025-01-15")
     assert tuples(day) == [tuple(wanted.values())]
     assert tuples(job.quarantine()) == [(*damaged.values(), date(2025, 1, 15))]
+
+
+def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, awkward, tmp_path):
+    rows, table = duck(awkward, "FROM item_history"), tmp_path / "item_history.parquet"
+    table.mkdir()
+    for parts in (range(4), [4]):
+        for part in parts:
+            pq.write_table(arrow_table("item_history", rows[part::5]), table / f"{part}.parquet")
+        os.utime(table / f"{part}.parquet", (0, 0))
+        sessions = stream_weeding_sessions(spark, tmp_path, batches=2, state_dir=tmp_path / "state")
+    assert_matches_spec(sessions, "stream_weeding_sessions", awkward)
+    assert len(list(tmp_path.glob("state/checkpoint/commits/[0-9]"))) == 3
+    assert not (tmp_path / "state" / "inbox").exists()
