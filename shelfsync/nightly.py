@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.concurrency import concurrently
@@ -19,6 +19,7 @@ from shelfsync.operators.sync_jobs import (
     report_of,
     select_tenant,
     sync_jobs,
+    with_failures,
     with_record_counts,
 )
 from shelfsync.policy import DEFAULT_POLICY, Policy
@@ -28,7 +29,7 @@ from shelfsync.sinks.delivery import Destination, deliver_files
 from shelfsync.sinks.feed_files import write_feed_files
 from shelfsync.sources.catalog import Catalog, Source, open_catalog
 from shelfsync.sources.settings import Settings, load_settings
-from shelfsync.sources.user_query import read_query, run_query
+from shelfsync.sources.user_query import UserQuery
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch, materialize, write_new
 from shelfsync.storage.tables import Versions
@@ -78,7 +79,7 @@ class SyncResult:
 
     Attributes:
         folder: The output folder.
-        jobs: Every job with its final ``state`` and, if its file was refused, the ``error``.
+        jobs: Every job with its final ``state`` and, if it failed, the ``error``.
         headers: The header line of each operation's files.
         lines: The exported ``line`` rows per ``tenant_id`` and ``operation``.
         manifest: Whether and where each file ships.
@@ -108,8 +109,7 @@ class SyncResult:
 
     def failures(self) -> list[str]:
         """A message for each job that failed and each file that could not be delivered."""
-        reason = F.coalesce("error", F.lit("The tenant key or the file name is not valid"))
-        failed = self.jobs.where(F.col("state") == "failed").select(*JOB, reason)
+        failed = self.jobs.where(F.col("state") == "failed").select(*JOB, "error")
         if self.deliveries is not None:
             undelivered = self.deliveries.where(F.col("status") == "failed")
             failed = failed.union(undelivered.select(*JOB, "error"))
@@ -132,13 +132,7 @@ class PreparedRun:
         written = write_feed_files(
             self.lines, counted, self.headers, self.folder, self.options.file_format
         )
-        succeeded = F.col("error").isNull()
-        return written.withColumns(
-            {
-                "state": F.when(succeeded, F.col("state")).otherwise("failed"),
-                "record_count": F.when(succeeded, F.col("record_count")),
-            }
-        )
+        return with_failures(written, F.col("refusal")).drop("refusal")
 
     def finish(self, written: DataFrame) -> SyncResult:
         """Write the manifest and the report, and deliver what the manifest calls ready."""
@@ -165,9 +159,10 @@ def run_sync(
     """Write the feed files of all configured libraries, deliver them and record the outcome.
 
     A missing or malformed settings or query file, or a missing column, raises before any file is
-    written. A bad entry, or a file that cannot be written or delivered, is recorded and stops
-    nothing else. A run can be repeated at any point: it replaces the files of the same names and
-    touches no others. Its tables go to a new version below ``_runs`` in the output folder.
+    written. A bad entry, a value on which a query fails, or a file that cannot be written or
+    delivered is recorded and stops nothing else. A run can be repeated at any point: it replaces
+    the files of the same names and touches no others. Its tables go to a new version below
+    ``_runs`` in the output folder.
     """
     run = prepare_run(spark, source, output_dir, options)
     return run.finish(run.write_files(planned(run.jobs)))
@@ -178,30 +173,40 @@ def prepare_run(
 ) -> PreparedRun:
     """Read the settings and any query files, list the jobs and compute their lines."""
     catalog = open_catalog(spark, source)
-    queries = {name: read_query(spark, path) for name, path in options.query_files.items()}
+    since = reference_date(options.run_date, options.since)
+    queries = {
+        operation: UserQuery(catalog, path, since)
+        for operation, path in options.query_files.items()
+        if operation in options.operations
+    }
     entries = select_tenant(load_settings(catalog, options.settings), options.tenant_key)
     is_wanted = F.col("operation").isin(*options.operations)
     jobs = materialize(sync_jobs(entries, options.run_date).where(is_wanted), "jobs")
-    headers, lines = _compute_lines(catalog, planned(jobs), queries, options)
-    return PreparedRun(options, folder_or_scratch(spark, output_dir, "feeds"), jobs, headers, lines)
+    logger.info("Computing the feeds of %s with changes since %s", options.run_date, since)
 
+    headers, lines = dict.fromkeys(options.operations, FEED_HEADER), []
+    feeds = planned(jobs).select(FEED)
+    if built_in := list(headers.keys() - queries.keys()):
+        wanted = feeds.where(F.col("operation").isin(built_in))
+        lines.append(_built_in_lines(catalog, wanted, since, options.policy))
+    for operation, query in queries.items():
+        exported, failures = query.export(feeds.where(F.col("operation") == operation))
+        headers[operation] = query.header
+        lines.append(exported.withColumn("operation", F.lit(operation)))
+        jobs = with_failures(jobs, _error_of(operation, failures))
 
-def _compute_lines(
-    catalog: Catalog, jobs: DataFrame, queries: Mapping[str, str], options: SyncOptions
-) -> tuple[dict[str, str], DataFrame]:
-    """The header of each operation, and all lines, stored so that files and counts agree."""
-    since = reference_date(options.run_date, options.since)
-    logger.info("Computing the feeds of %s with changes since %s", options.run_date, since)
-    headers, parts = {}, []
-    if built_in := [operation for operation in options.operations if operation not in queries]:
-        catalog.check(*FEED_TABLES)
-        wanted = jobs.where(F.col("operation").isin(built_in)).select(FEED)
-        entries = both_feeds(catalog.for_tenants(wanted), since, options.policy)
-        headers.update(dict.fromkeys(built_in, FEED_HEADER))
-        parts.append(feed_lines(entries.join(wanted, FEED, "left_semi")))
-    for operation in queries.keys() & set(options.operations):
-        tenants = jobs.where(F.col("operation") == operation)
-        result = run_query(catalog, queries[operation], tenants, since)
-        headers[operation] = result.header
-        parts.append(result.lines().withColumn("operation", F.lit(operation)))
-    return headers, materialize(reduce(DataFrame.unionByName, parts), "feed-lines")
+    folder = folder_or_scratch(spark, output_dir, "feeds")
+    return PreparedRun(options, folder, jobs, headers, reduce(DataFrame.unionByName, lines))
+
+
+def _built_in_lines(catalog: Catalog, feeds: DataFrame, since: date, policy: Policy) -> DataFrame:
+    """The lines of some tenants' feeds, stored so that files and counts agree."""
+    catalog.check(*FEED_TABLES)
+    entries = both_feeds(catalog.for_tenants(feeds), since, policy)
+    return materialize(feed_lines(entries.join(feeds, FEED, "left_semi")), "feed-lines")
+
+
+def _error_of(operation: str, failures: Mapping[int, str]) -> Column:
+    """The message for the jobs of an operation whose tenant has one; null for all others."""
+    messages = [F.when(F.col("tenant_id") == tenant, text) for tenant, text in failures.items()]
+    return F.when(F.col("operation") == operation, F.coalesce(*messages, F.lit(None)))

@@ -5,7 +5,7 @@ A bad entry becomes a row with a state instead of an error, so it never stops th
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.functions.file_names import (
@@ -34,7 +34,7 @@ def sync_jobs(settings: DataFrame, run_date: date) -> DataFrame:
 
     - ``skipped_settings``: the entry lacks its key, name or file prefix;
     - ``skipped_collection``: it has no collection for this operation;
-    - ``failed``: the key is no 32-bit integer, or the stem is no file name;
+    - ``failed``: the key is no 32-bit integer, or the stem is no file name, as ``error`` says;
     - ``overwritten``: a later entry writes a file of the same name;
     - ``planned``.
     """
@@ -49,7 +49,10 @@ def sync_jobs(settings: DataFrame, run_date: date) -> DataFrame:
     skipped = F.when(
         is_missing(key) | is_missing(name) | is_missing(prefix), "skipped_settings"
     ).when(is_missing(collection), "skipped_collection")
-    failed = F.when(F.col("tenant_id").isNull() | ~is_portable_stem(stem), "failed")
+    error = F.when(F.col("tenant_id").isNull(), "The tenant key is not a 32-bit integer").when(
+        ~is_portable_stem(stem), "The collection and the prefix do not make a file name"
+    )
+    failed = F.when(F.col("error").isNotNull(), "failed")
     last_writer = F.max("entry_no").over(Window.partitionBy("operation", "file_stem", "state"))
     runnable = F.when(F.col("entry_no") < last_writer, "overwritten").otherwise("planned")
     return (
@@ -57,6 +60,7 @@ def sync_jobs(settings: DataFrame, run_date: date) -> DataFrame:
         .withColumn("tenant_id", parse_integer(key, "int").cast("bigint"))
         .withColumn("file_stem", F.when(skipped.isNull(), file_stem(collection, prefix, run_date)))
         .withColumn("file_name", feed_file_name(stem, F.col("operation")))
+        .withColumn("error", F.when(skipped.isNull(), error))
         .withColumn("state", F.coalesce(skipped, failed))
         .withColumn("state", F.coalesce(state, runnable))
     )
@@ -67,6 +71,19 @@ def planned(jobs: DataFrame) -> DataFrame:
     return jobs.where(F.col("state") == "planned")
 
 
+def with_failures(jobs: DataFrame, error: Column) -> DataFrame:
+    """The jobs, where a planned one that has an error message has failed and has no count."""
+    fails = (F.col("state") == "planned") & error.isNotNull()
+    changes = {"state": F.lit("failed"), "error": error, "record_count": F.lit(None)}
+    return jobs.withColumns(
+        {
+            name: F.when(fails, value).otherwise(F.col(name))
+            for name, value in changes.items()
+            if name in jobs.columns
+        }
+    )
+
+
 def with_record_counts(jobs: DataFrame, records: DataFrame) -> DataFrame:
     """Add the size of each planned job's feed as ``record_count``; null for the other jobs."""
     sizes = records.groupBy(FEED).agg(F.count("*").alias("record_count"))

@@ -21,7 +21,7 @@ from shelfsync.schedule import DEFAULT_RUN_DATE, DEFAULT_SINCE, reference_date
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.sources.feed_files import fingerprint_files
 from shelfsync.sources.settings import load_settings
-from shelfsync.sources.user_query import read_query, run_query
+from shelfsync.sources.user_query import UserQuery
 from shelfsync.storage.paths import Location
 from shelfsync.storage.scratch import materialize
 
@@ -221,5 +221,5 @@ def parameterized_query(
     """Try out a replacement query for all libraries or one: its rows, after ``for_tenant``."""
     catalog = open_catalog(spark, source)
     tenants = items.tenant_branches(catalog.for_tenant(tenant_id))
-    result = run_query(catalog, read_query(spark, query_file), tenants, since)
-    return result.rows.toDF("for_tenant", *result.names)
+    query = UserQuery(catalog, query_file, since)
+    return query.for_tenants(tenants).toDF("for_tenant", *query.names)

@@ -1,9 +1,13 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -21,8 +25,22 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_changing_settings = threading.Lock()
+
 
 def start_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, sizing and the shared folder are the launcher's to set."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("shelfsync").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def shuffle_partitions_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the setting within a block. A stream that starts there keeps the lower value."""
+    with _changing_settings:
+        configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        spark.conf.set(SHUFFLE_PARTITIONS, min(configured, limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, configured)

@@ -34,7 +34,7 @@ def write_feed_files(
         file_format: Byte-order mark and line ends.
 
     Returns:
-        The jobs with an ``error`` column, null where the file was written.
+        The jobs with the folder's ``refusal``, null where the file was written.
     """
     order = ["operation", "tenant_id", "line"]
     preambles = {operation: file_format.preamble(header) for operation, header in headers.items()}
@@ -47,6 +47,6 @@ def write_feed_files(
             .text(str(parts), compression="none", lineSep=file_format.line_end)
         )
         write = partial(assemble, parts.uri, folder.uri, preambles)
-        return for_each_file(jobs, write, returns="error string")
+        return for_each_file(jobs, write, returns="refusal string")
     finally:
         parts.remove()

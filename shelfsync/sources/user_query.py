@@ -6,19 +6,19 @@ The file holds one Spark SQL query over the catalog tables. It may use the param
 
 import logging
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import errors
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions.text import delimited_line
 from shelfsync.sources.catalog import Catalog
 from shelfsync.sources.schemas import CATALOG_TABLES
 from shelfsync.storage.paths import Location, SharedPath
+from shelfsync.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -29,84 +29,109 @@ _TOKEN = re.compile(
 )
 # Spark accepts the tenant in the condition of an outer join, but then loses the unmatched rows.
 _UNSAFE_LATERAL = re.compile(r" Join (?!Inner).*outer\(")
+# What a query raises on a value that it cannot handle, unlike trouble with the cluster.
+_DATA_ERRORS = (
+    errors.ArithmeticException,
+    errors.ArrayIndexOutOfBoundsException,
+    errors.DateTimeException,
+    errors.NumberFormatException,
+    errors.SparkRuntimeException,
+)
 
 
-@dataclass(frozen=True)
-class QueryResult:
-    """What a user's query returns for a set of tenants.
+class UserQuery:
+    """A query file, read and checked against the catalog. A missing or faulty file raises.
 
-    Attributes:
-        names: The query's column names, which need not be unique.
-        rows: ``tenant_id`` and then the query's columns, as ``value_0``, ``value_1`` and so on.
+    Its results have ``tenant_id`` and then the query's columns. Since their ``names`` need not be
+    unique, the columns are called ``value_0``, ``value_1`` and so on.
     """
 
-    names: list[str]
-    rows: DataFrame
+    def __init__(self, catalog: Catalog, path: Location, since: date):
+        self._spark = catalog.spark
+        self._text = SharedPath(catalog.spark, path).read_bytes().decode("utf-8-sig")
+        self._since = since
+        words = set(re.findall(r"\w+", self._text.lower()))
+        self._tables = {name: catalog[name] for name in CATALOG_TABLES if name in words}
+        self.names = self._run(self._bound_to("0L")).columns
 
     @property
     def header(self) -> str:
         return ",".join(self.names)
 
-    def lines(self) -> DataFrame:
-        """``tenant_id`` and each record as one comma-separated ``line``."""
-        values = map(F.col, self.rows.columns[1:])
-        return self.rows.select("tenant_id", delimited_line(values).alias("line"))
-
-
-def read_query(spark: SparkSession, path: Location) -> str:
-    """The text of a SQL file. A missing file raises ``FileNotFoundError``."""
-    return SharedPath(spark, path).read_bytes().decode("utf-8-sig")
-
-
-def run_query(catalog: Catalog, sql: str, tenants: DataFrame, since: date) -> QueryResult:
-    """Evaluate a query for each tenant in a ``tenant_id`` column.
-
-    Where possible the tables are scanned once, however many tenants there are. Otherwise the query
-    is planned once per tenant.
-    """
-    spark = catalog.spark
-    tables = {name: catalog[name] for name in CATALOG_TABLES if re.search(rf"(?i)\b{name}\b", sql)}
-    tenant_ids = tenants.select(F.col("tenant_id").alias("run_tenant_id")).distinct()
-
-    def for_tenant(tenant_id: int) -> DataFrame:
-        rows = _over(spark, tables, _bind(sql, f"({tenant_id:d}L)", since))
-        return rows.select(F.lit(tenant_id).cast("bigint"), "*")
-
-    template = for_tenant(0)
-    rows = _for_all_tenants(spark, {**tables, "run_tenants": tenant_ids}, sql, since)
-    if rows is None:
-        logger.warning("The query's use of :tenant_id needs a separate run for each library")
-        each = (for_tenant(tenant_id) for (tenant_id,) in tenant_ids.collect())
-        rows = reduce(DataFrame.union, each, template.limit(0))
-    names = template.columns[1:]
-    values = [f"value_{index}" for index in range(len(names))]
-    return QueryResult(names, rows.toDF("tenant_id", *values))
-
-
-def _for_all_tenants(
-    spark: SparkSession, tables: Mapping[str, DataFrame], sql: str, since: date
-) -> DataFrame | None:
-    """The query joined laterally to the tenants, if Spark can turn that into ordinary joins."""
-    lateral = f"SELECT * FROM run_tenants, LATERAL {_bind(sql, 'run_tenant_id', since)}"
-    try:
-        rows = _over(spark, tables, lateral)
-    except AnalysisException:
-        return None
-    plan = rows._jdf.queryExecution().analyzed().toString()
-    return None if _UNSAFE_LATERAL.search(plan) else rows
-
-
-def _bind(sql: str, tenant: str, since: date) -> str:
-    """The query in parentheses, with typed expressions in place of its parameters."""
-    values = {":tenant_id": tenant, ":since": f"TIMESTAMP_NTZ '{since:%Y-%m-%d}'", ";": ""}
-    return "(\n" + _TOKEN.sub(lambda token: values.get(token[0], token[0]), sql) + "\n)"
-
-
-def _over(spark: SparkSession, tables: Mapping[str, DataFrame], query: str) -> DataFrame:
-    """Run a query that sees tables under their names, leaving no views in the session."""
-    logger.debug("Replacement query: %s", query)
-    if not tables:
-        return spark.sql(query)
-    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    escaped = query.replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {definitions} {escaped}", **tables)
+    def for_tenant(self, tenant_id: int) -> DataFrame:
+        """The result for one tenant."""
+        rows = self._run(self._bound_to(f"({tenant_id:d}L)"))
+        return self._renamed(rows.select(F.lit(tenant_id).cast("bigint"), "*"))
+
+    def for_tenants(self, tenants: DataFrame) -> DataFrame:
+        """The results for all tenants in a ``tenant_id`` column.
+
+        Where possible the tables are scanned once, however many tenants there are. Otherwise the
+        query is planned once per tenant.
+        """
+        rows = self._joined_laterally(tenants)
+        if rows is None:
+            logger.warning("The query's use of :tenant_id needs a separate run for each library")
+            rows = self._stacked(map(self.for_tenant, _ids_in(tenants)))
+        return rows
+
+    def export(self, tenants: DataFrame) -> tuple[DataFrame, dict[int, str]]:
+        """Compute ``tenant_id`` and ``line`` rows now, and name the error of each failed tenant.
+
+        If some value makes the query fail, it is run for one tenant at a time, so that a bad row
+        costs only its own library's file.
+        """
+        try:
+            return materialize(_as_lines(self.for_tenants(tenants)), "query-lines"), {}
+        except _DATA_ERRORS:
+            logger.warning("The query failed on some value and is now run for each library")
+        lines, failures = _as_lines(self._stacked([])), {}
+        for tenant_id in _ids_in(tenants):
+            try:
+                own = materialize(_as_lines(self.for_tenant(tenant_id)), "query-lines")
+            except _DATA_ERRORS as error:
+                failures[tenant_id] = f"The query failed with {error.getCondition()}"
+            else:
+                lines = lines.union(own)
+        return lines, failures
+
+    def _joined_laterally(self, tenants: DataFrame) -> DataFrame | None:
+        """All results in one plan, if Spark can turn the lateral join into ordinary ones."""
+        ids = tenants.select(F.col("tenant_id").alias("run_tenant_id")).distinct()
+        lateral = f"SELECT * FROM run_tenants, LATERAL {self._bound_to('run_tenant_id')}"
+        try:
+            rows = self._run(lateral, run_tenants=ids)
+        except errors.AnalysisException:
+            return None
+        plan = rows._jdf.queryExecution().analyzed().toString()
+        return None if _UNSAFE_LATERAL.search(plan) else self._renamed(rows)
+
+    def _bound_to(self, tenant: str) -> str:
+        """The query in parentheses, with typed expressions in place of its parameters."""
+        since = f"TIMESTAMP_NTZ '{self._since:%Y-%m-%d}'"
+        values = {":tenant_id": tenant, ":since": since, ";": ""}
+        return "(\n" + _TOKEN.sub(lambda token: values.get(token[0], token[0]), self._text) + "\n)"
+
+    def _run(self, query: str, **further_tables: DataFrame) -> DataFrame:
+        """Plan a query that sees the tables under their names, leaving no views in the session."""
+        logger.debug("Replacement query: %s", query)
+        tables = self._tables | further_tables
+        if not tables:
+            return self._spark.sql(query)
+        definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+        escaped = query.replace("{", "{{").replace("}", "}}")
+        return self._spark.sql(f"WITH {definitions} {escaped}", **tables)
+
+    def _renamed(self, rows: DataFrame) -> DataFrame:
+        return rows.toDF("tenant_id", *(f"value_{index}" for index in range(len(self.names))))
+
+    def _stacked(self, results: Iterable[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, list(results) or [self.for_tenant(0).limit(0)])
+
+
+def _as_lines(rows: DataFrame) -> DataFrame:
+    return rows.select("tenant_id", delimited_line(map(F.col, rows.columns[1:])).alias("line"))
+
+
+def _ids_in(tenants: DataFrame) -> list[int]:
+    return [tenant_id for (tenant_id,) in tenants.select("tenant_id").distinct().collect()]

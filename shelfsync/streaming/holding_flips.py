@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfsync.functions.statuses import is_held
 from shelfsync.operators.changes import latest_changes
 from shelfsync.operators.items import tenant_items, with_tenant
-from shelfsync.operators.numbers import with_existing_bib
 from shelfsync.operators.titles import TITLE, held_copy_counts
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.receiver import ADD, DELETE
@@ -46,25 +45,34 @@ class HoldingFlips(StreamJob):
     def write(self, batch: DataFrame) -> None:
         held = is_held(self._policy) & ~F.col("is_purged") & F.col("tenant_id").isNotNull()
         self._changed.upsert(with_tenant(batch, self._catalog, "left").withColumn("is_held", held))
-        self._flips.replace(self._flips_of(self._changed.read()))
+        self._flips.replace(self._flips_of(materialize(self._net_moves(), "net-moves")))
 
     def result(self) -> DataFrame:
         return self._flips.read()
 
-    def _flips_of(self, changed: DataFrame) -> DataFrame:
+    def _net_moves(self) -> DataFrame:
+        """The titles whose number of held copies has changed, and by how many ``copies``."""
+        changed = self._changed.read()
         nightly_copies = tenant_items(self._catalog).where(is_held(self._policy))
         taken = nightly_copies.join(changed, "item_id", "left_semi")
-        moves = taken.select(*TITLE, F.lit(-1).alias("copies")).union(
-            changed.where("is_held").select(*TITLE, F.lit(1))
+        return (
+            taken.select(*TITLE, F.lit(-1).alias("copies"))
+            .union(changed.where("is_held").select(*TITLE, F.lit(1)))
+            .groupBy(TITLE)
+            .agg(F.sum("copies").alias("copies"))
+            .where(F.col("copies") != 0)
         )
+
+    def _flips_of(self, moves: DataFrame) -> DataFrame:
+        """Large tables are narrowed to the moves first, without a shuffle while those are few."""
+        nightly = self._nightly.join(moves, TITLE, "left_semi")
+        bibs = self._catalog["bibs"].join(moves, "bib_id", "left_semi")
         before = F.coalesce("copy_count", F.lit(0))
         after = before + F.col("copies")
-        flips = (
-            moves.groupBy(TITLE)
-            .agg(F.sum("copies").alias("copies"))
-            .where(F.col("copies") != 0)
-            .join(self._nightly, TITLE, "left")
+        return (
+            moves.join(nightly, TITLE, "left")
             .where((before == 0) | (after == 0))
+            .join(bibs, "bib_id", "left_semi")
             .select(
                 *TITLE,
                 F.when(before == 0, ADD).otherwise(DELETE).alias("operation"),
@@ -72,7 +80,6 @@ class HoldingFlips(StreamJob):
                 after.alias("copies_after"),
             )
         )
-        return with_existing_bib(flips, self._catalog)
 
 
 def stream_holding_flips(

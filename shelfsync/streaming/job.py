@@ -3,6 +3,7 @@
 import math
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from datetime import timedelta
 from typing import ClassVar
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfsync.functions.times import time_slot
+from shelfsync.session import shuffle_partitions_at_most
 from shelfsync.sources.catalog import Catalog
 from shelfsync.sources.schemas import SCHEMAS, conform
 from shelfsync.storage.paths import Location, SharedPath
@@ -32,9 +34,9 @@ class StreamJob(ABC):
         self.inbox = folder / "inbox"
         self.spark = folder.spark
 
+    @abstractmethod
     def plan(self, events: DataFrame) -> DataFrame:
         """The streaming transformation. Its new and updated rows go to ``write``."""
-        return events
 
     @abstractmethod
     def write(self, batch: DataFrame) -> None:
@@ -58,29 +60,36 @@ class StreamJob(ABC):
     def backfill(self, catalog: Catalog, batches: int = DEFAULT_BATCHES) -> DataFrame:
         """Stream the catalog's table in several batches, and return the result.
 
-        A table of many files is streamed where it lies, and a later call takes only its new files.
+        A stream never merges small partitions, and each costs a state store and files in every
+        batch. So it gets no more of them than there are cores or files of the table.
         """
-        location, events = catalog.location_of(self.table), catalog[self.table]
-        files = len(events.inputFiles()) if location else 0
-        if files > 1 and files >= batches:
-            in_place = read_inbox(self.spark, location, self.table, math.ceil(files / batches))
-            self.start(in_place).awaitTermination()
-        else:
-            self._replay(events, batches)
+        files = len(catalog[self.table].inputFiles())
+        partitions = max(files, self.spark.sparkContext.defaultParallelism)
+        for stream in self._streams(catalog, files, batches):
+            with shuffle_partitions_at_most(self.spark, partitions):
+                query = self.start(stream)
+            query.awaitTermination()
         return self.result()
 
-    def _replay(self, events: DataFrame, batches: int) -> None:
-        """Copy a table to the inbox in periods of ``loaded_at``, resuming the job for each."""
-        self.inbox.make_folder()
+    def _streams(self, catalog: Catalog, files: int, batches: int) -> Iterator[DataFrame]:
+        """The stream to work off, each time that there is more in it.
+
+        A table of many files is streamed where it lies, and a later backfill takes only its new
+        files. Any other table reaches the inbox in periods of ``loaded_at``, one after the other.
+        """
+        location = catalog.location_of(self.table)
+        if location and files >= max(batches, 2):
+            yield read_inbox(self.spark, location, self.table, math.ceil(files / batches))
+            return
         staged = self.folder / f"staging/{uuid.uuid4().hex}"
-        _with_arrival_period(conform(self.table, events), batches).write.parquet(
-            str(staged), partitionBy="period"
-        )
+        periods = _with_arrival_period(conform(self.table, catalog[self.table]), batches)
+        periods.write.parquet(str(staged), partitionBy="period")
+        self.inbox.make_folder()
         for period in range(batches):
             arrivals = staged / f"period={period}"
             if arrivals.exists():
                 arrivals.rename(self.inbox / uuid.uuid4().hex)
-                self.start(read_inbox(self.spark, self.inbox, self.table)).awaitTermination()
+                yield read_inbox(self.spark, self.inbox, self.table)
 
 
 def read_inbox(

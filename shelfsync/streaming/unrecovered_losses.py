@@ -52,7 +52,12 @@ class UnrecoveredLosses(StreamJob):
         return complete.withColumn("slot", time_slot(F.col("changed_at"), self._grace))
 
     def write(self, batch: DataFrame) -> None:
-        sightings = self._record_sightings(batch)
+        # A batch concerns the sightings of its own slots and the next, and the losses of its own
+        # slots and the one before.
+        (slots,) = batch.select(F.collect_set("slot")).first()
+        slot, loss_slot = F.col("slot"), time_slot(F.col("lost_at"), self._grace)
+        sightings = self._record_sightings(batch).where(slot.isin(slots) | (slot - 1).isin(slots))
+        old_losses = self.result().where(loss_slot.isin(slots) | (loss_slot + 1).isin(slots))
         new_losses = batch.where(status_in("new_item_status", (LOST, MISSING))).select(
             "history_id",
             "item_id",
@@ -61,7 +66,7 @@ class UnrecoveredLosses(StreamJob):
             (F.col("changed_at") + interval(self._grace)).alias("due_at"),
             F.lit(False).alias("is_stored"),
         )
-        losses = new_losses.unionByName(self.result().withColumn("is_stored", F.lit(True)))
+        losses = new_losses.unionByName(old_losses.withColumn("is_stored", F.lit(True)))
         is_news = F.col("is_stored") == F.col("is_answered")
         self._losses.upsert(self._with_answers(losses, sightings).where(is_news))
 
@@ -70,14 +75,12 @@ class UnrecoveredLosses(StreamJob):
         return self._losses.read().where("not is_answered").drop("is_answered")
 
     def _record_sightings(self, batch: DataFrame) -> DataFrame:
-        """Store a batch's sightings, and return all stored ones of the slots that it concerns."""
+        """Store a batch's sightings, and return all that are stored."""
         table = str(self.folder / "sightings")
         seen = batch.where(status_in("new_item_status", self._policy.circulating))
         sightings = _first_and_last(seen, "changed_at", "changed_at")
         sightings.write.parquet(table, mode="append", partitionBy="slot")
-        (slots,) = batch.select(F.collect_set("slot")).first()
-        in_reach = F.col("slot").isin([*slots, *(slot + 1 for slot in slots)])
-        return self.spark.read.schema(sightings.schema).parquet(table).where(in_reach)
+        return self.spark.read.schema(sightings.schema).parquet(table)
 
     def _with_answers(self, losses: DataFrame, sightings: DataFrame) -> DataFrame:
         """Each loss once, with ``is_stored`` and ``is_answered``."""

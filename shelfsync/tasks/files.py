@@ -74,8 +74,8 @@ def assemble(parts_uri: str, output_uri: str, preambles: Mapping[str, bytes], jo
     try:
         Folder(output_uri).write(job["file_name"], chain([preambles[job["operation"]]], body))
     except OSError as error:
-        return {"error": str(error)}
-    return {"error": None}
+        return {"refusal": str(error)}
+    return {"refusal": None}
 
 
 def copy_to_alias(source_uri: str, target_uri: str, file: dict) -> dict:

@@ -164,6 +164,14 @@ def test_a_replacement_query_fills_its_files_beside_the_built_in_feed(
     assert tuples(result.manifest.where("operation = 'ADD'"), "record_count") == [(1,), (1,)]
 
 
+def test_a_library_whose_query_fails_gets_no_file_and_the_others_do(spark, source, output):
+    query = Path(source) / "adds.sql"
+    query.write_text("SELECT int(if(:tenant_id = 101, 'no number', '7')) AS n")
+    result = run_sync(spark, source, output, SyncOptions(TODAY, query_files={"ADD": query}))
+    assert files_in(output).keys() == FILES.keys() - {ADDS_101}
+    assert result.failures() == ["Entry 1, ADD: The query failed with CAST_INVALID_INPUT"]
+
+
 def test_a_run_that_stopped_partway_is_completed_by_the_next(spark, source, output):
     stopped = prepare_run(spark, source, output, SyncOptions(TODAY))
     stopped.write_files(stopped.jobs.where("entry_no = 2"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfsync.schedule import DEFAULT_SINCE
+from shelfsync.session import SHUFFLE_PARTITIONS
 from shelfsync.sources.catalog import open_catalog
 from shelfsync.storage.paths import SharedPath
 from shelfsync.streaming.history_landing import HistoryLanding
@@ -18,7 +19,16 @@ from shelfsync.streaming.lookback_counts import LookbackCounts
 from shelfsync.streaming.recovered_adds import RecoveredAdds
 from shelfsync.streaming.unrecovered_losses import UnrecoveredLosses
 from shelfsync.streaming.weeding_sessions import WeedingSessions, stream_weeding_sessions
-from tests.support import arrow_table, assert_matches_spec, duck, event, item, tuples, write_catalog
+from tests.support import (
+    arrow_table,
+    assert_matches_spec,
+    duck,
+    event,
+    item,
+    session_settings,
+    tuples,
+    write_catalog,
+)
 
 JOBS = {
     "stream_history_landing": lambda folder, _: HistoryLanding(folder),
@@ -125,12 +135,16 @@ def test_one_landed_day_can_be_read_alone(spark, inbox, folder):
 
 def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, awkward, tmp_path):
     rows, table = duck(awkward, "FROM item_history"), tmp_path / "item_history.parquet"
+    state = tmp_path / "state"
     table.mkdir()
     for parts in (range(4), [4]):
         for part in parts:
             pq.write_table(arrow_table("item_history", rows[part::5]), table / f"{part}.parquet")
         os.utime(table / f"{part}.parquet", (0, 0))
-        sessions = stream_weeding_sessions(spark, tmp_path, batches=2, state_dir=tmp_path / "state")
+        with session_settings(spark, {SHUFFLE_PARTITIONS: "5000"}):
+            sessions = stream_weeding_sessions(spark, tmp_path, batches=2, state_dir=state)
+            assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"
     assert_matches_spec(sessions, "stream_weeding_sessions", awkward)
-    assert len(list(tmp_path.glob("state/checkpoint/commits/[0-9]"))) == 3
-    assert not (tmp_path / "state" / "inbox").exists()
+    assert len(list(state.glob("checkpoint/commits/[0-9]"))) == 3
+    assert len(list(state.glob("checkpoint/state/0/[0-9]*"))) <= max(os.cpu_count(), 4)
+    assert not (state / "inbox").exists()

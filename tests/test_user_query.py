@@ -7,7 +7,8 @@ from pyspark.errors import AnalysisException
 
 from shelfsync.plans.steps import parameterized_query
 from shelfsync.sources.catalog import open_catalog
-from shelfsync.sources.user_query import run_query
+from shelfsync.sources.user_query import UserQuery
+from shelfsync.storage.tables import small_table
 from tests.support import duck, executed_plan, tuples
 
 TENANTS = [201, 202, -5]
@@ -46,13 +47,20 @@ QUERIES = {
 }
 
 
-def run(spark, source, sql):
-    tenants = spark.createDataFrame([(tenant,) for tenant in 2 * TENANTS], "tenant_id bigint")
-    return run_query(open_catalog(spark, source), sql, tenants, date(2025, 3, 10))
+@pytest.fixture
+def export(spark, awkward, tmp_path):
+    def run(sql):
+        (tmp_path / "query.sql").write_text(sql)
+        query = UserQuery(open_catalog(spark, awkward), tmp_path / "query.sql", date(2025, 3, 10))
+        tenants = small_table(spark, [(tenant,) for tenant in 2 * TENANTS], "tenant_id bigint")
+        lines, failures = query.export(tenants)
+        return tuples(lines), failures
+
+    return run
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_all_libraries_at_once_equal_one_at_a_time(spark, awkward, name):
+def test_all_libraries_at_once_equal_one_at_a_time(export, awkward, name):
     expected = []
     for tenant in TENANTS:
         sql = QUERIES[name].replace(">= :since", ">= TIMESTAMP '2025-03-10'")
@@ -60,7 +68,14 @@ def test_all_libraries_at_once_equal_one_at_a_time(spark, awkward, name):
         for row in duck(awkward, sql):
             values = ("" if value is None else str(value) for value in row.values())
             expected.append((tenant, ",".join(values)))
-    assert tuples(run(spark, awkward, QUERIES[name]).lines()) == sorted(expected)
+    assert export(QUERIES[name]) == (sorted(expected), {})
+
+
+def test_a_bad_value_fails_only_its_own_library(export):
+    sql = "SELECT 6 DIV (1003 - org_id) FROM organizations WHERE parent_org_id = :tenant_id"
+    lines, failures = export(sql)
+    assert lines == [(201, "3"), (201, "6")]
+    assert failures == {202: "The query failed with DIVIDE_BY_ZERO"}
 
 
 def test_the_example_scans_the_items_once_for_all_libraries(spark, sample):
@@ -69,8 +84,8 @@ def test_the_example_scans_the_items_once_for_all_libraries(spark, sample):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_a_query_leaves_no_views_and_cannot_read_the_settings(spark, awkward):
-    run(spark, awkward, QUERIES["filter"])
+def test_a_query_leaves_no_views_and_cannot_read_the_settings(spark, export):
+    export(QUERIES["filter"])
     assert spark.catalog.listTables() == []
     with pytest.raises(AnalysisException):
-        run(spark, awkward, "SELECT sftp_password FROM library_settings")
+        export("SELECT sftp_password FROM library_settings")
