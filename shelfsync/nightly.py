@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.concurrency import concurrently
 from shelfsync.operators.feeds import FEED, FEED_TABLES, both_feeds, feed_lines
+from shelfsync.operators.skew import broadcast_if_small
 from shelfsync.operators.sync_jobs import (
     JOB,
     archive_rows,
@@ -22,6 +23,7 @@ from shelfsync.operators.sync_jobs import (
     with_failures,
     with_record_counts,
 )
+from shelfsync.operators.user_query import UserQuery
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.receiver import DEFAULT_FORMAT, FEED_HEADER, OPERATIONS, FileFormat
 from shelfsync.schedule import reference_date
@@ -29,7 +31,6 @@ from shelfsync.sinks.delivery import Destination, deliver_files
 from shelfsync.sinks.feed_files import write_feed_files
 from shelfsync.sources.catalog import Catalog, Source, open_catalog
 from shelfsync.sources.settings import Settings, load_settings
-from shelfsync.sources.user_query import UserQuery
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch, materialize, write_new
 from shelfsync.storage.tables import Versions
@@ -203,7 +204,8 @@ def _built_in_lines(catalog: Catalog, feeds: DataFrame, since: date, policy: Pol
     """The lines of some tenants' feeds, stored so that files and counts agree."""
     catalog.check(*FEED_TABLES)
     entries = both_feeds(catalog.for_tenants(feeds), since, policy)
-    return materialize(feed_lines(entries.join(feeds, FEED, "left_semi")), "feed-lines")
+    wanted = entries.join(broadcast_if_small(feeds), FEED, "left_semi")
+    return materialize(feed_lines(wanted), "feed-lines")
 
 
 def _error_of(operation: str, failures: Mapping[int, str]) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.operators.items import classified_items, tenant_items
+from shelfsync.operators.skew import without_partitioning
 from shelfsync.operators.titles import TITLE, summarize_titles, title_states
 from shelfsync.policy import Policy
 from shelfsync.sources.catalog import Catalog
@@ -115,8 +116,7 @@ class StoredTitles:
         touched = tenant_items(self._source, changed).select(TITLE).distinct()
         touched = materialize(touched, "touched-titles")
         after = classified_items(self._source, self._policy, apply_changes(before, pending))
-        # Without the rebalance, the aggregation would keep Spark from splitting a skewed join.
-        copies = after.join(touched, TITLE, "left_semi").hint("rebalance")
+        copies = without_partitioning(after.join(touched, TITLE, "left_semi"), TITLE)
         states = summarize_titles(copies, self._policy)
         self._titles.upsert(touched.join(states, TITLE, "left"))
         self._items.commit(pending)

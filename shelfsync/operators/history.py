@@ -21,7 +21,7 @@ def status_sequences(history: DataFrame, carried: Sequence[str]) -> Sequences:
         & F.col("changed_at").isNotNull()
         & F.col("new_item_status").isNotNull()
     )
-    return Sequences.of(usable.select(*columns), "item_id", EVENT_ORDER, carried)
+    return Sequences.of(usable.select(*columns), "item_id", EVENT_ORDER, carried, has_copies=True)
 
 
 def episodes_of_loss(history: DataFrame, policy: Policy) -> DataFrame:

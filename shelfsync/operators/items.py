@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions.statuses import is_terminal, is_usable, status_in
 from shelfsync.functions.times import midnight
+from shelfsync.operators.skew import broadcast_if_small
 from shelfsync.policy import Policy
 from shelfsync.sources.catalog import Catalog
 
 
 def tenant_branches(catalog: Catalog) -> DataFrame:
-    """``branch_id`` and ``tenant_id`` of each organization that has a parent.
-
-    Only the direct parent counts. Joins to this table carry no hint: Spark broadcasts it after
-    checking its size, and shuffles otherwise.
-    """
+    """``branch_id`` and ``tenant_id`` of each organization with a parent, one level up only."""
     return (
         catalog["organizations"]
         .select(F.col("org_id").alias("branch_id"), F.col("parent_org_id").alias("tenant_id"))
@@ -27,7 +24,7 @@ def tenant_branches(catalog: Catalog) -> DataFrame:
 
 def with_tenant(rows: DataFrame, catalog: Catalog, how: str = "inner") -> DataFrame:
     """Add the ``tenant_id`` of each row's ``branch_id``."""
-    return rows.join(tenant_branches(catalog), "branch_id", how)
+    return rows.join(broadcast_if_small(tenant_branches(catalog)), "branch_id", how)
 
 
 def tenant_items(catalog: Catalog, items: DataFrame | None = None) -> DataFrame:

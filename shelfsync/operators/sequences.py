@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.operators.skew import hot_keys
+from shelfsync.session import shuffle_partitions
 from shelfsync.storage.scratch import materialize
 
+_ADDED = ["position", "previous", "following"]
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -27,45 +30,52 @@ class Sequences:
     key: str
     order: Sequence[str]
     carried: Sequence[str]
+    has_copies: bool
     ordinary: DataFrame
     hot: DataFrame | None
 
     @classmethod
     def of(
-        cls, rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        key: str,
+        order: Sequence[str],
+        carried: Sequence[str] = (),
+        has_copies: bool = False,
     ) -> Sequences:
-        """Order rows ascending. Exact copies of a row count once.
+        """Order rows ascending.
 
         Args:
             rows: Rows without nulls in key and order, and tied in both only if they are copies.
             key: The column whose values each have a sequence.
             order: The columns that order a sequence.
             carried: The columns to show of a row's neighbours.
+            has_copies: Whether rows may come more than once. They then count once.
         """
         keys = hot_keys(rows, key)
         if not keys:
-            return cls(key, order, carried, rows, None)
+            return cls(key, order, carried, has_copies, rows, None)
         is_hot = F.col(key).isin(keys)
-        # Ranges cannot part equal rows, so copies among the hot ones are combined beforehand.
-        return cls(key, order, carried, rows.where(~is_hot), rows.where(is_hot).distinct())
+        # Ranges cannot part equal rows, so copies are combined first.
+        hot = rows.where(is_hot).distinct() if has_copies else rows.where(is_hot)
+        ranged = hot.repartitionByRange(key, *order).withColumn("range", F.spark_partition_id())
+        return cls(key, order, carried, has_copies, rows.where(~is_hot), ranged)
 
     def keep(self, condition: Column, **remembered: Column) -> Sequences:
         """The shorter sequences of the rows that meet a condition.
 
         The condition, and any further columns to remember, may use the three added columns.
         """
-        added = [value.alias(name) for name, value in remembered.items()]
-        columns = [*self.ordinary.columns, *added]
         ordinary, hot = (
-            None if rows is None else rows.where(condition).select(columns)
+            None if rows is None else rows.where(condition).withColumns(remembered).drop(*_ADDED)
             for rows in self._annotated()
         )
-        return replace(self, ordinary=ordinary, hot=hot)
+        return replace(self, has_copies=False, ordinary=ordinary, hot=hot)
 
     def rows(self) -> DataFrame:
         """All rows with their position and neighbours."""
         ordinary, hot = self._annotated()
-        return ordinary if hot is None else ordinary.unionByName(hot)
+        return ordinary if hot is None else ordinary.unionByName(hot.drop("range"))
 
     def _annotated(self) -> tuple[DataFrame, DataFrame | None]:
         hot = None if self.hot is None else self._across_ranges(self.hot)
@@ -74,22 +84,32 @@ class Sequences:
     def _within(self, rows: DataFrame, *partition: str) -> DataFrame:
         window = Window.partitionBy(*partition).orderBy(*self.order)
         shown = F.struct(*self.carried)
+        position = F.dense_rank().over(window).cast("bigint")
+        rows = rows.withColumns({"position": position, "previous": F.lag(shown).over(window)})
+        if self.has_copies:
+            is_first = F.row_number().over(window) == F.rank().over(window)
+            rows = rows.withColumn("is_first", is_first).where("is_first").drop("is_first")
+        return rows.withColumn("following", F.lead(shown).over(window))
+
+    def _across_ranges(self, ranged: DataFrame) -> DataFrame:
+        # The bounds of the ranges come from a sample, so both uses must read the same stored rows.
+        ranged = materialize(ranged, "hot-keys")
+        one_per_task = ranged.repartitionById(shuffle_partitions(ranged.sparkSession), "range")
+        # There is at most one seam per shuffle partition, plus one per hot key.
+        seams = F.broadcast(self._seams(ranged))
         return (
-            rows.select(
-                "*",
-                (F.row_number().over(window) > F.rank().over(window)).alias("is_copy"),
-                F.dense_rank().over(window).cast("bigint").alias("position"),
-                F.lag(shown).over(window).alias("previous"),
+            self._within(one_per_task, self.key, "range")
+            .join(seams, [self.key, "range"])
+            .select(
+                *ranged.columns,
+                (F.col("position") + F.col("rows_before")).alias("position"),
+                F.coalesce("previous", "row_before").alias("previous"),
+                F.coalesce("following", "row_after").alias("following"),
             )
-            .where("not is_copy")
-            .drop("is_copy")
-            .withColumn("following", F.lead(shown).over(window))
         )
 
-    def _across_ranges(self, rows: DataFrame) -> DataFrame:
-        # Range bounds come from a sample. They are stored so that all readers see the same ones.
-        ranged = rows.repartitionByRange(self.key, *self.order)
-        ranged = materialize(ranged.withColumn("range", F.spark_partition_id()), "hot-keys")
+    def _seams(self, ranged: DataFrame) -> DataFrame:
+        """For each range of a key, how many rows precede it, and the rows next to its ends."""
         shown, place = F.struct(*self.carried), F.struct(*self.order)
         ranges = ranged.groupBy(self.key, "range").agg(
             F.count("*").alias("size"),
@@ -97,21 +117,10 @@ class Sequences:
             F.max_by(shown, place).alias("last"),
         )
         in_order = Window.partitionBy(self.key).orderBy("range")
-        seams = ranges.select(
+        return ranges.select(
             self.key,
             "range",
             (F.sum("size").over(in_order) - F.col("size")).alias("rows_before"),
             F.lag("last").over(in_order).alias("row_before"),
             F.lead("first").over(in_order).alias("row_after"),
         )
-        # There is at most one seam per shuffle partition, plus one per hot key.
-        return (
-            self._within(ranged, self.key, "range")
-            .join(F.broadcast(seams), [self.key, "range"])
-            .select(
-                *rows.columns,
-                (F.col("position") + F.col("rows_before")).alias("position"),
-                F.coalesce("previous", "row_before").alias("previous"),
-                F.coalesce("following", "row_after").alias("following"),
-            )
-        )

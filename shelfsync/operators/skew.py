@@ -1,11 +1,14 @@
 """Keeping one very frequent key from ending up in one task."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.shelfsync.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 2_000
+MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
@@ -29,12 +32,28 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in largest.collect()]
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its size is known to be small; otherwise it is shuffled.
+
+    Joins by branch or library have few, uneven keys. This spares them the shuffle even on
+    clusters that turn automatic broadcasts off.
+    """
+    size = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
+
+
 def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows that may be skewed to a table that was aggregated by the join key.
+    """Join rows that may be skewed to a table that was aggregated by the join key."""
+    return rows.join(without_partitioning(summary, [on] if isinstance(on, str) else on), on, how)
+
+
+def without_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, which Spark no longer knows to be partitioned by the keys.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
-    an aggregate that is already partitioned by the key does not. Rebalancing it restores that.
+    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle and
+    nothing relies on the partitioning of its output. A neighbouring aggregation by the same keys
+    prevents that, unless the keys pass through an expression in between.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})

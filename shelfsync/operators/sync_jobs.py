@@ -17,6 +17,7 @@ from shelfsync.functions.file_names import (
 from shelfsync.functions.text import is_missing, parse_integer
 from shelfsync.functions.times import calendar_day
 from shelfsync.operators.feeds import FEED
+from shelfsync.operators.skew import broadcast_if_small
 from shelfsync.receiver import ADD, DELETE
 
 JOB = ["entry_no", "operation"]
@@ -93,7 +94,7 @@ def with_record_counts(jobs: DataFrame, records: DataFrame) -> DataFrame:
 
 def archive_rows(jobs: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of the jobs' files in the form in which the archive keeps them."""
-    return lines.join(jobs, FEED).select(
+    return lines.join(broadcast_if_small(jobs), FEED).select(
         "tenant_id", "run_date", "operation", "collection_id", F.col("line").alias("feed_line")
     )
 

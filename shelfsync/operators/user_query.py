@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions.text import delimited_line
+from shelfsync.operators.skew import broadcast_if_small
 from shelfsync.sources.catalog import Catalog
 from shelfsync.sources.schemas import CATALOG_TABLES
 from shelfsync.storage.paths import Location, SharedPath
@@ -100,7 +101,7 @@ class UserQuery:
         ids = tenants.select(F.col("tenant_id").alias("run_tenant_id")).distinct()
         lateral = f"SELECT * FROM run_tenants, LATERAL {self._bound_to('run_tenant_id')}"
         try:
-            rows = self._run(lateral, run_tenants=ids)
+            rows = self._run(lateral, run_tenants=broadcast_if_small(ids))
         except errors.AnalysisException:
             return None
         plan = rows._jdf.queryExecution().analyzed().toString()

@@ -14,7 +14,7 @@ from shelfsync.operators.feeds import FEED, FEED_ENTRY, title_changes, with_sent
 from shelfsync.operators.ledger import HOLDING, StoredLedger, intact_lines, ledger_of
 from shelfsync.operators.numbers import bib_numbers, feed_number, smallest_numbers
 from shelfsync.operators.sent_files import SentFiles
-from shelfsync.operators.skew import join_summary
+from shelfsync.operators.skew import broadcast_if_small, join_summary
 from shelfsync.operators.titles import held_titles, new_titles_per_day
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.receiver import ADD, DELETE
@@ -175,7 +175,7 @@ def catch_up_feeds(
     (earliest,) = starts.select(F.least(F.min("since_date"), calendar_day(usual))).first()
     changes = (
         title_changes(catalog, earliest, policy)
-        .join(starts, "tenant_id", "left")
+        .join(broadcast_if_small(starts), "tenant_id", "left")
         .withColumn("since_date", F.least("since_date", calendar_day(usual)))
         .where(F.col("effective_at") >= F.col("since_date").cast("timestamp_ntz"))
     )

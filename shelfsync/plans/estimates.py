@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfsync.functions.times import seconds_between
 from shelfsync.operators.items import with_tenant
 from shelfsync.operators.overlap import shared_counts
+from shelfsync.operators.skew import broadcast_if_small
 from shelfsync.operators.titles import held_titles
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.sources.catalog import Source, open_catalog
@@ -80,7 +81,8 @@ def approx_holdings_overlap(
     sizes = titles.groupBy("branch_id").agg(F.count("*").alias("titles"))
     sizes = materialize(sizes, "branch-sizes")
     uniform = F.xxhash64("bib_id") / 2.0**64 + 0.5
-    samples = titles.join(sizes, "branch_id").where(uniform * F.col("titles") <= sample_size)
+    is_kept = uniform * F.col("titles") <= sample_size
+    samples = titles.join(broadcast_if_small(sizes), "branch_id").where(is_kept)
     in_samples = shared_counts(samples, thing="bib_id", holder="branch_id")
 
     titles_a, titles_b = F.col("titles_a"), F.col("titles_b")

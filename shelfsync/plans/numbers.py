@@ -117,12 +117,17 @@ def cluster_safe_deletes(
     """A cautious delete feed: only numbers in whose cluster the library has nothing active."""
     catalog = open_catalog(spark, source)
     numbers = materialize(identifying_numbers(catalog), "numbers")
-    clusters = materialize(bib_clusters(numbers).select("bib_id", "cluster_id"), "clusters")
-    titles = title_states(catalog, policy).join(clusters, "bib_id")
     holding = ["tenant_id", "cluster_id"]
-    dropped = titles.where(is_dropped(since))
-    deletes = join_summary(numbers, dropped, "bib_id").select(*holding, "number")
-    in_use = titles.where(F.col("active_items") > 0).select(holding).distinct()
+    can_block = (F.col("active_items") > 0) & (F.col("cluster_size") > 1)
+    titles = materialize(
+        title_states(catalog, policy)
+        .join(bib_clusters(numbers), "bib_id")
+        .where(can_block | is_dropped(since))
+        .select(*holding, "bib_id", can_block.alias("is_active")),
+        "clustered-titles",
+    )
+    deletes = numbers.join(titles.where("not is_active"), "bib_id").select(*holding, "number")
+    in_use = titles.where("is_active").select(holding).distinct()
     return join_summary(deletes.distinct(), in_use, holding, "left_anti").select(
         "tenant_id", feed_number(), "cluster_id"
     )

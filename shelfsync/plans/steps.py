@@ -14,6 +14,7 @@ from shelfsync.nightly import SyncOptions, run_sync
 from shelfsync.operators import feeds, items, numbers, sync_jobs, titles
 from shelfsync.operators.sequences import Sequences
 from shelfsync.operators.skew import join_summary
+from shelfsync.operators.user_query import UserQuery
 from shelfsync.plans.feeds import item_history_summary
 from shelfsync.plans.sync import EXAMPLE_QUERY
 from shelfsync.policy import DEFAULT_POLICY
@@ -21,7 +22,6 @@ from shelfsync.schedule import DEFAULT_RUN_DATE, DEFAULT_SINCE, reference_date
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.sources.feed_files import fingerprint_files
 from shelfsync.sources.settings import load_settings
-from shelfsync.sources.user_query import UserQuery
 from shelfsync.storage.paths import Location
 from shelfsync.storage.scratch import materialize
 

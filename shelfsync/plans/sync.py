@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.nightly import SyncOptions, prepare_run, run_sync
 from shelfsync.operators.feeds import FEED, both_feeds
+from shelfsync.operators.skew import broadcast_if_small
 from shelfsync.operators.sync_jobs import manifest_of, planned, sync_jobs, with_record_counts
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.receiver import ADD
@@ -114,7 +115,7 @@ def custom_query_export(
     headers = result.files.select(
         "entry_no", F.lit(True).alias("is_header"), F.lit(result.headers[operation]).alias("line")
     )
-    records = result.lines.join(result.files, FEED).select(
+    records = result.lines.join(broadcast_if_small(result.files), FEED).select(
         "entry_no", F.lit(False).alias("is_header"), "line"
     )
     return headers.union(records)

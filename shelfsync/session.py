@@ -34,11 +34,15 @@ def start_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("shelfsync").config(map=settings).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def shuffle_partitions_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
     """Lower the setting within a block. A stream that starts there keeps the lower value."""
     with _changing_settings:
-        configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        configured = shuffle_partitions(spark)
         spark.conf.set(SHUFFLE_PARTITIONS, min(configured, limit))
         try:
             yield

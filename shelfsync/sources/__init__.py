@@ -1 +1 @@
-"""Readers for the catalog, the settings, users' queries and feed files."""
+"""Readers for the catalog, the settings and feed files."""

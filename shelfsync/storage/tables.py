@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfsync.session import SHUFFLE_PARTITIONS
+from shelfsync.session import shuffle_partitions
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch
 
@@ -47,7 +47,7 @@ def in_even_ranges(rows: DataFrame, *columns: str) -> DataFrame:
 
     With the partition columns first, a small partition gets one file and a large one many writers.
     """
-    ranges = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    ranges = shuffle_partitions(rows.sparkSession)
     return rows.repartitionByRange(ranges, *columns).sortWithinPartitions(*columns)
 
 

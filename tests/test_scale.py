@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.jobs import all_jobs
 from shelfsync.operators.sequences import Sequences
-from shelfsync.operators.skew import HOT_KEY_SETTING, hot_keys, join_summary
+from shelfsync.operators.skew import HOT_KEY_SETTING, broadcast_if_small, hot_keys, join_summary
 from shelfsync.plans.feeds import add_feed, delete_feed
 from shelfsync.plans.steps import distinct_numbers
 from tests.support import assert_matches_spec, executed_plan, session_settings
@@ -64,7 +64,7 @@ def test_no_task_orders_a_whole_hot_key(spark):
     with session_settings(spark, SPLIT_EARLY):
         ordered = Sequences.of(one_third_on_key_zero(spark, 9000), "key", ["id"], ["id"]).rows()
         hot = ordered.withColumn("task", F.spark_partition_id()).where("key = 0").collect()
-    assert len({row.task for row in hot}) >= 4
+    assert len({row.task for row in hot}) == 8
     for row in hot:
         assert row.position == row.id // 3 + 1
         assert row.previous == ((row.id - 3,) if row.id > 0 else None)
@@ -90,3 +90,10 @@ def test_a_join_to_a_summary_is_split_where_a_plain_join_is_not(spark):
         summary = rows.groupBy("key").count()
         assert "skew=true" not in executed_plan(rows.join(summary, "key"))
         assert "skew=true" in executed_plan(join_summary(rows, summary, "key"))
+
+
+def test_only_a_small_table_is_broadcast_when_automatic_broadcasts_are_off(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for size, is_broadcast in [(1000, True), (3_000_000, False)]:
+            joined = spark.range(10).join(broadcast_if_small(spark.range(size)), "id")
+            assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast

@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
+from shelfsync.operators.user_query import UserQuery
 from shelfsync.plans.steps import parameterized_query
 from shelfsync.sources.catalog import open_catalog
-from shelfsync.sources.user_query import UserQuery
 from shelfsync.storage.tables import small_table
 from tests.support import duck, executed_plan, tuples
 
