@@ -21,14 +21,13 @@ from shelfsync.operators.sync_jobs import (
     select_tenant,
     sync_jobs,
     with_failures,
-    with_record_counts,
 )
 from shelfsync.operators.user_query import UserQuery
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.receiver import DEFAULT_FORMAT, FEED_HEADER, OPERATIONS, FileFormat
 from shelfsync.schedule import reference_date
 from shelfsync.sinks.delivery import Destination, deliver_files
-from shelfsync.sinks.feed_files import write_feed_files
+from shelfsync.sinks.feed_files import SortedLines
 from shelfsync.sources.catalog import Catalog, Source, open_catalog
 from shelfsync.sources.settings import Settings, load_settings
 from shelfsync.storage.paths import Location, SharedPath
@@ -125,14 +124,11 @@ class PreparedRun:
     folder: SharedPath
     jobs: DataFrame
     headers: Mapping[str, str]
-    lines: DataFrame
+    lines: SortedLines
 
     def write_files(self, jobs: DataFrame) -> DataFrame:
         """Write the files of planned jobs. One whose file the folder refuses has failed."""
-        counted = with_record_counts(jobs, self.lines)
-        written = write_feed_files(
-            self.lines, counted, self.headers, self.folder, self.options.file_format
-        )
+        written = self.lines.write_files(jobs, self.headers, self.folder, self.options.file_format)
         return with_failures(written, F.col("refusal")).drop("refusal")
 
     def finish(self, written: DataFrame) -> SyncResult:
@@ -151,7 +147,8 @@ class PreparedRun:
                 sent = deliver_files(manifest, self.folder, self.options.destination)
                 deliveries = write_new(sent, record / "deliveries")
         logger.info("Recorded the run in %s", record)
-        return SyncResult(self.folder, jobs, self.headers, self.lines, manifest, report, deliveries)
+        lines = self.lines.rows
+        return SyncResult(self.folder, jobs, self.headers, lines, manifest, report, deliveries)
 
 
 def run_sync(
@@ -197,15 +194,15 @@ def prepare_run(
         jobs = with_failures(jobs, _error_of(operation, failures))
 
     folder = folder_or_scratch(spark, output_dir, "feeds")
-    return PreparedRun(options, folder, jobs, headers, reduce(DataFrame.unionByName, lines))
+    in_order = SortedLines(reduce(DataFrame.unionByName, lines))
+    return PreparedRun(options, folder, jobs, headers, in_order)
 
 
 def _built_in_lines(catalog: Catalog, feeds: DataFrame, since: date, policy: Policy) -> DataFrame:
-    """The lines of some tenants' feeds, stored so that files and counts agree."""
+    """The lines of some tenants' feeds under the built-in rules."""
     catalog.check(*FEED_TABLES)
     entries = both_feeds(catalog.for_tenants(feeds), since, policy)
-    wanted = entries.join(broadcast_if_small(feeds), FEED, "left_semi")
-    return materialize(feed_lines(wanted), "feed-lines")
+    return feed_lines(entries.join(broadcast_if_small(feeds), FEED, "left_semi"))
 
 
 def _error_of(operation: str, failures: Mapping[int, str]) -> Column:

@@ -73,14 +73,12 @@ def planned(jobs: DataFrame) -> DataFrame:
 
 
 def with_failures(jobs: DataFrame, error: Column) -> DataFrame:
-    """The jobs, where a planned one that has an error message has failed and has no count."""
+    """The jobs, where a planned one has failed if there is an error message for it."""
     fails = (F.col("state") == "planned") & error.isNotNull()
-    changes = {"state": F.lit("failed"), "error": error, "record_count": F.lit(None)}
     return jobs.withColumns(
         {
-            name: F.when(fails, value).otherwise(F.col(name))
-            for name, value in changes.items()
-            if name in jobs.columns
+            "state": F.when(fails, "failed").otherwise(F.col("state")),
+            "error": F.when(fails, error).otherwise(F.col("error")),
         }
     )
 

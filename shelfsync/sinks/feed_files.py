@@ -4,49 +4,49 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfsync.receiver import DEFAULT_FORMAT, FileFormat
 from shelfsync.storage.file_actions import for_each_file
 from shelfsync.storage.paths import SharedPath
-from shelfsync.storage.scratch import scratch_folder
+from shelfsync.storage.scratch import scratch_folder, write_new
 from shelfsync.storage.tables import in_even_ranges
 from shelfsync.tasks.files import assemble
 
+_FEED = ["operation", "tenant_id"]
 
-def write_feed_files(
-    lines: DataFrame,
-    jobs: DataFrame,
-    headers: Mapping[str, str],
-    folder: SharedPath,
-    file_format: FileFormat = DEFAULT_FORMAT,
-) -> DataFrame:
-    """Write each job's header and lines, sorted as text, under the job's ``file_name``.
-
-    The lines are sorted and encoded in ranges of equal size, so a library with a third of all
-    lines gets a third of the tasks. All that is left per file is to append its parts byte by
-    byte. A file replaces an older one of its name in one step, or not at all.
-
-    Args:
-        lines: ``operation``, ``tenant_id`` and ``line``.
-        jobs: ``operation``, ``tenant_id``, ``record_count``, a unique ``file_name`` and others.
-        headers: The header line of each operation.
-        folder: Where the files go.
-        file_format: Byte-order mark and line ends.
-
-    Returns:
-        The jobs with the folder's ``refusal``, null where the file was written.
+
+class SortedLines:
+    """``operation``, ``tenant_id`` and ``line`` rows, stored in the order of the files.
+
+    They are sorted in parts of equal size, so a library with a third of all lines gets a third of
+    the tasks. All that is left per file is to stream its parts into it, one after the other.
     """
-    order = ["operation", "tenant_id", "line"]
-    preambles = {operation: file_format.preamble(header) for operation, header in headers.items()}
-    parts = scratch_folder(lines.sparkSession, "feed-parts")
-    try:
-        (
-            in_even_ranges(lines.select(order), *order)
-            .write.partitionBy("operation", "tenant_id")
-            .option("maxRecordsPerFile", 0)
-            .text(str(parts), compression="none", lineSep=file_format.line_end)
-        )
-        write = partial(assemble, parts.uri, folder.uri, preambles)
-        return for_each_file(jobs, write, returns="refusal string")
-    finally:
-        parts.remove()
+
+    def __init__(self, lines: DataFrame):
+        self._parts = scratch_folder(lines.sparkSession, "feed-lines")
+        self.rows = write_new(in_even_ranges(lines, *_FEED, "line"), self._parts)
+
+    def write_files(
+        self,
+        jobs: DataFrame,
+        headers: Mapping[str, str],
+        folder: SharedPath,
+        file_format: FileFormat = DEFAULT_FORMAT,
+    ) -> DataFrame:
+        """Write each job's file. It replaces an older one of its name in one step, or not at all.
+
+        Args:
+            jobs: ``operation``, ``tenant_id``, a unique ``file_name`` and any other columns.
+            headers: The header line of each operation.
+            folder: Where the files go.
+            file_format: Byte-order mark and line ends.
+
+        Returns:
+            The jobs with either the file's ``record_count`` or the folder's ``refusal``.
+        """
+        parts = self.rows.groupBy(_FEED).agg(F.collect_set("_metadata.file_name").alias("parts"))
+        preambles = {name: file_format.preamble(header) for name, header in headers.items()}
+        write = partial(assemble, self._parts.uri, folder.uri, preambles, file_format.line_end)
+        outcome = "record_count bigint, refusal string"
+        return for_each_file(jobs.join(parts, _FEED, "left"), write, outcome).drop("parts")

@@ -26,9 +26,8 @@ def read_feed_lines(
     Large files are read in splits. A line's number is its place in its split plus the sizes of
     the splits before it, so no task handles a whole file.
     """
-    named, paths = _readable_paths(files, folder)
-    reader = files.sparkSession.read.schema("line string")
-    lines = reader.text(paths, lineSep=file_format.line_end).select(
+    named, text = _open_files(files, folder, file_format)
+    lines = text.select(
         F.col("_metadata.file_name").alias("alias"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("sequence"),
@@ -49,8 +48,10 @@ def read_feed_lines(
     )
 
 
-def _readable_paths(files: DataFrame, folder: SharedPath) -> tuple[DataFrame, list[str]]:
-    """The files with the ``alias`` under which Spark reads each, and the paths to read.
+def _open_files(
+    files: DataFrame, folder: SharedPath, file_format: FileFormat
+) -> tuple[DataFrame, DataFrame]:
+    """The files with the ``alias`` under which Spark reads each, and the text source over them.
 
     Names come from the settings. Spark skips some as hidden and takes others for patterns, so a
     file with an unusual name is read from a copy with a plain one.
@@ -58,12 +59,18 @@ def _readable_paths(files: DataFrame, folder: SharedPath) -> tuple[DataFrame, li
     name = F.col("file_name")
     is_plain = matches(name, _PLAIN_NAME)
     named = files.withColumn("alias", F.when(is_plain, name).otherwise(F.sha2(name, 256)))
-    copies = scratch_folder(folder.spark, "renamed-files")
-    copies.make_folder()
-    names = named.select("file_name", is_plain.alias("is_plain")).collect()
-    if not all(file.is_plain for file in names):
+    aliases = dict(named.select("file_name", "alias").collect())
+    folders = [folder] if aliases else []
+    if any(original != alias for original, alias in aliases.items()):
+        copies = scratch_folder(folder.spark, "renamed-files")
         for_each_file(named.where(~is_plain), partial(copy_to_alias, folder.uri, copies.uri))
-    return named, [str(copies), *(f"{folder}/{file.file_name}" for file in names if file.is_plain)]
+        folders.append(copies)
+    text = folder.spark.read.schema("line string").text(
+        list(map(str, folders)),
+        lineSep=file_format.line_end,
+        pathGlobFilter="{" + ",".join(aliases.values()) + "}",
+    )
+    return named, text
 
 
 def list_feed_files(folder: SharedPath, run_date: date) -> DataFrame:

@@ -9,11 +9,12 @@ import posixpath
 import re
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
-from itertools import chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 BLOCK_BYTES = 8 * 1024 * 1024
@@ -37,6 +38,10 @@ class Folder:
             while block := stream.read(BLOCK_BYTES):
                 yield block
 
+    def read_parquet(self, name: str) -> Iterator[pa.RecordBatch]:
+        with self._system.open_input_file(self._path(name)) as file:
+            yield from pq.ParquetFile(file).iter_batches(use_threads=False)
+
     def write(self, name: str, blocks: Iterable[bytes]) -> None:
         """Create or replace a file in one step."""
         target = self._path(name)
@@ -62,20 +67,34 @@ def extend_rows(
         yield pa.RecordBatch.from_pylist([row | action(row) for row in batch.to_pylist()], schema)
 
 
-def assemble(parts_uri: str, output_uri: str, preambles: Mapping[str, bytes], job: dict) -> dict:
-    """Write a job's file from its header and the sorted parts of its feed."""
-    parts = Folder(parts_uri)
-    feed = f"operation={job['operation']}/tenant_id={job['tenant_id']}"
-    names = [name for name in parts.names(feed) if name.startswith("part-")]
-    if job["record_count"] and not names:
-        raise FileNotFoundError(f"This executor cannot see the feed parts in {parts_uri}")
-    names.sort(key=lambda name: int(name.split("-")[1]))
-    body = chain.from_iterable(parts.read(f"{feed}/{name}") for name in names)
+def assemble(
+    parts_uri: str, output_uri: str, preambles: Mapping[str, bytes], line_end: str, job: dict
+) -> dict:
+    """Write a job's file from its header and its lines in the sorted ``parts``."""
+    counts = []
+
+    def content() -> Iterator[bytes]:
+        yield preambles[job["operation"]]
+        for lines in _own_lines(Folder(parts_uri), job):
+            counts.append(len(lines))
+            yield line_end.join([*lines, ""]).encode()
+
     try:
-        Folder(output_uri).write(job["file_name"], chain([preambles[job["operation"]]], body))
+        Folder(output_uri).write(job["file_name"], content())
     except OSError as error:
         return {"refusal": str(error)}
-    return {"refusal": None}
+    return {"record_count": sum(counts)}
+
+
+def _own_lines(parts: Folder, job: dict) -> Iterator[Sequence[str]]:
+    """A job's lines in batches. A part that cannot be read fails the task, which Spark retries."""
+    try:
+        for name in sorted(job["parts"] or [], key=lambda name: (int(name.split("-")[1]), name)):
+            for batch in parts.read_parquet(name):
+                is_own = [pc.equal(batch[key], job[key]) for key in ("operation", "tenant_id")]
+                yield batch["line"].filter(pc.and_(*is_own)).to_numpy(zero_copy_only=False)
+    except OSError as error:
+        raise RuntimeError("This executor cannot read the sorted feed lines") from error
 
 
 def copy_to_alias(source_uri: str, target_uri: str, file: dict) -> dict:

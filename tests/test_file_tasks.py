@@ -23,9 +23,9 @@ def test_a_write_that_breaks_off_leaves_the_former_file_and_nothing_else(tmp_pat
 
 
 def test_a_feed_whose_parts_cannot_be_seen_is_not_taken_for_empty(tmp_path):
-    job = {"operation": "ADD", "tenant_id": 101, "file_name": "feed.csv", "record_count": 1}
-    with pytest.raises(FileNotFoundError):
-        files.assemble((tmp_path / "unshared").as_uri(), tmp_path.as_uri(), {"ADD": b""}, job)
+    job = {"operation": "ADD", "tenant_id": 101, "file_name": "feed.csv", "parts": ["part-0-a"]}
+    with pytest.raises(RuntimeError, match="cannot read"):
+        files.assemble(tmp_path.as_uri(), tmp_path.as_uri(), {"ADD": b"header\n"}, "\n", job)
     assert list(tmp_path.iterdir()) == []
 
 

@@ -198,6 +198,14 @@ def test_an_initial_sync_covers_one_whole_collection_and_no_other_file(spark, so
     }
 
 
+def test_only_the_runs_own_files_are_read_back(spark, source, output):
+    (output / "kept").mkdir()
+    for path in (output / "kept" / ADDS_102, output / ADDS_101):
+        path.write_bytes(FILES[ADDS_101])
+    lines = consortium_sync(spark, source, tenant_key="102", output_dir=output)
+    assert tuples(lines) == [(2, "ADD", 102, "9102.lib102.20250312", 1, ",(OCoLC)900")]
+
+
 def test_a_feed_written_in_many_parts_and_read_in_many_splits_stays_in_order(spark, tmp_path):
     numbers = [f"(OCoLC){number}" for number in range(20_000)]
     source = write_catalog(
