@@ -1 +1 @@
-"""Jobs that learn from the data. Each returns its predictions with what it takes to judge them."""
+"""Jobs that learn from the data. Each returns its predictions with what it takes to test them."""

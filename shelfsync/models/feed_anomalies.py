@@ -30,11 +30,11 @@ _MAD_TO_SIGMA = 1.4826
 def unusual_feed_detection(
     spark: SparkSession, source: Source, *, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Judge each sent file against those that its library, operation and collection sent before.
+    """Rate each sent file against those that its library, operation and collection sent before.
 
     Only earlier files count, so the verdict is the one the file would have got before it shipped.
     """
-    return judge_files(open_catalog(spark, source)["feed_archive"], threshold)
+    return rate_files(open_catalog(spark, source)["feed_archive"], threshold)
 
 
 def pre_shipment_review(
@@ -46,15 +46,15 @@ def pre_shipment_review(
     settings: Settings = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Judge the non-empty files that tonight's run would write against the archive."""
+    """Rate the non-empty files that tonight's run would write against the archive."""
     catalog, today = open_catalog(spark, source), calendar_day(run_date)
     jobs = planned(sync_jobs(load_settings(catalog, settings), run_date))
     tonight = archive_rows(jobs, feed_lines(both_feeds(catalog, reference_date(run_date), policy)))
     earlier = catalog["feed_archive"].where(F.col("run_date") < today)
-    return judge_files(earlier.unionByName(tonight), threshold).where(F.col("run_date") == today)
+    return rate_files(earlier.unionByName(tonight), threshold).where(F.col("run_date") == today)
 
 
-def judge_files(archive: DataFrame, threshold: float) -> DataFrame:
+def rate_files(archive: DataFrame, threshold: float) -> DataFrame:
     """One row per file, with a ``verdict``: ``unusual``, ``normal`` or ``learning``.
 
     The baseline is the median and median deviation of the series' latest files, which an initial

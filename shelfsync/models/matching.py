@@ -19,7 +19,7 @@ from shelfsync.functions.descriptions import (
     words_of,
 )
 from shelfsync.operators.numbers import identifying_numbers
-from shelfsync.operators.skew import join_summary
+from shelfsync.operators.skew import join_hot_apart
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.storage.scratch import materialize
 
@@ -114,7 +114,7 @@ def closest_donors(bibs: DataFrame) -> DataFrame:
         "match_bib_id": F.coalesce(F.nullif("lowest", "bib_id"), "highest"),
     }
     return (
-        join_summary(keyed, offers, "key")
+        join_hot_apart(keyed, offers, "key")
         .where(other_donors > 0)
         .withColumns(comparison)
         .groupBy("bib_id", "is_donor")
@@ -159,7 +159,7 @@ def _shared_forms(bibs: DataFrame) -> DataFrame:
     forms = bibs.select("bib_id", "is_donor", *FIELD_BITS, F.inline("forms"))
     can_match = (F.count("*") > 1) & F.bool_or("is_donor")
     shared = forms.groupBy("form").agg(can_match.alias("can_match")).where("can_match")
-    return join_summary(forms, shared, "form", "left_semi")
+    return join_hot_apart(forms, shared, "form", "left_semi")
 
 
 def _under_keys(forms: DataFrame) -> DataFrame:

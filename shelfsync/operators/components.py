@@ -1,9 +1,9 @@
 """Connected components, and the clusters of bibs that share numbers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.operators.skew import join_summary
+from shelfsync.operators.skew import hot_keys, join_hot_apart
 from shelfsync.storage.scratch import materialize
 from shelfsync.tasks.graphs import propose_leaders
 
@@ -25,15 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = passes.pop() if passes else edges.toDF("node", "leader")
     for leaders in reversed(passes):
-        later = labels.toDF("leader", "later_leader")
-        labels = leaders.join(later, "leader", "left").select(
-            "node", F.coalesce("later_leader", "leader").alias("leader")
-        )
+        merged = join_hot_apart(leaders, labels.toDF("leader", "later_leader"), "leader", "left")
+        final = F.coalesce("later_leader", "leader").alias("leader")
+        labels = materialize(merged.select("node", final), "components")
     return labels
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
     return (
@@ -46,9 +45,10 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     ends = ["leader_a", "leader_b"]
+    hubs = hot_keys(edges.select(F.explode(F.array("a", "b")).alias("node")), "node")
+    half_done = join_hot_apart(edges, leaders.toDF("a", "leader_a"), "a", hot=hubs)
     return (
-        edges.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
+        join_hot_apart(half_done, leaders.toDF("b", "leader_b"), "b", hot=hubs)
         .where(F.col("leader_a") != F.col("leader_b"))
         .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()
@@ -67,7 +67,7 @@ def bib_clusters(numbers: DataFrame) -> DataFrame:
         .where(F.col("bibs") > 1)
     )
     edges = (
-        join_summary(numbers, hubs, "number")
+        join_hot_apart(numbers, hubs, "number")
         .where(F.col("a") != F.col("bib_id"))
         .select("a", F.col("bib_id").alias("b"))
         .distinct()
@@ -83,7 +83,7 @@ def bib_clusters(numbers: DataFrame) -> DataFrame:
             F.min("number").alias("cluster_number"),
         )
     )
-    return bibs.join(join_summary(linked, clusters, "leader"), "bib_id", "left").select(
+    return bibs.join(join_hot_apart(linked, clusters, "leader"), "bib_id", "left").select(
         "bib_id",
         F.coalesce("cluster_id", "bib_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),

@@ -13,7 +13,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of a column that have too many rows for one task, judged from a sample.
+    """The values of a column that have too many rows for one task, going by a sample.
 
     The answer only chooses how a key is processed, never whether. At most ``MAX_HOT_KEYS`` of the
     largest are returned, so any other key is small or holds less than one such share of the rows.
@@ -22,6 +22,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     largest = (
         rows.select(key)
+        .where(F.col(key).isNotNull())
         .sample(fraction, seed=0)
         .groupBy(key)
         .count()
@@ -42,10 +43,27 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
 
 
+def join_hot_apart(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: list | None = None
+) -> DataFrame:
+    """Join rows to a table with only a few rows per key, without shuffling those of hot keys.
+
+    Unless the hot keys are given, finding them takes a pass over the rows. That suits rows that
+    are stored; for rows that are costly to compute there is ``join_summary``.
+    """
+    hot = hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, key, how)
+    is_hot = F.col(key).isNotNull() & F.col(key).isin(hot)
+    # At most MAX_HOT_KEYS keys are broadcast, whatever the size of the tables.
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
+    return rows.where(~is_hot).join(lookup, key, how).union(in_place)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows that may be skewed to a table that was aggregated by the join key."""
+    """Join rows to a table that was aggregated by the join key, leaving any skew to Spark."""
     return rows.join(without_partitioning(summary, [on] if isinstance(on, str) else on), on, how)
 
 

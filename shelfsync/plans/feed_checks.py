@@ -10,6 +10,7 @@ from shelfsync.functions.times import midnight
 from shelfsync.operators.feeds import title_changes, with_sent_numbers
 from shelfsync.operators.items import classified_items
 from shelfsync.operators.numbers import bib_numbers, feed_number
+from shelfsync.operators.skew import broadcast_if_small
 from shelfsync.operators.titles import (
     TITLE,
     acquired_at,
@@ -52,7 +53,7 @@ def feed_conflicts(
         .where("in_both")
     )
     conflicts = materialize(conflicts, "conflicts")
-    carriers = bib_numbers(catalog).join(conflicts, "number", "left_semi")
+    carriers = bib_numbers(catalog).join(broadcast_if_small(conflicts), "number", "left_semi")
     in_use = (
         classified_items(catalog, policy)
         .where("is_active")

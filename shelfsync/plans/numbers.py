@@ -14,7 +14,7 @@ from shelfsync.functions.control_numbers import (
 from shelfsync.operators.components import bib_clusters
 from shelfsync.operators.items import with_tenant
 from shelfsync.operators.numbers import bib_numbers, feed_number, identifying_numbers, valid_numbers
-from shelfsync.operators.skew import join_summary
+from shelfsync.operators.skew import hot_keys, join_hot_apart, join_summary
 from shelfsync.operators.titles import held_numbers, is_dropped, title_states
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.schedule import DEFAULT_SINCE
@@ -86,8 +86,9 @@ def shared_numbers(spark: SparkSession, source: Source) -> DataFrame:
     )
     copies = with_tenant(catalog["item_records"], catalog, "left").groupBy("bib_id", "tenant_id")
     is_split = F.col("tenant_id").isNotNull() & (F.col("bibs") > 1)
+    placeholders = hot_keys(valid_numbers(catalog), "number")
     usage = (
-        join_summary(numbers, shared.select("number"), "number")
+        join_hot_apart(numbers, shared.select("number"), "number", hot=placeholders)
         .join(copies.count(), "bib_id")
         .groupBy("number", "tenant_id")
         .agg(F.count("*").alias("bibs"), F.sum("count").alias("items"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfsync.functions.statuses import is_usable
 from shelfsync.operators.items import left_status, tenant_items
 from shelfsync.operators.numbers import add_numbers, feed_number
-from shelfsync.operators.skew import join_summary
+from shelfsync.operators.skew import join_hot_apart
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.schedule import DEFAULT_SINCE
 from shelfsync.sources.catalog import Catalog, Source, open_catalog
@@ -41,7 +41,7 @@ class RecoveredAdds(StreamJob):
     ):
         super().__init__(folder)
         usable = tenant_items(catalog).where(is_usable(policy))
-        senders = join_summary(usable, add_numbers(catalog, policy), "bib_id")
+        senders = join_hot_apart(usable, add_numbers(catalog, policy), "bib_id")
         self._senders = materialize(senders.select("item_id", "tenant_id", "number"), "senders")
         self._is_return = left_status(policy.recoverable, since)
         self._redelivery_limit = redelivery_limit

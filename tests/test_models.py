@@ -180,8 +180,8 @@ class TestUnusualFeeds:
             for day, file in files.items()
             for line in file
         ]
-        judged = unusual_feed_detection(spark, write_catalog(tmp_path, feed_archive=archive))
-        verdicts = [row[1:] for row in tuples(judged, "run_date", "verdict", "reasons")]
+        rated = unusual_feed_detection(spark, write_catalog(tmp_path, feed_archive=archive))
+        verdicts = [row[1:] for row in tuples(rated, "run_date", "verdict", "reasons")]
         assert verdicts[:4] == 4 * [("learning", None)]
         assert verdicts[4:] == [
             ("unusual", accidents[day][0]) if day in accidents else ("normal", "")
@@ -190,13 +190,13 @@ class TestUnusualFeeds:
 
     def test_few_files_are_flagged_and_later_ones_change_no_verdict(self, spark, sample_data):
         catalog = open_catalog(spark, sample_data / "sf0.1")
-        judged, is_early = unusual_feed_detection(spark, catalog), F.month("run_date") == 2
-        verdicts = Counter(row["verdict"] for row in records(judged))
+        rated, is_early = unusual_feed_detection(spark, catalog), F.month("run_date") == 2
+        verdicts = Counter(row["verdict"] for row in records(rated))
         assert verdicts["unusual"] < 0.05 * verdicts["normal"]
         early = catalog.with_tables(feed_archive=catalog["feed_archive"].where(is_early))
-        assert tuples(unusual_feed_detection(spark, early)) == tuples(judged.where(is_early))
+        assert tuples(unusual_feed_detection(spark, early)) == tuples(rated.where(is_early))
 
-    def test_tonights_files_are_judged_before_they_are_written(self, spark, tmp_path):
+    def test_tonights_files_are_rated_before_they_are_written(self, spark, tmp_path):
         def weeded(branch_id, titles):
             return [item(bib, branch_id=branch_id, item_status=11) for bib in range(titles)]
 

@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from shelfsync.jobs import all_jobs
 from shelfsync.operators.sequences import Sequences
-from shelfsync.operators.skew import HOT_KEY_SETTING, broadcast_if_small, hot_keys, join_summary
+from shelfsync.operators.skew import (
+    HOT_KEY_SETTING,
+    broadcast_if_small,
+    hot_keys,
+    join_hot_apart,
+    join_summary,
+)
 from shelfsync.plans.feeds import add_feed, delete_feed
 from shelfsync.plans.steps import distinct_numbers
-from tests.support import assert_matches_spec, executed_plan, session_settings
+from tests.support import assert_matches_spec, executed_plan, session_settings, tuples
 
-# Makes a few hundred rows count as a hot key, and keeps their ranges from being merged again.
-SPLIT_EARLY = {HOT_KEY_SETTING: "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-ORDERING_JOBS = [
+# Makes a few rows count as a hot key, and keeps their ranges from being merged again.
+SPLIT_EARLY = {HOT_KEY_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SPLITTING_JOBS = [
+    "duplicate_bib_clusters",
+    "shared_numbers",
     "item_status_intervals",
     "loss_episodes",
     "history_breaks",
@@ -71,13 +79,23 @@ def test_no_task_orders_a_whole_hot_key(spark):
         assert row.following == ((row.id + 3,) if row.id < 8997 else None)
 
 
-@pytest.mark.parametrize("name", ORDERING_JOBS)
+@pytest.mark.parametrize("name", SPLITTING_JOBS)
 def test_splitting_hot_keys_changes_no_result(spark, awkward, name):
     with session_settings(spark, SPLIT_EARLY):
         result = all_jobs()[name](spark, awkward)
         assert_matches_spec(result, name, awkward)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_joining_a_hot_key_apart_gives_the_same_rows(spark, how):
+    rows = one_third_on_key_zero(spark, 90).union(spark.sql("VALUES (NULL, 1), (NULL, 2)"))
+    lookup = spark.range(0, 90, 2).selectExpr("id AS key", "-id AS value")
+    with session_settings(spark, SPLIT_EARLY):
+        joined = join_hot_apart(rows, lookup, "key", how)
+        assert "Union" in executed_plan(joined)
+        assert tuples(joined) == tuples(rows.join(lookup, "key", how))
+
+
 def test_a_join_to_a_summary_is_split_where_a_plain_join_is_not(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
