@@ -11,6 +11,7 @@ from types import UnionType
 from typing import get_args, get_origin
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shelfsync.jobs import Job, all_jobs
@@ -64,7 +65,7 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Carry out a parsed ``sync`` or ``run`` command, and return the exit code."""
     try:
         return _sync(spark, arguments) if arguments.command == "sync" else _run(spark, arguments)
-    except (FileNotFoundError, SchemaError, SettingsError) as error:
+    except (AnalysisException, FileNotFoundError, SchemaError, SettingsError) as error:
         logger.error("%s", error)
         return COULD_NOT_START
 

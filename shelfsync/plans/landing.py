@@ -11,7 +11,7 @@ from shelfsync.sources.catalog import Catalog, ParquetFolder, Source, open_catal
 from shelfsync.sources.schemas import CATALOG_TABLES, conform
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch
-from shelfsync.storage.tables import Versions
+from shelfsync.storage.tables import Versions, no_rows
 
 QUARANTINE = "quarantine"
 
@@ -59,9 +59,11 @@ def _land_table(catalog: Catalog, name: str, snapshot: SharedPath) -> DataFrame:
     if name == "item_history":
         partitions["change_month"] = month_start(F.col("changed_at"))
     rows.withColumns(partitions).write.partitionBy(*partitions).parquet(str(by_reason))
-    accepted = by_reason / "reject_reason=none"
-    accepted.make_folder()
-    accepted.rename(snapshot / f"{name}.parquet")
+    accepted, table = by_reason / "reject_reason=none", snapshot / f"{name}.parquet"
+    if accepted.exists():
+        accepted.rename(table)
+    else:
+        no_rows(catalog.spark, rows.schema).write.parquet(str(table))
 
     landed = ParquetFolder(snapshot).read(catalog.spark, name)
     rejected = ParquetFolder(snapshot / QUARANTINE).read(catalog.spark, name)

@@ -36,7 +36,8 @@ class HistoryLanding(StreamJob):
         is_usable = F.col("item_id").isNotNull() & F.col("changed_at").isNotNull()
 
         def unseen(events: DataFrame, stored: DataFrame) -> DataFrame:
-            return events.distinct().join(stored.where(in_range), "history_id", "left_anti")
+            once = events.dropDuplicates(["history_id"])
+            return once.join(stored.where(in_range), "history_id", "left_anti")
 
         fresh = unseen(batch.where(is_usable), self._landed_days(days))
         in_even_ranges(fresh, "change_date", "history_id").write.parquet(

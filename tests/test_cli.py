@@ -35,6 +35,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_the_exit_code_of_a_sync_tells_how_it_went(shelfsync, tmp_path, caplog):
     sync = f"sync --output {tmp_path}/out --run-date 2025-03-12"
     assert shelfsync(f"{sync} --settings {tmp_path}/absent.json") == COULD_NOT_START
+    (tmp_path / "faulty.sql").write_text("SELECT no_such_column FROM bibs")
+    assert shelfsync(f"{sync} --add-query {tmp_path}/faulty.sql") == COULD_NOT_START
     assert shelfsync(f"{sync} --tenant 101 --receiver {tmp_path}/far") == SUCCEEDED
     assert len(list((tmp_path / "far" / "in" / "101").iterdir())) == 1
     assert shelfsync(sync) == PARTLY_FAILED

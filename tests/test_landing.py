@@ -9,7 +9,7 @@ from shelfsync.plans.feeds import add_feed, delete_feed
 from shelfsync.plans.landing import QUARANTINE, catalog_landing, latest_snapshot
 from shelfsync.sources.catalog import open_catalog
 from shelfsync.sources.database import CIRCULATION_LAYOUT, Database, SourceTable
-from shelfsync.sources.schemas import SchemaError
+from shelfsync.sources.schemas import CATALOG_TABLES, SchemaError
 from tests.support import (
     NEW,
     OLD,
@@ -64,6 +64,7 @@ def test_only_a_complete_landing_replaces_the_snapshot(spark, tmp_path):
         catalog_landing(spark, source, output_dir=tmp_path / "landed")
 
     snapshot = latest_snapshot(spark, tmp_path / "landed")
+    open_catalog(spark, snapshot).check(*CATALOG_TABLES)
     assert tuples(open_catalog(spark, snapshot)["item_records"], "bib_id") == [(2,)]
     rejected = spark.read.parquet(f"{snapshot}/{QUARANTINE}/item_records.parquet")
     assert tuples(rejected, "bib_id", "reject_reason") == [

@@ -24,6 +24,7 @@ from tests.support import (
     assert_matches_spec,
     duck,
     event,
+    executed_plan,
     item,
     session_settings,
     tuples,
@@ -124,12 +125,14 @@ def test_a_flip_that_is_undone_leaves_the_table(spark, inbox, folder, tmp_path):
     assert tuples(job.result()) == []
 
 
-def test_one_landed_day_can_be_read_alone(spark, inbox, folder):
+def test_one_landed_day_can_be_read_alone(spark, empty, inbox, folder):
     job = HistoryLanding(folder)
     wanted, damaged = event(1, 1, 2, NOON), event(None, 1, 2, NOON)
     inbox.deliver(job, [wanted, wanted, damaged, damaged, event(2, 1, 2, NOON + timedelta(days=1))])
     day = spark.read.parquet(f"{folder}/landed/change_date=2025-01-15")
     assert tuples(day) == [tuple(wanted.values())]
+    catalog = open_catalog(spark, empty).with_tables(item_history=job.landed())
+    assert "PartitionFilters: [isnotnull(change_date" in executed_plan(catalog.history_since(NOON))
     assert tuples(job.quarantine()) == [(*damaged.values(), date(2025, 1, 15))]
 
 
@@ -148,3 +151,12 @@ def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, awkward
     assert len(list(state.glob("checkpoint/commits/[0-9]"))) == 3
     assert len(list(state.glob("checkpoint/state/0/[0-9]*"))) <= max(os.cpu_count(), 4)
     assert not (state / "inbox").exists()
+
+
+def test_a_backfilled_job_goes_on_with_a_live_stream(spark, inbox, folder, tmp_path):
+    stored, live = event(1, 1, 11, NOON), event(2, 1, 11, NOON + timedelta(minutes=5))
+    source = write_catalog(tmp_path / "catalog", item_history=[stored])
+    stream_weeding_sessions(spark, source, state_dir=folder)
+    job = WeedingSessions(folder)
+    inbox.deliver(job, [stored, live])
+    assert tuples(job.result()) == [(1000, NOON, live["changed_at"], 2)]
