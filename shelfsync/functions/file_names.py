@@ -17,6 +17,16 @@ def file_stem(collection_id: Column, file_prefix: Column, run_date: date) -> Col
     return F.concat_ws(".", collection_id, file_prefix, F.lit(f"{run_date:%Y%m%d}"))
 
 
+def undated_stem(stem: Column) -> Column:
+    """The part of a stem that is the same on every run date."""
+    return F.regexp_replace(stem, r"\.[0-9]{8}\z", "")
+
+
+def run_date_of(stem: Column) -> Column:
+    """The date at the end of a stem, or null if it is none."""
+    return F.try_to_date(F.substring_index(stem, ".", -1), "yyyyMMdd")
+
+
 def is_portable_stem(stem: Column) -> Column:
     """Whether a stem makes a single file name on any common file system."""
     return (F.octet_length(stem) <= MAX_STEM_BYTES) & ~stem.rlike(_FORBIDDEN_CHARACTER)

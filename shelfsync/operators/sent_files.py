@@ -3,12 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.functions.file_names import run_date_of, undated_stem
 from shelfsync.operators.ledger import SENT_FILE, parsed_lines
+from shelfsync.sources.feed_files import list_feed_files, read_feed_lines
 from shelfsync.storage.paths import SharedPath
 from shelfsync.storage.scratch import write_new
 from shelfsync.storage.tables import Versions
 
 
+def archive_of_folder(folder: SharedPath, jobs: DataFrame) -> DataFrame:
+    """The data lines of all feed files in a folder, as rows of the archive.
+
+    A file's name tells its run date, and the planned job that writes such names its tenant and
+    collection. Both are null for a file that no job would write.
+    """
+    stem = F.col("file_stem")
+    writers = jobs.select(
+        undated_stem(stem).alias("series"), "operation", "tenant_id", "collection_id"
+    )
+    files = (
+        list_feed_files(folder)
+        .withColumns({"series": undated_stem(stem), "run_date": run_date_of(stem)})
+        .where(F.col("run_date").isNotNull())
+        .join(writers, ["series", "operation"], "left")
+    )
+    return read_feed_lines(files, folder).select(*SENT_FILE, F.col("line").alias("feed_line"))
+
+
 class SentFiles:
     """Three tables that are loaded together: ``files``, ``numbers`` and ``quarantine``.
 

@@ -13,13 +13,15 @@ from shelfsync.functions.times import calendar_day
 from shelfsync.operators.feeds import FEED, FEED_ENTRY, title_changes, with_sent_numbers
 from shelfsync.operators.ledger import HOLDING, StoredLedger, intact_lines, ledger_of
 from shelfsync.operators.numbers import bib_numbers, feed_number, smallest_numbers
-from shelfsync.operators.sent_files import SentFiles
+from shelfsync.operators.sent_files import SentFiles, archive_of_folder
 from shelfsync.operators.skew import broadcast_if_small, join_summary
+from shelfsync.operators.sync_jobs import planned, sync_jobs
 from shelfsync.operators.titles import held_titles, new_titles_per_day
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.receiver import ADD, DELETE
 from shelfsync.schedule import DEFAULT_RUN_DATE, DEFAULT_SINCE, LOOKBACK_DAYS, reference_date
 from shelfsync.sources.catalog import Catalog, Source, open_catalog
+from shelfsync.sources.settings import Settings, load_settings
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch, materialize
 from shelfsync.storage.tables import publish_table
@@ -30,14 +32,22 @@ def archive_ingest(
     source: Source,
     *,
     run_dates: Sequence[date] | None = None,
+    files_dir: Location | None = None,
+    settings: Settings = None,
     output_dir: Location | None = None,
 ) -> DataFrame:
     """Store the sent files' distinct numbers, set damaged lines aside, and count both per file.
 
-    All run dates are loaded unless some are named. Loading a date again replaces only that date.
-    ``SentFiles`` reads the stored tables.
+    The lines come from the archive table or, with the help of the settings, from a folder of feed
+    files. All run dates are loaded unless some are named. Loading a date again replaces only that
+    date. ``SentFiles`` reads the stored tables.
     """
-    archive = open_catalog(spark, source)["feed_archive"]
+    catalog = open_catalog(spark, source)
+    if files_dir is None:
+        archive = catalog["feed_archive"]
+    else:
+        jobs = planned(sync_jobs(load_settings(catalog, settings), DEFAULT_RUN_DATE))
+        archive = archive_of_folder(SharedPath(spark, files_dir), jobs)
     if run_dates is not None:
         archive = archive.where(F.col("run_date").isin([calendar_day(day) for day in run_dates]))
     return SentFiles(folder_or_scratch(spark, output_dir, "sent-files")).load(archive)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.functions.text import matches
-from shelfsync.receiver import DEFAULT_FORMAT, FILE_ENDINGS, FileFormat
+from shelfsync.receiver import FILE_ENDINGS
 from shelfsync.storage.file_actions import for_each_file
 from shelfsync.storage.paths import SharedPath
 from shelfsync.storage.scratch import scratch_folder
@@ -18,15 +18,13 @@ from shelfsync.tasks.files import Folder, copy_to_alias, measure
 _PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9._-]*"
 
 
-def read_feed_lines(
-    files: DataFrame, folder: SharedPath, file_format: FileFormat = DEFAULT_FORMAT
-) -> DataFrame:
+def read_feed_lines(files: DataFrame, folder: SharedPath) -> DataFrame:
     """Join each row that has a ``file_name`` to that file's data lines, as ``line_no``, ``line``.
 
     Large files are read in splits. A line's number is its place in its split plus the sizes of
     the splits before it, so no task handles a whole file.
     """
-    named, text = _open_files(files, folder, file_format)
+    named, text = _open_files(files, folder)
     lines = text.select(
         F.col("_metadata.file_name").alias("alias"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -48,9 +46,7 @@ def read_feed_lines(
     )
 
 
-def _open_files(
-    files: DataFrame, folder: SharedPath, file_format: FileFormat
-) -> tuple[DataFrame, DataFrame]:
+def _open_files(files: DataFrame, folder: SharedPath) -> tuple[DataFrame, DataFrame]:
     """The files with the ``alias`` under which Spark reads each, and the text source over them.
 
     Names come from the settings. Spark skips some as hidden and takes others for patterns, so a
@@ -65,21 +61,19 @@ def _open_files(
         copies = scratch_folder(folder.spark, "renamed-files")
         for_each_file(named.where(~is_plain), partial(copy_to_alias, folder.uri, copies.uri))
         folders.append(copies)
-    text = folder.spark.read.schema("line string").text(
-        list(map(str, folders)),
-        lineSep=file_format.line_end,
-        pathGlobFilter="{" + ",".join(aliases.values()) + "}",
-    )
-    return named, text
+    any_alias = "{" + ",".join(aliases.values()) + "}"
+    reader = folder.spark.read.schema("line string")
+    return named, reader.text(list(map(str, folders)), pathGlobFilter=any_alias)
 
 
-def list_feed_files(folder: SharedPath, run_date: date) -> DataFrame:
-    """``file_name``, ``file_stem`` and ``operation`` of a run date's feed files in a folder."""
+def list_feed_files(folder: SharedPath, run_date: date | None = None) -> DataFrame:
+    """``file_name``, ``file_stem`` and ``operation`` of a folder's feed files, or of one date's."""
+    day = f"{run_date:%Y%m%d}" if run_date else "[0-9]{8}"
     found = [
         (name, match[1], operation)
         for name in Folder(folder.uri).names()
         for operation, ending in FILE_ENDINGS.items()
-        if (match := re.fullmatch(rf"(.+\.{run_date:%Y%m%d})\.{re.escape(ending)}", name))
+        if (match := re.fullmatch(rf"(.+\.{day})\.{re.escape(ending)}", name))
     ]
     return small_table(folder.spark, found, "file_name string, file_stem string, operation string")
 

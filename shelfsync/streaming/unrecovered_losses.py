@@ -67,6 +67,7 @@ class UnrecoveredLosses(StreamJob):
             F.lit(False).alias("is_stored"),
         )
         losses = new_losses.unionByName(old_losses.withColumn("is_stored", F.lit(True)))
+        # Only new losses that are open and stored ones that are now answered need writing.
         is_news = F.col("is_stored") == F.col("is_answered")
         self._losses.upsert(self._with_answers(losses, sightings).where(is_news))
 

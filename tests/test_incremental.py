@@ -10,9 +10,10 @@ from shelfsync.operators.ledger import StoredLedger
 from shelfsync.operators.sent_files import SentFiles
 from shelfsync.plans.archive import archive_ingest, holdings_reconciliation, sent_ledger_upsert
 from shelfsync.plans.changes import item_changes_merge, next_day_feeds
+from shelfsync.receiver import ADD, DELETE, FILE_ENDINGS
 from shelfsync.sources.catalog import open_catalog
 from shelfsync.storage.paths import SharedPath
-from tests.support import assert_matches_spec, tuples, write_catalog
+from tests.support import assert_matches_spec, entry, tuples, write_catalog
 
 MONDAY, TUESDAY = date(2025, 3, 10), date(2025, 3, 11)
 
@@ -78,3 +79,21 @@ def test_loading_a_date_again_replaces_that_date_in_all_tables(spark, tmp_path):
     assert tuples(stored.read("numbers"), "run_date", "number") == [(MONDAY, 1), (TUESDAY, 3)]
     assert tuples(stored.read("quarantine")) == [(101, MONDAY, "ADD", "c", ' ",(OC')]
     assert tuples(stored.read("files"), "run_date", "line_count") == [(MONDAY, 3), (TUESDAY, 1)]
+
+
+def test_a_folder_of_old_feed_files_can_be_loaded(spark, tmp_path):
+    settings = [entry(1, "101", file_prefix="é.x")]
+    source = write_catalog(tmp_path / "catalog", library_settings=settings)
+    # The cut-off line is made up for the test.
+    for stem, operation, text in [
+        ("9101.é.x.20250310", ADD, "\ufeffheader\r\n,(OCoLC)1\r\n,(OCoLC)1\r\n,(OC"),
+        ("8101.é.x.20250311", DELETE, "header\n,(OCoLC)2\n"),
+        ("9101.é.x.20250311", ADD, "header\r\n"),
+        ("7.former.20250311", ADD, "header\r\n,(OCoLC)3\r\n"),
+    ]:
+        (tmp_path / f"{stem}.{FILE_ENDINGS[operation]}").write_bytes(text.encode())
+    assert tuples(archive_ingest(spark, source, files_dir=tmp_path)) == [
+        (None, TUESDAY, ADD, None, 1, 0, 1, 0),
+        (101, MONDAY, ADD, "9101", 3, 1, 1, 1),
+        (101, TUESDAY, DELETE, "8101", 1, 0, 1, 0),
+    ]
