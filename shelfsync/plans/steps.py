@@ -13,7 +13,7 @@ from shelfsync.functions.statuses import is_eligible
 from shelfsync.nightly import SyncOptions, run_sync
 from shelfsync.operators import feeds, items, numbers, sync_jobs, titles
 from shelfsync.operators.sequences import Sequences
-from shelfsync.operators.skew import join_summary
+from shelfsync.operators.skew import join_hot_apart, join_summary
 from shelfsync.operators.user_query import UserQuery
 from shelfsync.plans.feeds import item_history_summary
 from shelfsync.plans.sync import EXAMPLE_QUERY
@@ -49,7 +49,8 @@ def eligible_items(spark: SparkSession, source: Source) -> DataFrame:
 def items_with_bib(spark: SparkSession, source: Source) -> DataFrame:
     """The libraries' copies whose bib still exists; no other bib is added."""
     catalog = open_catalog(spark, source)
-    return numbers.with_existing_bib(items.tenant_items(catalog), catalog).select(COPY)
+    copies = items.tenant_items(catalog)
+    return join_hot_apart(copies, catalog["bibs"], "bib_id", "left_semi").select(COPY)
 
 
 def with_item_status(spark: SparkSession, source: Source) -> DataFrame:

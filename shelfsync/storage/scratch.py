@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_new(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only within a block, so a long-running job piles nothing up."""
+    own_folder = scratch_folder(rows.sparkSession, label)
+    try:
+        yield write_new(rows, own_folder)
+    finally:
+        own_folder.remove()
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch that this process made. Results that lie there become unreadable."""
     _scratch_root(spark).remove()

@@ -11,7 +11,7 @@ from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.receiver import ADD, DELETE
 from shelfsync.sources.catalog import Catalog, Source, open_catalog
 from shelfsync.storage.paths import Location, SharedPath
-from shelfsync.storage.scratch import folder_or_scratch, materialize
+from shelfsync.storage.scratch import folder_or_scratch, materialize, materialized
 from shelfsync.storage.tables import KeyedTable
 from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob
 
@@ -45,7 +45,8 @@ class HoldingFlips(StreamJob):
     def write(self, batch: DataFrame) -> None:
         held = is_held(self._policy) & ~F.col("is_purged") & F.col("tenant_id").isNotNull()
         self._changed.upsert(with_tenant(batch, self._catalog, "left").withColumn("is_held", held))
-        self._flips.replace(self._flips_of(materialize(self._net_moves(), "net-moves")))
+        with materialized(self._net_moves(), "net-moves") as moves:
+            self._flips.replace(self._flips_of(moves))
 
     def result(self) -> DataFrame:
         return self._flips.read()
