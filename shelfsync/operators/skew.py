@@ -10,6 +10,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 2_000
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+# A table with fewer bytes than this for each row of a hot key is not worth sampling.
+_LEAST_BYTES_PER_ROW = 3
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -19,6 +21,8 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     largest are returned, so any other key is small or holds less than one such share of the rows.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if _estimated_bytes(rows) < threshold * _LEAST_BYTES_PER_ROW:
+        return []
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     largest = (
         rows.select(key)
@@ -39,8 +43,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     Joins by branch or library have few, uneven keys. This spares them the shuffle even on
     clusters that turn automatic broadcasts off.
     """
-    size = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if _estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
 def join_hot_apart(
@@ -75,3 +78,8 @@ def without_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     prevents that, unless the keys pass through an expression in between.
     """
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which rests on file sizes and is huge where it has none."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
