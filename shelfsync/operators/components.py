@@ -1,10 +1,12 @@
 """Connected components, and the clusters of bibs that share numbers."""
 
+from contextlib import ExitStack, closing
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.operators.skew import hot_keys, join_hot_apart
-from shelfsync.storage.scratch import materialize
+from shelfsync.storage.scratch import Slot, materialized
 from shelfsync.tasks.graphs import propose_leaders
 
 
@@ -16,19 +18,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor per pass whatever its shape, so a chain takes logarithmically many. This is
     randomized contraction (Bögeholz, Brand and Todor, 2020), sped up by letting each task follow
     the edges that it happens to hold. No step gathers a node's edges in one place.
+
+    Only the result stays in scratch space.
     """
-    passes = []
-    edges = materialize(edges, "edges")
-    while not edges.isEmpty():
-        passes.append(materialize(_elect_leaders(edges, seed=len(passes)), "leaders"))
-        edges = materialize(_contract(edges, passes[-1]), "edges")
-
-    labels = passes.pop() if passes else edges.toDF("node", "leader")
-    for leaders in reversed(passes):
-        merged = join_hot_apart(leaders, labels.toDF("leader", "later_leader"), "leader", "left")
-        final = F.coalesce("later_leader", "leader").alias("leader")
-        labels = materialize(merged.select("node", final), "components")
-    return labels
+    passes, result = [], Slot("components")
+    with ExitStack() as scratch:
+        remaining = scratch.enter_context(closing(Slot("edges")))
+        edges = remaining.store(edges)
+        while not edges.isEmpty():
+            leaders = _elect_leaders(edges, seed=len(passes))
+            passes.append(scratch.enter_context(materialized(leaders, "leaders")))
+            edges = remaining.store(_contract(edges, passes[-1]))
+
+        labels = passes.pop() if passes else edges.toDF("node", "leader")
+        if not passes:
+            return result.store(labels)
+        for leaders in reversed(passes):
+            later = labels.toDF("leader", "later_leader")
+            merged = join_hot_apart(leaders, later, "leader", "left")
+            final = F.coalesce("later_leader", "leader").alias("leader")
+            labels = result.store(merged.select("node", final))
+        return labels
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsync.operators.skew import hot_keys
+from shelfsync.operators.skew import EVERY_KEY, broadcast_if_few, hot_keys
 from shelfsync.session import shuffle_partitions
 from shelfsync.storage.scratch import materialize
 
@@ -55,7 +55,7 @@ class Sequences:
         keys = hot_keys(rows, key)
         if not keys:
             return cls(key, order, carried, has_copies, rows, None)
-        is_hot = F.col(key).isin(keys)
+        is_hot = F.lit(True) if keys == EVERY_KEY else F.col(key).isin(keys)
         # Ranges cannot part equal rows, so copies are combined first.
         hot = rows.where(is_hot).distinct() if has_copies else rows.where(is_hot)
         ranged = hot.repartitionByRange(key, *order).withColumn("range", F.spark_partition_id())
@@ -96,7 +96,7 @@ class Sequences:
         ranged = materialize(ranged, "hot-keys")
         one_per_task = ranged.repartitionById(shuffle_partitions(ranged.sparkSession), "range")
         # There is at most one seam per shuffle partition, plus one per hot key.
-        seams = F.broadcast(self._seams(ranged))
+        seams = broadcast_if_few(materialize(self._seams(ranged), "seams"))
         return (
             self._within(one_per_task, self.key, "range")
             .join(seams, [self.key, "range"])

@@ -1,40 +1,44 @@
 """Keeping one very frequent key from ending up in one task."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.session import shuffle_partitions
+from shelfsync.storage.scratch import materialize
+
 HOT_KEY_SETTING = "spark.shelfsync.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 2_000
+MAX_LISTED_KEYS = 2_000
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
+MAX_BROADCAST_ROWS = 100_000
+EVERY_KEY = "every key"
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-# A table with fewer bytes than this for each row of a hot key is not worth sampling.
-_LEAST_BYTES_PER_ROW = 3
+
+type HotKeys = list | Literal["every key"]
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of a column that have too many rows for one task, going by a sample.
 
-    The answer only chooses how a key is processed, never whether. At most ``MAX_HOT_KEYS`` of the
-    largest are returned, so any other key is small or holds less than one such share of the rows.
+    If there are too many to list, the answer is ``EVERY_KEY``, and callers split all keys. So no
+    hot key is ever left out, and the answer only chooses how a key is processed, never whether.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if _estimated_bytes(rows) < threshold * _LEAST_BYTES_PER_ROW:
-        return []
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    largest = (
+    found = (
         rows.select(key)
         .where(F.col(key).isNotNull())
         .sample(fraction, seed=0)
         .groupBy(key)
         .count()
         .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
+        .orderBy(key)
+        .take(MAX_LISTED_KEYS + 1)
     )
-    return [row[key] for row in largest.collect()]
+    return EVERY_KEY if len(found) > MAX_LISTED_KEYS else [row[key] for row in found]
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -46,10 +50,18 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if _estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if a count shows that it is small."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def join_hot_apart(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: list | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join rows to a table with only a few rows per key, without shuffling those of hot keys.
+    """Join rows to a lookup table without giving any task all rows of a hot key.
+
+    If the hot keys have few lookup rows, those are broadcast, and their rows are not shuffled at
+    all. Otherwise the join is salted.
 
     Unless the hot keys are given, finding them takes a pass over the rows. That suits rows that
     are stored; for rows that are costly to compute there is ``join_summary``.
@@ -57,10 +69,29 @@ def join_hot_apart(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    is_hot = F.col(key).isNotNull() & F.col(key).isin(hot)
-    # At most MAX_HOT_KEYS keys are broadcast, whatever the size of the tables.
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    return rows.where(~is_hot).join(lookup, key, how).union(in_place)
+    if hot != EVERY_KEY:
+        is_hot = F.col(key).isNotNull() & F.col(key).isin(hot)
+        hot_lookup = materialize(lookup.where(is_hot), "hot-lookup")
+        if hot_lookup.count() <= MAX_BROADCAST_ROWS:
+            in_place = rows.where(is_hot).join(F.broadcast(hot_lookup), key, how)
+            return rows.where(~is_hot).join(lookup, key, how).union(in_place)
+    numbered = materialize(rows.withColumn("_row_no", F.monotonically_increasing_id()), "numbered")
+    return join_salted(numbered, lookup, key, "_row_no", how).drop("_row_no")
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a lookup table with every key dealt over as many tasks as it can fill.
+
+    A row's salt comes from ``spread_by``, a column that varies within a key. Lookup rows are copied
+    only for the salts that their key really has: once for a rare key, and once per shuffle
+    partition for a hot one. Nothing is sampled or broadcast. The rows are read twice.
+    """
+    salts = F.lit(shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def join_summary(

@@ -59,6 +59,27 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         own_folder.remove()
 
 
+class Slot:
+    """Holds the changing table of a loop, and frees each state once the next one is written."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._own_folder: SharedPath | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize rows, which may derive from the former state. That becomes unreadable."""
+        folder = scratch_folder(rows.sparkSession, self._label)
+        stored = write_new(rows, folder)
+        self.close()
+        self._own_folder = folder
+        return stored
+
+    def close(self) -> None:
+        if self._own_folder is not None:
+            self._own_folder.remove()
+            self._own_folder = None
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch that this process made. Results that lie there become unreadable."""
     _scratch_root(spark).remove()

@@ -38,8 +38,12 @@ class Folder:
             while block := stream.read(BLOCK_BYTES):
                 yield block
 
+    def open(self, name: str) -> pa.NativeFile:
+        """A file for reads at any offset."""
+        return self._system.open_input_file(self._path(name))
+
     def read_parquet(self, name: str) -> Iterator[pa.RecordBatch]:
-        with self._system.open_input_file(self._path(name)) as file:
+        with self.open(name) as file:
             yield from pq.ParquetFile(file).iter_batches(use_threads=False)
 
     def write(self, name: str, blocks: Iterable[bytes]) -> None:

@@ -6,16 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfsync.jobs import all_jobs
+from shelfsync.operators import skew
+from shelfsync.operators.components import connected_components
 from shelfsync.operators.sequences import Sequences
 from shelfsync.operators.skew import (
+    EVERY_KEY,
     HOT_KEY_SETTING,
+    MAX_LISTED_KEYS,
     broadcast_if_small,
     hot_keys,
     join_hot_apart,
+    join_salted,
     join_summary,
 )
 from shelfsync.plans.feeds import add_feed, delete_feed
 from shelfsync.plans.steps import distinct_numbers
+from shelfsync.storage.scratch import SHARED_FOLDER_SETTING
 from tests.support import assert_matches_spec, executed_plan, session_settings, tuples
 
 # Makes a few rows count as a hot key, and keeps their ranges from being merged again.
@@ -115,3 +121,55 @@ def test_only_a_small_table_is_broadcast_when_automatic_broadcasts_are_off(spark
         for size, is_broadcast in [(1000, True), (3_000_000, False)]:
             joined = spark.range(10).join(broadcast_if_small(spark.range(size)), "id")
             assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
+
+
+def test_a_hot_key_is_found_in_a_well_compressed_file(spark, tmp_path):
+    spark.range(2_000_000).select(F.lit(7).alias("key")).write.parquet(str(tmp_path / "keys"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+    assert hot_keys(spark.read.parquet(str(tmp_path / "keys")), "key") == [7]
+
+
+def test_all_keys_are_split_if_too_many_are_hot_to_list(spark):
+    keys = MAX_LISTED_KEYS + 10
+    rows = spark.range(keys * 5).select((F.col("id") % keys).alias("key"), "id")
+    lookup = spark.range(1, keys).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    with session_settings(spark, SPLIT_EARLY):
+        assert hot_keys(rows, "key") == EVERY_KEY
+        joined = join_hot_apart(rows, lookup, "key", "left")
+        assert tuples(joined) == tuples(rows.join(lookup, "key", "left"))
+        ordered = Sequences.of(rows, "key", ["id"], ["id"]).rows()
+        assert tuples(ordered, "id", "position") == [(no, no // keys + 1) for no in range(keys * 5)]
+
+
+def test_a_hot_key_with_many_lookup_rows_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+    rows = one_third_on_key_zero(spark, 90)
+    lookup = spark.range(3).select(F.lit(0).cast("long").alias("key"), F.col("id").alias("value"))
+    with session_settings(spark, SPLIT_EARLY | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_hot_apart(rows, lookup, "key")
+        assert "Broadcast" not in executed_plan(joined)
+        assert joined.count() == 90
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    rows = one_third_on_key_zero(spark, 300).union(spark.sql("SELECT NULL, -1"))
+    lookup = spark.range(0, 300, 2).select(F.col("id").alias("key"), F.lit("x").alias("value"))
+    joined = join_salted(rows, lookup, "key", "id", how)
+    assert tuples(joined) == tuples(rows.join(lookup, "key", how))
+
+
+def test_a_salted_join_deals_a_hot_key_over_many_tasks(spark):
+    rows = one_third_on_key_zero(spark, 9000)
+    with session_settings(spark, SPLIT_EARLY | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_salted(rows, rows.groupBy("key").count(), "key", "id")
+        tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").collect()
+    assert len(tasks) == 3000 and len({row.task for row in tasks}) >= 4
+
+
+def test_components_leave_only_their_result_in_scratch(spark, tmp_path):
+    chain = spark.range(2000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    with session_settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
+        labels = connected_components(chain.repartition(8))
+    assert (labels.count(), labels.select("leader").distinct().count()) == (2001, 1)
+    assert [path.name.split("-")[0] for path in tmp_path.glob("*/*")] == ["components"]
