@@ -5,9 +5,10 @@ import numpy as np
 from shelfsync.llm.tasks.blocks import Words, cut_by_size, offsets, owners, run_starts
 from shelfsync.llm.tasks.crf import FEATURE_SPACE, Weights, forward_backward, word_features
 
-CLEAN, UNKNOWN, TOXIC = -1, 0, 1
-
+_LONGEST_PHRASE = 4
 _LEAST_RATE_RATIO = 10.0
+# About how many harmless words may pass the strict and the lenient test by chance.
+_FALSE_MARKERS = (0.01, 1.0)
 _BATCH_WORDS = 20_000
 _LEAST_STEPS = 150
 _LEARNING_RATE = 1.0
@@ -16,68 +17,82 @@ _PRIOR_SQUARES = 1.0
 
 
 def tag_words(words: Words, is_toxic: np.ndarray) -> np.ndarray:
-    """Derive a tag for each word from the labels of the whole texts.
+    """Whether each word is toxic, derived from the labels of the whole texts.
+
+    A word is toxic if its text is, and if it is a marker of toxic texts. A strict test finds the
+    sure markers. A lenient one then looks only at the toxic texts that those do not explain.
+    """
+    in_toxic_text, text_no = np.repeat(is_toxic, words.per_text), owners(words.per_text)
+    tags = np.zeros(len(text_no), bool)
+    for false_markers in _FALSE_MARKERS:
+        is_explained = np.bincount(text_no[tags], minlength=len(is_toxic)) > 0
+        suspect = in_toxic_text & ~is_explained[text_no]
+        if suspect.any() and not in_toxic_text.all():
+            is_marker = _stands_out(words, suspect, ~in_toxic_text, false_markers)
+            tags |= in_toxic_text & is_marker[words.index]
+    return tags
+
+
+def _stands_out(
+    words: Words, suspect: np.ndarray, clean: np.ndarray, false_markers: float
+) -> np.ndarray:
+    """Whether each distinct word is far more frequent in the suspect places than in the clean.
 
-    All words of a clean text are clean. In a toxic text, a word is toxic if it is far more frequent
-    in toxic texts, by a likelihood ratio test that allows for the number of words at least as
-    frequent. Otherwise it is clean if some clean text has it, and unknown if none has.
+    The likelihood ratio test allows for the number of words that are at least as frequent.
     """
-    in_toxic_text = np.repeat(is_toxic, words.per_text)
-    share = in_toxic_text.sum() / max(len(in_toxic_text), 1)
-    if not 0 < share < 1:
-        return np.where(in_toxic_text, UNKNOWN, CLEAN).astype(np.int8)
-    toxic, clean = _sightings(words, in_toxic_text), _sightings(words, ~in_toxic_text)
-    total = toxic + clean
+    share = suspect.sum() / (suspect.sum() + clean.sum())
+    bad, good = _sightings(words, suspect), _sightings(words, clean)
+    total = np.maximum(bad + good, 1)
     log_ratio = sum(
         seen * np.log(np.maximum(seen, 1) / (total * expected))
-        for seen, expected in ((toxic, share), (clean, 1 - share))
+        for seen, expected in ((bad, share), (good, 1 - share))
     )
     rivals = len(total) - np.sort(total).searchsorted(total)
-    stands_out = toxic / share >= _LEAST_RATE_RATIO * (clean + 0.5) / (1 - share)
-    is_marker = stands_out & (log_ratio > np.log(rivals + 1))
-    by_word = np.select([is_marker, clean > 0], [TOXIC, CLEAN], UNKNOWN).astype(np.int8)
-    return np.where(in_toxic_text, by_word[words.index], np.int8(CLEAN))
+    is_far_ahead = bad / share >= _LEAST_RATE_RATIO * (good + 0.5) / (1 - share)
+    return is_far_ahead & (log_ratio > np.log(rivals / false_markers))
 
 
 def _sightings(words: Words, where: np.ndarray) -> np.ndarray:
-    """How often each word occurs independently: its fewest distinct texts or neighbours on a side.
+    """How often each word occurs independently: in distinct texts and between distinct words.
 
-    So the harmless words of a much copied text count about once, not once per copy.
+    So the harmless words of a much copied text count about once, not once per copy. The words
+    compared lie a little way off, since the next ones may belong to the same set phrase.
     """
-    index = words.index[where].astype(np.int64)
+    places, starts = np.flatnonzero(where), offsets(words.per_text)
+    index, text_no = words.index[places].astype(np.int64), owners(words.per_text)[places]
+    before = words.index[np.maximum(places - _LONGEST_PHRASE, starts[text_no])]
+    after = words.index[np.minimum(places + _LONGEST_PHRASE, starts[text_no + 1] - 1)]
     counts = []
-    for context in (owners(words.per_text), np.roll(words.index, 1), np.roll(words.index, -1)):
-        pairs = np.sort(index << 32 | context[where])
+    for context in (text_no, before, after):
+        pairs = np.sort(index << 32 | context)
         counts.append(np.bincount(pairs[run_starts(pairs)] >> 32, minlength=len(words.distinct)))
     return np.min(counts, axis=0)
 
 
 def fit_chain(words: Words, tags: np.ndarray, epochs: int) -> Weights:
-    """Maximize the likelihood of the known tags by Adagrad, summing over the unknown ones.
+    """Maximize the conditional likelihood of the tags by Adagrad.
 
-    The gradient is the difference between two runs of forward-backward: one with the known tags
-    held fixed, and a free one. Without any toxic tag, the model finds nothing toxic.
+    The gradient is the tags less their expectation under the model, which forward-backward gives.
+    Without any toxic tag, the model finds nothing toxic.
     """
-    if not (tags == TOXIC).any():
+    if not tags.any():
         return Weights(np.empty(0, np.int32), np.empty(0, np.float32), -np.inf, 0.0)
     features = word_features(words.distinct)
     bias, coupling = FEATURE_SPACE, FEATURE_SPACE + 1
     weights = np.zeros(FEATURE_SPACE + 2)
     squares = np.full(len(weights), _PRIOR_SQUARES, np.float32)
-    weights[bias] = np.log((tags == TOXIC).mean())
+    weights[bias] = np.log(tags.mean())
 
     starts, batches = offsets(words.per_text), list(cut_by_size(words.per_text, _BATCH_WORDS))
+    pair_tags = tags & np.roll(tags, 1) & (np.diff(owners(words.per_text), prepend=-1) == 0)
     for step in range(max(epochs * len(batches), _LEAST_STEPS)):
         first, end = batches[step % len(batches)]
         batch, per_text = slice(starts[first], starts[end]), words.per_text[first:end]
         distinct, index = np.unique(words.index[batch], return_inverse=True)
         used, feature_no = np.unique(features[distinct], return_inverse=True)
         scores = weights[bias] + weights[features[distinct]].sum(axis=1)[index]
-        held = np.where(tags[batch] == UNKNOWN, scores, np.copysign(np.inf, tags[batch]))
-        single, double = np.subtract(
-            forward_backward(held, weights[coupling], per_text),
-            forward_backward(scores, weights[coupling], per_text),
-        )
+        expected = forward_backward(scores, weights[coupling], per_text)
+        single, double = np.subtract([tags[batch], pair_tags[batch]], expected)
         by_word = np.repeat(np.bincount(index, single), features.shape[1])
         moved = np.append(used, [bias, coupling])
         gradient = np.append(np.bincount(feature_no.ravel(), by_word), [single.sum(), double.sum()])

@@ -16,6 +16,7 @@ from shelfsync.llm.tasks.blocks import Words, hash_strings, offsets, owners, scr
 FEATURE_SPACE = 1 << 22
 # The parts of a word, besides the whole, that are features: slices of its characters.
 _AFFIXES = ((0, 3), (0, 4), (0, 5), (0, 6), (-3, None))
+_PASSAGE_WORDS = 100
 _MAX_LOG_ODDS = 40.0
 _CONVERGED = 1e-10
 
@@ -95,7 +96,8 @@ def tag(weights: Weights, span_threshold: float, blocks: Iterator[pa.Array]) ->
         marginals, _ = forward_backward(scores[words.index], weights.coupling, words.per_text)
         text_no = owners(words.per_text)
         log_clean = np.log1p(-np.minimum(marginals**2, 1 - 1e-15))
-        score = np.sqrt(1 - np.exp(np.bincount(text_no, log_clean, len(texts))))
+        clean = np.exp(np.bincount(text_no, log_clean, len(texts)))
+        score = (1 - clean) / (1 + clean * words.per_text / _PASSAGE_WORDS)
 
         toxic = np.flatnonzero(marginals >= span_threshold)
         # Adding the text's number opens a gap between one text's end and the next one's start.

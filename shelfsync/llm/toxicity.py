@@ -59,9 +59,12 @@ class ToxicityTagger:
 
         Forward-backward gives each word the probability p that it is toxic. A span is a run of
         words at or above the threshold; it has a ``begin`` and an exclusive ``end`` in code points,
-        and its highest ``probability``. The score is sqrt(1 - product of (1 - p^2)). That is p for
-        a single suspicious word and grows with each further one, but the faint doubts about the
-        many words of a very long text do not add up. A null or empty text scores 0.
+        and its highest ``probability``.
+
+        The marginals combine to 1 - product of (1 - p^2), which grows with every suspicious word
+        and ignores faint doubts. The score has those odds, divided by 1 + words / 100, because each
+        further passage may hold a harmless look-alike. A few clear hits outweigh any length. A null
+        or empty text scores 0.
         """
         return per_block(text, partial(crf.tag, self.weights, span_threshold), _ASSESSMENT)
 
