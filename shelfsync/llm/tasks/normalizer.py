@@ -64,18 +64,19 @@ class Normalizer:
         sizes = np.diff(starts, append=len(data))
         if self._map:
             data, sizes = self._replace(data, starts, sizes)
-        source, end = np.repeat(starts, sizes), len(text)
-        first = 0
-        if self._rules.remove_extra_whitespaces:
-            data, source, first, end = _squeeze_spaces(data, starts, sizes, end)
-        is_blank = not len(data) and (self._rules.remove_extra_whitespaces or not text)
-        if self._rules.add_dummy_prefix and not is_blank:
+        source, first = np.repeat(starts, sizes), 0
+        if self._rules.remove_extra_whitespaces and len(data):
+            data, source, first = _squeeze_spaces(data, starts, sizes)
+        if self._rules.add_dummy_prefix and text:
             data, source = np.append(np.uint8(_SPACE), data), np.append(first, source)
-        normal = data.tobytes()
-        if self._rules.escape_whitespaces:
-            source = np.repeat(source, np.where(data == _SPACE, len(SPACE_MARK), 1))
-            normal = normal.replace(b" ", SPACE_MARK)
-        return normal, np.append(source, end)
+
+        space = SPACE_MARK if self._rules.escape_whitespaces else b" "
+        source = np.append(np.repeat(source, np.where(data == _SPACE, len(space), 1)), len(text))
+        normal = data.tobytes().replace(b" ", space)
+        size = len(normal)
+        while self._rules.remove_extra_whitespaces and normal.endswith(space, 0, size):
+            size -= len(space)
+        return normal[:size], source[: size + 1]
 
     def _replace(
         self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
@@ -98,21 +99,15 @@ class Normalizer:
 
 
 def _squeeze_spaces(
-    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, end: int
-) -> tuple[np.ndarray, np.ndarray, int, int]:
-    """Drop spaces at both ends, and those with which a replacement begins after a space.
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Drop the spaces with which a replacement begins at the start of the text or after a space.
 
-    Returns the bytes that stay, their source offsets, and the range of the source that is left.
+    Returns the bytes that stay, their source offsets, and the offset after the leading spaces.
     """
-    source, is_space = np.repeat(starts, sizes), data == _SPACE
-    solid = np.flatnonzero(~is_space)
-    if not len(solid):
-        return data[:0], source[:0], 0, end
-    at = offsets(sizes)[:-1]
+    is_space, at = data == _SPACE, offsets(sizes)[:-1]
     solid_so_far = offsets(~is_space)
     leads = solid_so_far[1:] == np.repeat(solid_so_far[at], sizes)
     keep = ~(leads & np.repeat(np.append(True, is_space)[at], sizes))
-    keep[solid[-1] + 1 :] = False
     is_one_space = (sizes == 1) & is_space.take(at, mode="clip")
-    first = starts[np.argmin(is_one_space)]
-    return data[keep], source[keep], first, np.append(source, end)[solid[-1] + 1]
+    return data[keep], np.repeat(starts, sizes)[keep], starts[np.argmin(is_one_space)]
