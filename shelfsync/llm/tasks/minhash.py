@@ -131,7 +131,7 @@ def link_tile(width: int, threshold: float, tile: pa.Table) -> pa.Table:
     shingles = weighted_shingles(tile["text"].combine_chunks(), width)
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     labels = tile["label"].to_numpy().copy()
-    is_possible = np.triu(_similarity_bounds(shingles) >= threshold - _BOUND_SLACK, 1)
+    is_possible = np.triu(similarity_bounds(shingles) >= threshold - _BOUND_SLACK, 1)
 
     def is_similar(a: int, b: int) -> bool:
         return probability_jaccard(shingles.of(a), shingles.of(b)) >= threshold - _EXACT_SLACK
@@ -147,7 +147,7 @@ def link_tile(width: int, threshold: float, tile: pa.Table) -> pa.Table:
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
 
-def _similarity_bounds(shingles: Shingles) -> np.ndarray:
+def similarity_bounds(shingles: Shingles) -> np.ndarray:
     """For all pairs of texts, a bound that their similarity cannot exceed.
 
     If the shingles that two texts share make up the parts p and q of their weights, the bound is
