@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfsync.session import shuffle_partitions
 from shelfsync.storage.scratch import materialize
 from shelfsync.tasks.files import extend_rows
 
@@ -21,6 +22,9 @@ def for_each_file(
     """
     added = StructType.fromDDL(returns).fields if returns else []
     schema = StructType([*files.schema.fields, *added])
-    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    spark = files.sparkSession
+    # Dealt in turn from one list, files share a task only if there are more of them than tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    spread = files.coalesce(1).repartition(tasks)
     done = spread.mapInArrow(partial(extend_rows, action, to_arrow_schema(schema)), schema)
     return materialize(done, "file-results")

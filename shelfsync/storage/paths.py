@@ -13,7 +13,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(path)
         self._text = self._path.toString()
@@ -45,6 +45,12 @@ class SharedPath:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes())
 
+    def read_end(self, size: int) -> bytes:
+        """The last bytes of a file."""
+        with closing(self._system.open(self._path)) as stream:
+            stream.seek(max(self._system.getFileStatus(self._path).getLen() - size, 0))
+            return bytes(stream.readAllBytes())
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

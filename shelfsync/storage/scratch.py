@@ -50,15 +50,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like ``materialize``, but only within a block, so a long-running job piles nothing up."""
-    own_folder = scratch_folder(rows.sparkSession, label)
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[SharedPath]:
+    """Fresh scratch space for the length of a block, so a long-running job piles nothing up."""
+    own_folder = scratch_folder(spark, label)
     try:
-        yield write_new(rows, own_folder)
+        yield own_folder
     finally:
         own_folder.remove()
 
 
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only within a block."""
+    with temporary_folder(rows.sparkSession, label) as folder:
+        yield write_new(rows, folder)
+
+
 class Slot:
     """Holds the changing table of a loop, and frees each state once the next one is written."""
 

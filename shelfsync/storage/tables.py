@@ -9,7 +9,7 @@ what no reader needs any more.
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -51,6 +51,29 @@ def in_even_ranges(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartitionByRange(ranges, *columns).sortWithinPartitions(*columns)
 
 
+def write_partitions(rows: DataFrame, folder: SharedPath, partition: str) -> None:
+    """Add rows to a partitioned folder. Spark gives a large partition several writers."""
+    rows.hint("rebalance", partition).write.parquet(str(folder), "append", partitionBy=partition)
+
+
+def read_partitions(
+    folder: SharedPath,
+    schema: StructType,
+    partition: str | None = None,
+    values: Iterable | None = None,
+) -> DataFrame:
+    """All rows of a folder, or some partitions without so much as listing the others' files."""
+    if values is None:
+        paths = [str(folder)] if folder.exists() else []
+    else:
+        names = {f"{partition}={value}" for value in values}.intersection(folder.names())
+        paths = [f"{folder}/{name}" for name in sorted(names)]
+    if not paths:
+        return no_rows(folder.spark, schema)
+    reader = folder.spark.read.schema(schema).option("basePath", str(folder))
+    return reader.parquet(*paths).selectExpr(schema.names)
+
+
 class Versions:
     """The numbered versions inside a folder."""
 
@@ -122,30 +145,35 @@ def _read_version(version: SharedPath) -> DataFrame:
 
 
 class KeyedTable:
-    """A table with one row per non-null key, where an update writes only the rows it changes."""
+    """A table with one row per non-null key, where an update writes only the rows it changes.
 
-    def __init__(self, folder: SharedPath, schema: str, key: Sequence[str]):
+    It may be partitioned by a column whose value never changes for a key.
+    """
+
+    def __init__(
+        self, folder: SharedPath, schema: str, key: Sequence[str], partition: str | None = None
+    ):
         self._spark = folder.spark
         self._versions = Versions(folder)
         self._schema = StructType.fromDDL(schema)
         self._key = list(key)
+        self._partition = partition
 
     def exists(self) -> bool:
         return bool(self._versions.current())
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not change the returned DataFrame."""
-        versions = self._versions.current()
-        if not versions:
-            return no_rows(self._spark, self._schema)
-        full, *increments = versions
+    def read(self, partitions: Sequence | None = None) -> DataFrame:
+        """The rows, or those of some partitions, as they are now. Later writes change nothing."""
+        scans = [
+            read_partitions(version, self._schema, self._partition, partitions)
+            for version in self._versions.current()
+        ]
+        full, *increments = scans or [no_rows(self._spark, self._schema)]
         if not increments:
-            return self._scan(full)
-        updates = reduce(
-            DataFrame.union,
-            (self._scan(path).withColumn("step", F.lit(no)) for no, path in enumerate(increments)),
-        )
-        kept = self._scan(full).join(updates, self._key, "left_anti")
+            return full
+        steps = (rows.withColumn("step", F.lit(no)) for no, rows in enumerate(increments))
+        updates = reduce(DataFrame.union, steps)
+        kept = full.join(updates, self._key, "left_anti")
         if len(increments) > 1:
             age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc("step")))
             updates = updates.withColumn("age", age).where(F.col("age") == 1)
@@ -153,8 +181,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make rows the whole content."""
-        with self._versions.writing() as version:
-            self._conform(rows).write.parquet(str(version))
+        self._write(rows, increment=False)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, one per key, in place of any stored rows with the same keys.
@@ -162,13 +189,14 @@ class KeyedTable:
         Increments are folded into a full version now and then, which keeps reads cheap.
         """
         stored_versions = len(self._versions.current())
-        with self._versions.writing(increment=stored_versions > 0) as version:
-            self._conform(rows).write.parquet(str(version))
+        self._write(rows, increment=stored_versions > 0)
         if stored_versions > MAX_INCREMENTS:
             self.replace(self.read())
 
-    def _scan(self, version: SharedPath) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(str(version))
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
+    def _write(self, rows: DataFrame, increment: bool) -> None:
+        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
+        with self._versions.writing(increment) as version:
+            if self._partition:
+                write_partitions(rows, version, self._partition)
+            else:
+                rows.write.parquet(str(version))
