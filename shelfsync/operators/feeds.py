@@ -12,7 +12,7 @@ from shelfsync.functions.statuses import is_eligible
 from shelfsync.functions.text import delimited_line
 from shelfsync.functions.times import midnight
 from shelfsync.operators.items import recovered_items, tenant_items
-from shelfsync.operators.numbers import add_numbers, bib_numbers, feed_number
+from shelfsync.operators.numbers import feed_number, sent_numbers
 from shelfsync.operators.skew import join_summary
 from shelfsync.operators.titles import TITLE, acquired_at, first_copies, is_dropped, title_states
 from shelfsync.policy import Policy
@@ -21,14 +21,6 @@ from shelfsync.sources.catalog import Catalog
 
 FEED = ["tenant_id", "operation"]
 FEED_ENTRY = [*FEED, "number"]
-FEED_TABLES = (
-    "organizations",
-    "record_statuses",
-    "bibs",
-    "control_numbers",
-    "item_records",
-    "item_history",
-)
 
 
 def new_title_items(catalog: Catalog, since: date, policy: Policy) -> DataFrame:
@@ -95,9 +87,13 @@ def title_changes(
 
 def with_sent_numbers(changes: DataFrame, catalog: Catalog, policy: Policy) -> DataFrame:
     """Repeat each title change for every ``number`` that its operation sends."""
-    added = add_numbers(catalog, policy).withColumn("operation", F.lit(ADD))
-    deleted = bib_numbers(catalog).withColumn("operation", F.lit(DELETE))
-    return changes.join(added.unionByName(deleted), ["bib_id", "operation"])
+    bibs = catalog.select("bibs", "bib_id").withColumn("bib_exists", F.lit(True))
+    return (
+        changes.join(bibs, "bib_id", "left")
+        .where((F.col("operation") == DELETE) | F.col("bib_exists"))
+        .drop("bib_exists")
+        .join(sent_numbers(catalog, policy), ["bib_id", "operation"])
+    )
 
 
 def both_feeds(

@@ -16,7 +16,7 @@ from shelfsync.sources.catalog import Catalog
 def tenant_branches(catalog: Catalog) -> DataFrame:
     """``branch_id`` and ``tenant_id`` of each organization with a parent, one level up only."""
     return (
-        catalog["organizations"]
+        catalog.select("organizations", "org_id", "parent_org_id")
         .select(F.col("org_id").alias("branch_id"), F.col("parent_org_id").alias("tenant_id"))
         .where(F.col("tenant_id").isNotNull())
     )
@@ -68,7 +68,7 @@ def left_status(statuses: Iterable[int], since: date) -> Column:
 def recovered_items(catalog: Catalog, since: date, policy: Policy) -> DataFrame:
     """The tenants' usable items that lately came back, with the latest time ``returned_at``."""
     returns = (
-        catalog.history_since(since)
+        catalog.history_since(since, "item_id", "old_item_status", "changed_at")
         .where(status_in("old_item_status", policy.recoverable))
         .groupBy("item_id")
         .agg(F.max("changed_at").alias("returned_at"))

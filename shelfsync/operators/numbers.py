@@ -3,9 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.functions.control_numbers import canonical_number, is_well_formed, parse_number
+from shelfsync.functions.control_numbers import (
+    canonical_number,
+    has_prefix,
+    is_well_formed,
+    parse_number,
+)
+from shelfsync.operators.skew import broadcast_if_few
 from shelfsync.policy import Policy
+from shelfsync.receiver import ADD, DELETE
 from shelfsync.sources.catalog import Catalog
+from shelfsync.storage.scratch import materialize
 
 
 def feed_number() -> Column:
@@ -42,9 +50,38 @@ def smallest_numbers(catalog: Catalog, policy: Policy) -> DataFrame:
 
 def with_existing_bib(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """The rows whose ``bib_id`` has not been purged from the catalog."""
-    return rows.join(catalog["bibs"], "bib_id", "left_semi")
+    return rows.join(catalog.select("bibs", "bib_id"), "bib_id", "left_semi")
 
 
 def add_numbers(catalog: Catalog, policy: Policy) -> DataFrame:
     """The one number that an add sends for each bib: its smallest, if the bib still exists."""
     return with_existing_bib(smallest_numbers(catalog, policy), catalog)
+
+
+def sent_numbers(catalog: Catalog, policy: Policy) -> DataFrame:
+    """Each ``number`` that each ``operation`` sends for a bib, from one pass over the numbers.
+
+    All of a bib's numbers compete in one group for the add, and each is its own for the delete.
+    Whether the bib still exists is not tested.
+    """
+    value, is_delete = F.col("control_number"), F.col("operation") == DELETE
+    may_add = has_prefix(value, case_sensitive=True) if policy.case_sensitive else F.lit(True)
+    operations = F.when(may_add, F.lit([ADD, DELETE])).otherwise(F.lit([DELETE]))
+    return (
+        catalog["control_numbers"]
+        .where(F.col("bib_id").isNotNull() & is_well_formed(value))
+        .select("bib_id", parse_number(value).alias("number"), operations.alias("operations"))
+        .withColumn("operation", F.explode("operations"))
+        .groupBy("bib_id", "operation", F.when(is_delete, F.col("number")))
+        .agg(F.min("number").alias("number"))
+        .where(F.col("number").isNotNull())
+        .select("bib_id", "operation", "number")
+    )
+
+
+def numbers_shared_with(titles: DataFrame, catalog: Catalog) -> DataFrame:
+    """The rows of ``bib_numbers``, of any bib, whose number one of a few titles has."""
+    numbers = valid_numbers(catalog)
+    own = numbers.join(titles.select("bib_id").distinct(), "bib_id").select("number").distinct()
+    wanted = broadcast_if_few(materialize(own, "numbers"))
+    return numbers.join(wanted, "number", "left_semi").distinct()

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from shelfsync.functions.statuses import is_eligible, is_held
 from shelfsync.functions.times import midnight, wall_clock
 from shelfsync.operators.items import classified_items, tenant_items
-from shelfsync.operators.numbers import add_numbers, bib_numbers, with_existing_bib
+from shelfsync.operators.numbers import add_numbers, numbers_shared_with, with_existing_bib
 from shelfsync.policy import Policy
 from shelfsync.sources.catalog import Catalog
+from shelfsync.storage.scratch import materialize
 
 TITLE = ["tenant_id", "bib_id"]
 
@@ -81,13 +82,14 @@ def title_states(catalog: Catalog, policy: Policy) -> DataFrame:
 def number_states(catalog: Catalog, since: date, policy: Policy) -> DataFrame:
     """Per tenant and number, whether it ``is_withdrawn`` and which bibs keep it in active use.
 
-    The feeds decide per bib but speak in numbers, so both can hold at once.
+    The feeds decide per bib but speak in numbers, so both can hold at once. Only the numbers that
+    some tenant withdraws are listed, so most held titles never meet their numbers.
     """
     is_active = F.col("active_items") > 0
+    relevant = title_states(catalog, policy).where(is_active | is_dropped(since))
+    titles = materialize(relevant.select(*TITLE, "active_items"), "titles")
     return (
-        title_states(catalog, policy)
-        .where(is_active | is_dropped(since))
-        .join(bib_numbers(catalog), "bib_id")
+        titles.join(numbers_shared_with(titles.where(~is_active), catalog), "bib_id")
         .groupBy("tenant_id", "number")
         .agg(
             F.bool_or(~is_active).alias("is_withdrawn"),

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from shelfsync.operators.changes import StoredItems, StoredTitles, latest_changes
 from shelfsync.operators.feeds import FEED, both_feeds
 from shelfsync.operators.items import classified_items
-from shelfsync.operators.numbers import bib_numbers, feed_number
+from shelfsync.operators.numbers import feed_number, numbers_shared_with
 from shelfsync.operators.titles import TITLE
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.schedule import DEFAULT_RUN_DATE, reference_date
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.storage.paths import Location
-from shelfsync.storage.scratch import folder_or_scratch
+from shelfsync.storage.scratch import folder_or_scratch, materialize
 
 
 def item_changes_merge(
@@ -68,7 +68,7 @@ def vanished_title_deletes(
 
     is_active, is_after = F.col("is_active"), F.col("is_after")
     was_active = F.count_if(is_active & F.col("is_before")) > 0
-    return (
+    titles = (
         classified_items(catalog, policy, both)
         .groupBy(TITLE)
         .agg(
@@ -76,7 +76,10 @@ def vanished_title_deletes(
             F.bool_or(is_active & is_after).alias("is_held"),
         )
         .where(F.col("has_vanished") | F.col("is_held"))
-        .join(bib_numbers(catalog), "bib_id")
+    )
+    titles = materialize(titles, "titles")
+    return (
+        titles.join(numbers_shared_with(titles.where("has_vanished"), catalog), "bib_id")
         .groupBy("tenant_id", "number")
         .agg(
             F.count_if("has_vanished").alias("vanished_bibs"),

@@ -184,7 +184,7 @@ def missed_adds(
     catalog = open_catalog(spark, source)
     unrecoverable = sorted(set(policy.terminal) - set(policy.recoverable))
     comebacks = (
-        catalog.history_since(since)
+        catalog.history_since(since, "item_id", "old_item_status")
         .where(status_in("old_item_status", [*policy.recoverable, *unrecoverable]))
         .groupBy("item_id")
         .agg(

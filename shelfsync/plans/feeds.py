@@ -81,7 +81,7 @@ def add_reasons(
 ) -> DataFrame:
     """Each copy that qualifies for an add: by which rule, and what it sends or why nothing."""
     catalog = open_catalog(spark, source)
-    bibs = catalog["bibs"].select("bib_id", F.lit(True).alias("bib_exists"))
+    bibs = catalog.select("bibs", "bib_id").withColumn("bib_exists", F.lit(True))
     numbered = bibs.join(smallest_numbers(catalog, policy), "bib_id", "left")
     outcome = (
         F.when(F.col("bib_exists").isNull(), "no_bib")

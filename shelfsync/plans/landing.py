@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfsync.concurrency import concurrently
 from shelfsync.functions.times import month_start
-from shelfsync.sources.catalog import Catalog, ParquetFolder, Source, open_catalog
+from shelfsync.sources.catalog import ACCEPTED, REJECT_REASON, ParquetFolder, Source, open_catalog
 from shelfsync.sources.schemas import CATALOG_TABLES, conform
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch
 from shelfsync.storage.tables import Versions, no_rows
 
-QUARANTINE = "quarantine"
-
 # The columns without which no feed could use a row.
 REQUIRED_COLUMNS = {
     "item_records": ("bib_id", "branch_id"),
@@ -28,49 +26,55 @@ def catalog_landing(
 ) -> DataFrame:
     """Land the catalog tables as a new snapshot, and account for each table's rows.
 
-    A missing column stops the job before anything is copied. Rows that no feed could use go to
-    the snapshot's quarantine with a ``reject_reason``. The history is partitioned by month, so
-    that the feeds read only its end. The snapshot takes the place of the former one only when all
-    tables are complete; ``latest_snapshot`` finds it.
+    A missing column stops the job before anything is copied. A column that a database's layout
+    leaves out on purpose is left out of the snapshot too. Rows that no feed could use go to
+    partitions of their own, which only ``quarantine`` reads. The history is partitioned by month,
+    so that the feeds read only its end. The snapshot takes the place of the former one only when
+    all tables are complete; ``latest_snapshot`` finds it.
     """
     catalog = open_catalog(spark, source)
-    catalog.check(*CATALOG_TABLES)
+    tables = {name: catalog.select(name, *catalog.store.promised(name)) for name in CATALOG_TABLES}
     with Versions(folder_or_scratch(spark, output_dir, "snapshots")).writing() as snapshot:
-        landings = [partial(_land_table, catalog, name, snapshot) for name in CATALOG_TABLES]
+        landings = [partial(_land_table, name, rows, snapshot) for name, rows in tables.items()]
         accounts = concurrently(spark, landings)
     return reduce(DataFrame.union, accounts)
 
 
 def latest_snapshot(spark: SparkSession, output_dir: Location) -> SharedPath:
-    """The folder of the newest complete snapshot, which any job accepts as its source."""
+    """The folder of the newest complete snapshot, which is a source of the seven catalog tables.
+
+    Settings, archive and captured changes are not part of it. Pass the settings to the job, and add
+    other tables with ``Catalog.with_tables``.
+    """
     return Versions(SharedPath(spark, output_dir)).latest()
 
 
-def _land_table(catalog: Catalog, name: str, snapshot: SharedPath) -> DataFrame:
-    """Copy one table in a single pass, since a live source may change between two."""
+def quarantine(spark: SparkSession, snapshot: Location, name: str) -> DataFrame:
+    """The rows of a table that a snapshot rejected, each with its ``reject_reason``."""
+    rows = ParquetFolder(snapshot).read_with_rejects(spark, name)
+    return rows.where(F.col(REJECT_REASON) != ACCEPTED)
+
+
+def _land_table(name: str, source: DataFrame, snapshot: SharedPath) -> DataFrame:
+    """Copy one table to where it stays, in one pass, as a live source may change between two."""
     reasons = [
         F.when(F.col(column).isNull(), f"null_{column}")
         for column in REQUIRED_COLUMNS.get(name, ())
     ]
-    read = Observation()
-    rows = conform(name, catalog[name]).observe(read, F.count("*").alias("rows"))
-    by_reason = snapshot / QUARANTINE / f"{name}.parquet"
-    partitions = {"reject_reason": F.coalesce(*reasons, F.lit("none"))}
+    spark, read, table = source.sparkSession, Observation(), snapshot / f"{name}.parquet"
+    rows = conform(name, source).observe(read, F.count("*").alias("rows"))
+    partitions = {REJECT_REASON: F.coalesce(*reasons, F.lit(ACCEPTED))}
     if name == "item_history":
         partitions["change_month"] = month_start(F.col("changed_at"))
-    rows.withColumns(partitions).write.partitionBy(*partitions).parquet(str(by_reason))
-    accepted, table = by_reason / "reject_reason=none", snapshot / f"{name}.parquet"
-    if accepted.exists():
-        accepted.rename(table)
-    else:
-        no_rows(catalog.spark, rows.schema).write.parquet(str(table))
+    rows.withColumns(partitions).write.partitionBy(*partitions).parquet(str(table))
+    if not read.get["rows"]:
+        no_rows(spark, rows.schema).write.parquet(f"{table}/{REJECT_REASON}={ACCEPTED}")
 
-    landed = ParquetFolder(snapshot).read(catalog.spark, name)
-    rejected = ParquetFolder(snapshot / QUARANTINE).read(catalog.spark, name)
-    written = landed.select(F.lit(True).alias("landed")).union(rejected.select(F.lit(False)))
+    is_accepted = F.col(REJECT_REASON) == ACCEPTED
+    written = spark.read.schema(rows.schema).parquet(str(table))
     return written.agg(
         F.lit(name).alias("table_name"),
         F.lit(read.get["rows"]).cast("bigint").alias("source_rows"),
-        F.count_if("landed").alias("landed_rows"),
-        F.count_if(~F.col("landed")).alias("rejected_rows"),
+        F.count_if(is_accepted).alias("landed_rows"),
+        F.count_if(~is_accepted).alias("rejected_rows"),
     )

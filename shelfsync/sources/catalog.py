@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import partial
 from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsync.concurrency import concurrently
 from shelfsync.functions.times import calendar_day, midnight
-from shelfsync.sources.schemas import SCHEMAS, check_schema
+from shelfsync.sources.parquet import stored_columns
+from shelfsync.sources.schemas import SCHEMAS, check_types, require_columns
 from shelfsync.storage.paths import Location
 
+# The partition column of a landed table, and its value for the rows that were not rejected.
+REJECT_REASON, ACCEPTED = "reject_reason", "none"
+
 
 @runtime_checkable
 class TableStore(Protocol):
     """A place that holds the input tables."""
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """A table with its declared columns, and any columns by which it is partitioned."""
+        """The declared columns that a table really has, and any by which it is partitioned."""
 
-    def check(self, spark: SparkSession, name: str) -> None:
-        """Raise ``SchemaError`` if what is stored does not provide the declared schema."""
+    def promised(self, name: str) -> Sequence[str]:
+        """The declared columns that a table is meant to have in this store."""
 
 
 @dataclass(frozen=True)
@@ -33,25 +35,31 @@ class ParquetFolder:
     """A folder with one Parquet file or dataset per table, named ``<table>.parquet``.
 
     The history may be partitioned by ``change_date`` or ``change_month``, the month's first day.
+    Of a landed table, only the accepted rows are read.
     """
 
     location: Location
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
+        rows = self.read_with_rejects(spark, name)
+        is_landed = REJECT_REASON in rows.columns
+        return rows.where(F.col(REJECT_REASON) == ACCEPTED) if is_landed else rows
 
-    def check(self, spark: SparkSession, name: str) -> None:
-        check_schema(name, spark.read.parquet(self.path_of(name)))
+    def read_with_rejects(self, spark: SparkSession, name: str) -> DataFrame:
+        rows = spark.read.schema(SCHEMAS[name]).parquet(f"{self.location}/{name}.parquet")
+        stored = stored_columns(name, rows)
+        return rows if stored == rows.columns else rows.selectExpr(stored)
 
-    def path_of(self, name: str) -> str:
-        return f"{self.location}/{name}.parquet"
+    def promised(self, name: str) -> Sequence[str]:
+        return SCHEMAS[name].names
 
 
 @dataclass(frozen=True)
 class Catalog:
     """The input tables by name: ``catalog["item_records"]``.
 
-    A table is opened on first use and then kept, so all parts of a job see the same files.
+    A table is opened on first use and then kept, so all parts of a job see the same files. Asking
+    for a column that the source lacks raises ``SchemaError``; it is never filled with nulls.
     """
 
     spark: SparkSession
@@ -60,49 +68,56 @@ class Catalog:
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open(name).selectExpr(SCHEMAS[name].names)
+        return self.select(name, *SCHEMAS[name].names)
+
+    def select(self, name: str, *columns: str) -> DataFrame:
+        """Some columns of a table, for jobs that must also run on a source without the others."""
+        require_columns(name, self._open(name).columns, columns)
+        return self._open(name).selectExpr(*columns)
 
-    def location_of(self, name: str) -> str | None:
-        """Where a table's Parquet files lie, if it is read straight from such files."""
-        is_stored = isinstance(self.store, ParquetFolder) and name not in self.overrides
-        return self.store.path_of(name) if is_stored else None
+    def available(self, name: str) -> DataFrame:
+        """As many of a table's declared columns as the source has."""
+        stored = {column.lower() for column in self._open(name).columns}
+        return self.select(name, *(column for column in SCHEMAS[name].names if column in stored))
 
-    def history_since(self, day: date) -> DataFrame:
+    def history_since(self, day: date, *columns: str) -> DataFrame:
         """The history rows from the start of a day on, read from only the partitions that have any.
 
         Spark skips no Parquet row groups by a time without zone, so partitions are what saves the
-        nightly jobs from reading years of history.
+        nightly jobs from reading years of history. All columns are given unless some are named.
         """
+        require_columns("item_history", self._open("item_history").columns, columns)
         history = self._open("item_history").where(F.col("changed_at") >= midnight(day))
         for column, first in {"change_date": day, "change_month": day.replace(day=1)}.items():
             if column in history.columns:
                 history = history.where(F.col(column) >= calendar_day(first))
-        return history.selectExpr(SCHEMAS["item_history"].names)
-
-    def check(self, *names: str) -> None:
-        """Raise ``SchemaError`` for a missing column, which a read would only fill with nulls."""
-        for name in self.overrides.keys() & names:
-            check_schema(name, self.overrides[name])
-        stored = [name for name in names if name not in self.overrides]
-        concurrently(self.spark, [partial(self.store.check, self.spark, name) for name in stored])
+        return history.selectExpr(*columns or SCHEMAS["item_history"].names)
 
     def with_tables(self, **tables: DataFrame) -> Catalog:
         """This catalog with some tables replaced."""
+        for name, rows in tables.items():
+            check_types(name, {column.name.lower(): column.dataType for column in rows.schema})
         return replace(self, overrides={**self.overrides, **tables})
 
     def for_tenant(self, tenant_id: int | None) -> Catalog:
-        """This catalog with only one tenant's branches; unchanged if no tenant is given."""
+        """This catalog with only one tenant's branches and items; unchanged if none is given."""
         if tenant_id is None:
             return self
-        branches = self["organizations"].where(F.col("parent_org_id") == tenant_id)
-        return self.with_tables(organizations=branches)
+        branches = self.available("organizations").where(F.col("parent_org_id") == tenant_id)
+        return self.with_tables(organizations=branches).with_own_items()
 
     def for_tenants(self, tenants: DataFrame) -> Catalog:
         """This catalog with only the branches of the tenants in a ``tenant_id`` column."""
         parents = tenants.select(F.col("tenant_id").alias("parent_org_id"))
-        branches = self["organizations"].join(parents, "parent_org_id", "left_semi")
+        branches = self.available("organizations").join(parents, "parent_org_id", "left_semi")
         return self.with_tables(organizations=branches)
 
+    def with_own_items(self) -> Catalog:
+        """This catalog of a few branches, with their ids as a filter on the scan of the items."""
+        branches = [org_id for (org_id,) in self.select("organizations", "org_id").collect()]
+        own = self.available("item_records").where(F.col("branch_id").isin(branches))
+        return self.with_tables(item_records=own)
+
     def _open(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]

@@ -1,12 +1,12 @@
 """Reading the catalog from a relational database over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsync.sources.schemas import SCHEMAS, SchemaError
+from shelfsync.sources.schemas import SCHEMAS, SchemaError, conform
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ class Database:
         url: JDBC URL of the server and database.
         options: Further JDBC options, such as ``user`` and ``password``.
         schema: Qualifier of the table names, if they need one.
-        layout: Names in the database. Columns that a layout leaves out are read as null.
+        layout: Names in the database. Jobs that need a column that it leaves out are refused.
         connections: Number of parallel reads of each large table.
     """
 
@@ -87,23 +87,16 @@ class Database:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         table = self._table(name)
         reader = self._reader(spark, self._qualified(table))
+        found = {column.lower() for column in reader.load().columns}
+        if missing := [column for column in table.columns.values() if column.lower() not in found]:
+            raise SchemaError(f"Table {table.name} lacks {', '.join(missing)}")
         if name in _LARGE_TABLES:
             reader = reader.options(**self._ranges(spark, table))
-        stored = {column: F.col(stored_name) for column, stored_name in table.columns.items()}
-        return reader.load().select(
-            [
-                stored.get(column.name, F.lit(None)).cast(column.dataType).alias(column.name)
-                for column in SCHEMAS[name]
-            ]
-        )
+        renamed = [F.col(stored).alias(column) for column, stored in table.columns.items()]
+        return conform(name, reader.load().select(renamed))
 
-    def check(self, spark: SparkSession, name: str) -> None:
-        table = self._table(name)
-        rows = self._reader(spark, self._qualified(table)).load()
-        found = {column.lower() for column in rows.columns}
-        missing = [column for column in table.columns.values() if column.lower() not in found]
-        if missing:
-            raise SchemaError(f"Table {table.name} lacks {', '.join(missing)}")
+    def promised(self, name: str) -> Sequence[str]:
+        return list(self._table(name).columns)
 
     def _table(self, name: str) -> SourceTable:
         if name not in self.layout:

@@ -18,11 +18,11 @@ from shelfsync.tasks.files import Folder, copy_to_alias, measure
 _PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9._-]*"
 
 
-def read_feed_lines(files: DataFrame, folder: SharedPath) -> DataFrame:
+def read_feed_lines(files: DataFrame, folder: SharedPath, headers: bool = False) -> DataFrame:
     """Join each row that has a ``file_name`` to that file's data lines, as ``line_no``, ``line``.
 
     Large files are read in splits. A line's number is its place in its split plus the sizes of
-    the splits before it, so no task handles a whole file.
+    the splits before it, so no task handles a whole file. With ``headers``, line 0 is there too.
     """
     named, text = _open_files(files, folder)
     lines = text.select(
@@ -42,7 +42,7 @@ def read_feed_lines(files: DataFrame, folder: SharedPath) -> DataFrame:
         lines.withColumn("place", place)
         .join(offsets.join(named, "alias"), ["alias", "split"])
         .select(*files.columns, (F.col("offset") + F.col("place") - 1).alias("line_no"), "line")
-        .where(F.col("line_no") > 0)
+        .where(F.col("line_no") >= (0 if headers else 1))
     )
 
 

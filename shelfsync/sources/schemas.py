@@ -1,5 +1,7 @@
 """Declared schemas of the input tables. Times are wall-clock times, without a zone."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -89,16 +91,13 @@ class SchemaError(ValueError):
     """A source table does not have the declared columns."""
 
 
-def check_schema(name: str, rows: DataFrame) -> None:
-    """Raise unless the rows have every declared column with its type, or another integer type."""
-    found = {field.name.lower(): field.dataType for field in rows.schema}
+def check_types(name: str, found: Mapping[str, DataType]) -> None:
+    """Raise if a declared column was found with another type, unless both are integer types."""
     problems = []
     for field in SCHEMAS[name]:
-        actual, declared = found.get(field.name), field.dataType
+        declared, actual = field.dataType, found.get(field.name, field.dataType)
         both_integers = isinstance(actual, IntegralType) and isinstance(declared, IntegralType)
-        if actual is None:
-            problems.append(f"{field.name} is missing")
-        elif actual != declared and not both_integers:
+        if actual != declared and not both_integers:
             problems.append(
                 f"{field.name} is {actual.simpleString()}, not {declared.simpleString()}"
             )
@@ -106,6 +105,13 @@ def check_schema(name: str, rows: DataFrame) -> None:
         raise SchemaError(f"Table {name}: {'; '.join(problems)}")
 
 
+def require_columns(name: str, found: Iterable[str], needed: Iterable[str] = ()) -> None:
+    """Raise unless the needed columns, by default all declared ones, were found."""
+    present = {column.lower() for column in found}
+    if missing := [column for column in needed or SCHEMAS[name].names if column not in present]:
+        raise SchemaError(f"Table {name}: {'; '.join(f'{each} is missing' for each in missing)}")
+
+
 def conform(name: str, rows: DataFrame) -> DataFrame:
-    """Exactly the declared columns of a table, in their order and with their types."""
-    return rows.select([F.col(field.name).cast(field.dataType) for field in SCHEMAS[name]])
+    """Some of a table's declared columns, with exactly their declared types."""
+    return rows.select([F.col(each).cast(SCHEMAS[name][each].dataType) for each in rows.columns])

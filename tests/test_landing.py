@@ -5,11 +5,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from shelfsync.plans.archive import holdings_reconciliation
 from shelfsync.plans.feeds import add_feed, delete_feed
-from shelfsync.plans.landing import QUARANTINE, catalog_landing, latest_snapshot
+from shelfsync.plans.history import loss_episodes
+from shelfsync.plans.landing import catalog_landing, latest_snapshot, quarantine
 from shelfsync.sources.catalog import open_catalog
 from shelfsync.sources.database import CIRCULATION_LAYOUT, Database, SourceTable
-from shelfsync.sources.schemas import CATALOG_TABLES, SchemaError
+from shelfsync.sources.schemas import CATALOG_TABLES, SCHEMAS, SchemaError
+from shelfsync.storage.paths import SharedPath
+from shelfsync.streaming.history_landing import stream_history_landing
+from shelfsync.streaming.job import read_inbox
 from tests.support import (
     NEW,
     OLD,
@@ -64,22 +69,52 @@ def test_only_a_complete_landing_replaces_the_snapshot(spark, tmp_path):
         catalog_landing(spark, source, output_dir=tmp_path / "landed")
 
     snapshot = latest_snapshot(spark, tmp_path / "landed")
-    open_catalog(spark, snapshot).check(*CATALOG_TABLES)
+    for name in CATALOG_TABLES:
+        assert open_catalog(spark, snapshot)[name].schema == SCHEMAS[name]
     assert tuples(open_catalog(spark, snapshot)["item_records"], "bib_id") == [(2,)]
-    rejected = spark.read.parquet(f"{snapshot}/{QUARANTINE}/item_records.parquet")
+    rejected = quarantine(spark, snapshot, "item_records")
     assert tuples(rejected, "bib_id", "reject_reason") == [
         (None, "null_bib_id"),
         (3, "null_branch_id"),
     ]
 
 
+def test_landing_moves_no_table_after_writing_it(spark, awkward, monkeypatch):
+    monkeypatch.delattr(SharedPath, "rename")
+    assert_matches_spec(catalog_landing(spark, awkward), "catalog_landing", awkward)
+
+
+def test_a_missing_column_stops_any_job_that_needs_it_before_it_writes(spark, tmp_path):
+    source = write_catalog(tmp_path / "catalog", control_numbers=[(1, "(OCoLC)1")])
+    lacking = arrow_table("item_records", [item(1)]).drop_columns("is_ill")
+    pq.write_table(lacking, Path(source) / "item_records.parquet")
+    with pytest.raises(SchemaError, match="is_ill is missing"):
+        add_feed(spark, source)
+    with pytest.raises(SchemaError, match="is_ill is missing"):
+        holdings_reconciliation(spark, source, output_dir=tmp_path / "corrections")
+    assert not (tmp_path / "corrections").exists()
+
+
+def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
+    lacking = arrow_table("item_history", [event(1, 1, 7, OLD)]).drop_columns("history_id")
+    pq.write_table(lacking, tmp_path / "a 100% [odd] name.parquet")
+    with pytest.raises(SchemaError, match="history_id is missing"):
+        read_inbox(spark, tmp_path, "item_history")
+
+
+def test_a_column_may_be_stored_as_a_partition(spark, awkward, tmp_path):
+    archive = open_catalog(spark, awkward)["feed_archive"]
+    archive.write.parquet(str(tmp_path / "feed_archive.parquet"), partitionBy="run_date")
+    assert tuples(open_catalog(spark, tmp_path)["feed_archive"]) == tuples(archive)
+
+
 def test_other_integer_widths_are_accepted_but_other_types_are_not(spark, awkward):
     catalog = open_catalog(spark, awkward)
     items = catalog["item_records"]
 
     def check(column, data_type):
         changed = items.withColumn(column, items[column].cast(data_type))
-        catalog.with_tables(item_records=changed).check("item_records")
+        return catalog.with_tables(item_records=changed)["item_records"]
 
     check("item_status", "smallint")
     with pytest.raises(SchemaError, match="record_status_at is timestamp, not timestamp_ntz"):
@@ -117,10 +152,20 @@ def test_a_database_is_landed_in_parallel_ranges_without_losing_null_keys(spark,
     assert ("control_numbers", 4, 3, 1) in landed and ("item_statuses", 0, 0, 0) in landed
 
 
+def test_history_jobs_refuse_the_circulation_layout_and_its_snapshots(spark, database, tmp_path):
+    catalog_landing(spark, database, output_dir=tmp_path)
+    snapshot = latest_snapshot(spark, tmp_path)
+    assert tuples(add_feed(spark, snapshot)) == tuples(add_feed(spark, database))
+    for source in (database, snapshot):
+        for job in (loss_episodes, stream_history_landing):
+            with pytest.raises(SchemaError, match="history_id is missing"):
+                job(spark, source)
+
+
 def test_a_column_that_the_database_lacks_is_named(spark, database):
     layout = {"bibs": SourceTable("BibliographicRecords", {"bib_id": "Absent"})}
     with pytest.raises(SchemaError, match="lacks Absent"):
-        Database(database.url, schema="library", layout=layout).check(spark, "bibs")
+        Database(database.url, schema="library", layout=layout).read(spark, "bibs")
 
 
 def test_a_database_does_not_show_its_credentials():
