@@ -16,7 +16,7 @@ from shelfsync.storage.tables import KeyedTable
 ITEM_COLUMNS = SCHEMAS["item_records"].names
 
 _VERSION = ["last_changed_at", "last_change_id"]
-_ITEM_SCHEMA = (
+CHANGED_ITEM_SCHEMA = (
     "item_id bigint, bib_id bigint, branch_id bigint, item_status bigint, record_status bigint,"
     " is_ill boolean, first_available_at timestamp_ntz, record_status_at timestamp_ntz,"
     " last_changed_at timestamp_ntz, last_change_id bigint, is_purged boolean"
@@ -56,7 +56,7 @@ class StoredItems:
     """
 
     def __init__(self, folder: SharedPath):
-        self._table = KeyedTable(folder, _ITEM_SCHEMA, ["item_id"])
+        self._table = KeyedTable(folder, CHANGED_ITEM_SCHEMA, ["item_id"])
 
     def seed(self, items: DataFrame) -> None:
         """Copy the items, unless a copy is already stored."""

@@ -1,58 +1,49 @@
 """Landing the status history continuously, each event exactly once."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.sources.schemas import SCHEMAS
-from shelfsync.storage.paths import Location
+from shelfsync.storage.partitions import EventLog
+from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch
-from shelfsync.storage.tables import in_even_ranges, no_rows
+from shelfsync.storage.tables import read_partitions
 from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob
 
-_STORED = StructType([*SCHEMAS["item_history"], StructField("change_date", DateType())])
+_QUARANTINED = StructType([*SCHEMAS["item_history"], StructField("change_date", DateType())])
 
 
 class HistoryLanding(StreamJob):
-    """Appends events to a table with one partition per day, or to a quarantine.
-
-    The tables themselves are the memory of what has landed, so no state grows with the history.
-    A batch is compared only with the stored rows of its own days and range of ids. That absorbs
-    redeliveries and repeated batches alike.
-    """
+    """Appends each event once to a table with one partition per day, or to a quarantine."""
 
     table = "item_history"
 
+    def __init__(self, folder: SharedPath):
+        super().__init__(folder)
+        self._landed = EventLog(folder / "landed", SCHEMAS[self.table].toDDL())
+
     def plan(self, events: DataFrame) -> DataFrame:
         return events.withColumn("change_date", F.col("changed_at").cast("date"))
 
     def write(self, batch: DataFrame) -> None:
-        extent = [F.min("history_id"), F.max("history_id"), F.collect_set("change_date")]
-        lowest, highest, days = batch.select(extent).first()
-        in_range = F.col("history_id").between(lowest, highest)
         is_usable = F.col("item_id").isNotNull() & F.col("changed_at").isNotNull()
-
-        def unseen(events: DataFrame, stored: DataFrame) -> DataFrame:
-            once = events.dropDuplicates(["history_id"])
-            return once.join(stored.where(in_range), "history_id", "left_anti")
-
-        fresh = unseen(batch.where(is_usable), self._landed_days(days))
-        in_even_ranges(fresh, "change_date", "history_id").write.parquet(
-            str(self.folder / "landed"), mode="append", partitionBy="change_date"
-        )
-        damaged = unseen(batch.where(~is_usable), self.quarantine())
-        damaged.write.parquet(str(self.folder / "quarantine"), mode="append")
+        self._landed.add(batch.where(is_usable))
+        damaged = batch.where(~is_usable)
+        lowest, highest = damaged.select(F.min("history_id"), F.max("history_id")).first()
+        if lowest is not None:
+            seen = self.quarantine().where(F.col("history_id").between(lowest, highest))
+            fresh = damaged.dropDuplicates(["history_id"]).join(seen, "history_id", "left_anti")
+            fresh.write.parquet(str(self.folder / "quarantine"), mode="append")
 
     def landed(self) -> DataFrame:
         """The landed events; a filter on ``change_date`` reads only those days."""
-        return self._read("landed")
+        return self._landed.read()
 
     def quarantine(self) -> DataFrame:
         """The events that lack an item or a time."""
-        return self._read("quarantine")
+        return read_partitions(self.folder / "quarantine", _QUARANTINED)
 
     def result(self) -> DataFrame:
         set_aside = self.quarantine().select("change_date")
@@ -67,21 +58,6 @@ class HistoryLanding(StreamJob):
             )
         )
 
-    def _read(self, name: str) -> DataFrame:
-        table = self.folder / name
-        if not table.exists():
-            return no_rows(self.spark, _STORED)
-        return self.spark.read.schema(_STORED).parquet(str(table))
-
-    def _landed_days(self, days: list[date]) -> DataFrame:
-        """Some partitions, without listing the files of the others."""
-        table = self.folder / "landed"
-        partitions = {f"change_date={day}" for day in days}.intersection(table.names())
-        paths = [f"{table}/{name}" for name in partitions]
-        if not paths:
-            return no_rows(self.spark, _STORED)
-        return self.spark.read.schema(_STORED).option("basePath", str(table)).parquet(*paths)
-
 
 def stream_history_landing(
     spark: SparkSession,

@@ -1,32 +1,33 @@
 """The titles that each library has started or stopped holding since the nightly run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsync.functions.statuses import is_held
-from shelfsync.operators.changes import latest_changes
-from shelfsync.operators.items import tenant_items, with_tenant
-from shelfsync.operators.titles import TITLE, held_copy_counts
+from shelfsync.operators.changes import CHANGED_ITEM_SCHEMA, latest_changes
+from shelfsync.operators.items import tenant_items
+from shelfsync.operators.titles import TITLE
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.receiver import ADD, DELETE
 from shelfsync.sources.catalog import Catalog, Source, open_catalog
+from shelfsync.storage.partitions import BucketedTable
 from shelfsync.storage.paths import Location, SharedPath
-from shelfsync.storage.scratch import folder_or_scratch, materialize, materialized
+from shelfsync.storage.scratch import folder_or_scratch, materialized
 from shelfsync.storage.tables import KeyedTable
 from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob
 
-_CHANGED = "item_id bigint, tenant_id bigint, bib_id bigint, is_held boolean"
-_FLIPS = (
-    "tenant_id bigint, bib_id bigint, operation string, copies_before bigint, copies_after bigint"
-)
+_COPY = ["item_id", *TITLE]
+_COPIES = "item_id bigint, tenant_id bigint, bib_id bigint"
+_TITLES = "tenant_id bigint, bib_id bigint, copies_before bigint"
 
 
 class HoldingFlips(StreamJob):
     """Compares the nightly catalog with what the item changes since have made of it.
 
-    The stream's state is the latest change of each changed item. Every such item takes one copy
-    from the title it had and gives one to the title it has, so the other items are never counted
-    again. The job belongs to one night's catalog; start a new folder with the next.
+    Every changed item takes one copy from the title it had at night and gives one to the title it
+    has now. When the job is made, it stores what it needs of the nightly catalog in buckets. From
+    then on, a batch reads only the buckets of its items and of their titles, and writes only their
+    rows. The changes belong to one night's catalog; start a new folder with the next.
     """
 
     table = "item_changes"
@@ -35,52 +36,72 @@ class HoldingFlips(StreamJob):
         super().__init__(folder)
         self._catalog = catalog
         self._policy = policy
-        self._nightly = materialize(held_copy_counts(catalog, policy), "nightly-titles")
-        self._changed = KeyedTable(folder / "changed_items", _CHANGED, ["item_id"])
-        self._flips = KeyedTable(folder / "flips", _FLIPS, TITLE)
+        self._copies = BucketedTable(folder / "nightly_copies", _COPIES, ["item_id"], "item_id")
+        self._titles = BucketedTable(folder / "nightly_titles", _TITLES, TITLE, "bib_id")
+        self._bibs = BucketedTable(folder / "bibs", "bib_id bigint", ["bib_id"], "bib_id")
+        self._changes = BucketedTable(
+            folder / "changes", CHANGED_ITEM_SCHEMA, ["item_id", "last_change_id"], "item_id"
+        )
+        self._moves = BucketedTable(folder / "moves", f"{_COPIES}, copies bigint", _COPY, "bib_id")
+        self._counts = KeyedTable(folder / "counts", f"{_TITLES}, copies_after bigint", TITLE)
+
+        self._copies.replace(self._held(catalog["item_records"]))
+        nightly = self._copies.read().groupBy(TITLE).agg(F.count("*").alias("copies_before"))
+        self._titles.replace(nightly)
+        self._bibs.replace(catalog.select("bibs", "bib_id"))
+        if self._changes.exists():
+            self._moves.replace(self._moves_of(self._changes.read(), self._copies.read()))
+            tables = (self._moves, self._titles, self._bibs)
+            self._counts.replace(_count_copies(*(table.read() for table in tables)))
 
     def plan(self, events: DataFrame) -> DataFrame:
-        return latest_changes(events)
+        return events.drop("loaded_at")
 
     def write(self, batch: DataFrame) -> None:
-        held = is_held(self._policy) & ~F.col("is_purged") & F.col("tenant_id").isNotNull()
-        self._changed.upsert(with_tenant(batch, self._catalog, "left").withColumn("is_held", held))
-        with materialized(self._net_moves(), "net-moves") as moves:
-            self._flips.replace(self._flips_of(moves))
+        self._changes.upsert(latest_changes(batch))
+        items = batch.select("item_id")
+        moves = self._moves_of(self._changes.matching(items), self._copies.matching(items))
+        with materialized(moves, "moves") as stored:
+            self._moves.upsert(stored)
+            titles = stored.select(TITLE)
+            bibs = self._bibs.matching(titles.select("bib_id"))
+            self._counts.upsert(
+                _count_copies(self._moves.matching(titles), self._titles.matching(titles), bibs)
+            )
 
     def result(self) -> DataFrame:
-        return self._flips.read()
-
-    def _net_moves(self) -> DataFrame:
-        """The titles whose number of held copies has changed, and by how many ``copies``."""
-        changed = self._changed.read()
-        nightly_copies = tenant_items(self._catalog).where(is_held(self._policy))
-        taken = nightly_copies.join(changed, "item_id", "left_semi")
-        return (
-            taken.select(*TITLE, F.lit(-1).alias("copies"))
-            .union(changed.where("is_held").select(*TITLE, F.lit(1)))
-            .groupBy(TITLE)
-            .agg(F.sum("copies").alias("copies"))
-            .where(F.col("copies") != 0)
-        )
+        before, after = F.col("copies_before"), F.col("copies_after")
+        operation = F.when(before == 0, ADD).otherwise(DELETE).alias("operation")
+        flips = self._counts.read().where((before == 0) != (after == 0))
+        return flips.select(*TITLE, operation, before, after)
 
-    def _flips_of(self, moves: DataFrame) -> DataFrame:
-        """Large tables are narrowed to the moves first, without a shuffle while those are few."""
-        nightly = self._nightly.join(moves, TITLE, "left_semi")
-        bibs = self._catalog["bibs"].join(moves, "bib_id", "left_semi")
-        before = F.coalesce("copy_count", F.lit(0))
-        after = before + F.col("copies")
-        return (
-            moves.join(nightly, TITLE, "left")
-            .where((before == 0) | (after == 0))
-            .join(bibs, "bib_id", "left_semi")
-            .select(
-                *TITLE,
-                F.when(before == 0, ADD).otherwise(DELETE).alias("operation"),
-                before.alias("copies_before"),
-                after.alias("copies_after"),
-            )
-        )
+    def _held(self, items: DataFrame) -> DataFrame:
+        return tenant_items(self._catalog, items).where(is_held(self._policy))
+
+    def _moves_of(self, changes: DataFrame, nightly: DataFrame) -> DataFrame:
+        """The ``copies``, from -1 to 1, that each changed item adds to any title it has had.
+
+        A title that an item has only passed through gets 0, which replaces what it was once given.
+        An item has at most one stored change per batch, so even the busiest has a small window.
+        """
+        version = F.struct("last_changed_at", "last_change_id")
+        is_latest = version == F.max(version).over(Window.partitionBy("item_id"))
+        ranked = changes.withColumn("copies", is_latest.cast("int"))
+        given = self._held(ranked.where("not is_purged")).select(*_COPY, "copies")
+        taken = nightly.join(changes, "item_id", "left_semi").select(*_COPY, F.lit(-1))
+        return given.union(taken).groupBy(_COPY).agg(F.sum("copies").alias("copies"))
+
+
+def _count_copies(moves: DataFrame, nightly: DataFrame, bibs: DataFrame) -> DataFrame:
+    """The copies that the moves' existing titles had at night and have now."""
+    before = F.zeroifnull("copies_before")
+    return (
+        moves.groupBy(TITLE)
+        .agg(F.sum("copies").alias("copies"))
+        .join(nightly, TITLE, "left")
+        .join(bibs, "bib_id")
+        .withColumns({"copies_before": before, "copies_after": before + F.col("copies")})
+    )
 
 
 def stream_holding_flips(

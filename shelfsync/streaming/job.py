@@ -1,9 +1,6 @@
 """What all streaming jobs share: starting, resuming and backfilling."""
 
-import math
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 from datetime import timedelta
 from typing import ClassVar
 
@@ -12,114 +9,97 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfsync.functions.times import time_slot
-from shelfsync.session import shuffle_partitions_at_most
 from shelfsync.sources.catalog import Catalog
-from shelfsync.sources.schemas import SCHEMAS, conform
+from shelfsync.sources.parquet import stored_columns
+from shelfsync.sources.schemas import SCHEMAS, conform, require_columns
 from shelfsync.storage.paths import Location, SharedPath
+from shelfsync.storage.scratch import temporary_folder
 
 DEFAULT_BATCHES = 3
 
 
 class StreamJob(ABC):
-    """A streaming job whose checkpoint, tables and inbox lie in one folder.
+    """A streaming job whose checkpoint and tables lie in one folder.
 
-    A job that is made on the same folder again goes on where the last one stopped. Spark may then
-    hand over the last batch a second time, so ``write`` must be safe to repeat.
+    A job remembers events in partitioned tables and keeps no state in the stream. An event that
+    comes again, in any batch and after any time, changes nothing. So a job that is made on the same
+    folder goes on where the last one stopped, and backfills and live runs can take turns.
     """
 
     table: ClassVar[str]
 
     def __init__(self, folder: SharedPath):
         self.folder = folder
-        self.inbox = folder / "inbox"
         self.spark = folder.spark
 
     @abstractmethod
     def plan(self, events: DataFrame) -> DataFrame:
-        """The streaming transformation. Its new and updated rows go to ``write``."""
+        """The streaming transformation that picks the events and columns for ``write``."""
 
     @abstractmethod
     def write(self, batch: DataFrame) -> None:
-        """Bring the job's tables up to date with one batch."""
+        """Bring the job's tables up to date with one stored batch. Must be safe to repeat."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's answer over all events so far."""
 
-    def start(self, events: DataFrame, **trigger) -> StreamingQuery:
+    def start(
+        self, events: DataFrame, checkpoint: Location | None = None, **trigger
+    ) -> StreamingQuery:
         """Start on a stream. Without trigger arguments it works off what is there and stops."""
         return (
             self.plan(events)
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: self.write(batch))
-            .option("checkpointLocation", str(self.folder / "checkpoint"))
+            .writeStream.foreachBatch(lambda batch, _: self._store_and_write(batch))
+            .option("checkpointLocation", str(checkpoint or self.folder / "checkpoint"))
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
 
     def backfill(self, catalog: Catalog, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Stream the catalog's table in several batches, and return the result.
+        """Stream all present rows of the catalog's table in several batches; return the result.
 
-        A stream never merges small partitions, and each costs a state store and files in every
-        batch. So it gets no more of them than there are cores or files of the table.
+        The rows reach an inbox of this backfill's own in periods of ``loaded_at``, one after the
+        other. So it makes no difference how the table is stored, or which files were seen before.
         """
-        files = len(catalog[self.table].inputFiles())
-        partitions = max(files, self.spark.sparkContext.defaultParallelism)
-        for stream in self._streams(catalog, files, batches):
-            with shuffle_partitions_at_most(self.spark, partitions):
-                query = self.start(stream)
-            query.awaitTermination()
+        periods = _with_arrival_period(conform(self.table, catalog[self.table]), batches)
+        with temporary_folder(self.spark, "backfill") as scratch:
+            staged, inbox = scratch / "staged", scratch / "inbox"
+            periods.write.parquet(str(staged), partitionBy="period")
+            inbox.make_folder()
+            for period in range(batches):
+                if (arrivals := staged / f"period={period}").exists():
+                    arrivals.rename(inbox / str(period))
+                    stream = read_inbox(self.spark, inbox, self.table)
+                    self.start(stream, scratch / "checkpoint").awaitTermination()
         return self.result()
 
-    def _streams(self, catalog: Catalog, files: int, batches: int) -> Iterator[DataFrame]:
-        """The stream to work off, each time that there is more in it.
-
-        A table of many files is streamed where it lies, and a later backfill takes only its new
-        files. Any other table reaches the inbox in periods of ``loaded_at``, one after the other.
-        """
-        location = catalog.location_of(self.table)
-        if location and files >= max(batches, 2):
-            yield read_inbox(self.spark, location, self.table, math.ceil(files / batches))
-            return
-        staged = self.folder / f"staging/{uuid.uuid4().hex}"
-        periods = _with_arrival_period(conform(self.table, catalog[self.table]), batches)
-        periods.write.parquet(str(staged), partitionBy="period")
-        self.inbox.make_folder()
-        for period in range(batches):
-            arrivals = staged / f"period={period}"
-            if arrivals.exists():
-                arrivals.rename(self.inbox / uuid.uuid4().hex)
-                yield read_inbox(self.spark, self.inbox, self.table)
+    def _store_and_write(self, batch: DataFrame) -> None:
+        """Read the source once, however often the job looks at the batch."""
+        with temporary_folder(self.spark, "batch") as stored:
+            batch.write.parquet(str(stored))
+            self.write(self.spark.read.schema(batch.schema).parquet(str(stored)))
 
 
 def read_inbox(
     spark: SparkSession, inbox: Location, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The stream of a table's rows from the Parquet files, of any age, below a folder."""
+    """The stream of a table's rows from the Parquet files, of any age, below a folder.
+
+    A file is read once, so every delivery needs a new name. For a table whose files are rewritten,
+    use a backfill. Raises ``SchemaError`` if the files that are there lack a column.
+    """
+    present = spark.read.schema(SCHEMAS[table]).parquet(str(inbox), recursiveFileLookup=True)
+    require_columns(table, stored_columns(table, present))
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(inbox), recursiveFileLookup=True)
 
 
-def each_event_once(events: DataFrame, redelivery_limit: timedelta | None) -> DataFrame:
-    """Drop history events that the stream has delivered before.
-
-    Ids are remembered for good, unless redeliveries are known to come within a limit. That limit
-    runs on the time of delivery, not of the event, so it bounds the state but drops nothing late.
-    """
-    if redelivery_limit is None:
-        return events.dropDuplicates(["history_id"])
-    return (
-        events.withColumn("delivered_at", F.current_timestamp())
-        .withWatermark("delivered_at", f"{int(redelivery_limit.total_seconds())} seconds")
-        .dropDuplicatesWithinWatermark(["history_id"])
-        .drop("delivered_at")
-    )
-
-
 def _with_arrival_period(events: DataFrame, periods: int) -> DataFrame:
     minute = time_slot(F.col("loaded_at"), timedelta(minutes=1))
     first, last = events.select(F.min(minute), F.max(minute)).fillna(0).first()
     period = F.floor((minute - first) * periods / (last - first + 1))
-    return events.withColumn("period", F.coalesce(period, F.lit(0)))
+    # A live source may gain rows between the two reads. They go to the first or the last period.
+    return events.withColumn("period", F.least(F.greatest(period, F.lit(0)), F.lit(periods - 1)))

@@ -1,7 +1,5 @@
 """Running counts of losses and recoveries over the periods that the nightly runs look at."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,64 +8,64 @@ from shelfsync.operators.items import with_tenant
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.schedule import LOOKBACK_DAYS
 from shelfsync.sources.catalog import Catalog, Source, open_catalog
+from shelfsync.storage.partitions import EventLog
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch
 from shelfsync.storage.tables import KeyedTable
-from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob, each_event_once
+from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob
 
-_PERIOD = ["tenant_id", "period_start"]
-_COUNTS = "tenant_id bigint, period_start date, losses bigint, recoveries bigint"
+_EVENTS = (
+    "history_id bigint, branch_id bigint, changed_at timestamp_ntz, is_loss boolean,"
+    " is_recovery boolean"
+)
+_DAY = ["branch_id", "change_date"]
+_DAYS = "branch_id bigint, change_date date, losses bigint, recoveries bigint"
 
 
 class LookbackCounts(StreamJob):
-    """Counts events at the library where they happened. A new period starts every midnight."""
+    """Counts events at the library where they happened. A new period starts every midnight.
+
+    The running counts are kept per branch and day, and a batch recounts only the days it touches.
+    """
 
     table = "item_history"
 
-    def __init__(
-        self,
-        folder: SharedPath,
-        catalog: Catalog,
-        policy: Policy = DEFAULT_POLICY,
-        redelivery_limit: timedelta | None = None,
-    ):
+    def __init__(self, folder: SharedPath, catalog: Catalog, policy: Policy = DEFAULT_POLICY):
         super().__init__(folder)
         self._catalog = catalog
         self._policy = policy
-        self._redelivery_limit = redelivery_limit
-        self._counts = KeyedTable(folder / "counts", _COUNTS, _PERIOD)
+        self._events = EventLog(folder / "events", _EVENTS)
+        self._days = KeyedTable(folder / "days", _DAYS, _DAY)
 
     def plan(self, events: DataFrame) -> DataFrame:
         lost, circulating = self._policy.recoverable, self._policy.circulating
         is_loss = status_in("new_item_status", lost)
         is_recovery = status_in("old_item_status", lost) & status_in("new_item_status", circulating)
-        relevant = (
-            with_tenant(events, self._catalog)
-            .where(F.col("changed_at").isNotNull() & (is_loss | is_recovery))
-            .select(
-                "history_id",
-                "tenant_id",
-                F.col("changed_at").cast("date").alias("day"),
-                is_loss.alias("is_loss"),
-                is_recovery.alias("is_recovery"),
-            )
-        )
-        starts = F.array([F.date_sub("day", back) for back in range(LOOKBACK_DAYS)])
-        return (
-            each_event_once(relevant, self._redelivery_limit)
-            .withColumn("period_start", F.explode(starts))
-            .groupBy(_PERIOD)
+        flags = [is_loss.alias("is_loss"), is_recovery.alias("is_recovery")]
+        relevant = events.where(is_loss | is_recovery)
+        return relevant.select("history_id", "branch_id", "changed_at", *flags).dropna()
+
+    def write(self, batch: DataFrame) -> None:
+        days = self._events.add(batch)
+        touched = batch.select("branch_id", F.col("changed_at").cast("date").alias("change_date"))
+        self._days.upsert(
+            self._events.read(days)
+            .groupBy(_DAY)
             .agg(
                 F.count_if("is_loss").alias("losses"),
                 F.count_if("is_recovery").alias("recoveries"),
             )
+            .join(touched.distinct(), _DAY)
         )
 
-    def write(self, batch: DataFrame) -> None:
-        self._counts.upsert(batch)
-
     def result(self) -> DataFrame:
-        return self._counts.read()
+        starts = F.array([F.date_sub("change_date", back) for back in range(LOOKBACK_DAYS)])
+        return (
+            with_tenant(self._days.read(), self._catalog)
+            .withColumn("period_start", F.explode(starts))
+            .groupBy("tenant_id", "period_start")
+            .agg(F.sum("losses").alias("losses"), F.sum("recoveries").alias("recoveries"))
+        )
 
 
 def stream_lookback_counts(

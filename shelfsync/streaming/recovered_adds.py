@@ -1,74 +1,89 @@
 """Adding a title again as soon as the return of a lost copy arrives."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.functions.statuses import is_usable
+from shelfsync.functions.times import calendar_day
 from shelfsync.operators.items import left_status, tenant_items
+from shelfsync.operators.ledger import HOLDING
 from shelfsync.operators.numbers import add_numbers, feed_number
 from shelfsync.operators.skew import join_hot_apart
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.schedule import DEFAULT_SINCE
 from shelfsync.sources.catalog import Catalog, Source, open_catalog
+from shelfsync.storage.partitions import BucketedTable, EventLog
 from shelfsync.storage.paths import Location, SharedPath
-from shelfsync.storage.scratch import folder_or_scratch, materialize
+from shelfsync.storage.scratch import folder_or_scratch, materialized
 from shelfsync.storage.tables import KeyedTable
-from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob, each_event_once
+from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob
 
-_RETURNS = "item_id bigint, first_at timestamp_ntz, events bigint"
+_EVENTS = "history_id bigint, item_id bigint, changed_at timestamp_ntz"
+_SENDERS = "item_id bigint, tenant_id bigint, number bigint"
+_RETURN = ["item_id", "change_date"]
+_RETURNS = f"{_SENDERS}, change_date date, first_at timestamp_ntz, events bigint"
 _PENDING = "tenant_id bigint, number bigint, first_recovered_at timestamp_ntz, recoveries bigint"
 
 
 class RecoveredAdds(StreamJob):
     """Keeps a table of the numbers that are due for an add because a copy came back.
 
-    The catalog is reduced to the number that each usable copy sends once, when the job is made.
-    The returns are stored before they meet it. Spark then knows their size and, while they are
-    few, joins them without shuffling the catalog.
+    When the job is made, the catalog is reduced to the number that each usable copy sends, and the
+    returns so far are matched with that. From then on, a batch reads only the days, copies and
+    numbers that it touches, and writes only their rows.
     """
 
     table = "item_history"
 
     def __init__(
-        self,
-        folder: SharedPath,
-        catalog: Catalog,
-        since: date,
-        policy: Policy = DEFAULT_POLICY,
-        redelivery_limit: timedelta | None = None,
+        self, folder: SharedPath, catalog: Catalog, since: date, policy: Policy = DEFAULT_POLICY
     ):
         super().__init__(folder)
+        self._since = since
+        self._policy = policy
+        self._events = EventLog(folder / "events", _EVENTS)
+        self._senders = BucketedTable(folder / "senders", _SENDERS, ["item_id"], "item_id")
+        self._returns = BucketedTable(folder / "daily_returns", _RETURNS, _RETURN, "number")
+        self._pending = KeyedTable(folder / "pending_adds", _PENDING, HOLDING)
+
         usable = tenant_items(catalog).where(is_usable(policy))
-        senders = join_hot_apart(usable, add_numbers(catalog, policy), "bib_id")
-        self._senders = materialize(senders.select("item_id", "tenant_id", "number"), "senders")
-        self._is_return = left_status(policy.recoverable, since)
-        self._redelivery_limit = redelivery_limit
-        self._returns = KeyedTable(folder / "returns", _RETURNS, ["item_id"])
-        self._pending = KeyedTable(folder / "pending_adds", _PENDING, ["tenant_id", "number"])
+        self._senders.replace(join_hot_apart(usable, add_numbers(catalog, policy), "bib_id"))
+        if self._events.exists():
+            self._returns.replace(self._daily(self._events.read(), self._senders.read()))
+            self._pending.replace(_per_number(self._returns.read()))
 
     def plan(self, events: DataFrame) -> DataFrame:
-        returns = events.where(self._is_return).select("history_id", "item_id", "changed_at")
-        return (
-            each_event_once(returns.dropna(), self._redelivery_limit)
-            .groupBy("item_id")
-            .agg(F.min("changed_at").alias("first_at"), F.count("*").alias("events"))
-        )
+        returns = events.where(left_status(self._policy.recoverable, self._since))
+        return returns.select("history_id", "item_id", "changed_at").dropna()
 
     def write(self, batch: DataFrame) -> None:
-        self._returns.upsert(batch)
-        self._pending.replace(
-            self._senders.join(self._returns.read(), "item_id")
-            .groupBy("tenant_id", "number")
-            .agg(F.min("first_at").alias("first_recovered_at"), F.sum("events").alias("recoveries"))
-        )
+        events = self._events.read(self._events.add(batch))
+        senders = self._senders.matching(batch.select("item_id"))
+        with materialized(self._daily(events, senders), "returns") as returns:
+            self._returns.upsert(returns)
+            self._pending.upsert(_per_number(self._returns.matching(returns.select(HOLDING))))
 
     def result(self) -> DataFrame:
         return self._pending.read().select(
             "tenant_id", feed_number(), "first_recovered_at", "recoveries"
         )
 
+    def _daily(self, events: DataFrame, senders: DataFrame) -> DataFrame:
+        return (
+            events.where(F.col("change_date") >= calendar_day(self._since))
+            .groupBy(_RETURN)
+            .agg(F.min("changed_at").alias("first_at"), F.count("*").alias("events"))
+            .join(senders, "item_id")
+        )
+
+
+def _per_number(returns: DataFrame) -> DataFrame:
+    return returns.groupBy(HOLDING).agg(
+        F.min("first_at").alias("first_recovered_at"), F.sum("events").alias("recoveries")
+    )
+
 
 def stream_recovered_adds(
     spark: SparkSession,

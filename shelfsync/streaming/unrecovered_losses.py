@@ -1,6 +1,6 @@
 """Lost or missing copies that did not come back within a grace period."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from shelfsync.schedule import DEFAULT_RUN_DATE, run_start
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch
-from shelfsync.storage.tables import KeyedTable
+from shelfsync.storage.tables import KeyedTable, read_partitions, write_partitions
 from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob
 
 GRACE_PERIOD = timedelta(days=30)
@@ -21,7 +21,7 @@ GRACE_PERIOD = timedelta(days=30)
 _SIGHTING = ["item_id", "slot"]
 _LOSSES = (
     "history_id bigint, item_id bigint, lost_status bigint, lost_at timestamp_ntz,"
-    " due_at timestamp_ntz, is_answered boolean"
+    " due_at timestamp_ntz, is_answered boolean, slot bigint"
 )
 
 
@@ -31,7 +31,8 @@ class UnrecoveredLosses(StreamJob):
     Time is cut into slots as long as the grace period, and only a copy's first and last sighting
     per slot are kept. A grace period covers the end of one slot and the start of the next, so
     these two decide exactly, and a busy copy's losses never meet all its events. Losses and
-    sightings may arrive in any order; an answered loss stays answered.
+    sightings may arrive in any order; an answered loss stays answered. Both are stored in one
+    partition per slot, and a batch reads only those next to its own.
     """
 
     table = "item_history"
@@ -45,7 +46,7 @@ class UnrecoveredLosses(StreamJob):
         super().__init__(folder)
         self._grace = grace
         self._policy = policy
-        self._losses = KeyedTable(folder / "losses", _LOSSES, ["history_id"])
+        self._losses = KeyedTable(folder / "losses", _LOSSES, ["history_id"], partition="slot")
 
     def plan(self, events: DataFrame) -> DataFrame:
         complete = events.select("history_id", "item_id", "changed_at", "new_item_status").dropna()
@@ -55,9 +56,8 @@ class UnrecoveredLosses(StreamJob):
         # A batch concerns the sightings of its own slots and the next, and the losses of its own
         # slots and the one before.
         (slots,) = batch.select(F.collect_set("slot")).first()
-        slot, loss_slot = F.col("slot"), time_slot(F.col("lost_at"), self._grace)
-        sightings = self._record_sightings(batch).where(slot.isin(slots) | (slot - 1).isin(slots))
-        old_losses = self.result().where(loss_slot.isin(slots) | (loss_slot + 1).isin(slots))
+        sightings = self._record_sightings(batch, [*slots, *(slot + 1 for slot in slots)])
+        old_losses = _unanswered(self._losses.read([*slots, *(slot - 1 for slot in slots)]))
         new_losses = batch.where(status_in("new_item_status", (LOST, MISSING))).select(
             "history_id",
             "item_id",
@@ -69,19 +69,19 @@ class UnrecoveredLosses(StreamJob):
         losses = new_losses.unionByName(old_losses.withColumn("is_stored", F.lit(True)))
         # Only new losses that are open and stored ones that are now answered need writing.
         is_news = F.col("is_stored") == F.col("is_answered")
-        self._losses.upsert(self._with_answers(losses, sightings).where(is_news))
+        news = self._with_answers(losses, sightings).where(is_news)
+        self._losses.upsert(news.withColumn("slot", time_slot(F.col("lost_at"), self._grace)))
 
     def result(self) -> DataFrame:
         """All unanswered losses, also those whose ``due_at`` is still to come."""
-        return self._losses.read().where("not is_answered").drop("is_answered")
+        return _unanswered(self._losses.read())
 
-    def _record_sightings(self, batch: DataFrame) -> DataFrame:
-        """Store a batch's sightings, and return all that are stored."""
-        table = str(self.folder / "sightings")
+    def _record_sightings(self, batch: DataFrame, slots: list[int]) -> DataFrame:
+        """Store a batch's sightings, and return all that are stored for some slots."""
         seen = batch.where(status_in("new_item_status", self._policy.circulating))
         sightings = _first_and_last(seen, "changed_at", "changed_at")
-        sightings.write.parquet(table, mode="append", partitionBy="slot")
-        return self.spark.read.schema(sightings.schema).parquet(table)
+        write_partitions(sightings, self.folder / "sightings", "slot")
+        return read_partitions(self.folder / "sightings", sightings.schema, "slot", slots)
 
     def _with_answers(self, losses: DataFrame, sightings: DataFrame) -> DataFrame:
         """Each loss once, with ``is_stored`` and ``is_answered``."""
@@ -99,6 +99,10 @@ class UnrecoveredLosses(StreamJob):
         )
 
 
+def _unanswered(losses: DataFrame) -> DataFrame:
+    return losses.where("not is_answered").drop("is_answered", "slot")
+
+
 def _first_and_last(rows: DataFrame, earliest: str, latest: str) -> DataFrame:
     return rows.groupBy(_SIGHTING).agg(F.min(earliest).alias("first"), F.max(latest).alias("last"))
 
@@ -107,13 +111,17 @@ def stream_unrecovered_losses(
     spark: SparkSession,
     source: Source,
     *,
-    instant: datetime = run_start(DEFAULT_RUN_DATE),
+    run_date: date = DEFAULT_RUN_DATE,
+    instant: datetime | None = None,
     grace: timedelta = GRACE_PERIOD,
     policy: Policy = DEFAULT_POLICY,
     batches: int = DEFAULT_BATCHES,
     state_dir: Location | None = None,
 ) -> DataFrame:
-    """Follow the history as a stream, and return the losses that were overdue at an instant."""
+    """Follow the history as a stream, and return the losses that were overdue at an instant.
+
+    By default that is the start of the run.
+    """
     job = UnrecoveredLosses(folder_or_scratch(spark, state_dir, "losses"), grace, policy)
     unanswered = job.backfill(open_catalog(spark, source), batches)
-    return unanswered.where(F.col("due_at") <= wall_clock(instant))
+    return unanswered.where(F.col("due_at") <= wall_clock(instant or run_start(run_date)))

@@ -8,61 +8,58 @@ from pyspark.sql import functions as F
 from shelfsync.functions.times import interval, time_slot
 from shelfsync.policy import WITHDRAWN
 from shelfsync.sources.catalog import Source, open_catalog
+from shelfsync.storage.partitions import EventLog
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch
 from shelfsync.storage.tables import KeyedTable
-from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob, each_event_once
+from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob
 
 SESSION_GAP = timedelta(minutes=60)
 
+_WITHDRAWALS = "history_id bigint, branch_id bigint, changed_at timestamp_ntz"
+_SLOT = ["branch_id", "change_date", "slot"]
 _SLOTS = (
-    "branch_id bigint, slot bigint, started_at timestamp_ntz, ended_at timestamp_ntz,"
-    " withdrawals bigint"
+    "branch_id bigint, change_date date, slot bigint, started_at timestamp_ntz,"
+    " ended_at timestamp_ntz, withdrawals bigint"
 )
 
 
 class WeedingSessions(StreamJob):
     """Groups each branch's withdrawals into sessions that end at a pause longer than the gap.
 
-    The stream keeps one summary per branch and slot of time as long as the gap. No pause within a
-    slot can end a session, so sessions are runs of slots. A late event updates one slot and may
+    The job keeps one summary per branch, day and slot of time as long as the gap. No pause within
+    a slot can end a session, so sessions are runs of slots. A late event updates one slot and may
     thereby unite two sessions, and a busy branch has no more rows than the calendar has slots.
     """
 
     table = "item_history"
 
-    def __init__(
-        self,
-        folder: SharedPath,
-        gap: timedelta = SESSION_GAP,
-        redelivery_limit: timedelta | None = None,
-    ):
+    def __init__(self, folder: SharedPath, gap: timedelta = SESSION_GAP):
         super().__init__(folder)
         self._gap = gap
-        self._redelivery_limit = redelivery_limit
-        self._slots = KeyedTable(folder / "slots", _SLOTS, ["branch_id", "slot"])
+        self._withdrawals = EventLog(folder / "withdrawals", _WITHDRAWALS)
+        self._slots = KeyedTable(folder / f"slots-{gap.total_seconds():.0f}s", _SLOTS, _SLOT)
 
     def plan(self, events: DataFrame) -> DataFrame:
-        withdrawals = (
-            events.where(F.col("new_item_status") == WITHDRAWN)
-            .select("history_id", "branch_id", "changed_at")
-            .dropna()
-        )
-        return (
-            each_event_once(withdrawals, self._redelivery_limit)
-            .groupBy("branch_id", time_slot(F.col("changed_at"), self._gap).alias("slot"))
+        withdrawals = events.where(F.col("new_item_status") == WITHDRAWN)
+        return withdrawals.select("history_id", "branch_id", "changed_at").dropna()
+
+    def write(self, batch: DataFrame) -> None:
+        days = self._withdrawals.add(batch)
+        slot = time_slot(F.col("changed_at"), self._gap).alias("slot")
+        self._slots.upsert(
+            self._withdrawals.read(days)
+            .groupBy("branch_id", "change_date", slot)
             .agg(
                 F.min("changed_at").alias("started_at"),
                 F.max("changed_at").alias("ended_at"),
                 F.count("*").alias("withdrawals"),
             )
+            .join(batch.select("branch_id", slot).distinct(), ["branch_id", "slot"])
         )
 
-    def write(self, batch: DataFrame) -> None:
-        self._slots.upsert(batch)
-
     def result(self) -> DataFrame:
-        in_order = Window.partitionBy("branch_id").orderBy("slot")
+        in_order = Window.partitionBy("branch_id").orderBy("started_at")
         pause = F.col("started_at") - F.lag("ended_at").over(in_order)
         return (
             self._slots.read()

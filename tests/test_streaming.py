@@ -1,6 +1,6 @@
 """Streaming jobs under late arrival, redelivery and crashes."""
 
-import os
+import json
 import random
 from datetime import date, datetime, timedelta
 
@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from shelfsync.schedule import DEFAULT_SINCE
 from shelfsync.session import SHUFFLE_PARTITIONS
 from shelfsync.sources.catalog import open_catalog
+from shelfsync.storage import partitions, tables
 from shelfsync.storage.paths import SharedPath
+from shelfsync.streaming import unrecovered_losses
 from shelfsync.streaming.history_landing import HistoryLanding
 from shelfsync.streaming.holding_flips import HoldingFlips
 from shelfsync.streaming.job import read_inbox
@@ -20,6 +22,7 @@ from shelfsync.streaming.recovered_adds import RecoveredAdds
 from shelfsync.streaming.unrecovered_losses import UnrecoveredLosses
 from shelfsync.streaming.weeding_sessions import WeedingSessions, stream_weeding_sessions
 from tests.support import (
+    NEW,
     arrow_table,
     assert_matches_spec,
     duck,
@@ -33,7 +36,7 @@ from tests.support import (
 
 JOBS = {
     "stream_history_landing": lambda folder, _: HistoryLanding(folder),
-    "stream_recovered_adds": lambda folder, tables: RecoveredAdds(folder, tables, DEFAULT_SINCE),
+    "stream_recovered_adds": lambda folder, source: RecoveredAdds(folder, source, DEFAULT_SINCE),
     "stream_holding_flips": HoldingFlips,
     "stream_lookback_counts": LookbackCounts,
     "stream_weeding_sessions": lambda folder, _: WeedingSessions(folder),
@@ -91,9 +94,8 @@ def test_any_order_of_arrival_and_a_crash_after_a_write_change_nothing(
     assert_matches_spec(result, name, awkward)
 
 
-@pytest.mark.parametrize("redelivery_limit", [None, timedelta(days=1)])
-def test_a_late_withdrawal_unites_two_sessions(inbox, folder, redelivery_limit):
-    job = WeedingSessions(folder, redelivery_limit=redelivery_limit)
+def test_a_late_withdrawal_unites_two_sessions(inbox, folder):
+    job = WeedingSessions(folder)
     first, middle, last = (event(1, 1, 11, NOON + timedelta(hours=hour)) for hour in range(3))
     inbox.deliver(job, [first, last])
     assert tuples(job.result(), "withdrawals") == [(1,), (1,)]
@@ -114,14 +116,9 @@ def test_a_flip_that_is_undone_leaves_the_table(spark, inbox, folder, tmp_path):
     copy = item(1)
     source = write_catalog(tmp_path / "catalog", bibs=[(1,)], item_records=[copy])
     job = HoldingFlips(folder, open_catalog(spark, source))
-
-    def change(number, **changes):
-        at = NOON + timedelta(hours=number)
-        return copy | {"change_id": number, "change_type": "update", "changed_at": at} | changes
-
-    inbox.deliver(job, [change(2, branch_id=1001)])
+    inbox.deliver(job, [change_of(copy, 2, branch_id=1001)])
     assert tuples(job.result()) == [(101, 1, "DELETE", 1, 0), (102, 1, "ADD", 0, 1)]
-    inbox.deliver(job, [change(3), change(1, change_type="purge")])
+    inbox.deliver(job, [change_of(copy, 3), change_of(copy, 1, change_type="purge")])
     assert tuples(job.result()) == []
 
 
@@ -136,27 +133,98 @@ def test_one_landed_day_can_be_read_alone(spark, empty, inbox, folder):
     assert tuples(job.quarantine()) == [(*damaged.values(), date(2025, 1, 15))]
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_only_once(spark, awkward, tmp_path):
-    rows, table = duck(awkward, "FROM item_history"), tmp_path / "item_history.parquet"
-    state = tmp_path / "state"
+@pytest.mark.parametrize("files", [1, 2, 3, 10])
+@pytest.mark.parametrize("is_rewritten", [False, True])
+def test_a_second_backfill_finds_all_events_however_they_are_stored(
+    spark, folder, tmp_path, files, is_rewritten
+):
+    events = [event(1, 1, 11, NOON + timedelta(hours=2 * no)) for no in range(20)]
+    table = tmp_path / "item_history.parquet"
     table.mkdir()
-    for parts in (range(4), [4]):
-        for part in parts:
-            pq.write_table(arrow_table("item_history", rows[part::5]), table / f"{part}.parquet")
-        os.utime(table / f"{part}.parquet", (0, 0))
-        with session_settings(spark, {SHUFFLE_PARTITIONS: "5000"}):
-            sessions = stream_weeding_sessions(spark, tmp_path, batches=2, state_dir=state)
-            assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"
-    assert_matches_spec(sessions, "stream_weeding_sessions", awkward)
-    assert len(list(state.glob("checkpoint/commits/[0-9]"))) == 3
-    assert len(list(state.glob("checkpoint/state/0/[0-9]*"))) <= max(os.cpu_count(), 4)
-    assert not (state / "inbox").exists()
-
-
-def test_a_backfilled_job_goes_on_with_a_live_stream(spark, inbox, folder, tmp_path):
+
+    def export_and_backfill(rows, prefix):
+        for part in range(files):
+            own = arrow_table("item_history", rows[part::files])
+            pq.write_table(own, table / f"{prefix}{part}.parquet")
+        return stream_weeding_sessions(spark, tmp_path, batches=1, state_dir=folder)
+
+    export_and_backfill(events[:10], "a")
+    sessions = export_and_backfill(*(events, "a") if is_rewritten else (events[10:], "b"))
+    assert tuples(sessions) == [(1000, *2 * [row["changed_at"]], 1) for row in events]
+
+
+def test_a_live_stream_follows_a_backfill_and_counts_a_copy_that_is_months_late_once(
+    spark, inbox, folder, tmp_path
+):
     stored, live = event(1, 1, 11, NOON), event(2, 1, 11, NOON + timedelta(minutes=5))
+    much_later = event(3, 1, 11, NOON + timedelta(days=200))
     source = write_catalog(tmp_path / "catalog", item_history=[stored])
-    stream_weeding_sessions(spark, source, state_dir=folder)
-    job = WeedingSessions(folder)
-    inbox.deliver(job, [stored, live])
-    assert tuples(job.result()) == [(1000, NOON, live["changed_at"], 2)]
+    with session_settings(spark, {SHUFFLE_PARTITIONS: "2000"}):
+        stream_weeding_sessions(spark, source, state_dir=folder)
+        job = WeedingSessions(folder)
+        inbox.deliver(job, [much_later])
+        inbox.deliver(job, [stored, live])
+    assert tuples(job.result(), "ended_at", "withdrawals") == [
+        (live["changed_at"], 2),
+        (much_later["changed_at"], 1),
+    ]
+    checkpoint = tmp_path / "state" / "checkpoint"
+    settings = json.loads((checkpoint / "offsets" / "1").read_text().splitlines()[1])["conf"]
+    assert settings[SHUFFLE_PARTITIONS] == "2000"
+    assert not (checkpoint / "state").exists()
+
+
+def change_of(copy: dict, number: int, **changes) -> dict:
+    at = NOON + timedelta(hours=number)
+    return copy | {"change_id": number, "change_type": "update", "changed_at": at} | changes
+
+
+@pytest.fixture
+def opened_files(monkeypatch):
+    """The files of all tables that a job opens."""
+    opened, read = set(), tables.read_partitions
+
+    def read_and_record(*arguments):
+        rows = read(*arguments)
+        opened.update(rows.inputFiles())
+        return rows
+
+    for module in (tables, partitions, unrecovered_losses):
+        monkeypatch.setattr(module, "read_partitions", read_and_record)
+    return opened
+
+
+@pytest.mark.parametrize(
+    ("name", "arrival", "partitions_per_table"),
+    [
+        ("stream_holding_flips", lambda no: change_of(item(no, item_id=no), no, item_status=7), 1),
+        ("stream_recovered_adds", lambda no: event(no, 7, 1, NEW + timedelta(no % 9)), 1),
+        ("stream_unrecovered_losses", lambda no: event(no, 1, 7, NEW + timedelta(no % 9 * 30)), 2),
+    ],
+)
+def test_a_batch_of_one_event_reads_only_its_partitions_and_writes_only_its_rows(
+    spark, inbox, folder, tmp_path, opened_files, name, arrival, partitions_per_table
+):
+    source = write_catalog(
+        tmp_path / "catalog",
+        bibs=[(no,) for no in range(201)],
+        control_numbers=[(no, f"(OCoLC){no}") for no in range(201)],
+        item_records=[item(no, item_id=no) for no in range(201)],
+    )
+    job, state = JOBS[name](folder, open_catalog(spark, source)), tmp_path / "state"
+    inbox.deliver(job, [arrival(no) for no in range(200)])
+    before = set(state.rglob("*.parquet"))
+    opened_files.clear()
+    # Emptied on purpose: the job fails if it goes back to the catalog's large tables.
+    for table in ("bibs", "control_numbers", "item_records"):
+        (tmp_path / "catalog" / f"{table}.parquet").write_bytes(b"")
+
+    inbox.deliver(job, [arrival(200)])
+
+    assert opened_files
+    for table in state.iterdir():
+        read = {file.split("/")[-2] for file in opened_files if f"/state/{table.name}/" in file}
+        written = set(table.rglob("*.parquet")) - before
+        assert len(read) <= partitions_per_table and all("=" in each for each in read)
+        assert sum(pq.read_metadata(file).num_rows for file in written) <= 1
+    assert job.result().count() == 201
