@@ -6,11 +6,12 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.concurrency import concurrently
-from shelfsync.operators.feeds import FEED, FEED_TABLES, both_feeds, feed_lines
+from shelfsync.operators.feeds import FEED, both_feeds, feed_lines
 from shelfsync.operators.skew import broadcast_if_small
 from shelfsync.operators.sync_jobs import (
     JOB,
@@ -22,7 +23,7 @@ from shelfsync.operators.sync_jobs import (
     sync_jobs,
     with_failures,
 )
-from shelfsync.operators.user_query import UserQuery
+from shelfsync.operators.user_query import UserQuery, no_lines
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.receiver import DEFAULT_FORMAT, FEED_HEADER, OPERATIONS, FileFormat
 from shelfsync.schedule import reference_date
@@ -83,7 +84,7 @@ class SyncResult:
         headers: The header line of each operation's files.
         lines: The exported ``line`` rows per ``tenant_id`` and ``operation``.
         manifest: Whether and where each file ships.
-        report: The outcome of every job.
+        report: The outcome of every job, with the ``error`` of each that failed.
         deliveries: The outcome of every delivery, if the run had a destination.
     """
 
@@ -156,11 +157,11 @@ def run_sync(
 ) -> SyncResult:
     """Write the feed files of all configured libraries, deliver them and record the outcome.
 
-    A missing or malformed settings or query file, or a missing column, raises before any file is
-    written. A bad entry, a value on which a query fails, or a file that cannot be written or
-    delivered is recorded and stops nothing else. A run can be repeated at any point: it replaces
-    the files of the same names and touches no others. Its tables go to a new version below
-    ``_runs`` in the output folder.
+    Missing or malformed settings, a missing query file, or a missing column that the built-in rules
+    need raise before any file is written. A bad entry, a faulty query, a value on which a query
+    fails, or a file that cannot be written or delivered is recorded and stops only its own jobs.
+    A run can be repeated at any point: it replaces the files of the same names and touches no
+    others. Its tables go to a new version below ``_runs`` in the output folder.
     """
     run = prepare_run(spark, source, output_dir, options)
     return run.finish(run.write_files(planned(run.jobs)))
@@ -172,11 +173,6 @@ def prepare_run(
     """Read the settings and any query files, list the jobs and compute their lines."""
     catalog = open_catalog(spark, source)
     since = reference_date(options.run_date, options.since)
-    queries = {
-        operation: UserQuery(catalog, path, since)
-        for operation, path in options.query_files.items()
-        if operation in options.operations
-    }
     entries = select_tenant(load_settings(catalog, options.settings), options.tenant_key)
     is_wanted = F.col("operation").isin(*options.operations)
     jobs = materialize(sync_jobs(entries, options.run_date).where(is_wanted), "jobs")
@@ -184,28 +180,37 @@ def prepare_run(
 
     headers, lines = dict.fromkeys(options.operations, FEED_HEADER), []
     feeds = planned(jobs).select(FEED)
-    if built_in := list(headers.keys() - queries.keys()):
-        wanted = feeds.where(F.col("operation").isin(built_in))
-        lines.append(_built_in_lines(catalog, wanted, since, options.policy))
-    for operation, query in queries.items():
-        exported, failures = query.export(feeds.where(F.col("operation") == operation))
-        headers[operation] = query.header
+    for operation in sorted(headers.keys() & options.query_files.keys()):
+        is_own = F.col("operation") == operation
+        try:
+            query = UserQuery(catalog, options.query_files[operation], since)
+            exported, failures = query.export(feeds.where(is_own))
+            headers[operation], error = query.header, _error_by_tenant(failures)
+        except AnalysisException as fault:
+            reason = str(fault).strip().splitlines()[0]
+            exported, error = no_lines(spark), F.lit(f"The query is faulty: {reason}")
         lines.append(exported.withColumn("operation", F.lit(operation)))
-        jobs = with_failures(jobs, _error_of(operation, failures))
+        jobs = with_failures(jobs, F.when(is_own, error))
+    if built_in := list(headers.keys() - options.query_files.keys()):
+        wanted = feeds.where(F.col("operation").isin(built_in))
+        lines.append(_built_in_lines(catalog, wanted, since, options))
 
     folder = folder_or_scratch(spark, output_dir, "feeds")
     in_order = SortedLines(reduce(DataFrame.unionByName, lines))
     return PreparedRun(options, folder, jobs, headers, in_order)
 
 
-def _built_in_lines(catalog: Catalog, feeds: DataFrame, since: date, policy: Policy) -> DataFrame:
-    """The lines of some tenants' feeds under the built-in rules."""
-    catalog.check(*FEED_TABLES)
-    entries = both_feeds(catalog.for_tenants(feeds), since, policy)
-    return feed_lines(entries.join(broadcast_if_small(feeds), FEED, "left_semi"))
+def _built_in_lines(
+    catalog: Catalog, feeds: DataFrame, since: date, options: SyncOptions
+) -> DataFrame:
+    """The lines of some tenants' feeds under the built-in rules, which state no order."""
+    own = catalog.for_tenants(feeds)
+    entries = both_feeds(own.with_own_items() if options.tenant_key else own, since, options.policy)
+    lines = feed_lines(entries.join(broadcast_if_small(feeds), FEED, "left_semi"))
+    return lines.withColumn("position", F.lit(0).cast("bigint"))
 
 
-def _error_of(operation: str, failures: Mapping[int, str]) -> Column:
-    """The message for the jobs of an operation whose tenant has one; null for all others."""
+def _error_by_tenant(failures: Mapping[int, str]) -> Column:
+    """The message for the jobs whose tenant has one; null for all others."""
     messages = [F.when(F.col("tenant_id") == tenant, text) for tenant, text in failures.items()]
-    return F.when(F.col("operation") == operation, F.coalesce(*messages, F.lit(None)))
+    return F.coalesce(*messages, F.lit(None))

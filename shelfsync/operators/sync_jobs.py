@@ -129,4 +129,5 @@ def report_of(jobs: DataFrame) -> DataFrame:
         "record_count",
         F.count("*").over(Window.partitionBy("state")).alias("jobs_with_outcome"),
         (failures == 0).alias("run_ok"),
+        "error",
     )

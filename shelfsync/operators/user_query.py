@@ -1,17 +1,23 @@
-"""Running a user's SQL file, written for one library, for many libraries.
+"""Running a user's SQL file for many libraries.
 
-The file holds one Spark SQL query over the catalog tables. It may use the parameters
-``:tenant_id`` and ``:since``, and may return any columns.
+The file holds one Spark SQL query over the catalog tables. It may use the parameter ``:since`` and
+return any columns. If it states an order, the files keep it. It comes in one of two forms:
+
+- *For all libraries*: it returns a ``tenant_id`` column, which says whose file a row belongs in and
+  is not exported. Such a query runs once, whatever it does.
+- *For one library*: it uses the parameter ``:tenant_id``. Where Spark can turn that into joins, it
+  runs once too. Otherwise, and if it states an order, it runs once per library.
 """
 
+import json
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark import errors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.functions.text import delimited_line
@@ -20,6 +26,7 @@ from shelfsync.sources.catalog import Catalog
 from shelfsync.sources.schemas import CATALOG_TABLES
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import materialize
+from shelfsync.storage.tables import small_table
 
 logger = logging.getLogger(__name__)
 
@@ -28,23 +35,22 @@ _TOKEN = re.compile(
     r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|(?<![\w:]):\w+|;""",
     re.DOTALL,
 )
-# Spark accepts the tenant in the condition of an outer join, but then loses the unmatched rows.
-_UNSAFE_LATERAL = re.compile(r" Join (?!Inner).*outer\(")
 # What a query raises on a value that it cannot handle, unlike trouble with the cluster.
 _DATA_ERRORS = (
     errors.ArithmeticException,
     errors.ArrayIndexOutOfBoundsException,
     errors.DateTimeException,
-    errors.NumberFormatException,
+    errors.IllegalArgumentException,
     errors.SparkRuntimeException,
 )
 
 
 class UserQuery:
-    """A query file, read and checked against the catalog. A missing or faulty file raises.
+    """A query file, read and checked against the catalog.
 
-    Its results have ``tenant_id`` and then the query's columns. Since their ``names`` need not be
-    unique, the columns are called ``value_0``, ``value_1`` and so on.
+    A missing file raises ``FileNotFoundError`` and a faulty query ``AnalysisException``. Results
+    have ``tenant_id`` and then the exported columns. Since their ``names`` need not be unique, the
+    columns are called ``value_0``, ``value_1`` and so on.
     """
 
     def __init__(self, catalog: Catalog, path: Location, since: date):
@@ -52,60 +58,90 @@ class UserQuery:
         self._text = SharedPath(catalog.spark, path).read_bytes().decode("utf-8-sig")
         self._since = since
         words = set(re.findall(r"\w+", self._text.lower()))
-        self._tables = {name: catalog[name] for name in CATALOG_TABLES if name in words}
-        self.names = self._run(self._bound_to("0L")).columns
+        self._tables = {name: catalog.available(name) for name in CATALOG_TABLES if name in words}
+        self._trial = self._run(self._bound_to("0L"))
+        self._is_ordered = any(_plan_nodes(self._trial, "Sort"))
+
+        self.names = list(self._trial.columns)
+        folded = [name.lower() for name in self.names]
+        is_for_all = "tenant_id" in folded and ":tenant_id" not in _TOKEN.findall(self._text)
+        self._tenant_column = folded.index("tenant_id") if is_for_all else None
+        if is_for_all:
+            del self.names[self._tenant_column]
+        self._values = [f"value_{index}" for index in range(len(self.names))]
 
     @property
     def header(self) -> str:
         return ",".join(self.names)
 
-    def for_tenant(self, tenant_id: int) -> DataFrame:
-        """The result for one tenant."""
-        rows = self._run(self._bound_to(f"({tenant_id:d}L)"))
-        return self._renamed(rows.select(F.lit(tenant_id).cast("bigint"), "*"))
-
     def for_tenants(self, tenants: DataFrame) -> DataFrame:
-        """The results for all tenants in a ``tenant_id`` column.
-
-        Where possible the tables are scanned once, however many tenants there are. Otherwise the
-        query is planned once per tenant.
-        """
-        rows = self._joined_laterally(tenants)
-        if rows is None:
-            logger.warning("The query's use of :tenant_id needs a separate run for each library")
-            rows = self._stacked(map(self.for_tenant, _ids_in(tenants)))
-        return rows
+        """The results for all tenants in a ``tenant_id`` column."""
+        return self._results(_ids_in(tenants)).drop("position")
 
     def export(self, tenants: DataFrame) -> tuple[DataFrame, dict[int, str]]:
-        """Compute ``tenant_id`` and ``line`` rows now, and name the error of each failed tenant.
+        """Compute ``tenant_id``, ``position`` and ``line`` now, and name the tenants' errors.
 
-        If some value makes the query fail, it is run for one tenant at a time, so that a bad row
-        costs only its own library's file.
+        If some value makes the query fail, the tenants are halved until those at fault are found,
+        so that a bad row costs only its own library's file.
         """
+        return self._export(_ids_in(tenants))
+
+    def _export(self, ids: Sequence[int]) -> tuple[DataFrame, dict[int, str]]:
+        line = delimited_line(map(F.col, self._values)).alias("line")
+        lines = self._results(ids).select("tenant_id", "position", line)
         try:
-            return materialize(_as_lines(self.for_tenants(tenants)), "query-lines"), {}
-        except _DATA_ERRORS:
-            logger.warning("The query failed on some value and is now run for each library")
-        lines, failures = _as_lines(self._stacked([])), {}
-        for tenant_id in _ids_in(tenants):
-            try:
-                own = materialize(_as_lines(self.for_tenant(tenant_id)), "query-lines")
-            except _DATA_ERRORS as error:
-                failures[tenant_id] = f"The query failed with {error.getCondition()}"
-            else:
-                lines = lines.union(own)
-        return lines, failures
-
-    def _joined_laterally(self, tenants: DataFrame) -> DataFrame | None:
+            return materialize(lines, "query-lines"), {}
+        except _DATA_ERRORS as error:
+            if len(ids) <= 1:
+                message = f"The query failed with {error.getCondition()}"
+                return no_lines(self._spark), dict.fromkeys(ids, message)
+        middle = len(ids) // 2
+        (first, first_failures), (second, second_failures) = map(
+            self._export, (ids[:middle], ids[middle:])
+        )
+        return first.union(second), first_failures | second_failures
+
+    def _results(self, ids: Sequence[int]) -> DataFrame:
+        """The rows of some tenants, with a ``position`` that ascends in the query's own order."""
+        if self._tenant_column is not None:
+            at = self._tenant_column
+            rows = self._trial.toDF(*self._values[:at], "tenant_id", *self._values[at:])
+            rows = rows.withColumn("tenant_id", F.col("tenant_id").cast("bigint"))
+            return self._numbered(rows.where(F.col("tenant_id").isin(ids)))
+        if len(ids) > 1:
+            if not self._is_ordered and (rows := self._joined_laterally(ids)) is not None:
+                return self._numbered(rows)
+            logger.warning(
+                "The query runs once for each of %d libraries. To run it once for all,"
+                " return a tenant_id column instead of using :tenant_id",
+                len(ids),
+            )
+        each = [self._for_one(tenant_id) for tenant_id in ids]
+        return reduce(DataFrame.union, each or [self._for_one(0).limit(0)])
+
+    def _for_one(self, tenant_id: int) -> DataFrame:
+        rows = self._run(self._bound_to(f"({tenant_id:d}L)"))
+        own = rows.select(F.lit(tenant_id).cast("bigint"), "*")
+        return self._numbered(own.toDF("tenant_id", *self._values))
+
+    def _joined_laterally(self, ids: Sequence[int]) -> DataFrame | None:
         """All results in one plan, if Spark can turn the lateral join into ordinary ones."""
-        ids = tenants.select(F.col("tenant_id").alias("run_tenant_id")).distinct()
+        tenants = small_table(self._spark, [(each,) for each in ids], "run_tenant_id bigint")
         lateral = f"SELECT * FROM run_tenants, LATERAL {self._bound_to('run_tenant_id')}"
         try:
-            rows = self._run(lateral, run_tenants=broadcast_if_small(ids))
+            rows = self._run(lateral, run_tenants=broadcast_if_small(tenants))
         except errors.AnalysisException:
             return None
-        plan = rows._jdf.queryExecution().analyzed().toString()
-        return None if _UNSAFE_LATERAL.search(plan) else self._renamed(rows)
+        # Spark accepts the tenant in the condition of an outer join, but loses the unmatched rows.
+        for join in _plan_nodes(rows, "Join"):
+            is_inner = join["joinType"]["object"].endswith(".Inner$")
+            if not is_inner and any(_nodes(join.get("condition"), "OuterReference")):
+                return None
+        return rows.toDF("tenant_id", *self._values)
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        position = F.monotonically_increasing_id() if self._is_ordered else F.lit(0).cast("bigint")
+        return rows.select("tenant_id", *self._values, position.alias("position"))
 
     def _bound_to(self, tenant: str) -> str:
         """The query in parentheses, with typed expressions in place of its parameters."""
@@ -123,16 +159,25 @@ class UserQuery:
         escaped = query.replace("{", "{{").replace("}", "}}")
         return self._spark.sql(f"WITH {definitions} {escaped}", **tables)
 
-    def _renamed(self, rows: DataFrame) -> DataFrame:
-        return rows.toDF("tenant_id", *(f"value_{index}" for index in range(len(self.names))))
 
-    def _stacked(self, results: Iterable[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, list(results) or [self.for_tenant(0).limit(0)])
+def no_lines(spark: SparkSession) -> DataFrame:
+    """What ``UserQuery.export`` gives when there is nothing to export."""
+    return small_table(spark, [], "tenant_id bigint, position bigint, line string")
+
 
+def _ids_in(tenants: DataFrame) -> list[int]:
+    return sorted({tenant_id for (tenant_id,) in tenants.select("tenant_id").collect()})
 
-def _as_lines(rows: DataFrame) -> DataFrame:
-    return rows.select("tenant_id", delimited_line(map(F.col, rows.columns[1:])).alias("line"))
 
+def _plan_nodes(rows: DataFrame, kind: str) -> Iterator[dict]:
+    return _nodes(json.loads(rows._jdf.queryExecution().analyzed().toJSON()), kind)
 
-def _ids_in(tenants: DataFrame) -> list[int]:
-    return [tenant_id for (tenant_id,) in tenants.select("tenant_id").distinct().collect()]
+
+def _nodes(tree: object, kind: str) -> Iterator[dict]:
+    """The operators or expressions of one class anywhere in a plan that is given as JSON."""
+    if isinstance(tree, dict):
+        if str(tree.get("class")).endswith(f".{kind}"):
+            yield tree
+        tree = list(tree.values())
+    for child in tree if isinstance(tree, list) else ():
+        yield from _nodes(child, kind)

@@ -9,19 +9,27 @@ from pyspark.sql import functions as F
 from shelfsync.nightly import SyncOptions, prepare_run, run_sync
 from shelfsync.operators.feeds import FEED, both_feeds
 from shelfsync.operators.skew import broadcast_if_small
-from shelfsync.operators.sync_jobs import manifest_of, planned, sync_jobs, with_record_counts
+from shelfsync.operators.sync_jobs import JOB, manifest_of, planned, sync_jobs, with_record_counts
 from shelfsync.policy import DEFAULT_POLICY, Policy
-from shelfsync.receiver import ADD
+from shelfsync.receiver import ADD, DELETE
 from shelfsync.schedule import DEFAULT_RUN_DATE, reference_date
 from shelfsync.sinks.delivery import Destination
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.sources.feed_files import fingerprint_files, list_feed_files, read_feed_lines
-from shelfsync.sources.settings import Settings, check_settings_file, load_settings, parse_settings
+from shelfsync.sources.settings import (
+    Settings,
+    SettingsError,
+    check_settings_file,
+    load_settings,
+    parse_settings,
+)
 from shelfsync.storage.paths import Location
 from shelfsync.storage.scratch import folder_or_scratch
 from shelfsync.storage.tables import publish_table
 
-EXAMPLE_QUERY = f"file:{Path(__file__).resolve().parent / 'exports' / 'changed_items.sql'}"
+_EXAMPLES = f"file:{Path(__file__).resolve().parent / 'exports'}"
+EXAMPLE_QUERY = f"{_EXAMPLES}/changed_items.sql"
+EXAMPLE_TENANT = "203"
 BEFORE_ANY_COPY = date(1970, 1, 1)
 
 
@@ -47,7 +55,7 @@ def initial_library_sync(
     spark: SparkSession,
     source: Source,
     *,
-    tenant_key: str = "203",
+    tenant_key: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     since: date = BEFORE_ANY_COPY,
     settings: Settings = None,
@@ -56,14 +64,17 @@ def initial_library_sync(
     """Bring one library on board: sync it alone, reaching back over its whole collection.
 
     The early date widens the period over the present state; it replays no history. The other
-    libraries' files in the output folder stay as they are.
+    libraries' files in the output folder stay as they are. A run into an output folder must name
+    its library; only a trial run in scratch space falls back on an example.
     """
+    if not tenant_key and output_dir is not None:
+        raise SettingsError("Name the library to bring on board by its tenant key")
     return consortium_sync(
         spark,
         source,
         run_date=run_date,
         since=since,
-        tenant_key=tenant_key,
+        tenant_key=tenant_key or EXAMPLE_TENANT,
         settings=settings,
         output_dir=output_dir,
     )
@@ -121,6 +132,34 @@ def custom_query_export(
     return headers.union(records)
 
 
+def replacement_query_sync(
+    spark: SparkSession,
+    source: Source,
+    *,
+    add_query: Location = f"{_EXAMPLES}/faulty.sql",
+    delete_query: Location = f"{_EXAMPLES}/lost_items.sql",
+    run_date: date = DEFAULT_RUN_DATE,
+    settings: Settings = None,
+    output_dir: Location | None = None,
+) -> DataFrame:
+    """Run the sync on a user's two queries, and return each job's outcome and its file's lines.
+
+    The header has the ``line_no`` 0. A job that failed has only that row, without a line. The
+    example queries rehearse a night on which the adds are broken and the deletes must still ship.
+    """
+    catalog, queries = open_catalog(spark, source), {ADD: add_query, DELETE: delete_query}
+    options = SyncOptions(run_date, settings=settings, query_files=queries)
+    result = run_sync(spark, catalog, output_dir, options)
+    outcomes = result.report.select(*JOB, "outcome")
+    lines = read_feed_lines(result.files.select(*JOB, "file_name"), result.folder, headers=True)
+    exported = lines.join(broadcast_if_small(outcomes), JOB)
+    attempted = planned(sync_jobs(load_settings(catalog, settings), run_date))
+    failed = outcomes.where(F.col("outcome") == "failed").join(attempted, JOB, "left_semi")
+    return exported.select(*JOB, "outcome", "line_no", "line").union(
+        failed.select(*JOB, "outcome", F.lit(0), F.lit(None))
+    )
+
+
 def feed_delivery(
     spark: SparkSession,
     source: Source,
@@ -146,7 +185,8 @@ def run_report(
     output_dir: Location | None = None,
 ) -> DataFrame:
     """Run the nightly sync, and return the outcome for each settings entry and operation."""
-    return run_sync(spark, source, output_dir, SyncOptions(run_date, settings=settings)).report
+    result = run_sync(spark, source, output_dir, SyncOptions(run_date, settings=settings))
+    return result.report.drop("error")
 
 
 def delivery_manifest(

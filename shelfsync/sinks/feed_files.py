@@ -17,7 +17,7 @@ _FEED = ["operation", "tenant_id"]
 
 
 class SortedLines:
-    """``operation``, ``tenant_id`` and ``line`` rows, stored in the order of the files.
+    """The lines of each ``operation`` and ``tenant_id``, stored by ``position`` and then ``line``.
 
     They are sorted in parts of equal size, so a library with a third of all lines gets a third of
     the tasks. All that is left per file is to stream its parts into it, one after the other.
@@ -25,7 +25,7 @@ class SortedLines:
 
     def __init__(self, lines: DataFrame):
         self._parts = scratch_folder(lines.sparkSession, "feed-lines")
-        self.rows = write_new(in_even_ranges(lines, *_FEED, "line"), self._parts)
+        self.rows = write_new(in_even_ranges(lines, *_FEED, "position", "line"), self._parts)
 
     def write_files(
         self,

@@ -9,7 +9,7 @@ import posixpath
 import re
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import suppress
 
 import pyarrow as pa
@@ -81,7 +81,10 @@ def assemble(
         yield preambles[job["operation"]]
         for lines in _own_lines(Folder(parts_uri), job):
             counts.append(len(lines))
-            yield line_end.join([*lines, ""]).encode()
+            if len(lines):
+                together = pa.ListArray.from_arrays([0, len(lines)], lines)
+                yield pc.binary_join(together, line_end)[0].as_buffer()
+                yield line_end.encode()
 
     try:
         Folder(output_uri).write(job["file_name"], content())
@@ -90,13 +93,13 @@ def assemble(
     return {"record_count": sum(counts)}
 
 
-def _own_lines(parts: Folder, job: dict) -> Iterator[Sequence[str]]:
+def _own_lines(parts: Folder, job: dict) -> Iterator[pa.Array]:
     """A job's lines in batches. A part that cannot be read fails the task, which Spark retries."""
     try:
         for name in sorted(job["parts"] or [], key=lambda name: (int(name.split("-")[1]), name)):
             for batch in parts.read_parquet(name):
                 is_own = [pc.equal(batch[key], job[key]) for key in ("operation", "tenant_id")]
-                yield batch["line"].filter(pc.and_(*is_own)).to_numpy(zero_copy_only=False)
+                yield batch["line"].filter(pc.and_(*is_own))
     except OSError as error:
         raise RuntimeError("This executor cannot read the sorted feed lines") from error
 

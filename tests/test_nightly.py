@@ -172,6 +172,39 @@ def test_a_library_whose_query_fails_gets_no_file_and_the_others_do(spark, sourc
     assert result.failures() == ["Entry 1, ADD: The query failed with CAST_INVALID_INPUT"]
 
 
+@pytest.mark.parametrize("sql", ["SELECT no_such_column FROM bibs", "SELEKT 1", ""])
+def test_a_faulty_add_query_fails_only_the_add_jobs(spark, source, output, sql):
+    query = Path(source) / "adds.sql"
+    query.write_text(sql)
+    result = run_sync(spark, source, output, SyncOptions(TODAY, query_files={"ADD": query}))
+    assert files_in(output) == {name: FILES[name] for name in (DELETES_101, DELETES_102)}
+    shipping = tuples(result.manifest, "operation", "delivery")
+    assert shipping == [(DELETE, "empty"), (DELETE, "ready")]
+    faulty = result.report.where("error LIKE 'The query is faulty: [%'")
+    assert tuples(faulty, "operation", "outcome") == 2 * [(ADD, "failed")]
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT item_id FROM {own} WHERE parent_org_id = :tenant_id ORDER BY bib_id DESC, item_id",
+        "SELECT item_id, parent_org_id AS tenant_id FROM {own} ORDER BY bib_id DESC, 1;",
+        """WITH own AS (SELECT * FROM {own} WHERE parent_org_id = :tenant_id)
+        SELECT item_id FROM own ORDER BY -bib_id, item_id LIMIT 5000""",
+    ],
+)
+def test_a_file_keeps_its_querys_order_also_by_columns_it_lacks(spark, output, tmp_path, sql):
+    copies = [item(no % 7, item_id=no, branch_id=1000 + no % 2) for no in range(3000)]
+    source = write_catalog(tmp_path / "catalog", **TABLES | {"item_records": copies})
+    query = tmp_path / "adds.sql"
+    query.write_text(sql.format(own="item_records JOIN organizations ON org_id = branch_id"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run_sync(spark, source, output, SyncOptions(TODAY, query_files={"ADD": query}))
+    for name, first in {ADDS_101: 0, ADDS_102: 1}.items():
+        in_order = sorted(range(first, 3000, 2), key=lambda no: (-(no % 7), no))
+        assert (output / name).read_text("utf-8-sig").split() == ["item_id", *map(str, in_order)]
+
+
 def test_a_run_that_stopped_partway_is_completed_by_the_next(spark, source, output):
     stopped = prepare_run(spark, source, output, SyncOptions(TODAY))
     stopped.write_files(stopped.jobs.where("entry_no = 2"))

@@ -54,7 +54,7 @@ def export(spark, awkward, tmp_path):
         query = UserQuery(open_catalog(spark, awkward), tmp_path / "query.sql", date(2025, 3, 10))
         tenants = small_table(spark, [(tenant,) for tenant in 2 * TENANTS], "tenant_id bigint")
         lines, failures = query.export(tenants)
-        return tuples(lines), failures
+        return tuples(lines, "tenant_id", "line"), failures
 
     return run
 
@@ -71,8 +71,14 @@ def test_all_libraries_at_once_equal_one_at_a_time(export, awkward, name):
     assert export(QUERIES[name]) == (sorted(expected), {})
 
 
-def test_a_bad_value_fails_only_its_own_library(export):
-    sql = "SELECT 6 DIV (1003 - org_id) FROM organizations WHERE parent_org_id = :tenant_id"
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT 6 DIV (1003 - org_id) FROM organizations WHERE parent_org_id = :tenant_id",
+        "SELECT 6 DIV (1003 - org_id), parent_org_id AS Tenant_Id FROM organizations ORDER BY 1",
+    ],
+)
+def test_a_bad_value_fails_only_its_own_library(export, sql):
     lines, failures = export(sql)
     assert lines == [(201, "3"), (201, "6")]
     assert failures == {202: "The query failed with DIVIDE_BY_ZERO"}
@@ -84,6 +90,22 @@ def test_the_example_scans_the_items_once_for_all_libraries(spark, sample):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_the_form_for_all_libraries_scans_once_what_the_other_scans_for_each(
+    spark, awkward, tmp_path
+):
+    forms = {
+        "one": """SELECT item_id FROM item_records WHERE branch_id IN
+            (SELECT org_id FROM organizations WHERE parent_org_id = :tenant_id)""",
+        "all": """SELECT item_id, parent_org_id AS tenant_id
+            FROM item_records JOIN organizations ON org_id = branch_id""",
+    }
+    for name, sql in forms.items():
+        (tmp_path / name).write_text(sql)
+    for_one, for_all = (parameterized_query(spark, awkward, query_file=tmp_path / n) for n in forms)
+    assert for_all.columns == for_one.columns and tuples(for_all) == tuples(for_one)
+    assert executed_plan(for_all).count("FileScan parquet [item_id") == 1
+
+
 def test_a_query_leaves_no_views_and_cannot_read_the_settings(spark, export):
     export(QUERIES["filter"])
     assert spark.catalog.listTables() == []
