@@ -21,6 +21,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def name_of(name: Column) -> Column:
+    """A name's sorted whole words, which stay the same if it is inverted; or null."""
+    return F.nullif(F.array_join(F.array_sort(words_of(name)), " "), F.lit(""))
+
+
 def initials_of(name: Column) -> Column:
     """A name's sorted initials, which stay the same if it is inverted or abbreviated; or null."""
     initials = F.array_sort(F.transform(words_of(name), lambda word: word.substr(1, 1)))

@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions.times import calendar_day
 from shelfsync.operators.titles import new_titles_per_day
+from shelfsync.schedule import DEFAULT_RUN_DATE, months_before
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.storage.scratch import materialize
 
 HALF_LIFE_DAYS = 56
-# A day counts for at most this many times the library's usual busy day, so that a bulk load does
-# not pass for a trend.
-BULK_LOAD_FACTOR = 3
 # A library's own weekday pattern gets as much weight as the consortium's at this many titles.
 PROFILE_PRIOR_TITLES = 300
 
 
-def weekday_rates(daily: DataFrame, first_day: date) -> DataFrame:
+def weekday_rates(daily: DataFrame, first_day: date, bulk_load_factor: float) -> DataFrame:
     """The expected new titles per ``tenant_id`` and ``weekday``, from the days before a date.
 
     A library's level is an exponentially weighted mean in which days without titles count as zero.
@@ -32,7 +30,7 @@ def weekday_rates(daily: DataFrame, first_day: date) -> DataFrame:
     busy_day = F.percentile("titles", 0.9).over(same_year)
     weighted = (
         daily.where(age >= 0)
-        .withColumn("titles", F.least("titles", BULK_LOAD_FACTOR * busy_day))
+        .withColumn("titles", F.least("titles", bulk_load_factor * busy_day))
         .withColumn("weight", (F.col("titles") * F.pow(F.lit(decay), age)).cast("decimal(28, 9)"))
         .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .withColumn("weight", F.col("weight") * (F.weekday("day") == F.col("weekday")).cast("byte"))
@@ -51,16 +49,27 @@ def weekday_rates(daily: DataFrame, first_day: date) -> DataFrame:
 
 
 def add_volume_forecast(
-    spark: SparkSession, source: Source, *, first_day: date = date(2024, 9, 2), days: int = 91
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    first_day: date | None = None,
+    days: int = 91,
+    bulk_load_factor: float = 3.0,
 ) -> DataFrame:
     """Each library's forecast new titles per day from a date on, beside the actual number so far.
 
-    Only earlier days are learned from, so a date in the past gives a backtest.
+    Only earlier days are learned from, so a ``first_day`` in the past gives a backtest. The default
+    is one: the first Monday of the sixth month before the run date. In learning, a day counts for
+    at most ``bulk_load_factor`` times the library's usual busy day, so that a bulk load does not
+    pass for a trend; infinity turns that off.
     """
+    month = months_before(run_date, 6)
+    first_day = first_day or month + timedelta(-month.weekday() % 7)
     daily = materialize(new_titles_per_day(open_catalog(spark, source)), "daily-titles")
     horizon = F.sequence(calendar_day(first_day), calendar_day(first_day + timedelta(days - 1)))
     return (
-        weekday_rates(daily, first_day)
+        weekday_rates(daily, first_day, bulk_load_factor)
         .withColumn("day", F.explode(horizon))
         .where(F.weekday("day") == F.col("weekday"))
         .join(daily, ["tenant_id", "day"], "left")

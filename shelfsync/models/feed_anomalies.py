@@ -15,7 +15,7 @@ from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.sources.settings import Settings, load_settings
 
 SERIES = ["tenant_id", "operation", "collection_id"]
-BASELINE_FILES = 10
+DEFAULT_BASELINE_FILES = 10
 MIN_BASELINE_FILES = 4
 DEFAULT_THRESHOLD = 4.0
 
@@ -28,13 +28,17 @@ _MAD_TO_SIGMA = 1.4826
 
 
 def unusual_feed_detection(
-    spark: SparkSession, source: Source, *, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    source: Source,
+    *,
+    threshold: float = DEFAULT_THRESHOLD,
+    baseline_files: int = DEFAULT_BASELINE_FILES,
 ) -> DataFrame:
     """Rate each sent file against those that its library, operation and collection sent before.
 
     Only earlier files count, so the verdict is the one the file would have got before it shipped.
     """
-    return rate_files(open_catalog(spark, source)["feed_archive"], threshold)
+    return rate_files(open_catalog(spark, source)["feed_archive"], threshold, baseline_files)
 
 
 def pre_shipment_review(
@@ -42,6 +46,7 @@ def pre_shipment_review(
     source: Source,
     *,
     threshold: float = DEFAULT_THRESHOLD,
+    baseline_files: int = DEFAULT_BASELINE_FILES,
     run_date: date = DEFAULT_RUN_DATE,
     settings: Settings = None,
     policy: Policy = DEFAULT_POLICY,
@@ -51,23 +56,24 @@ def pre_shipment_review(
     jobs = planned(sync_jobs(load_settings(catalog, settings), run_date))
     tonight = archive_rows(jobs, feed_lines(both_feeds(catalog, reference_date(run_date), policy)))
     earlier = catalog["feed_archive"].where(F.col("run_date") < today)
-    return rate_files(earlier.unionByName(tonight), threshold).where(F.col("run_date") == today)
+    rated = rate_files(earlier.unionByName(tonight), threshold, baseline_files)
+    return rated.where(F.col("run_date") == today)
 
 
-def rate_files(archive: DataFrame, threshold: float) -> DataFrame:
+def rate_files(archive: DataFrame, threshold: float, baseline_files: int) -> DataFrame:
     """One row per file, with a ``verdict``: ``unusual``, ``normal`` or ``learning``.
 
-    The baseline is the median and median deviation of the series' latest files, which an initial
-    load or an earlier accident hardly moves. A series is learning while it has too few of them.
-    ``anomaly_score`` is the largest deviation in standard deviations, and ``reasons`` names those
-    beyond the threshold.
+    The baseline is the median and median deviation of the series' latest ``baseline_files``, which
+    an initial load or an earlier accident hardly moves. A series is learning while it has too few
+    of them. ``anomaly_score`` is the largest deviation in standard deviations, and ``reasons``
+    names those beyond the threshold.
     """
     has_baseline = F.size("past_size") >= MIN_BASELINE_FILES
     score = F.array_max(F.map_values("deviations"))
     verdict = F.when(score > threshold, "unusual").when(has_baseline, "normal")
     reasons = F.map_keys(F.map_filter("deviations", lambda _, value: value > threshold))
     return (
-        _with_baselines(file_profiles(archive))
+        _with_baselines(file_profiles(archive), baseline_files)
         .withColumn("deviations", F.when(has_baseline, _deviations()))
         .select(
             *SENT_FILE,
@@ -104,10 +110,10 @@ def file_profiles(archive: DataFrame) -> DataFrame:
     )
 
 
-def _with_baselines(profiles: DataFrame) -> DataFrame:
+def _with_baselines(profiles: DataFrame, baseline_files: int) -> DataFrame:
     """Each file's measures, with their ``past_`` values and the ``usual_`` one among those."""
     in_order = Window.partitionBy(SERIES).orderBy("run_date")
-    earlier = in_order.rowsBetween(-BASELINE_FILES, -1)
+    earlier = in_order.rowsBetween(-baseline_files, -1)
     shares = {kind: F.col(kind) / F.col("line_count") for kind in _SHARE_TOLERANCE}
     measures = {"size": F.log("line_count"), **shares}
     return (

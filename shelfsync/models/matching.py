@@ -15,6 +15,7 @@ from shelfsync.functions.descriptions import (
     WHOLE_TITLE,
     folded,
     initials_of,
+    name_of,
     title_forms,
     words_of,
 )
@@ -26,8 +27,9 @@ from shelfsync.storage.scratch import materialize
 UNKNOWN_YEAR = 9999
 
 # The fields that are compared besides the title. A set of fields is the sum of their bits.
-FIELD_BITS = {"material": 1, "initials": 2, "pub_year": 4}
-# How many fields a key may ignore, by how closely the titles agree.
+FIELD_BITS = {"name": 1, "material": 2, "initials": 4, "pub_year": 8}
+# How many fields a key may ignore, by how closely the titles agree. The author's whole name does
+# not count here: a key can always fall back on the initials, as a weaker pattern.
 MAY_IGNORE = {WHOLE_TITLE: 0, MAIN_TITLE: 2, NEAR_TITLE: 1}
 
 # ``conflicts`` is the set of fields that differ and ``unknowns`` the set that either bib lacks.
@@ -81,6 +83,7 @@ def describe_bibs(bibs: DataFrame) -> DataFrame:
             {
                 "forms": F.when(F.size(whole) > 0, title_forms(whole, main)),
                 "material": F.nullif(F.upper(F.trim("material")), F.lit("")),
+                "name": name_of(F.col("author")),
                 "initials": initials_of(F.col("author")),
                 "pub_year": F.nullif("pub_year", F.lit(UNKNOWN_YEAR)),
             }
@@ -178,9 +181,14 @@ def _under_keys(forms: DataFrame) -> DataFrame:
 
 
 def _ignorable_sets(likeness: Column) -> Column:
-    sets = range(sum(FIELD_BITS.values()) + 1)
+    name, initials = FIELD_BITS["name"], FIELD_BITS["initials"]
+    sizes = {
+        fields: (fields & ~name).bit_count()
+        for fields in range(sum(FIELD_BITS.values()) + 1)
+        if fields & name or not fields & initials
+    }
     choices = (
-        F.when(likeness == kind, F.lit([fields for fields in sets if fields.bit_count() <= most]))
+        F.when(likeness == kind, F.lit([fields for fields, size in sizes.items() if size <= most]))
         for kind, most in MAY_IGNORE.items()
     )
     return F.coalesce(*choices)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfsync.functions.times import interval, midnight
 from shelfsync.operators.history import episodes_of_loss
 from shelfsync.policy import DEFAULT_POLICY, Policy
+from shelfsync.schedule import DEFAULT_RUN_DATE, months_before
 from shelfsync.sources.catalog import Catalog, Source, open_catalog
 from shelfsync.storage.paths import Location
 from shelfsync.storage.scratch import folder_or_scratch, materialize
@@ -80,17 +81,22 @@ def recovery_likelihood(
     spark: SparkSession,
     source: Source,
     *,
-    train_before: date = date(2024, 9, 1),
-    score_from: date = date(2024, 10, 1),
-    score_before: date = date(2025, 2, 1),
+    run_date: date = DEFAULT_RUN_DATE,
+    train_before: date | None = None,
+    score_from: date | None = None,
+    score_before: date | None = None,
     policy: Policy = DEFAULT_POLICY,
     model_dir: Location | None = None,
 ) -> DataFrame:
     """Train on earlier losses, store the model, and score later losses with the stored one.
 
     A likely return means that the copy's delete can wait. Leave a month between the two periods,
-    so that every training label was settled before the first scored loss.
+    so that every training label was settled before the first scored loss. By default, the last four
+    whole months whose outcomes are settled at the run date are scored.
     """
+    score_before = score_before or months_before(run_date - RETURN_WITHIN, 0)
+    score_from = score_from or months_before(score_before, 4)
+    train_before = train_before or score_from - RETURN_WITHIN
     lost_at = F.col("lost_at")
     is_training = lost_at < midnight(train_before)
     is_scored = (lost_at >= midnight(score_from)) & (lost_at < midnight(score_before))

@@ -163,15 +163,17 @@ def holdings_as_of(
     spark: SparkSession,
     source: Source,
     *,
-    instant: datetime = datetime(2025, 1, 1),
+    run_date: date = DEFAULT_RUN_DATE,
+    instant: datetime | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The titles that each library held at a past instant, with the number of copies.
 
     A copy's status then is the one that its next change left, or else its present one. It is taken
-    to have had its present branch and bib.
+    to have had its present branch and bib. The default instant is the start of the run's year.
     """
     catalog = open_catalog(spark, source)
+    instant = instant or datetime(run_date.year, 1, 1)
     then = wall_clock(instant)
     next_changes = (
         catalog.history_since(instant)

@@ -22,4 +22,10 @@ def run_start(run_date: date) -> datetime:
     return datetime.combine(run_date, time(RUN_HOUR))
 
 
+def months_before(day: date, months: int) -> date:
+    """The first day of the month that lies so many months before a day's own."""
+    year, month = divmod(12 * day.year + day.month - 1 - months, 12)
+    return date(year, month + 1, 1)
+
+
 DEFAULT_SINCE = reference_date(DEFAULT_RUN_DATE)

@@ -1,13 +1,14 @@
 """The command line."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from shelfsync.cli import COULD_NOT_START, PARTLY_FAILED, SUCCEEDED, build_parser, execute, main
 from shelfsync.jobs import all_jobs
 from shelfsync.storage.tables import read_table
-from tests.support import NEW, entry, item, tuples, write_catalog
+from tests.support import NEW, entry, event, item, tuples, write_catalog
 
 
 @pytest.fixture
@@ -17,6 +18,7 @@ def shelfsync(spark, tmp_path):
         bibs=[(1,), (2,)],
         control_numbers=[(1, "(OCoLC)1"), (2, "(OCoLC)2")],
         item_records=[item(1, first_available_at=NEW), item(2, item_status=13)],
+        item_history=[event(1, 1, 7, datetime(2025, 6, 1))],
         library_settings=[entry(1, "101"), entry(2, "not a number")],
     )
 
@@ -36,7 +38,8 @@ def test_the_exit_code_of_a_sync_tells_how_it_went(shelfsync, tmp_path, caplog):
     sync = f"sync --output {tmp_path}/out --run-date 2025-03-12"
     assert shelfsync(f"{sync} --settings {tmp_path}/absent.json") == COULD_NOT_START
     (tmp_path / "faulty.sql").write_text("SELECT no_such_column FROM bibs")
-    assert shelfsync(f"{sync} --add-query {tmp_path}/faulty.sql") == COULD_NOT_START
+    assert shelfsync(f"{sync} --add-query {tmp_path}/absent.sql") == COULD_NOT_START
+    assert shelfsync(f"{sync} --tenant 101 --add-query {tmp_path}/faulty.sql") == PARTLY_FAILED
     assert shelfsync(f"{sync} --tenant 101 --receiver {tmp_path}/far") == SUCCEEDED
     assert len(list((tmp_path / "far" / "in" / "101").iterdir())) == 1
     assert shelfsync(sync) == PARTLY_FAILED
@@ -50,6 +53,11 @@ def test_the_exit_code_of_a_sync_tells_how_it_went(shelfsync, tmp_path, caplog):
         ("add_feed --run-date 2025-03-14", 0),
         ("add_feed --since 2020-01-01", 2),
         ("add_feed --since 2020-01-01 --tenant-id 102", 0),
+        ("stream_unrecovered_losses --run-date 2025-06-30", 0),
+        ("stream_unrecovered_losses --run-date 2026-01-01", 1),
+        ("recovery_likelihood --run-date 2025-09-01", 1),
+        ("holdings_as_of --run-date 2026-01-01", 2),
+        ("add_volume_forecast --run-date 2024-06-01", 0),
         ("lookback_sweep --lookbacks 1 2", 6),
         ("delete_feed --policy {folder}/policy.json", 1),
     ],
@@ -58,3 +66,8 @@ def test_keyword_arguments_become_options(spark, shelfsync, tmp_path, line, rows
     (tmp_path / "policy.json").write_text(json.dumps({"terminal": [13]}))
     assert shelfsync(f"run {line.format(folder=tmp_path)} --save {tmp_path}/result") == SUCCEEDED
     assert len(tuples(read_table(spark, tmp_path / "result"))) == rows
+
+
+def test_an_initial_sync_into_a_folder_must_name_its_library(shelfsync, tmp_path):
+    assert shelfsync(f"run initial_library_sync --output-dir {tmp_path}/out") == COULD_NOT_START
+    assert not (tmp_path / "out").exists()

@@ -155,6 +155,15 @@ class TestMatching:
         matches = missing_number_match(spark, source, hold_out_every=None)
         assert tuples(matches, "bib_id", "match_bib_id") == expected
 
+    def test_two_authors_with_the_same_initials_are_told_apart(self, spark, tmp_path):
+        # The authors are made up for the test.
+        authors = ["Mark Adams", "Adams, Mark", "Anna Müller", "Müller, Anna", "MULLER, ANNA"]
+        bibs = [(no, "Collected poems", author, 2001, "book") for no, author in enumerate(authors)]
+        numbers = [(no, f"(OCoLC){1 + no // 2}") for no in range(4)]
+        source = write_catalog(tmp_path, bibs=bibs, control_numbers=numbers)
+        matches = missing_number_match(spark, source, hold_out_every=None)
+        assert tuples(matches, "bib_id", "match_bib_id") == [(4, 2)]
+
 
 class TestUnusualFeeds:
     def test_each_kind_of_accident_is_flagged_and_nothing_else(self, spark, tmp_path):
