@@ -1,14 +1,26 @@
 """The files that earlier runs sent, stored as clean tables."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions.file_names import run_date_of, undated_stem
 from shelfsync.operators.ledger import SENT_FILE, parsed_lines
 from shelfsync.sources.feed_files import list_feed_files, read_feed_lines
+from shelfsync.storage.partitions import DatedLoads
 from shelfsync.storage.paths import SharedPath
-from shelfsync.storage.scratch import write_new
-from shelfsync.storage.tables import Versions
+
+_FILE = "tenant_id bigint, run_date date, operation string, collection_id string"
+_TABLES = {
+    "numbers": f"{_FILE}, number bigint, lines bigint",
+    "quarantine": f"{_FILE}, feed_line string",
+    "files": (
+        f"{_FILE}, line_count bigint, bad_lines bigint, distinct_numbers bigint,"
+        " repeated_lines bigint"
+    ),
+}
 
 
 def archive_of_folder(folder: SharedPath, jobs: DataFrame) -> DataFrame:
@@ -33,34 +45,25 @@ def archive_of_folder(folder: SharedPath, jobs: DataFrame) -> DataFrame:
 class SentFiles:
     """Three tables that are loaded together: ``files``, ``numbers`` and ``quarantine``.
 
-    Every load is a version of its own. For each run date, readers see the newest load that has
-    the date. Loading a date again thus replaces it in all three tables at once, even where the
-    new load has no rows for one of them, and leaves the other dates alone.
+    Each has one partition per run date. Loading a date again replaces it in all three at once.
     """
 
     def __init__(self, folder: SharedPath):
-        self._spark = folder.spark
-        self._loads = Versions(folder)
+        self._loads = DatedLoads(folder, **_TABLES)
 
     def load(self, archive: DataFrame) -> DataFrame:
         """Store the archive rows of whole run dates, and return the line counts of their files."""
         lines, is_intact = parsed_lines(archive), F.col("number").isNotNull()
         numbers = lines.where(is_intact).groupBy(*SENT_FILE, "number")
-        with self._loads.writing(increment=True) as load:
-            numbers = write_new(numbers.agg(F.count("*").alias("lines")), load / "numbers")
-            damaged = write_new(lines.where(~is_intact).drop("number"), load / "quarantine")
-            return write_new(_count_lines(numbers, damaged), load / "files")
-
-    def read(self, table: str) -> DataFrame:
-        """The present rows of one of the three tables."""
-        newest = self._scan("files").groupBy("run_date").agg(F.max("load").alias("load"))
-        rows = self._scan(table)
-        present = rows.join(newest, ["run_date", "load"], "left_semi")
-        return present.select(rows.columns).drop("load")
+        (run_dates,) = archive.select(F.collect_set("run_date")).first()
+        with self._loads.loading(run_dates) as load:
+            numbers = self._loads.write(load, "numbers", numbers.agg(F.count("*").alias("lines")))
+            damaged = self._loads.write(load, "quarantine", lines.where(~is_intact))
+            return self._loads.write(load, "files", _count_lines(numbers, damaged))
 
-    def _scan(self, table: str) -> DataFrame:
-        rows = self._spark.read.parquet(*(str(load / table) for load in self._loads.current()))
-        return rows.withColumn("load", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)))
+    def read(self, table: str, run_dates: Iterable[date] | None = None) -> DataFrame:
+        """The present rows of one of the three tables, for some run dates or for all."""
+        return self._loads.read(table, run_dates)
 
 
 def _count_lines(numbers: DataFrame, damaged: DataFrame) -> DataFrame:

@@ -79,6 +79,9 @@ def test_loading_a_date_again_replaces_that_date_in_all_tables(spark, tmp_path):
     assert tuples(stored.read("numbers"), "run_date", "number") == [(MONDAY, 1), (TUESDAY, 3)]
     assert tuples(stored.read("quarantine")) == [(101, MONDAY, "ADD", "c", ' ",(OC')]
     assert tuples(stored.read("files"), "run_date", "line_count") == [(MONDAY, 3), (TUESDAY, 1)]
+    (opened,) = stored.read("numbers", [TUESDAY]).inputFiles()
+    assert "/0000000002-" in opened and f"/run_date={TUESDAY}/" in opened
+    assert len(stored.read("numbers").inputFiles()) == 2
 
 
 def test_a_folder_of_old_feed_files_can_be_loaded(spark, tmp_path):
