@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.functions.times import seconds_between
 from shelfsync.operators.items import with_tenant
 from shelfsync.operators.overlap import shared_counts
-from shelfsync.operators.skew import broadcast_if_small
+from shelfsync.operators.skew import broadcast_if_few, broadcast_if_small
 from shelfsync.operators.titles import held_titles
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.sources.catalog import Source, open_catalog
@@ -104,12 +104,9 @@ def approx_holdings_overlap(
 
 def _branch_pairs(branches: DataFrame) -> DataFrame:
     """The rows of the report, whose number depends on the organizations alone."""
-    placed = branches.withColumn("place", F.row_number().over(Window.orderBy("branch_id")))
-    earlier_places = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
-    spread = placed.repartition(branches.sparkSession.sparkContext.defaultParallelism)
-    second = spread.where(F.col("place") > 1).withColumn("place", earlier_places)
-    first = placed.toDF("a", "titles_a", "place")
-    return first.join(second.toDF("b", "titles_b", "place"), "place")
+    spread = branches.repartition(branches.sparkSession.sparkContext.defaultParallelism)
+    others = broadcast_if_few(branches.toDF("b", "titles_b"))
+    return spread.toDF("a", "titles_a").join(others, F.col("a") < F.col("b"))
 
 
 def approx_load_delay_quantiles(

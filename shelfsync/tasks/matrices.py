@@ -9,14 +9,22 @@ GROUPS_PER_PRODUCT = 8_192
 
 
 def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the ``members`` lists that have both ``a`` and ``b``, for ``a <= b``."""
+    """A task's counts of the ``members`` lists that have both ``a`` and ``b``, for ``a <= b``.
+
+    The counts are added up over the whole task, and each pair is given once.
+    """
+    members, together = np.empty(0, np.int64), np.zeros((0, 0), np.int64)
     for batch in batches:
         for start in range(0, len(batch), GROUPS_PER_PRODUCT):
             groups = batch["members"].slice(start, GROUPS_PER_PRODUCT)
-            members, columns = np.unique(groups.flatten().to_numpy(), return_inverse=True)
+            seen = groups.flatten().to_numpy()
+            if len(newcomers := np.setdiff1d(seen, members)):
+                places = members.searchsorted(newcomers)
+                members = np.insert(members, places, newcomers)
+                together = np.insert(np.insert(together, places, 0, axis=0), places, 0, axis=1)
             rows = np.repeat(np.arange(len(groups)), groups.value_lengths().to_numpy())
             incidence = np.zeros((len(groups), len(members)), np.float32)
-            incidence[rows, columns] = 1
-            together = np.triu(incidence.T @ incidence).astype(np.int64)
-            a, b = np.nonzero(together)
-            yield pa.record_batch({"a": members[a], "b": members[b], "shared": together[a, b]})
+            incidence[rows, members.searchsorted(seen)] = 1
+            together += (incidence.T @ incidence).astype(np.int64)
+    a, b = np.nonzero(np.triu(together))
+    yield pa.record_batch({"a": members[a], "b": members[b], "shared": together[a, b]})

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from shelfsync.operators.skew import (
 from shelfsync.plans.feeds import add_feed, delete_feed
 from shelfsync.plans.steps import distinct_numbers
 from shelfsync.storage.scratch import SHARED_FOLDER_SETTING
+from shelfsync.tasks.matrices import GROUPS_PER_PRODUCT, count_together
 from tests.support import assert_matches_spec, executed_plan, session_settings, tuples
 
 # Makes a few rows count as a hot key, and keeps their ranges from being merged again.
@@ -67,6 +69,22 @@ def test_only_recent_recoveries_and_needed_columns_are_read(spark, sample, full_
     assert "struct<item_id:bigint,old_item_status:bigint,changed_at:timestamp_ntz>" in history
     assert "struct<bib_id:bigint>" in scans(plan, "bibs")[0]
     assert "EqualTo(parent_org_id,203)" in scans(plan, "organizations")[0]
+    assert all("In(branch_id, [" in scan for scan in scans(plan, "item_records"))
+
+
+def test_both_feeds_share_one_scan_of_the_control_numbers(spark, sample, full_plans):
+    assert len(scans(executed_plan(distinct_numbers(spark, sample)), "control_numbers")) == 1
+
+
+def test_a_task_gives_the_count_of_each_pair_of_holders_once():
+    lists = [[[5, 9]] * GROUPS_PER_PRODUCT + [[1, 5, 7]], [[5, 9], [1]]]
+    (counts,) = count_together(pa.record_batch({"members": members}) for members in lists)
+    assert {(row["a"], row["b"]): row["shared"] for row in counts.to_pylist()} == {
+        **dict.fromkeys([(1, 5), (1, 7), (5, 7), (7, 7)], 1),
+        **dict.fromkeys([(5, 9), (9, 9)], GROUPS_PER_PRODUCT + 1),
+        (1, 1): 2,
+        (5, 5): GROUPS_PER_PRODUCT + 2,
+    }
 
 
 def test_a_sample_finds_the_hot_key_and_no_other(spark):
