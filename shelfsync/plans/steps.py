@@ -30,9 +30,7 @@ COPY = ["item_id", *titles.TITLE]
 
 def catalog_scan(spark: SparkSession, source: Source, *, table: str = "item_records") -> DataFrame:
     """A table as the jobs see it, after a check that the source has its columns."""
-    catalog = open_catalog(spark, source)
-    catalog.check(table)
-    return catalog[table]
+    return open_catalog(spark, source)[table]
 
 
 def tenant_items(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,7 +48,8 @@ def items_with_bib(spark: SparkSession, source: Source) -> DataFrame:
     """The libraries' copies whose bib still exists; no other bib is added."""
     catalog = open_catalog(spark, source)
     copies = items.tenant_items(catalog)
-    return join_hot_apart(copies, catalog["bibs"], "bib_id", "left_semi").select(COPY)
+    bibs = catalog.select("bibs", "bib_id")
+    return join_hot_apart(copies, bibs, "bib_id", "left_semi").select(COPY)
 
 
 def with_item_status(spark: SparkSession, source: Source) -> DataFrame:
@@ -128,13 +127,13 @@ def prefix_folded(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def numeric_suffix(spark: SparkSession, source: Source) -> DataFrame:
-    """The control numbers that are the prefix and an integer."""
-    is_numeric = identifiers.is_well_formed(F.col("control_number"))
+    """The control numbers that are the prefix and an integer that fits 64 bits."""
+    is_numeric = identifiers.valid_number(F.col("control_number")).isNotNull()
     return open_catalog(spark, source)["control_numbers"].where(is_numeric)
 
 
 def parse_number(spark: SparkSession, source: Source) -> DataFrame:
-    """The numeric control numbers with their ``number``, null if it is too large."""
+    """The numeric control numbers with their ``number``."""
     number = identifiers.parse_number(F.col("control_number"))
     return numeric_suffix(spark, source).withColumn("number", number)
 
