@@ -5,7 +5,6 @@ and ablations read only those bits, so trying another policy never touches the t
 Everything is made of built-in functions, and building the ledger needs no shuffle.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
