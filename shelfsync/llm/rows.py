@@ -21,11 +21,10 @@ def row_key(id_column: str = "doc_id", content: tuple[str, ...] = ("text",)) ->
 
     Rows that agree in id and content have the same key. They are called repeated rows.
     """
-    return F.struct(
-        F.col(id_column).isNull().alias("lacks_id"),
-        F.col(id_column).cast("long").alias("id"),
-        F.xxhash64(*content).alias("content"),
-    )
+    key = F.struct(F.col(id_column).isNull(), F.col(id_column), F.xxhash64(*content))
+    # This is the type that the key has when read back from a table, where all fields are nullable.
+    # With any other, a join of the two would cast one side, and shuffle it again for that reason.
+    return key.cast("struct<lacks_id: boolean, id: bigint, content: bigint>")
 
 
 def fetch(wide: DataFrame, wanted: DataFrame) -> DataFrame:
