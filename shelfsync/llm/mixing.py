@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsync.llm.rows import row_key, take_rows
+from shelfsync.llm.rows import row_key, whole_rows
 from shelfsync.llm.text import word_count
 from shelfsync.operators.sequences import Sequences
 from shelfsync.operators.skew import MAX_BROADCAST_ROWS, join_salted
@@ -30,6 +30,7 @@ type Weights = Callable[[Column, Column], Column]
 
 _CONTENT = ("text", "source")
 _RANGES_PER_PARTITION = 4
+_COPIES_PER_PORTION = 1_000
 # Keeps Newton's equations solvable where every rate of a source is at the cap.
 _RIDGE = 1e-12
 
@@ -112,8 +113,18 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The documents with all their columns, each as often as ``plan_mix`` says."""
-    copies = _copies(docs, recipe).groupBy("row").agg(F.sum("copies").alias("copies"))
-    return take_rows(docs, row_key(content=_CONTENT), copies)
+    totals = _copies(docs, recipe).groupBy("row").agg(F.sum("copies").alias("copies"))
+    wanted, copies = materialize(totals.where(totals.copies > 0), "copies"), F.col("copies")
+    taken = whole_rows(docs, row_key(content=_CONTENT)).join(wanted, "row")
+    if not wanted.where(copies > _COPIES_PER_PORTION).isEmpty():
+        # A much repeated row stands for all its repeats here. Many tasks share its copies.
+        done = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_PORTION)))
+        taken = (
+            taken.withColumn("done", done)
+            .withColumn("copies", F.least(copies - F.col("done"), F.lit(_COPIES_PER_PORTION)))
+            .repartition(shuffle_partitions(docs.sparkSession), "row", "done")
+        )
+    return taken.select("whole", F.explode(F.sequence(F.lit(1), copies))).select("whole.*")
 
 
 def _copies(docs: DataFrame, recipe: Recipe) -> DataFrame:

@@ -19,7 +19,7 @@ _FILTER_WORDS = 1 << 20
 def row_key(id_column: str = "doc_id", content: tuple[str, ...] = ("text",)) -> Column:
     """A key that orders rows by ``id``, nulls last, and parts those that share one by content.
 
-    Rows that agree in id and content have the same key. They are called repeated rows.
+    Rows that agree in id and in a 64-bit hash of their content are called repeated rows.
     """
     key = F.struct(F.col(id_column).isNull(), F.col(id_column), F.xxhash64(*content))
     # This is the type that the key has when read back from a table, where all fields are nullable.
@@ -42,8 +42,8 @@ def fetch(wide: DataFrame, wanted: DataFrame) -> DataFrame:
     return likely.dropDuplicates(["row"]).join(wanted, "row")
 
 
-def take_rows(table: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """The rows of a table, with all its columns, each as often as ``(row, copies)`` says.
+def whole_rows(table: DataFrame, key: Column) -> DataFrame:
+    """Each ``row`` key of a table once, with all the table's columns in a struct called ``whole``.
 
     Repeated rows are reduced to one before the shuffle: the first by their other columns.
     """
@@ -53,19 +53,13 @@ def take_rows(table: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
         F.struct("*").alias("whole"),
         F.struct(*others).cast("string").alias("order"),
     )
-    return (
-        packed.groupBy("row")
-        .agg(F.min_by("whole", "order").alias("whole"))
-        .join(wanted.where(F.col("copies") > 0), "row")
-        .select("whole", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("whole.*")
-    )
+    return packed.groupBy("row").agg(F.min_by("whole", "order").alias("whole"))
 
 
 def kept_documents(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The documents whose ``row`` key is the ``keeper`` of their class."""
     keepers = classes.where(F.col("row") == F.col("keeper"))
-    return take_rows(docs, row_key(), keepers.select("row", F.lit(1).alias("copies")))
+    return whole_rows(docs, row_key()).join(keepers, "row").select("whole.*")
 
 
 def map_rows(rows: DataFrame, function: RowFunction, returns: str) -> DataFrame:

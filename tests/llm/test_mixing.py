@@ -65,7 +65,7 @@ def test_the_job_meets_its_targets_natively_and_a_rerun_agrees(spark, sample, mo
 def test_odd_rows_have_defined_results(spark):
     sources = ["b", "B", "", None, "é", "\uffff", "😀", "a"]
     rows = [(no, text_of(no, 1 + no % 17), sources[no % 8]) for no in range(160)]
-    rows += [rows[0], rows[0], (None, "no id", "a"), (900, None, "mute"), (901, " ", "b")]
+    rows += [*[rows[0]] * 2500, (None, "no id", "a"), (900, None, "mute"), (901, " ", "b")]
     rows += [(902, text_of(0, 100_000), "huge")]
     docs = with_clashing_columns(documents(spark, rows))
     plan = records(plan_mix(docs, RECIPE))
