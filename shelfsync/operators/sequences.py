@@ -49,10 +49,10 @@ class Sequences:
             rows: Rows without nulls in key and order, and tied in both only if they are copies.
             key: The column whose values each have a sequence.
             order: The columns that order a sequence.
-            carried: The columns to show of a row's neighbours.
+            carried: The columns to show of a row's neighbours; by default only the key.
             has_copies: Whether rows may come more than once. They then count once.
         """
-        keys = hot_keys(rows, key)
+        keys, carried = hot_keys(rows, key), carried or [key]
         if not keys:
             return cls(key, order, carried, has_copies, rows, None)
         is_hot = F.lit(True) if keys == EVERY_KEY else F.col(key).isin(keys)

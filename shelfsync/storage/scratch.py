@@ -19,8 +19,8 @@ def _scratch_root(spark: SparkSession) -> SharedPath:
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="shelfsync-")
-        spark.conf.set(SHARED_FOLDER_SETTING, shared)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfsync-"))
+        shared = spark.sparkContext.getCheckpointDir()
     return SharedPath(spark, f"{shared}/{_OWN_FOLDER}")
 
 

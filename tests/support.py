@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfsync.sources.schemas import SCHEMAS
 from shelfsync.specs import spec_sql
+from shelfsync.storage.scratch import SHARED_FOLDER_SETTING
 
 # Before, exactly at and after the start of the default period.
 OLD = datetime(2024, 6, 1)
@@ -148,3 +149,9 @@ def session_settings(spark, settings: dict):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def shared_folder(spark, folder: Path | str):
+    """Name another folder as the cluster's shared one for the length of a block."""
+    may_change = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    return session_settings(spark, may_change | {SHARED_FOLDER_SETTING: str(folder)})

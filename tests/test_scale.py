@@ -22,9 +22,14 @@ from shelfsync.operators.skew import (
 )
 from shelfsync.plans.feeds import add_feed, delete_feed
 from shelfsync.plans.steps import distinct_numbers
-from shelfsync.storage.scratch import SHARED_FOLDER_SETTING
 from shelfsync.tasks.matrices import GROUPS_PER_PRODUCT, count_together
-from tests.support import assert_matches_spec, executed_plan, session_settings, tuples
+from tests.support import (
+    assert_matches_spec,
+    executed_plan,
+    session_settings,
+    shared_folder,
+    tuples,
+)
 
 # Makes a few rows count as a hot key, and keeps their ranges from being merged again.
 SPLIT_EARLY = {HOT_KEY_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -187,7 +192,7 @@ def test_a_salted_join_deals_a_hot_key_over_many_tasks(spark):
 
 def test_components_leave_only_their_result_in_scratch(spark, tmp_path):
     chain = spark.range(2000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
-    with session_settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
+    with shared_folder(spark, tmp_path):
         labels = connected_components(chain.repartition(8))
     assert (labels.count(), labels.select("leader").distinct().count()) == (2001, 1)
     assert [path.name.split("-")[0] for path in tmp_path.glob("*/*")] == ["components"]
