@@ -71,7 +71,8 @@ class Tokenizer:
 class CountCache:
     """Token counts by tokenizer digest and content digest, in a folder that only grows.
 
-    An append becomes visible as a whole or not at all. The folder has one writer at a time.
+    An append becomes visible as a whole or not at all. Runs may share the folder; at worst they
+    both encode and append the same content.
     """
 
     SCHEMA = "content_digest binary, n_tokens bigint, tokenizer_digest string"
@@ -89,11 +90,11 @@ class CountCache:
     def counts(self, tokenizer: Tokenizer) -> DataFrame:
         """One tokenizer's entries. Each file has a single tokenizer, so others are skipped."""
         own = self.entries().where(F.col("tokenizer_digest") == tokenizer.digest)
-        return own.drop("tokenizer_digest")
+        return own.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
 
     def append(self, counts: DataFrame, tokenizer: Tokenizer) -> None:
         entries = counts.withColumn("tokenizer_digest", F.lit(tokenizer.digest))
-        with self._versions.writing(increment=bool(self._versions.current())) as folder:
+        with self._versions.writing(increment=True) as folder:
             entries.write.parquet(str(folder))
 
 

@@ -80,10 +80,11 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tokenizer, tmp_pat
     assert (cache.entries().count(), cache.counts(tokenizer).count()) == (4, 3)
 
 
-def test_a_stored_count_is_used_without_encoding(spark, tokenizer, tmp_path):
+def test_a_count_that_two_runs_stored_is_used_once_without_encoding(spark, tokenizer, tmp_path):
     # The count is made up, so it can only come from the cache.
     planted = spark.sql("SELECT unhex(sha2('a b', 256)) AS content_digest, 77L AS n_tokens")
-    CountCache(SharedPath(spark, tmp_path)).append(planted, tokenizer)
+    for _ in range(2):
+        CountCache(SharedPath(spark, tmp_path)).append(planted, tokenizer)
     assert tuples(count_tokens(numbered(spark, ["a  b"]), tokenizer, tmp_path)) == [(0, 4, 77)]
 
 
