@@ -23,8 +23,8 @@ from shelfsync.llm.tasks.transcripts import (
 
 _PART = ["conv_id", "branch", "part"]
 _FINGERPRINT = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-    "formatted_chars bigint, branch int"
+    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+    "formatted_chars bigint"
 )
 
 
@@ -99,4 +99,5 @@ def read_back(formatted: DataFrame) -> DataFrame:
         mask; and ``formatted_chars``.
     """
     parts = formatted.select(*_PART, "text", "loss_spans").repartition("conv_id", "branch")
-    return map_rows(parts.sortWithinPartitions(_PART), fingerprint, _FINGERPRINT)
+    keys = parts.select("conv_id", "branch").schema.toDDL()
+    return map_rows(parts.sortWithinPartitions(_PART), fingerprint, f"{keys}, {_FINGERPRINT}")
