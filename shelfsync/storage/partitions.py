@@ -16,6 +16,7 @@ from shelfsync.storage.paths import SharedPath
 from shelfsync.storage.tables import (
     KeyedTable,
     Versions,
+    append,
     in_even_ranges,
     no_rows,
     read_partitions,
@@ -49,7 +50,7 @@ class EventLog:
             seen = self.read(days).where(F.col("history_id").between(lowest, highest))
             fresh = events.dropDuplicates(["history_id"]).join(seen, "history_id", "left_anti")
             in_order = in_even_ranges(fresh.select(self._schema.names), "change_date", "history_id")
-            in_order.write.parquet(str(self._folder), "append", partitionBy="change_date")
+            append(in_order, self._folder, "change_date")
         return days
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ what no reader needs any more.
 
 import json
 import re
+import secrets
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -51,9 +52,19 @@ def in_even_ranges(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartitionByRange(ranges, *columns).sortWithinPartitions(*columns)
 
 
+def append(rows: DataFrame, folder: SharedPath, *partition: str) -> None:
+    """Add rows to a folder.
+
+    Hadoop's committer publishes all finished tasks of one attempt number, also those that a killed
+    writer left behind. So each append takes a number of its own.
+    """
+    writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+    writer.parquet(str(folder), "append", partitionBy=list(partition))
+
+
 def write_partitions(rows: DataFrame, folder: SharedPath, partition: str) -> None:
     """Add rows to a partitioned folder. Spark gives a large partition several writers."""
-    rows.hint("rebalance", partition).write.parquet(str(folder), "append", partitionBy=partition)
+    append(rows.hint("rebalance", partition), folder, partition)
 
 
 def read_partitions(

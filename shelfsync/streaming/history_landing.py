@@ -9,7 +9,7 @@ from shelfsync.sources.schemas import SCHEMAS
 from shelfsync.storage.partitions import EventLog
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch
-from shelfsync.storage.tables import read_partitions
+from shelfsync.storage.tables import append, read_partitions
 from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob
 
 _QUARANTINED = StructType([*SCHEMAS["item_history"], StructField("change_date", DateType())])
@@ -35,7 +35,7 @@ class HistoryLanding(StreamJob):
         if lowest is not None:
             seen = self.quarantine().where(F.col("history_id").between(lowest, highest))
             fresh = damaged.dropDuplicates(["history_id"]).join(seen, "history_id", "left_anti")
-            fresh.write.parquet(str(self.folder / "quarantine"), mode="append")
+            append(fresh, self.folder / "quarantine")
 
     def landed(self) -> DataFrame:
         """The landed events; a filter on ``change_date`` reads only those days."""

@@ -28,9 +28,15 @@ class StreamJob(ABC):
 
     table: ClassVar[str]
 
-    def __init__(self, folder: SharedPath):
+    def __init__(self, folder: SharedPath, **settings):
+        """``settings`` are those that the stored tables depend on. A folder refuses any others."""
         self.folder = folder
         self.spark = folder.spark
+        record, wanted = folder / "_settings", repr(settings)
+        if not record.exists():
+            record.create(wanted.encode())
+        elif (stored := record.read_bytes().decode()) != wanted:
+            raise ValueError(f"{folder} was filled with {stored}; use a new folder for {wanted}")
 
     @abstractmethod
     def plan(self, events: DataFrame) -> DataFrame:

@@ -31,7 +31,9 @@ class LookbackCounts(StreamJob):
     table = "item_history"
 
     def __init__(self, folder: SharedPath, catalog: Catalog, policy: Policy = DEFAULT_POLICY):
-        super().__init__(folder)
+        super().__init__(
+            folder, recoverable=sorted(policy.recoverable), circulating=sorted(policy.circulating)
+        )
         self._catalog = catalog
         self._policy = policy
         self._events = EventLog(folder / "events", _EVENTS)

@@ -32,7 +32,8 @@ class RecoveredAdds(StreamJob):
 
     When the job is made, the catalog is reduced to the number that each usable copy sends, and the
     returns so far are matched with that. From then on, a batch reads only the days, copies and
-    numbers that it touches, and writes only their rows.
+    numbers that it touches, and writes only their rows. A restart may move ``since`` forward;
+    moving it back needs a backfill.
     """
 
     table = "item_history"
@@ -40,7 +41,7 @@ class RecoveredAdds(StreamJob):
     def __init__(
         self, folder: SharedPath, catalog: Catalog, since: date, policy: Policy = DEFAULT_POLICY
     ):
-        super().__init__(folder)
+        super().__init__(folder, recoverable=sorted(policy.recoverable))
         self._since = since
         self._policy = policy
         self._events = EventLog(folder / "events", _EVENTS)

@@ -43,7 +43,7 @@ class UnrecoveredLosses(StreamJob):
         grace: timedelta = GRACE_PERIOD,
         policy: Policy = DEFAULT_POLICY,
     ):
-        super().__init__(folder)
+        super().__init__(folder, grace=grace, circulating=sorted(policy.circulating))
         self._grace = grace
         self._policy = policy
         self._losses = KeyedTable(folder / "losses", _LOSSES, ["history_id"], partition="slot")

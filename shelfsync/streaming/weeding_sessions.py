@@ -35,10 +35,10 @@ class WeedingSessions(StreamJob):
     table = "item_history"
 
     def __init__(self, folder: SharedPath, gap: timedelta = SESSION_GAP):
-        super().__init__(folder)
+        super().__init__(folder, gap=gap)
         self._gap = gap
         self._withdrawals = EventLog(folder / "withdrawals", _WITHDRAWALS)
-        self._slots = KeyedTable(folder / f"slots-{gap.total_seconds():.0f}s", _SLOTS, _SLOT)
+        self._slots = KeyedTable(folder / "slots", _SLOTS, _SLOT)
 
     def plan(self, events: DataFrame) -> DataFrame:
         withdrawals = events.where(F.col("new_item_status") == WITHDRAWN)

@@ -133,6 +133,21 @@ def test_one_landed_day_can_be_read_alone(spark, empty, inbox, folder):
     assert tuples(job.quarantine()) == [(*damaged.values(), date(2025, 1, 15))]
 
 
+def test_what_a_killed_writer_left_behind_is_not_landed_as_well(inbox, folder, tmp_path):
+    job, rows = HistoryLanding(folder), [event(1, 1, 2, NOON)]
+    task = tmp_path / "state/landed/_temporary/0/task_2025_0001_m_000000/change_date=2025-01-15"
+    task.mkdir(parents=True)
+    pq.write_table(arrow_table(job.table, rows), task / "part-00000.parquet")
+    inbox.deliver(job, rows)
+    assert job.landed().count() == 1
+
+
+def test_a_folder_refuses_settings_that_its_tables_were_not_made_with(folder):
+    WeedingSessions(folder)
+    with pytest.raises(ValueError, match="use a new folder"):
+        WeedingSessions(folder, gap=timedelta(minutes=5))
+
+
 @pytest.mark.parametrize("files", [1, 2, 3, 10])
 @pytest.mark.parametrize("is_rewritten", [False, True])
 def test_a_second_backfill_finds_all_events_however_they_are_stored(
