@@ -5,8 +5,9 @@ because one popular template would make it quadratic. Instead:
 
 1. Documents with the same weighted shingles become one *node*.
 2. Nodes that share buckets get a common *home*, which is cut into *blocks* of bounded size.
-3. A home of several blocks is first linked within two random sets of blocks. In linear work, that
-   merges most of a large family of copies into one class, a *crowd*.
+3. A home of several blocks is first linked within two random sets of blocks, each joined by the
+   home's most central node. In linear work, that merges most of a large family of copies into one
+   class, a *crowd*, even if the copies are near only to their original.
 4. A node goes to the *tile* of its own and another block if it shares a bucket with a node there,
    unless both blocks belong to one crowd. One task verifies a tile and returns a spanning forest.
 5. The connected components of all links are the classes.
@@ -120,32 +121,39 @@ def _homes(seats: DataFrame) -> DataFrame:
     """For each node, the largest bucket of any node that it shares a bucket with.
 
     That reach is enough to unite a family of copies. Unlike connected components, it does not let
-    chains of chance candidates join unrelated families.
+    chains of chance candidates join unrelated families. The ``centrality`` is greatest for the
+    original of a family, which is in all its large buckets.
     """
     own = seats.groupBy("node").agg(F.max(F.struct("size", "bucket")).alias("largest"))
     nearby = seats.join(own, "node").groupBy("bucket").agg(F.max("largest").alias("largest"))
     return (
         join_salted(seats, nearby, "bucket", "node")
         .groupBy("node")
-        .agg(F.max("largest")["bucket"].alias("home"))
+        .agg(F.max("largest")["bucket"].alias("home"), F.sum("size").alias("centrality"))
     )
 
 
 def _link(candidates: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
     """The connected components of all verified candidate pairs, as ``(node, leader)``."""
-    homes = candidates.select("node", "home", "load")
+    homes = candidates.select("node", "home", "load", "centrality")
     texts = candidates.select("node", "bands", "text")
-
-    crowded = _with_blocks(homes, "home", similarity).where(F.col("blocks") > 1)
-    twice = F.explode(F.array(_block("home", seed=1), _block("home", seed=2)))
-    first_tiles = crowded.select("node", F.col("node").alias("label"), twice.alias("tile"))
-    first_labels = connected_components(_verify(first_tiles, texts, similarity))
-
+    first_labels = connected_components(_verify(_first_tiles(homes, similarity), texts, similarity))
     places = _places(_labelled(homes, first_labels), similarity)
     links = _verify(_tiles(seats, places), texts, similarity)
     return connected_components(links.union(first_labels))
 
 
+def _first_tiles(homes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Two random blocks for each node of a crowded home, and all of them for its centre."""
+    crowded = _with_blocks(homes, "home", similarity).where(F.col("blocks") > 1)
+    twice = F.explode(F.array(_block("home", seed=1), _block("home", seed=2)))
+    dealt = materialize(crowded.withColumn("tile", twice), "first-tiles")
+    centres = dealt.groupBy("home").agg(F.max_by("node", "centrality").alias("node"))
+    visits = dealt.select("home", "tile").distinct().join(centres, "home")
+    tiles = dealt.select("node", "tile").union(visits.select("node", "tile"))
+    return tiles.withColumn("label", F.col("node"))
+
+
 def _places(labelled: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's ``block``. A class too large for one is a ``crowd`` with blocks of its own."""
     classes = labelled.withColumn("class_at_home", F.struct("home", "label"))

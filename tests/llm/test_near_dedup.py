@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfsync.llm import near_dedup
 from shelfsync.llm.near_dedup import Similarity, near_duplicates
 from shelfsync.llm.queries import near_duplicate_classes
 from shelfsync.llm.tasks import minhash
@@ -105,6 +106,21 @@ def test_no_link_is_lost_when_families_are_cut_into_many_blocks(spark):
     assert tuples(found, "doc_id", "class_id", "class_size") == expected
 
 
+def test_copies_that_are_near_only_to_their_original_take_linear_work(spark, monkeypatch):
+    shipped, verify = [], near_dedup._verify
+
+    def count_and_verify(tiles, *others):
+        shipped.append(tiles.count())
+        return verify(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_verify", count_and_verify)
+    original = prose(1, 160)
+    texts = [*(edited(original, 3, no) for no in range(400)), " ".join(original)]
+    found = near_duplicates(numbered(spark, texts), Similarity(block_texts=8))
+    assert set(tuples(found, "class_id", "class_size")) == {(0, len(texts))}
+    assert sum(shipped) < 3 * len(texts)
+
+
 def test_odd_rows_and_the_threshold_itself_have_defined_results(spark):
     long, other = text_of(0, 100_000), text_of(9, 100_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (4, "Two words"), (5, "two\tWORDS")]
