@@ -1,14 +1,17 @@
 """Tagging the words of a bounded sample from its document labels, and fitting the chain to them."""
 
+from itertools import compress
+
 import numpy as np
 
-from shelfsync.llm.tasks.blocks import Words, cut_by_size, offsets, owners, run_starts
+from shelfsync.llm.tasks.blocks import Words, cut_by_size, in_blocks, offsets
 from shelfsync.llm.tasks.crf import FEATURE_SPACE, Weights, forward_backward, word_features
 
 _LONGEST_PHRASE = 4
 _LEAST_RATE_RATIO = 10.0
 # About how many harmless words may pass the strict and the lenient test by chance.
 _FALSE_MARKERS = (0.01, 1.0)
+_VOCABULARY_BLOCK_BYTES = 256 * 1024
 _BATCH_WORDS = 20_000
 _LEAST_STEPS = 150
 _LEARNING_RATE = 1.0
@@ -22,13 +25,13 @@ def tag_words(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     A word is toxic if its text is, and if it is a marker of toxic texts. A strict test finds the
     sure markers. A lenient one then looks only at the toxic texts that those do not explain.
     """
-    in_toxic_text, text_no = np.repeat(is_toxic, words.per_text), owners(words.per_text)
-    tags = np.zeros(len(text_no), bool)
+    in_toxic_text, starts = np.repeat(is_toxic, words.per_text), offsets(words.per_text)
+    tags = np.zeros(len(in_toxic_text), bool)
     for false_markers in _FALSE_MARKERS:
-        is_explained = np.bincount(text_no[tags], minlength=len(is_toxic)) > 0
-        suspect = in_toxic_text & ~is_explained[text_no]
-        if suspect.any() and not in_toxic_text.all():
-            is_marker = _stands_out(words, suspect, ~in_toxic_text, false_markers)
+        is_explained = np.diff(np.flatnonzero(tags).searchsorted(starts)) > 0
+        suspect = is_toxic & ~is_explained
+        if words.per_text[suspect].any() and words.per_text[~is_toxic].any():
+            is_marker = _stands_out(words, suspect, ~is_toxic, false_markers)
             tags |= in_toxic_text & is_marker[words.index]
     return tags
 
@@ -36,11 +39,11 @@ def tag_words(words: Words, is_toxic: np.ndarray) -> np.ndarray:
 def _stands_out(
     words: Words, suspect: np.ndarray, clean: np.ndarray, false_markers: float
 ) -> np.ndarray:
-    """Whether each distinct word is far more frequent in the suspect places than in the clean.
+    """Whether each distinct word is far more frequent in the suspect texts than in the clean.
 
     The likelihood ratio test allows for the number of words that are at least as frequent.
     """
-    share = suspect.sum() / (suspect.sum() + clean.sum())
+    share = words.per_text[suspect].sum() / words.per_text[suspect | clean].sum()
     bad, good = _sightings(words, suspect), _sightings(words, clean)
     total = np.maximum(bad + good, 1)
     log_ratio = sum(
@@ -52,20 +55,22 @@ def _stands_out(
     return is_far_ahead & (log_ratio > np.log(rivals / false_markers))
 
 
-def _sightings(words: Words, where: np.ndarray) -> np.ndarray:
+def _sightings(words: Words, texts: np.ndarray) -> np.ndarray:
     """How often each word occurs independently: in distinct texts and between distinct words.
 
     So the harmless words of a much copied text count about once, not once per copy. The words
     compared lie a little way off, since the next ones may belong to the same set phrase.
     """
-    places, starts = np.flatnonzero(where), offsets(words.per_text)
-    index, text_no = words.index[places].astype(np.int64), owners(words.per_text)[places]
-    before = words.index[np.maximum(places - _LONGEST_PHRASE, starts[text_no])]
-    after = words.index[np.minimum(places + _LONGEST_PHRASE, starts[text_no + 1] - 1)]
-    counts = []
-    for context in (text_no, before, after):
-        pairs = np.sort(index << 32 | context)
-        counts.append(np.bincount(pairs[run_starts(pairs)] >> 32, minlength=len(words.distinct)))
+    own = list(compress(np.split(words.index, offsets(words.per_text)[1:]), texts))
+    pairs, counts = np.empty(words.per_text[texts].sum(), np.int64), []
+    for distance in (0, -_LONGEST_PHRASE, _LONGEST_PHRASE):
+        for start, text in zip(offsets(words.per_text[texts]), own, strict=False):
+            context = text.take(np.arange(len(text)) + distance, mode="clip") if distance else start
+            pairs[start : start + len(text)] = text.astype(np.int64) << 32 | context
+        pairs.sort()
+        repeats = pairs[1:][pairs[1:] == pairs[:-1]]
+        firsts = np.arange(len(words.distinct) + 1) << 32
+        counts.append(np.diff(pairs.searchsorted(firsts) - repeats.searchsorted(firsts)))
     return np.min(counts, axis=0)
 
 
@@ -77,20 +82,22 @@ def fit_chain(words: Words, tags: np.ndarray, epochs: int) -> Weights:
     """
     if not tags.any():
         return Weights(np.empty(0, np.int32), np.empty(0, np.float32), -np.inf, 0.0)
-    features = word_features(words.distinct)
+    blocks = in_blocks([words.distinct], _VOCABULARY_BLOCK_BYTES)
+    features = np.concatenate([word_features(block) for block in blocks])
     bias, coupling = FEATURE_SPACE, FEATURE_SPACE + 1
-    weights = np.zeros(FEATURE_SPACE + 2)
+    weights = np.zeros(FEATURE_SPACE + 2, np.float32)
     squares = np.full(len(weights), _PRIOR_SQUARES, np.float32)
     weights[bias] = np.log(tags.mean())
 
     starts, batches = offsets(words.per_text), list(cut_by_size(words.per_text, _BATCH_WORDS))
-    pair_tags = tags & np.roll(tags, 1) & (np.diff(owners(words.per_text), prepend=-1) == 0)
+    pair_tags = tags & np.roll(tags, 1)
+    pair_tags[starts[starts < len(tags)]] = False
     for step in range(max(epochs * len(batches), _LEAST_STEPS)):
         first, end = batches[step % len(batches)]
         batch, per_text = slice(starts[first], starts[end]), words.per_text[first:end]
         distinct, index = np.unique(words.index[batch], return_inverse=True)
         used, feature_no = np.unique(features[distinct], return_inverse=True)
-        scores = weights[bias] + weights[features[distinct]].sum(axis=1)[index]
+        scores = weights[bias] + weights[features[distinct]].sum(axis=1, dtype=np.float64)[index]
         expected = forward_backward(scores, weights[coupling], per_text)
         single, double = np.subtract([tags[batch], pair_tags[batch]], expected)
         by_word = np.repeat(np.bincount(index, single), features.shape[1])
@@ -100,4 +107,4 @@ def fit_chain(words: Words, tags: np.ndarray, epochs: int) -> Weights:
         weights[moved] += _LEARNING_RATE * gradient / np.sqrt(squares[moved])
 
     kept = np.flatnonzero(np.abs(weights[:FEATURE_SPACE]) >= 1e-2).astype(np.int32)
-    return Weights(kept, weights[kept].astype(np.float32), weights[bias], weights[coupling])
+    return Weights(kept, weights[kept], float(weights[bias]), float(weights[coupling]))

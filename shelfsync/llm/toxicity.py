@@ -16,6 +16,7 @@ from shelfsync.llm.tasks.blocks import Words, in_blocks
 from shelfsync.llm.text import or_empty, per_block
 from shelfsync.storage.scratch import materialized
 
+_BLOCK_BYTES = 256 * 1024
 _ASSESSMENT = "score double, spans array<struct<begin: bigint, end: bigint, probability: double>>"
 
 
@@ -49,10 +50,9 @@ class ToxicityTagger:
             bytes_per_class: The most text of either class in the sample.
             epochs: The least number of passes over the sample.
         """
-        sample = _sample(docs, labels, docs_per_class, bytes_per_class)
-        words = _tokenize_in_blocks(sample["text"].combine_chunks())
-        tags = tag_words(words, sample["toxic"].to_numpy())
-        return cls(fit_chain(words, tags, epochs))
+        words, is_toxic = _tokenized(_sample(docs, labels, docs_per_class, bytes_per_class))
+        pa.default_memory_pool().release_unused()
+        return cls(fit_chain(words, tag_words(words, is_toxic), epochs))
 
     def assess(self, text: Column | str, span_threshold: float = 0.5) -> Column:
         """A struct with the text's ``score`` from 0 to 1 and its offending ``spans``.
@@ -110,13 +110,17 @@ def _sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -
                 room[label] -= size
                 chosen.append(str(lot))
         is_chosen = F.expr(f"lot IN ({', '.join(chosen) or 'NULL'})")
-        return stored.where(is_chosen).distinct().toArrow().sort_by("lot")
-
-
-def _tokenize_in_blocks(texts: pa.Array) -> Words:
-    """The words of all texts with one dictionary, without expanding all characters at once."""
-    blocks = [crf.tokenize(block)[0] for block in list(in_blocks([texts])) or [texts]]
-    encoded = [pa.DictionaryArray.from_arrays(block.index, block.distinct) for block in blocks]
-    merged = pa.chunked_array(encoded).unify_dictionaries().combine_chunks()
-    per_text = np.concatenate([block.per_text for block in blocks])
-    return Words(merged.dictionary, merged.indices.to_numpy(), per_text)
+        return stored.where(is_chosen).distinct().orderBy("lot").toArrow()
+
+
+def _tokenized(sample: pa.Table) -> tuple[Words, np.ndarray]:
+    """The sample's words with one dictionary, and its labels. Small blocks keep the memory low."""
+    texts = list(in_blocks(sample["text"].chunks, _BLOCK_BYTES)) or [pa.array([], pa.string())]
+    numbers, index, per_text = {}, [], []
+    for block in texts:
+        words, *_ = crf.tokenize(block)
+        own = [numbers.setdefault(word, len(numbers)) for word in words.distinct.to_pylist()]
+        index.append(np.array(own, np.int32)[words.index])
+        per_text.append(words.per_text)
+    distinct = pa.array(list(numbers), pa.string())
+    return Words(distinct, *map(np.concatenate, (index, per_text))), sample["toxic"].to_numpy()
