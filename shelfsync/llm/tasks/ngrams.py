@@ -113,7 +113,9 @@ def store_grams(
         suffixes = [*ids[1:], np.where(ids[1] == START, counts, 1), *[zeros] * (TALLIES - 1)]
         contexts = [*ids[:-1], zeros, counts, counts == 1, counts == 2, counts >= 3]
         shorter = _add_up(_stack([suffixes, contexts]), length - 1)
-        yield _pack(shorter, tables.grams[length - 2].shard_of(hash_rows(shorter[: length - 1])))
+        shards = tables.grams[length - 2].shard_of(hash_rows(shorter[:-TALLIES]))
+        count, total = (np.minimum(tally, 2).astype(np.uint8) for tally in shorter[-TALLIES:][:2])
+        yield _pack(shorter, shards, kinds=3 * count + total)
 
 
 def score(
@@ -210,26 +212,32 @@ def _total(
     return total or [np.zeros(0, np.uint64)] * (keys + tallies)
 
 
-def _pack(columns: Columns, shards: np.ndarray) -> pa.RecordBatch:
+def _pack(columns: Columns, shards: np.ndarray, kinds: np.ndarray | None = None) -> pa.RecordBatch:
     """One compressed parcel for each shard; a fifth of the size of the same rows in a shuffle.
 
-    Rows are sorted by their first column, and each byte of each column is compressed by itself.
+    A parcel's rows are sorted by their kind and first column, and that column is kept as the steps
+    from row to row. Then each byte of each column is compressed by itself.
     """
     order = np.argsort(columns[0])
-    order = order[np.argsort(shards[order], kind="stable")]
+    for key in [shards] if kinds is None else [kinds, shards]:
+        order = order[np.argsort(key[order], kind="stable")]
+    columns, shards = [narrow(column)[order] for column in columns], shards[order]
+    steps, firsts = columns[0] - np.roll(columns[0], 1), run_starts(shards)
+    steps[firsts] = columns[0][firsts]
     widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
-    planes = []
-    for column, width in zip(columns, widths, strict=True):
-        ordered = column[order] if width else None
-        planes += [(ordered >> 8 * byte).astype(np.uint8) for byte in range(width)]
+    planes = [
+        (column >> 8 * byte).astype(np.uint8)
+        for column, width in zip([steps, *columns[1:]], widths, strict=True)
+        for byte in range(width)
+    ]
     compressor, rows = zstandard.ZstdCompressor(level=1), []
-    for start, end in runs(shards[order]):
+    for start, end in runs(shards):
         stream = compressor.compressobj((end - start) * len(planes))
         pieces = [bytes([len(widths), *widths])]
         for plane in planes:
             pieces.append(stream.compress(plane[start:end]))
             pieces.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-        rows.append({"shard": shards[order[start]], "parcel": b"".join([*pieces, stream.flush()])})
+        rows.append({"shard": shards[start], "parcel": b"".join([*pieces, stream.flush()])})
     return pa.RecordBatch.from_pylist(rows, _PARCEL_SCHEMA)
 
 
@@ -242,7 +250,8 @@ def _unpack(parcel: bytes) -> Columns:
         for byte in range(width):
             column |= next(unread).astype(column.dtype) << 8 * byte
         columns.append(column)
-    return columns
+    # Steps wrap around at the column's width.
+    return [columns[0].cumsum(dtype=columns[0].dtype) & (256 ** widths[0] - 1), *columns[1:]]
 
 
 def _summary(shard: int, length: int, counts: np.ndarray) -> pa.RecordBatch:
