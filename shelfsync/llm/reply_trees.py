@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfsync.llm.text import or_empty
 from shelfsync.operators.sequences import Sequences
 from shelfsync.operators.skew import join_hot_apart, join_salted
-from shelfsync.storage.scratch import Slot, materialize
+from shelfsync.storage.scratch import materialize
 
 
 def thread_turns(turns: DataFrame) -> DataFrame:
@@ -22,17 +22,15 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     Every row is a message, also a repeated one. Null turns come last, and tied turns are ordered by
     role and text, for which null counts as empty. Rows without ``conv_id`` are one conversation.
     """
-    numbered = materialize(
-        turns.select(
-            "conv_id",
-            or_empty(F.col("conv_id").cast("string")).alias("thread"),
-            F.col("turn").isNull().alias("is_last"),
-            F.coalesce("turn", F.lit(0)).alias("turn"),
-            or_empty("role").alias("role"),
-            or_empty("text").alias("text"),
-            F.monotonically_increasing_id().alias("row_no"),
-        ),
-        "turns",
+    numbered = turns.select(
+        "conv_id",
+        or_empty(F.col("conv_id").cast("string")).alias("thread"),
+        F.col("turn").isNull().alias("is_last"),
+        F.coalesce("turn", F.lit(0)).alias("turn"),
+        or_empty("role").alias("role"),
+        or_empty("text").alias("text"),
+        # This only parts equal rows, so no result depends on its values.
+        F.monotonically_increasing_id().alias("row_no"),
     )
     order = ["is_last", "turn", "role", "text", "row_no"]
     position = F.col("position")
@@ -69,7 +67,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         ``conv_id``, the path's rank as ``branch``, its ``branch_score``, and each message's
         ``position`` from 1, ``role`` and ``text``.
     """
-    nodes = materialize(_distinct_nodes(messages), "messages")
+    numbered = materialize(_numbered(messages), "messages")
+    nodes = materialize(_distinct_nodes(numbered), "nodes")
     replies = nodes.select("node", "score", F.struct("conv_id", "parent_id").alias("address"))
     addresses = nodes.where(F.col("message_id").isNotNull()).select(
         F.struct("conv_id", F.col("message_id").alias("parent_id")).alias("address"),
@@ -85,24 +84,29 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         nodes.select("node", "conv_id", "message_id"), "node"
     )
     paths = _spell_out(_rank(leaves, branches), jumps)
-    turns = join_hot_apart(paths, nodes.select("node", "role", "text"), "node")
+    turns = join_hot_apart(paths, numbered.select("node", "role", "text"), "node")
     return turns.drop("node")
 
 
-def _distinct_nodes(messages: DataFrame) -> DataFrame:
-    """One row per message, with a number as its ``node``."""
-    score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0))
-    content = F.struct(
-        score.alias("score"),
+def _numbered(messages: DataFrame) -> DataFrame:
+    """The messages without nulls in score, role and text, each with a number as its ``node``."""
+    return messages.select(
+        "conv_id",
+        "message_id",
         F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent_id"),
+        F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score"),
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
+        F.xxhash64("role", "text").alias("content"),
+        F.monotonically_increasing_id().alias("node"),
     )
-    return (
-        messages.groupBy("conv_id", "message_id")
-        .agg(F.max(content).alias("best"))
-        .select("conv_id", "message_id", "best.*", F.monotonically_increasing_id().alias("node"))
-    )
+
+
+def _distinct_nodes(numbered: DataFrame) -> DataFrame:
+    """The best row of each message, without its text."""
+    best = F.max(F.struct("score", "parent_id", "content", "node")).alias("best")
+    distinct = numbered.groupBy("conv_id", "message_id").agg(best)
+    return distinct.select("conv_id", "message_id", "best.score", "best.parent_id", "best.node")
 
 
 def _climb(steps: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -146,11 +150,11 @@ def _rank(leaves: DataFrame, branches: int) -> DataFrame:
 
 def _spell_out(ends: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """Add to each path's last node all its ancestors, doubling the known stretch with each jump."""
-    state = Slot("paths")
-    paths = state.store(ends)
+    stretches = [materialize(ends, "paths")]
     for level, jump in enumerate(jumps):
-        higher = join_hot_apart(paths, jump, "node").withColumns(
+        deep = reduce(DataFrame.union, stretches).where(F.col("position") > 2**level)
+        higher = join_hot_apart(deep, jump, "node").withColumns(
             {"node": F.col("above"), "position": F.col("position") - 2**level}
         )
-        paths = state.store(paths.unionByName(higher.drop("above")))
-    return paths
+        stretches.append(materialize(higher.select(ends.columns), "paths"))
+    return reduce(DataFrame.union, stretches)
