@@ -6,7 +6,7 @@ import pytest
 from shelfsync.session import start_session
 from shelfsync.storage.scratch import release_scratch
 from tests.awkward_catalog import awkward_tables
-from tests.support import write_catalog
+from tests.support import number, write_catalog
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +48,20 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_catalog(tmp_path_factory.mktemp("empty"), organizations=[], record_statuses=[])
+
+
+@pytest.fixture
+def catalog(tmp_path):
+    """Writes a catalog of the bibs 1 to 9, which have their id as number unless given others."""
+
+    def write(items=(), numbers=(), **tables) -> str:
+        own = {bib_id: [bib_id] for bib_id in range(1, 10)} | dict(numbers)
+        return write_catalog(
+            tmp_path / "catalog",
+            bibs=[(bib_id,) for bib_id in range(1, 10)],
+            control_numbers=[(bib_id, number(each)) for bib_id in own for each in own[bib_id]],
+            item_records=items,
+            **tables,
+        )
+
+    return write

@@ -2,46 +2,25 @@
 
 from datetime import date, datetime, timedelta
 
-import pytest
-
 from shelfsync.plans import archive, cleanup, feed_checks, history, holdings, numbers, retrospect
 from shelfsync.plans.landing import latest_snapshot
 from shelfsync.plans.steps import numeric_suffix
 from shelfsync.sources.catalog import open_catalog
 from shelfsync.storage.paths import SharedPath
-from tests.support import DELETED, NEW, OLD, SINCE, event, item, tuples, write_catalog
-
-TICK = timedelta(microseconds=1)
-OTHER_LIBRARY = {"branch_id": 1001}
-
-
-def number(value: int) -> str:
-    return f"(OCoLC){value}"
-
-
-def sent(day: int, value: int, operation: str = "ADD", tenant_id: int = 101) -> tuple:
-    return tenant_id, date(2025, 3, day), operation, "c", f",{number(value)}"
-
-
-def deleted(at: datetime | None) -> dict:
-    return {"record_status": DELETED, "record_status_at": at}
-
-
-@pytest.fixture
-def catalog(tmp_path):
-    """Writes a catalog of the bibs 1 to 9, which have their id as number unless given others."""
-
-    def write(items=(), numbers=(), **tables) -> str:
-        own = {bib_id: [bib_id] for bib_id in range(1, 10)} | dict(numbers)
-        return write_catalog(
-            tmp_path / "catalog",
-            bibs=[(bib_id,) for bib_id in range(1, 10)],
-            control_numbers=[(bib_id, number(each)) for bib_id in own for each in own[bib_id]],
-            item_records=items,
-            **tables,
-        )
-
-    return write
+from tests.support import (
+    NEW,
+    OLD,
+    OTHER_LIBRARY,
+    SINCE,
+    TICK,
+    deleted,
+    event,
+    item,
+    number,
+    sent,
+    tuples,
+    write_catalog,
+)
 
 
 def test_a_numeric_suffix_must_fit_64_bits(spark, tmp_path):
