@@ -8,11 +8,14 @@ because one popular template would make it quadratic. Instead:
 3. A home of several blocks is first linked within two random sets of blocks, each joined by the
    home's most central node. In linear work, that merges most of a large family of copies into one
    class, a *crowd*, even if the copies are near only to their original.
-4. A node goes to the *tile* of its own and another block if it shares a bucket with a node there,
+4. A bucket that is still packed with other nodes mostly holds different texts with one boilerplate.
+   Counting their shingles, again in linear work, shows which have too much of their own to be near.
+5. A node goes to the *tile* of its own and another block if it shares a bucket with a node there,
    unless both blocks belong to one crowd. One task verifies a tile and returns a spanning forest.
-5. The connected components of all links are the classes.
+6. The connected components of all links are the classes.
 
-So every candidate pair is either verified or known to be connected. Nothing is capped.
+So every candidate pair is verified, known to be connected, or proven too far apart. Nothing is
+capped.
 """
 
 from dataclasses import dataclass
@@ -28,6 +31,11 @@ from shelfsync.operators.components import connected_components
 from shelfsync.operators.skew import join_hot_apart, join_salted
 from shelfsync.storage.scratch import materialize, materialized
 
+# The crowd of the nodes that cannot be near each other. No node has this number.
+_STRANGERS = -1
+# Rounding in a sum of weights must not rule out a pair that is exactly at the threshold.
+_SHARE_SLACK = 1e-6
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -138,7 +146,8 @@ def _link(candidates: DataFrame, seats: DataFrame, similarity: Similarity) -> Da
     homes = candidates.select("node", "home", "load", "centrality")
     texts = candidates.select("node", "bands", "text")
     first_labels = connected_components(_verify(_first_tiles(homes, similarity), texts, similarity))
-    places = _places(_labelled(homes, first_labels), similarity)
+    crowds = _crowds(_labelled(homes, first_labels), similarity)
+    places = _places(_sift(crowds, seats, texts, similarity), similarity)
     links = _verify(_tiles(seats, places), texts, similarity)
     return connected_components(links.union(first_labels))
 
@@ -154,15 +163,61 @@ def _first_tiles(homes: DataFrame, similarity: Similarity) -> DataFrame:
     return tiles.withColumn("label", F.col("node"))
 
 
-def _places(labelled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node's ``block``. A class too large for one is a ``crowd`` with blocks of its own."""
+def _crowds(labelled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each node's label as its ``crowd`` if its class is too large for one block."""
     classes = labelled.withColumn("class_at_home", F.struct("home", "label"))
-    crowd = F.when(F.col("blocks") > 1, F.col("label"))
-    grouped = _with_blocks(classes, "class_at_home", similarity).select(
-        "node", "label", "load", F.struct("home", crowd.alias("crowd")).alias("group")
+    crowd = F.when(F.col("blocks") > 1, F.col("label")).alias("crowd")
+    sized = _with_blocks(classes, "class_at_home", similarity)
+    return materialize(sized.select("node", "label", "load", "home", crowd), "crowds")
+
+
+def _sift(
+    nodes: DataFrame, seats: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Rule out hopeless pairs in the buckets whose nodes outside crowds overfill a tile.
+
+    Two texts that share the parts p and q of their weights have a similarity of at most
+    1 / (1/p + 1/q - 1). At the threshold t, a node that shares less than t with all its candidates
+    together is therefore near none and leaves the search. Those that share less than 2t / (1 + t)
+    are not near each other, so they form a crowd, within which nothing is compared.
+    """
+    loose = seats.join(nodes.where(F.col("crowd").isNull()), "node")
+    loads = loose.groupBy("bucket").agg(F.sum("load").alias("total"))
+    packed = materialize(loads.where(loads.total > 2 * similarity.block_bytes), "packed-buckets")
+    if packed.isEmpty():
+        return nodes
+    suspects = materialize(_seated_in(packed, loose), "suspects")
+    company = _seated_in(seats.join(suspects, "node"), seats)
+    shares = _shared_parts(texts.join(company, "node"), similarity).join(suspects, "node")
+
+    shared, threshold = F.coalesce("shared", F.lit(1.0)) + _SHARE_SLACK, similarity.threshold
+    crowd = F.when(shared < 2 * threshold / (1 + threshold), _STRANGERS).otherwise(F.col("crowd"))
+    hopeful = nodes.join(shares, "node", "left").where(shared >= threshold)
+    return materialize(hopeful.withColumn("crowd", crowd).drop("shared"), "sifted")
+
+
+def _seated_in(buckets: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each ``node`` that has a seat in one of the buckets."""
+    taken = join_salted(seats, buckets.select("bucket").distinct(), "bucket", "node")
+    return taken.select("node").distinct()
+
+
+def _shared_parts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The part of a node's weight that is ``shared`` with other nodes; no row if all of it is."""
+    tally = partial(minhash.tally_shingles, similarity.shingle_words)
+    tallies = texts.select("node", "text").mapInArrow(tally, minhash.TALLIES)
+    shingles = tallies.groupBy("shingle").agg(
+        F.sum("holders").alias("holders"), F.min("node").alias("node"), F.min("part").alias("part")
     )
-    places = _with_blocks(materialize(grouped, "groups"), "group", similarity).select(
-        "node", "label", "group.crowd", _block("group", seed=3).alias("block")
+    private = shingles.where(F.col("holders") == 1)
+    return private.groupBy("node").agg((1 - F.sum("part")).alias("shared"))
+
+
+def _places(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's ``block``. A crowd has blocks of its own in each of its homes."""
+    grouped = nodes.withColumn("group", F.struct("home", "crowd"))
+    places = _with_blocks(grouped, "group", similarity).select(
+        "node", "label", "crowd", _block("group", seed=3).alias("block")
     )
     return materialize(places, "places")
 

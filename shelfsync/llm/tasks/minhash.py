@@ -15,7 +15,9 @@ import pyarrow.compute as pc
 import xxhash
 
 from shelfsync.llm.tasks.blocks import (
+    BLOCK_BYTES,
     GOLDEN_GAMMA,
+    cut_by_size,
     hash_rows,
     hash_strings,
     offsets,
@@ -25,6 +27,8 @@ from shelfsync.llm.tasks.blocks import (
     split_words,
 )
 
+TALLIES = "shingle bigint, holders bigint, node bigint, part double"
+
 _TEXTS_PER_RACE = 256
 _COLUMNS_PER_PRODUCT = 1024
 # Rounding must not cost a pair that is exactly at the threshold its link.
@@ -42,6 +46,11 @@ class Shingles(NamedTuple):
         own = slice(self.starts[text_no], self.starts[text_no + 1])
         return self.hashes[own], self.weights[own]
 
+    def parts(self) -> np.ndarray:
+        """Each shingle's share of its text's whole weight."""
+        text_no = owners(np.diff(self.starts))
+        return self.weights / np.bincount(text_no, self.weights)[text_no]
+
 
 def weighted_shingles(texts: pa.Array, width: int) -> Shingles:
     """The runs of ``width`` lower-case words, each weighing 1 + ln(its count in the text).
@@ -110,6 +119,20 @@ def sketch(width: int, bands: int, rows: int, blocks: Iterator[pa.Array]) -> Ite
             }
 
 
+def tally_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block of ``(node, text)`` rows, each ``shingle`` once with its number of ``holders``.
+
+    The ``node`` is one of these, and ``part`` is the shingle's share of that node's weight.
+    """
+    for batch in batches:
+        for start, end in cut_by_size(pc.binary_length(batch["text"]).to_numpy(), BLOCK_BYTES):
+            shingles = weighted_shingles(batch["text"][start:end], width)
+            nodes = np.repeat(batch["node"][start:end].to_numpy(), np.diff(shingles.starts))
+            kinds, first, counts = np.unique(shingles.hashes, return_index=True, return_counts=True)
+            columns = [kinds.view(np.int64), counts, nodes[first], shingles.parts()[first]]
+            yield pa.record_batch(columns, ["shingle", "holders", "node", "part"])
+
+
 def probability_jaccard(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...]) -> float:
     """The sum over shared shingles i of 1 / sum over all j of max(a[j] / a[i], b[j] / b[i]).
 
@@ -154,8 +177,7 @@ def similarity_bounds(shingles: Shingles) -> np.ndarray:
     1 / (1/p + 1/q - 1). The parts come from a product over the shingles that occur twice.
     """
     sizes = np.diff(shingles.starts)
-    text_no = owners(sizes)
-    part = shingles.weights / np.bincount(text_no, shingles.weights)[text_no]
+    text_no, part = owners(sizes), shingles.parts()
     _, kind, holders = np.unique(shingles.hashes, return_inverse=True, return_counts=True)
     entries = np.flatnonzero(holders[kind] > 1)
     entries = entries[np.argsort(kind[entries])]

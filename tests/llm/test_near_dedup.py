@@ -56,6 +56,11 @@ def edited(words: list[str], edits: int, seed: int) -> str:
     return " ".join(f"new{seed}" if at in places else word for at, word in enumerate(words))
 
 
+def own(no: int, length: int) -> str:
+    """Words that no other number's text has."""
+    return " ".join(f"own{no}x{at}" for at in range(length))
+
+
 @given(few_words, few_words)
 @settings(deadline=None)
 def test_the_similarity_follows_its_definition_and_stays_below_its_bound(a, b):
@@ -106,14 +111,40 @@ def test_no_link_is_lost_when_families_are_cut_into_many_blocks(spark):
     assert tuples(found, "doc_id", "class_id", "class_size") == expected
 
 
-def test_copies_that_are_near_only_to_their_original_take_linear_work(spark, monkeypatch):
-    shipped, verify = [], near_dedup._verify
+@pytest.fixture
+def shipped(monkeypatch) -> list[int]:
+    """How many texts each pass of a search sends to its tiles."""
+    counts, verify = [], near_dedup._verify
 
     def count_and_verify(tiles, *others):
-        shipped.append(tiles.count())
+        counts.append(tiles.count())
         return verify(tiles, *others)
 
     monkeypatch.setattr(near_dedup, "_verify", count_and_verify)
+    return counts
+
+
+@pytest.mark.parametrize("own_words", [25, 45])
+def test_different_texts_with_one_boilerplate_take_linear_work(spark, shipped, own_words):
+    # 85% and 76% of the shingles are boilerplate, so any two texts are 0.74 and 0.62 alike.
+    texts = [f"{text_of(0, 150)} {text_of(no, own_words)}" for no in range(1, 401)]
+    texts.append(f"{texts[7]} once more")
+    found = near_duplicates(numbered(spark, texts), Similarity(block_texts=8))
+    assert tuples(found, "doc_id", "class_id") == [*((no, no) for no in range(400)), (400, 7)]
+    assert sum(shipped) < 5 * len(texts)
+
+
+def test_texts_exactly_at_the_bounds_of_a_packed_bucket_keep_their_links(spark):
+    # 80 shingles of 100 with the bare passage, and 80 of 90 with each other. One more word is out.
+    texts = [text_of(1, 84), *(f"{text_of(1, 84)} {own(no, 20 + no % 2)}" for no in range(80))]
+    texts += [f"{text_of(2, 84)} {own(no, 10 if no < 102 else 11)}" for no in range(100, 220)]
+    expected = true_classes(dict(enumerate(texts)))
+    assert {size for *_, size in expected} == {1, 2, 41}
+    found = near_duplicates(numbered(spark, texts), Similarity(block_texts=4))
+    assert tuples(found, "doc_id", "class_id", "class_size") == expected
+
+
+def test_copies_that_are_near_only_to_their_original_take_linear_work(spark, shipped):
     original = prose(1, 160)
     texts = [*(edited(original, 3, no) for no in range(400)), " ".join(original)]
     found = near_duplicates(numbered(spark, texts), Similarity(block_texts=8))
