@@ -6,11 +6,12 @@ So no text can open or close a turn, and dropping the added backslashes restores
 """
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsync.llm.reply_trees import best_paths
+from shelfsync.llm.reply_trees import best_path_lots
 from shelfsync.llm.rows import map_rows
 from shelfsync.llm.tasks.transcripts import (
     BEGIN,
@@ -46,6 +47,11 @@ def format_conversations(
         ``conv_id``, ``branch``, ``part`` from 0, ``branch_score``, the formatted ``text``, and as
         ``loss_spans`` the ``begin`` and exclusive ``end`` in code points of each assistant text.
     """
+    lots = best_path_lots(messages, branches)
+    return reduce(DataFrame.unionByName, (_format(paths, turns_per_part) for paths in lots))
+
+
+def _format(paths: DataFrame, turns_per_part: int) -> DataFrame:
     role, body = F.col("role"), escape("text")
     named = F.concat(F.lit(NAMED_ROLE[0]), escape(role), F.lit(NAMED_ROLE[1]))
     opening = F.concat(
@@ -55,7 +61,7 @@ def format_conversations(
     closing = F.coalesce(
         *(F.when(role == name, marks[1]) for name, marks in TURN_MARKS.items()), F.lit(NAMED_END)
     )
-    turns = best_paths(messages, branches).select(
+    turns = paths.select(
         "conv_id",
         "branch",
         F.floor((F.col("position") - 1) / turns_per_part).alias("part"),
@@ -92,12 +98,13 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """Parse formatted conversations and digest what a trainer would see, to audit the formatting.
 
     A digest is sequential, so one task streams all parts of a conversation, in constant memory.
+    Spark skips the shuffle if the rows are partitioned by conversation already.
 
     Returns:
         Per ``conv_id`` and ``branch``: ``n_turns``; ``turns_sha256`` of each role and text, each
         followed by a line feed; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the
         mask; and ``formatted_chars``.
     """
-    parts = formatted.select(*_PART, "text", "loss_spans").repartition("conv_id", "branch")
+    parts = formatted.select(*_PART, "text", "loss_spans").repartition("conv_id")
     keys = parts.select("conv_id", "branch").schema.toDDL()
     return map_rows(parts.sortWithinPartitions(_PART), fingerprint, f"{keys}, {_FINGERPRINT}")

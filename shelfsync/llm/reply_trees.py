@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.llm.text import or_empty
 from shelfsync.operators.sequences import Sequences
-from shelfsync.operators.skew import join_hot_apart, join_salted
+from shelfsync.operators.skew import EVERY_KEY, hot_keys, join_hot_apart, join_salted
 from shelfsync.storage.scratch import materialize
 
 
@@ -67,6 +67,15 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         ``conv_id``, the path's rank as ``branch``, its ``branch_score``, and each message's
         ``position`` from 1, ``role`` and ``text``.
     """
+    return reduce(DataFrame.unionByName, best_path_lots(messages, branches))
+
+
+def best_path_lots(messages: DataFrame, branches: int = 1) -> list[DataFrame]:
+    """The rows of ``best_paths`` in one or two tables that share no conversation.
+
+    The first is partitioned by conversation, so grouping its turns moves no text again. Any
+    conversations with too many messages for one task are in the second, spread by message.
+    """
     numbered = materialize(_numbered(messages), "messages")
     nodes = materialize(_distinct_nodes(numbered), "nodes")
     replies = nodes.select("node", "score", F.struct("conv_id", "parent_id").alias("address"))
@@ -84,8 +93,25 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         nodes.select("node", "conv_id", "message_id"), "node"
     )
     paths = _spell_out(_rank(leaves, branches), jumps)
-    turns = join_hot_apart(paths, numbered.select("node", "role", "text"), "node")
-    return turns.drop("node")
+
+    texts, thread = numbered.select("conv_id", "node", "role", "text"), F.xxhash64("conv_id")
+    hot = hot_keys(texts.select(thread.alias("thread")), "thread")
+    if not hot:
+        return [_with_texts(paths, texts)]
+    is_hot = F.lit(True) if hot == EVERY_KEY else thread.isin(hot)
+    spread = join_hot_apart(paths.where(is_hot), texts.where(is_hot).drop("conv_id"), "node")
+    return [_with_texts(paths.where(~is_hot), texts.where(~is_hot)), spread.drop("node")]
+
+
+def _with_texts(paths: DataFrame, texts: DataFrame) -> DataFrame:
+    """Replace each ``node`` by its role and text, in one shuffle by conversation.
+
+    A join would partition by node. Here each message is sorted just ahead of the turns that use it.
+    """
+    together = paths.unionByName(texts, allowMissingColumns=True).repartition("conv_id")
+    message_first = Window.partitionBy("conv_id", "node").orderBy(F.asc_nulls_first("branch"))
+    said = {name: F.first(name).over(message_first) for name in ("role", "text")}
+    return together.withColumns(said).where(F.col("branch").isNotNull()).drop("node")
 
 
 def _numbered(messages: DataFrame) -> DataFrame:

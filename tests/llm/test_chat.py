@@ -4,6 +4,8 @@ import hashlib
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from shelfsync.llm.chat import format_conversations, read_back
 from shelfsync.llm.queries import chat_round_trip
 from shelfsync.llm.reply_trees import best_paths, thread_turns
@@ -11,7 +13,7 @@ from shelfsync.llm.tasks.transcripts import MARKS
 from shelfsync.operators.skew import HOT_KEY_SETTING
 from shelfsync.storage.tables import small_table
 from tests.llm.support import text_of, with_clashing_columns
-from tests.support import records, session_settings, tuples
+from tests.support import executed_plan, records, session_settings, tuples
 
 MESSAGES = "conv_id bigint, message_id int, parent_id int, score double, role string, text string"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -96,6 +98,32 @@ def test_any_text_and_role_come_back_also_from_a_thread_in_many_parts(spark):
     assert tuples(read_back(formatted), *DIGESTS, "formatted_chars") == [(*digests(1, turns), size)]
 
 
+def test_stored_texts_are_shuffled_once_also_if_branches_share_them(spark):
+    rows = [(1, 1, None, 0.0, "user", "question")]
+    rows += [(1, 2, 1, 2.0, "assistant", "better"), (1, 3, 1, 1.0, "assistant", "worse")]
+    found = read_back(format_conversations(small_table(spark, rows, MESSAGES), branches=2))
+    assert executed_plan(found).count("Exchange") == 1
+    assert tuples(found, "branch", *DIGESTS) == [
+        (branch, *digests(1, [("user", "question"), ("assistant", reply)]))
+        for branch, reply in enumerate(["better", "worse"], 1)
+    ]
+
+
+def test_many_tasks_format_a_hot_conversation_beside_an_ordinary_one(spark):
+    rows = [(None, no, 0 if no else None, 0.0, "user", str(no)) for no in range(41)]
+    rows += [(1, 0, None, 0.0, "user", "alone")]
+    settings = {HOT_KEY_SETTING: "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        formatted = format_conversations(small_table(spark, rows, MESSAGES), branches=40)
+        placed = formatted.withColumn("task", F.spark_partition_id())
+        *hot, ordinary = tuples(placed, "conv_id", "branch", "text", "task")
+    assert ordinary[:3] == (1, 1, "<s>[INST]alone[/INST]")
+    assert [row[:3] for row in hot] == [
+        (None, no, f"<s>[INST]0[/INST][INST]{no}[/INST]") for no in range(1, 41)
+    ]
+    assert len({task for *_, task in hot}) >= 4
+
+
 def test_odd_turns_have_a_defined_order(spark):
     long = text_of(0, 300_000)
     rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a")]
