@@ -4,6 +4,9 @@ Bibs are never compared in pairs. Each is filed under keys that describe it with
 tolerance, and two bibs match in the *pattern* of the strictest key that they share. How often a
 pattern is right is learned from the numbered bibs, the *donors*. All donors that a key offers in
 the same pattern are equally good, so the smallest id stands for them however many there are.
+
+A bib has about seven keys per form of its title. So it is the forms that are shuffled, and the keys
+are made and compared in the task that holds their form.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +23,8 @@ from shelfsync.functions.descriptions import (
     words_of,
 )
 from shelfsync.operators.numbers import identifying_numbers
-from shelfsync.operators.skew import join_hot_apart
+from shelfsync.operators.skew import EVERY_KEY, hot_keys, join_hot_apart
+from shelfsync.session import tasks_for
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.storage.scratch import materialize
 
@@ -94,16 +98,6 @@ def describe_bibs(bibs: DataFrame) -> DataFrame:
 
 def closest_donors(bibs: DataFrame) -> DataFrame:
     """Each bib's best ``match_bib_id`` among the donors other than itself, with its pattern."""
-    keyed = _under_keys(materialize(_shared_forms(bibs), "shared-forms"))
-    offers = (
-        keyed.where("is_donor")
-        .groupBy("key", F.col("gaps").alias("donor_gaps"))
-        .agg(
-            F.min("bib_id").alias("lowest"),
-            F.max("bib_id").alias("highest"),
-            F.count("*").alias("donors"),
-        )
-    )
     is_offered = F.col("is_donor") & (F.col("gaps") == F.col("donor_gaps"))
     other_donors = F.col("donors") - is_offered.cast("int")
     # A field that is ignored although both bibs have it counts as a conflict. If they do agree in
@@ -117,7 +111,7 @@ def closest_donors(bibs: DataFrame) -> DataFrame:
         "match_bib_id": F.coalesce(F.nullif("lowest", "bib_id"), "highest"),
     }
     return (
-        join_hot_apart(keyed, offers, "key")
+        _keys_with_offers(bibs)
         .where(other_donors > 0)
         .withColumns(comparison)
         .groupBy("bib_id", "is_donor")
@@ -157,12 +151,53 @@ def score_matches(matches: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def _shared_forms(bibs: DataFrame) -> DataFrame:
-    """A row per bib and form of its title, except for the many forms that can match no donor."""
-    forms = bibs.select("bib_id", "is_donor", *FIELD_BITS, F.inline("forms"))
-    can_match = (F.count("*") > 1) & F.bool_or("is_donor")
-    shared = forms.groupBy("form").agg(can_match.alias("can_match")).where("can_match")
-    return join_hot_apart(forms, shared, "form", "left_semi")
+def _keys_with_offers(bibs: DataFrame) -> DataFrame:
+    """A row per key of a bib and *offer*: the donors under that key that have the same gaps."""
+    fields = [F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in FIELD_BITS]
+    forms = bibs.select("bib_id", "is_donor", *fields, F.inline("forms"))
+    hot = hot_keys(forms, "form")
+    if not hot:
+        return _offers_within_forms(forms)
+    if hot == EVERY_KEY:
+        return _offers_across_tasks(forms)
+    is_hot = F.col("form").isin(hot)
+    ordinary = _offers_within_forms(forms.where(~is_hot))
+    return ordinary.unionByName(_offers_across_tasks(forms.where(is_hot)))
+
+
+def _offers_within_forms(forms: DataFrame) -> DataFrame:
+    """Shuffle by form once. Every window lies within a form, so no key leaves its task."""
+    tasks = tasks_for(forms.sparkSession, forms.count())
+    shared = _shared_with_a_donor(forms.repartition(tasks, "form"), "form")
+    keyed = _shared_with_a_donor(_under_keys(shared), "form", "key")
+    same_gaps = Window.partitionBy("form", "key", "gaps")
+    summary = [value.over(same_gaps).alias(name) for name, value in _donor_summary().items()]
+    offers = F.collect_set("offer").over(Window.partitionBy("form", "key"))
+    return (
+        keyed.withColumn("offer", F.struct(F.col("gaps").alias("donor_gaps"), *summary))
+        .withColumn("offers", offers)
+        .select(*keyed.columns, F.inline("offers"))
+    )
+
+
+def _offers_across_tasks(forms: DataFrame) -> DataFrame:
+    """The same by aggregation and join, for forms that have too many bibs for one task."""
+    keyed = _under_keys(forms)
+    summary = [value.alias(name) for name, value in _donor_summary().items()]
+    offers = keyed.where("is_donor").groupBy("key", F.col("gaps").alias("donor_gaps")).agg(*summary)
+    return join_hot_apart(keyed, offers, "key")
+
+
+def _donor_summary() -> dict[str, Column]:
+    donor = F.when(F.col("is_donor"), F.col("bib_id"))
+    return {"lowest": F.min(donor), "highest": F.max(donor), "donors": F.count(donor)}
+
+
+def _shared_with_a_donor(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows of those groups that have a donor and another bib to offer it to."""
+    group = Window.partitionBy(*columns)
+    can_match = (F.count("*").over(group) > 1) & F.bool_or("is_donor").over(group)
+    return rows.withColumn("can_match", can_match).where("can_match").drop("can_match")
 
 
 def _under_keys(forms: DataFrame) -> DataFrame:
@@ -177,6 +212,7 @@ def _under_keys(forms: DataFrame) -> DataFrame:
         .withColumn("ignored", F.explode(_ignorable_sets(F.col("likeness"))))
         .where(ignored.bitwiseAND(F.col("gaps")) == F.col("gaps"))
         .withColumn("key", F.xxhash64("form", "ignored", *compared))
+        .drop(*FIELD_BITS)
     )
 
 

@@ -1,10 +1,13 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+TASK_ROWS_SETTING = "spark.shelfsync.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -27,3 +30,13 @@ def start_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share rows that they hold in memory: more rows make more tasks.
+
+    Adaptive execution sizes tasks by compressed bytes, which says little about their memory, and
+    never makes more of them than there are shuffle partitions.
+    """
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / task_rows))

@@ -1,6 +1,7 @@
 """The learned jobs: accuracy on data they have not seen, and no look into the future."""
 
 import random
+import re
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
@@ -11,12 +12,24 @@ from pyspark.sql import functions as F
 
 from shelfsync.models.add_volume import add_volume_forecast
 from shelfsync.models.feed_anomalies import pre_shipment_review, unusual_feed_detection
-from shelfsync.models.matching import missing_number_match
+from shelfsync.models.matching import closest_donors, describe_bibs, missing_number_match
 from shelfsync.models.recovery import FEATURES, loss_examples, recovery_likelihood
+from shelfsync.operators import skew
 from shelfsync.policy import DEFAULT_POLICY
+from shelfsync.session import TASK_ROWS_SETTING
 from shelfsync.sources.catalog import open_catalog
 from shelfsync.specs import spec_sql
-from tests.support import duck, entry, item, records, tuples, write_catalog
+from shelfsync.storage.scratch import materialize
+from tests.support import (
+    duck,
+    entry,
+    executed_plan,
+    item,
+    records,
+    session_settings,
+    tuples,
+    write_catalog,
+)
 
 FIRST_DAY = date(2024, 9, 2)
 
@@ -165,6 +178,43 @@ class TestMatching:
         assert tuples(matches, "bib_id", "match_bib_id") == [(4, 2)]
 
 
+@pytest.fixture(scope="module")
+def alike_bibs(spark, tmp_path_factory):
+    """Made-up records from so few words that most of them resemble some others."""
+    chance = random.Random(0)
+    words = ["garden", "winter", "river", "stone", "night", "glass", "harbour", "letters"]
+    fields = [
+        ["Adams, Mark", "Anna Müller", "Brown, Tom", None],
+        [2001, 2002, 2003, None],
+        ["book", "video", None],
+    ]
+    titles = [" ".join(chance.sample(words, chance.randint(1, 4))) for _ in range(200)]
+    rows = [(no, title, *map(chance.choice, fields)) for no, title in enumerate(titles)]
+    source = write_catalog(tmp_path_factory.mktemp("alike"), bibs=rows)
+    bibs = open_catalog(spark, source)["bibs"].withColumn("is_donor", F.col("bib_id") % 3 > 0)
+    return materialize(describe_bibs(bibs), "described-bibs")
+
+
+class TestMatchingAtScale:
+    def test_forms_are_shuffled_once_into_bounded_tasks_and_keys_never(self, spark, alike_bibs):
+        with session_settings(spark, {TASK_ROWS_SETTING: "50"}):
+            plan = executed_plan(closest_donors(alike_bibs))
+        shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#.*?, (\d+)\)", plan)
+        assert [column for column, _ in shuffles] == ["bib_id", "form"]
+        assert 50 * int(shuffles[1][1]) >= alike_bibs.select(F.explode("forms")).count()
+
+    @pytest.mark.parametrize("listed_keys", [skew.MAX_LISTED_KEYS, 0])
+    def test_frequent_titles_are_spread_over_tasks_and_match_the_same(
+        self, spark, alike_bibs, monkeypatch, listed_keys
+    ):
+        expected = tuples(closest_donors(alike_bibs))
+        monkeypatch.setattr(skew, "MAX_LISTED_KEYS", listed_keys)
+        with session_settings(spark, {skew.HOT_KEY_SETTING: "10"}):
+            spread = closest_donors(alike_bibs)
+        assert "Exchange hashpartitioning(key" in executed_plan(spread)
+        assert tuples(spread) == expected != []
+
+
 class TestUnusualFeeds:
     def test_each_kind_of_accident_is_flagged_and_nothing_else(self, spark, tmp_path):
         chance = random.Random(0)
