@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfsync.operators.skew import MAX_BROADCAST_ROWS
-from shelfsync.session import shuffle_partitions
+from shelfsync.session import shuffle_partitions, tasks_for
 from shelfsync.storage.paths import SharedPath
 from shelfsync.storage.tables import (
     KeyedTable,
@@ -24,6 +24,16 @@ from shelfsync.storage.tables import (
 )
 
 
+def unseen_events(events: DataFrame, size: int, seen: DataFrame) -> DataFrame:
+    """One copy of each of ``size`` events, unless a stored table has its ``history_id``.
+
+    Copies are dropped after the shuffle. Before it, a task would hold all events that it reads.
+    """
+    tasks = tasks_for(events.sparkSession, size + seen.count())
+    distinct = events.repartition(tasks, "history_id").dropDuplicates(["history_id"])
+    return distinct.join(seen, "history_id", "left_anti")
+
+
 class EventLog:
     """History events, each ``history_id`` once, in one partition per ``change_date``.
 
@@ -45,11 +55,11 @@ class EventLog:
         """
         events = events.withColumn("change_date", F.col("changed_at").cast("date"))
         extent = [F.min("history_id"), F.max("history_id"), F.collect_set("change_date")]
-        lowest, highest, days = events.select(extent).first()
+        size, lowest, highest, days = events.select(F.count("*"), *extent).first()
         if days:
             seen = self.read(days).where(F.col("history_id").between(lowest, highest))
-            fresh = events.dropDuplicates(["history_id"]).join(seen, "history_id", "left_anti")
-            in_order = in_even_ranges(fresh.select(self._schema.names), "change_date", "history_id")
+            fresh = unseen_events(events, size, seen).select(self._schema.names)
+            in_order = in_even_ranges(fresh, "change_date", "history_id", size=size)
             append(in_order, self._folder, "change_date")
         return days
 

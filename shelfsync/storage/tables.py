@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfsync.session import shuffle_partitions
+from shelfsync.session import shuffle_partitions, tasks_for
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch
 
@@ -43,12 +43,15 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def in_even_ranges(rows: DataFrame, *columns: str) -> DataFrame:
+def in_even_ranges(rows: DataFrame, *columns: str, size: int = 0) -> DataFrame:
     """Rows cut into sorted ranges of about equal size, ready for a partitioned write.
 
     With the partition columns first, a small partition gets one file and a large one many writers.
+    If the number of rows is given as ``size``, many rows make more ranges instead of larger ones.
     """
     ranges = shuffle_partitions(rows.sparkSession)
+    if size:
+        ranges = max(ranges, tasks_for(rows.sparkSession, size))
     return rows.repartitionByRange(ranges, *columns).sortWithinPartitions(*columns)
 
 

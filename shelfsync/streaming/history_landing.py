@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from shelfsync.session import tasks_for
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.sources.schemas import SCHEMAS
-from shelfsync.storage.partitions import EventLog
+from shelfsync.storage.partitions import EventLog, unseen_events
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch
 from shelfsync.storage.tables import append, read_partitions
@@ -31,11 +32,12 @@ class HistoryLanding(StreamJob):
         is_usable = F.col("item_id").isNotNull() & F.col("changed_at").isNotNull()
         self._landed.add(batch.where(is_usable))
         damaged = batch.where(~is_usable)
-        lowest, highest = damaged.select(F.min("history_id"), F.max("history_id")).first()
+        extent = [F.min("history_id"), F.max("history_id")]
+        size, lowest, highest = damaged.select(F.count("*"), *extent).first()
         if lowest is not None:
             seen = self.quarantine().where(F.col("history_id").between(lowest, highest))
-            fresh = damaged.dropDuplicates(["history_id"]).join(seen, "history_id", "left_anti")
-            append(fresh, self.folder / "quarantine")
+            fresh = unseen_events(damaged, size, seen)
+            append(fresh.hint("rebalance"), self.folder / "quarantine")
 
     def landed(self) -> DataFrame:
         """The landed events; a filter on ``change_date`` reads only those days."""
@@ -46,16 +48,19 @@ class HistoryLanding(StreamJob):
         return read_partitions(self.folder / "quarantine", _QUARANTINED)
 
     def result(self) -> DataFrame:
-        set_aside = self.quarantine().select("change_date")
+        events = self.landed().select("change_date", "item_id")
+        # Nearly every event is a pair of day and item of its own, which a task must remember.
+        landed = (
+            events.repartition(tasks_for(self.spark, events.count()), *events.columns)
+            .groupBy("change_date")
+            .agg(F.count("*").alias("landed_rows"), F.count_distinct("item_id").alias("item_count"))
+        )
+        set_aside = self.quarantine().select("change_date", F.lit(1).alias("quarantined_rows"))
+        counts = ["landed_rows", "quarantined_rows", "item_count"]
         return (
-            self.landed()
-            .unionByName(set_aside, allowMissingColumns=True)
+            landed.unionByName(set_aside, allowMissingColumns=True)
             .groupBy("change_date")
-            .agg(
-                F.count("item_id").alias("landed_rows"),
-                F.count_if(F.col("item_id").isNull()).alias("quarantined_rows"),
-                F.count_distinct("item_id").alias("item_count"),
-            )
+            .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
         )
 
 

@@ -13,7 +13,7 @@ from shelfsync.sources.catalog import Catalog
 from shelfsync.sources.parquet import stored_columns
 from shelfsync.sources.schemas import SCHEMAS, conform, require_columns
 from shelfsync.storage.paths import Location, SharedPath
-from shelfsync.storage.scratch import temporary_folder
+from shelfsync.storage.scratch import temporary_folder, write_new
 
 DEFAULT_BATCHES = 3
 
@@ -70,12 +70,12 @@ class StreamJob(ABC):
         """
         periods = _with_arrival_period(conform(self.table, catalog[self.table]), batches)
         with temporary_folder(self.spark, "backfill") as scratch:
-            staged, inbox = scratch / "staged", scratch / "inbox"
-            periods.write.parquet(str(staged), partitionBy="period")
-            inbox.make_folder()
+            # A write that is partitioned by period would make every task sort all that it reads.
+            staged, inbox = write_new(periods, scratch / "staged"), scratch / "inbox"
             for period in range(batches):
-                if (arrivals := staged / f"period={period}").exists():
-                    arrivals.rename(inbox / str(period))
+                arrivals = staged.where(F.col("period") == period).drop("period")
+                if not arrivals.isEmpty():
+                    arrivals.write.parquet(str(inbox / str(period)))
                     stream = read_inbox(self.spark, inbox, self.table)
                     self.start(stream, scratch / "checkpoint").awaitTermination()
         return self.result()

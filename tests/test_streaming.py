@@ -2,19 +2,21 @@
 
 import json
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from shelfsync.schedule import DEFAULT_SINCE
-from shelfsync.session import SHUFFLE_PARTITIONS
+from shelfsync.session import SHUFFLE_PARTITIONS, TASK_ROWS_SETTING
 from shelfsync.sources.catalog import open_catalog
 from shelfsync.storage import partitions, tables
 from shelfsync.storage.paths import SharedPath
 from shelfsync.streaming import unrecovered_losses
-from shelfsync.streaming.history_landing import HistoryLanding
+from shelfsync.streaming.history_landing import HistoryLanding, stream_history_landing
 from shelfsync.streaming.holding_flips import HoldingFlips
 from shelfsync.streaming.job import read_inbox
 from shelfsync.streaming.lookback_counts import LookbackCounts
@@ -142,6 +144,55 @@ def test_what_a_killed_writer_left_behind_is_not_landed_as_well(inbox, folder, t
     assert job.landed().count() == 1
 
 
+def tasks_before_any_aggregation(rows) -> int:
+    """The number of tasks that stored rows are dealt to, which must not have been grouped yet."""
+    first_shuffle = executed_plan(rows).split("FileScan")[0].rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in first_shuffle
+    return int(re.search(r", (\d+)\)", first_shuffle)[1])
+
+
+def test_a_large_batch_is_landed_and_counted_by_more_tasks_not_larger_ones(
+    spark, inbox, folder, tmp_path
+):
+    job = HistoryLanding(folder)
+    rows = [event(no % 300, 1, 2, NOON) for no in range(400)]
+    damaged = [event(None, 1, 2, NOON), event(1, 1, 2, None, loaded_at=NOON)]
+    with session_settings(spark, {TASK_ROWS_SETTING: "10"}):
+        inbox.deliver(job, rows + rows[:20] + 2 * damaged)
+        counts = job.result()
+    files = (tmp_path / "state" / "landed").rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) <= 20
+    assert tasks_before_any_aggregation(counts) >= 40
+    assert tuples(counts) == [(None, 0, 1, 0), (NOON.date(), 400, 1, 300)]
+
+
+def test_copies_are_dropped_in_tasks_sized_for_the_batch_and_what_was_seen(spark, tmp_path):
+    rows = [event(no, 1, 2, NOON) for no in range(200)]
+    events, seen = (
+        open_catalog(spark, write_catalog(tmp_path / name, item_history=own))["item_history"]
+        for name, own in {"batch": rows[100:] * 2, "seen": rows[:150]}.items()
+    )
+    with session_settings(spark, {TASK_ROWS_SETTING: "10"}):
+        fresh = partitions.unseen_events(events, 200, seen)
+    assert tasks_before_any_aggregation(fresh) >= 35
+    assert tuples(fresh) == [tuple(row.values()) for row in rows[150:]]
+
+
+def test_a_backfill_stages_its_batches_without_sorting_them(spark, folder, tmp_path, monkeypatch):
+    rows = [event(no, 1, 2, NOON + timedelta(days=no % 2)) for no in range(6)]
+    source = write_catalog(tmp_path / "catalog", item_history=rows)
+    sorted_by, write = set(), DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        sorted_by.update(options.get("partitionBy", []))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    counts = stream_history_landing(spark, source, batches=2, state_dir=folder)
+    assert sorted_by == {"change_date"}
+    assert_matches_spec(counts, "stream_history_landing", source)
+
+
 def test_a_folder_refuses_settings_that_its_tables_were_not_made_with(folder):
     WeedingSessions(folder)
     with pytest.raises(ValueError, match="use a new folder"):
