@@ -1,7 +1,7 @@
 """The add and delete rules applied to many past nights in one plan.
 
-Most copies did not change in the period. They are reduced to a few rows per title, and only titles
-that could be in a feed are repeated for each night.
+A row stands for a span of nights, ``from_run`` to ``to_run``, in which a copy or a title stayed the
+same. So rows grow with the changes, not with the nights, until a title is known to be in a feed.
 """
 
 from datetime import date, timedelta
@@ -20,16 +20,30 @@ from shelfsync.schedule import LOOKBACK_DAYS, RUN_HOUR, reference_date, run_star
 from shelfsync.sources.catalog import Catalog
 
 _KIND_OF_COPY = ["is_terminal", "is_active", "is_deleted", "is_ill", "record_status"]
+_SPAN = ["from_run", "to_run"]
 
 
 def replayed_title_changes(catalog: Catalog, first: date, last: date, policy: Policy) -> DataFrame:
     """``run_date``, title and ``operation`` of both feeds of every night from first to last."""
-    nights = F.sequence(calendar_day(first), calendar_day(last))
-    is_recovered = is_usable(policy) & F.array_contains("recovery_runs", F.col("run_date"))
+    return (
+        _titles_as_they_stood(catalog, first, last, policy)
+        # The lookback only moves on, so a span that sends nothing on its first night never does.
+        .where(_is_added("from_run") | _is_dropped("from_run"))
+        .withColumn("run_date", F.explode(F.sequence(*_SPAN)))
+        .withColumns({ADD: _is_added("run_date"), DELETE: _is_dropped("run_date")})
+        .unpivot([*TITLE, "run_date"], [ADD, DELETE], "operation", "is_sent")
+        .where("is_sent")
+        .drop("is_sent")
+    )
+
+
+def _titles_as_they_stood(catalog: Catalog, first: date, last: date, policy: Policy) -> DataFrame:
+    """``acquired_at``, ``dropped_at`` and ``is_recovered`` per span of titles that may be sent."""
+    is_recovered = is_usable(policy) & F.array_contains("recovery_runs", F.col("from_run"))
     # Copies of one kind are merged into a row that the rules read like a single copy.
     copies = (
         classified_items(catalog, policy, _items_as_they_stood(catalog, first, last, policy))
-        .groupBy(*TITLE, "run_date", *_KIND_OF_COPY)
+        .groupBy(*TITLE, *_SPAN, *_KIND_OF_COPY)
         .agg(
             F.min("first_available_at").alias("first_available_at"),
             F.max("record_status_at").alias("record_status_at"),
@@ -38,53 +52,61 @@ def replayed_title_changes(catalog: Catalog, first: date, last: date, policy: Po
     )
     # An old copy that was active throughout rules out everything but a recovery.
     is_old = F.col("first_available_at") < midnight(reference_date(first))
-    anchors = F.count_if(F.col("run_date").isNull() & F.col("is_active") & is_old)
+    throughout = F.datediff("to_run", "from_run") == (last - first).days
+    anchors = F.count_if(throughout & F.col("is_active") & is_old)
     title = Window.partitionBy(TITLE)
     is_open = (anchors.over(title) == 0) | F.bool_or("is_recovered").over(title)
-
-    own_nights = F.when(F.col("run_date").isNull(), nights).otherwise(F.array("run_date"))
-    since = F.date_sub("run_date", LOOKBACK_DAYS).cast("timestamp_ntz")
+    copies = copies.withColumns({"is_open": is_open, "turns": F.collect_set("from_run").over(title)})
     return (
-        copies.withColumn("is_open", is_open)
-        .where("is_open")
-        .withColumn("run_date", F.explode(own_nights))
-        .groupBy(*TITLE, "run_date")
+        _split_spans(copies.where("is_open"), F.col("turns"))
+        .groupBy(*TITLE, *_SPAN)
         .agg(
-            ((acquired_at(policy) >= since) | F.bool_or("is_recovered")).alias(ADD),
-            (dropped_at() >= since).alias(DELETE),
+            acquired_at(policy).alias("acquired_at"),
+            dropped_at().alias("dropped_at"),
+            F.bool_or("is_recovered").alias("is_recovered"),
         )
-        .unpivot([*TITLE, "run_date"], [ADD, DELETE], "operation", "is_sent")
-        .where("is_sent")
-        .drop("is_sent")
     )
 
 
 def _items_as_they_stood(catalog: Catalog, first: date, last: date, policy: Policy) -> DataFrame:
-    """Each changed item once per ``run_date`` as it was then; any other once, with a null date."""
-    start, run = wall_clock(run_start(first)), _start_of(F.col("run_date"))
+    """Each item once per span as it was then. Its spans reach from its arrival to the last run."""
     is_deleted = F.col("record_status") == deleted_status(catalog, policy)
-    has_changed = (
-        F.col("later_statuses").isNotNull()
-        | F.col("recovery_runs").isNotNull()
-        | (F.greatest("first_available_at", "deleted_at") > start)
+    arrival = F.greatest(_next_run(F.col("first_available_at")), calendar_day(first))
+    turns = F.concat(
+        F.array(_next_run(F.col("deleted_at"))),
+        _nights_after(F.col("later_statuses.last_run")),
+        F.coalesce("recovery_runs", F.array()),
+        _nights_after(F.col("recovery_runs")),
     )
-    nights = F.when(has_changed, F.sequence(calendar_day(first), calendar_day(last)))
-    still_ahead = F.filter("later_statuses", lambda change: change["last_run"] >= F.col("run_date"))
-    return (
+    still_ahead = F.filter("later_statuses", lambda change: change["last_run"] >= F.col("from_run"))
+    items = (
         catalog["item_records"]
         .withColumn("deleted_at", F.when(is_deleted, F.col("record_status_at")))
         .join(_later_statuses(catalog, first, last), "item_id", "left")
         .join(_recovery_runs(catalog, first, last, policy), "item_id", "left")
-        .withColumn("run_date", F.explode_outer(nights))
-        .where(~(F.col("first_available_at") > run).eqNullSafe(True))
-        .withColumns(
-            {
-                "item_status": F.coalesce(F.array_min(still_ahead)["status"], "item_status"),
-                "record_status": F.when(
-                    F.col("deleted_at") > run, policy.final_record_status
-                ).otherwise(F.col("record_status")),
-            }
-        )
+        .withColumns({"from_run": arrival, "to_run": calendar_day(last)})
+        .where(F.col("from_run") <= F.col("to_run"))
+    )
+    return _split_spans(items, turns).withColumns(
+        {
+            "item_status": F.coalesce(F.array_min(still_ahead)["status"], "item_status"),
+            "record_status": F.when(
+                F.col("deleted_at") > _start_of(F.col("from_run")), policy.final_record_status
+            ).otherwise(F.col("record_status")),
+        }
+    )
+
+
+def _split_spans(rows: DataFrame, turns: Column) -> DataFrame:
+    """Repeat each row for the parts of its span; a new part begins on each night in ``turns``."""
+    within = F.filter(turns, lambda night: night.between(F.col("from_run"), F.col("to_run")))
+    next_start = F.get("starts", F.col("part") + 1)
+    return (
+        rows.withColumn("starts", F.sort_array(F.array_union(F.array("from_run"), within)))
+        .drop("from_run")
+        .select("*", F.posexplode("starts").alias("part", "from_run"))
+        .withColumn("to_run", F.coalesce(F.date_sub(next_start, 1), "to_run"))
+        .drop("starts", "part")
     )
 
 
@@ -116,6 +138,22 @@ def _recovery_runs(catalog: Catalog, first: date, last: date, policy: Policy) ->
     )
 
 
+def _is_added(run_date: str) -> Column:
+    return (F.col("acquired_at") >= _since(run_date)) | F.col("is_recovered")
+
+
+def _is_dropped(run_date: str) -> Column:
+    return F.col("dropped_at") >= _since(run_date)
+
+
+def _since(run_date: str) -> Column:
+    return F.date_sub(run_date, LOOKBACK_DAYS).cast("timestamp_ntz")
+
+
+def _nights_after(nights: Column) -> Column:
+    return F.transform(F.coalesce(nights, F.array()), lambda night: F.date_add(night, 1))
+
+
 def _start_of(run_date: Column) -> Column:
     return run_date.cast("timestamp_ntz") + interval(timedelta(hours=RUN_HOUR))
 
