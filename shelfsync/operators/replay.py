Hold fewer rows in each task of feed_replay

Symptom: feed_replay's tasks held a sort and a hash table of nearly all their copies, and later a row for every night of every line, so large inputs spill.
Evidence: on 0.11 GB, merging copies by kind only reduced 1.60M rows to 1.29M yet took 103 MB a task, and the join with the archive took 88 MB.
Fix: merge copies for hot bibs only, size both shuffles of the copies by row count, and keep spans of nights through the joins until the lines are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1567 -> 745 s, shuffle 6.57 -> 1.59 GB, spill 1.68 -> 0.00 GB, read 1.39 -> 1.71 GB, longest task 39 -> 9 s, peak JVM execution memory of a task 882 -> 302 MB; at 6 GB of input CPU 5903 -> 2792 s, shuffle 39.99 -> 9.58 GB, spill 11.15 -> 0.00 GB, read 8.32 -> 10.25 GB, longest task 45 -> 17 s, peak JVM execution memory of a task 2266 -> 671 MB; with hot keys, at 1 GB of input CPU 1195 -> 710 s, shuffle 5.48 -> 1.48 GB, spill 1.26 -> 0.00 GB, read 1.37 -> 1.68 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 882 -> 302 MB.

@@ -1,9 +1,10 @@
 """The add and delete rules applied to many past nights in one plan.
 
 A row stands for a span of nights, ``from_run`` to ``to_run``, in which a copy or a title stayed the
-same. So rows grow with the changes, not with the nights, until a title is known to be in a feed.
+same. So rows grow with the changes, not with the nights, until the feeds' lines are written.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +14,12 @@ from shelfsync.functions.statuses import is_usable, status_in
 from shelfsync.functions.times import calendar_day, interval, midnight, wall_clock
 from shelfsync.operators.history import EVENT_ORDER
 from shelfsync.operators.items import classified_items, deleted_status
+from shelfsync.operators.skew import EVERY_KEY, HotKeys, hot_keys
 from shelfsync.operators.titles import TITLE, acquired_at, dropped_at
 from shelfsync.policy import Policy
 from shelfsync.receiver import ADD, DELETE
 from shelfsync.schedule import LOOKBACK_DAYS, RUN_HOUR, reference_date, run_start
+from shelfsync.session import tasks_for
 from shelfsync.sources.catalog import Catalog
 
 _KIND_OF_COPY = ["is_terminal", "is_active", "is_deleted", "is_ill", "record_status"]
@@ -24,51 +27,82 @@ _SPAN = ["from_run", "to_run"]
 
 
 def replayed_title_changes(catalog: Catalog, first: date, last: date, policy: Policy) -> DataFrame:
-    """``run_date``, title and ``operation`` of both feeds of every night from first to last."""
+    """Title and ``operation`` of both feeds from first to last, per span of nights that send it."""
     return (
         _titles_as_they_stood(catalog, first, last, policy)
         # The lookback only moves on, so a span that sends nothing on its first night never does.
-        .where(_is_added("from_run") | _is_dropped("from_run"))
-        .withColumn("run_date", F.explode(F.sequence(*_SPAN)))
-        .withColumns({ADD: _is_added("run_date"), DELETE: _is_dropped("run_date")})
-        .unpivot([*TITLE, "run_date"], [ADD, DELETE], "operation", "is_sent")
-        .where("is_sent")
-        .drop("is_sent")
+        .where(_is_added(F.col("from_run")) | _is_dropped(F.col("from_run")))
+        .withColumns({ADD: _last_night(_is_added), DELETE: _last_night(_is_dropped)})
+        .unpivot([*TITLE, "from_run"], [ADD, DELETE], "operation", "to_run")
+        .where(F.col("to_run").isNotNull())
+    )
+
+
+def without_overlaps(spans: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The spans of each key, shortened so that they cover the same nights, but each only once."""
+    earlier = Window.partitionBy(*key).orderBy(*_SPAN).rowsBetween(Window.unboundedPreceding, -1)
+    first_uncovered = F.date_add(F.max("to_run").over(earlier), 1)
+    return (
+        spans.select(*key, *_SPAN)
+        .distinct()
+        .withColumn("from_run", F.greatest("from_run", first_uncovered))
+        .where(F.col("from_run") <= F.col("to_run"))
     )
 
 
 def _titles_as_they_stood(catalog: Catalog, first: date, last: date, policy: Policy) -> DataFrame:
     """``acquired_at``, ``dropped_at`` and ``is_recovered`` per span of titles that may be sent."""
+    # Both shuffles of all copies end in a sort, so their tasks are sized by rows.
+    tasks = tasks_for(catalog.spark, catalog["item_records"].count())
+    items = _items_as_they_stood(catalog, first, last, policy, tasks)
     is_recovered = is_usable(policy) & F.array_contains("recovery_runs", F.col("from_run"))
-    # Copies of one kind are merged into a row that the rules read like a single copy.
-    copies = (
-        classified_items(catalog, policy, _items_as_they_stood(catalog, first, last, policy))
-        .groupBy(*TITLE, *_SPAN, *_KIND_OF_COPY)
-        .agg(
-            F.min("first_available_at").alias("first_available_at"),
-            F.max("record_status_at").alias("record_status_at"),
-            (F.count_if(is_recovered) > 0).alias("is_recovered"),
-        )
-    )
-    # An old copy that was active throughout rules out everything but a recovery.
+    copies = classified_items(catalog, policy, items).withColumn("is_recovered", is_recovered)
+    copies = _merge_hot_copies(copies, hot_keys(catalog["item_records"], "bib_id"))
+    # An old copy that was active throughout rules out everything but a recovery, and for that the
+    # title's other copies are not needed.
     is_old = F.col("first_available_at") < midnight(reference_date(first))
     throughout = F.datediff("to_run", "from_run") == (last - first).days
     anchors = F.count_if(throughout & F.col("is_active") & is_old)
-    title = Window.partitionBy(TITLE)
-    is_open = (anchors.over(title) == 0) | F.bool_or("is_recovered").over(title)
-    copies = copies.withColumns({"is_open": is_open, "turns": F.collect_set("from_run").over(title)})
+    title, is_open = Window.partitionBy(TITLE), F.col("is_open")
+    # Spans outnumber copies, and these tasks aggregate as well as sort, so each takes half as many.
+    deciding = (
+        copies.repartition(2 * tasks, *TITLE)
+        .withColumn("is_open", anchors.over(title) == 0)
+        .where(is_open | F.col("is_recovered"))
+        .withColumn("turns", F.collect_set("from_run").over(title))
+    )
     return (
-        _split_spans(copies.where("is_open"), F.col("turns"))
-        .groupBy(*TITLE, *_SPAN)
+        _split_spans(deciding, F.col("turns"))
+        .groupBy(*TITLE, *_SPAN, "is_open")
         .agg(
-            acquired_at(policy).alias("acquired_at"),
-            dropped_at().alias("dropped_at"),
+            F.when(is_open, acquired_at(policy)).alias("acquired_at"),
+            F.when(is_open, dropped_at()).alias("dropped_at"),
             F.bool_or("is_recovered").alias("is_recovered"),
         )
     )
 
 
-def _items_as_they_stood(catalog: Catalog, first: date, last: date, policy: Policy) -> DataFrame:
+def _merge_hot_copies(copies: DataFrame, hot: HotKeys) -> DataFrame:
+    """Merge a hot bib's copies of one kind into a row that the rules read like a single copy.
+
+    Other titles have few copies, so merging them would make a task hold nearly all that it reads.
+    """
+    is_hot = F.lit(True) if hot == EVERY_KEY else F.col("bib_id").isin(hot)
+    merged = (
+        copies.where(is_hot)
+        .groupBy(*TITLE, *_SPAN, *_KIND_OF_COPY)
+        .agg(
+            F.min("first_available_at").alias("first_available_at"),
+            F.max("record_status_at").alias("record_status_at"),
+            F.bool_or("is_recovered").alias("is_recovered"),
+        )
+    )
+    return copies.where(~is_hot).select(merged.columns).union(merged)
+
+
+def _items_as_they_stood(
+    catalog: Catalog, first: date, last: date, policy: Policy, tasks: int
+) -> DataFrame:
     """Each item once per span as it was then. Its spans reach from its arrival to the last run."""
     is_deleted = F.col("record_status") == deleted_status(catalog, policy)
     arrival = F.greatest(_next_run(F.col("first_available_at")), calendar_day(first))
@@ -79,11 +113,14 @@ def _items_as_they_stood(catalog: Catalog, first: date, last: date, policy: Poli
         _nights_after(F.col("recovery_runs")),
     )
     still_ahead = F.filter("later_statuses", lambda change: change["last_run"] >= F.col("from_run"))
+    statuses = _later_statuses(catalog, first, last, tasks)
+    recoveries = _recovery_runs(catalog, first, last, policy, tasks)
     items = (
         catalog["item_records"]
         .withColumn("deleted_at", F.when(is_deleted, F.col("record_status_at")))
-        .join(_later_statuses(catalog, first, last), "item_id", "left")
-        .join(_recovery_runs(catalog, first, last, policy), "item_id", "left")
+        .repartition(tasks, "item_id")
+        .join(statuses, "item_id", "left")
+        .join(recoveries, "item_id", "left")
         .withColumns({"from_run": arrival, "to_run": calendar_day(last)})
         .where(F.col("from_run") <= F.col("to_run"))
     )
@@ -110,7 +147,7 @@ def _split_spans(rows: DataFrame, turns: Column) -> DataFrame:
     )
 
 
-def _later_statuses(catalog: Catalog, first: date, last: date) -> DataFrame:
+def _later_statuses(catalog: Catalog, first: date, last: date, tasks: int) -> DataFrame:
     """Per item, the ``status`` that its first change after each run left; one entry per night."""
     last_run = F.least(F.date_sub(_next_run(F.col("changed_at")), 1), calendar_day(last))
     return (
@@ -119,12 +156,15 @@ def _later_statuses(catalog: Catalog, first: date, last: date) -> DataFrame:
         .where(F.col("old_item_status").isNotNull())
         .groupBy("item_id", last_run.alias("last_run"))
         .agg(F.min_by("old_item_status", F.struct(*EVENT_ORDER)).alias("status"))
+        .repartition(tasks, "item_id")
         .groupBy("item_id")
         .agg(F.collect_list(F.struct("last_run", "status")).alias("later_statuses"))
     )
 
 
-def _recovery_runs(catalog: Catalog, first: date, last: date, policy: Policy) -> DataFrame:
+def _recovery_runs(
+    catalog: Catalog, first: date, last: date, policy: Policy, tasks: int
+) -> DataFrame:
     """Per item, the nights on which one of its recoveries was both loaded and recent."""
     earliest = F.greatest(_next_run(F.col("loaded_at")), calendar_day(first))
     changed_on = F.col("changed_at").cast("date")
@@ -135,18 +175,24 @@ def _recovery_runs(catalog: Catalog, first: date, last: date, policy: Policy) ->
         .select("item_id", F.explode(F.when(earliest <= latest, F.sequence(earliest, latest))))
         .groupBy("item_id")
         .agg(F.collect_set("col").alias("recovery_runs"))
+        .repartition(tasks, "item_id")
     )
 
 
-def _is_added(run_date: str) -> Column:
+def _last_night(is_sent: Callable[[Column], Column]) -> Column:
+    """A span's last night that sends, if any. All its nights before that one send too."""
+    return F.array_max(F.filter(F.sequence(*_SPAN), is_sent))
+
+
+def _is_added(run_date: Column) -> Column:
     return (F.col("acquired_at") >= _since(run_date)) | F.col("is_recovered")
 
 
-def _is_dropped(run_date: str) -> Column:
+def _is_dropped(run_date: Column) -> Column:
     return F.col("dropped_at") >= _since(run_date)
 
 
-def _since(run_date: str) -> Column:
+def _since(run_date: Column) -> Column:
     return F.date_sub(run_date, LOOKBACK_DAYS).cast("timestamp_ntz")
 
 

@@ -11,7 +11,7 @@ from shelfsync.operators.feeds import FEED, FEED_ENTRY, with_sent_numbers
 from shelfsync.operators.items import tenant_items
 from shelfsync.operators.ledger import HOLDING, intact_lines
 from shelfsync.operators.numbers import feed_number, smallest_numbers
-from shelfsync.operators.replay import replayed_title_changes
+from shelfsync.operators.replay import replayed_title_changes, without_overlaps
 from shelfsync.operators.skew import broadcast_if_few
 from shelfsync.operators.titles import TITLE
 from shelfsync.policy import DEFAULT_POLICY, Policy
@@ -51,16 +51,18 @@ def feed_replay(
     first_run = first_run or last_run - timedelta(_REPLAYED_NIGHTS - 1)
     if first_run > last_run:
         raise ValueError(f"The first run, {first_run}, is after the last, {last_run}")
-    catalog, line = open_catalog(spark, source), ["run_date", *FEED_ENTRY]
+    catalog = open_catalog(spark, source)
     changes = replayed_title_changes(catalog, first_run, last_run, policy)
     in_period = F.col("run_date").between(calendar_day(first_run), calendar_day(last_run))
-    sent = intact_lines(catalog["feed_archive"].where(in_period)).select(line).distinct()
+    sent = intact_lines(catalog["feed_archive"].where(in_period))
+    sent_on = sent.groupBy(FEED_ENTRY).agg(F.collect_set("run_date").alias("sent_on"))
+    was_sent = F.coalesce(F.array_contains("sent_on", F.col("run_date")), F.lit(False))
+    # Spans become nights last, so that no join or aggregation holds a row for every night.
     feeds = (
-        with_sent_numbers(changes, catalog, policy)
-        .select(line)
-        .distinct()
-        .join(sent.withColumn("was_sent", F.lit(True)), line, "left")
-        .select("run_date", *FEED, feed_number(), F.col("was_sent").isNotNull().alias("was_sent"))
+        without_overlaps(with_sent_numbers(changes, catalog, policy), FEED_ENTRY)
+        .join(sent_on, FEED_ENTRY, "left")
+        .withColumn("run_date", F.explode(F.sequence("from_run", "to_run")))
+        .select("run_date", *FEED, feed_number(), was_sent.alias("was_sent"))
     )
     stored = replayed_feeds(folder_or_scratch(spark, output_dir, "replayed-feeds"))
     nights = (first_run + timedelta(night) for night in range((last_run - first_run).days + 1))
