@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,17 @@ from shelfsync.storage.tables import (
 )
 
 
+def event_extent(is_wanted: Column) -> Column:
+    """Aggregate: the wanted events' ``size``, ``lowest`` and ``highest`` id, and ``days``."""
+    history_id = F.when(is_wanted, F.col("history_id"))
+    return F.struct(
+        F.count(F.when(is_wanted, 1)).alias("size"),
+        F.min(history_id).alias("lowest"),
+        F.max(history_id).alias("highest"),
+        F.collect_set(F.when(is_wanted, F.col("changed_at").cast("date"))).alias("days"),
+    )
+
+
 def unseen_events(events: DataFrame, size: int, seen: DataFrame) -> DataFrame:
     """One copy of each of ``size`` events, unless a stored table has its ``history_id``.
 
@@ -48,14 +59,14 @@ class EventLog:
     def exists(self) -> bool:
         return self._folder.exists()
 
-    def add(self, events: DataFrame) -> list[date]:
+    def add(self, events: DataFrame, extent: Row | None = None) -> list[date]:
         """Append the stored batch's unseen events, and return the days of all its events.
 
-        The batch is compared only with its own days and range of ids.
+        The batch is compared only with its own days and range of ids. Finding those takes a pass
+        over the events, unless their ``event_extent`` is given.
         """
         events = events.withColumn("change_date", F.col("changed_at").cast("date"))
-        extent = [F.min("history_id"), F.max("history_id"), F.collect_set("change_date")]
-        size, lowest, highest, days = events.select(F.count("*"), *extent).first()
+        size, lowest, highest, days = extent or events.select(event_extent(F.lit(True))).first()[0]
         if days:
             seen = self.read(days).where(F.col("history_id").between(lowest, highest))
             fresh = unseen_events(events, size, seen).select(self._schema.names)

@@ -1,13 +1,15 @@
 """Landing the status history continuously, each event exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from shelfsync.session import tasks_for
-from shelfsync.sources.catalog import Source, open_catalog
+from shelfsync.sources.catalog import Catalog, Source, open_catalog
 from shelfsync.sources.schemas import SCHEMAS
-from shelfsync.storage.partitions import EventLog, unseen_events
+from shelfsync.storage.partitions import EventLog, event_extent, unseen_events
 from shelfsync.storage.paths import Location, SharedPath
 from shelfsync.storage.scratch import folder_or_scratch
 from shelfsync.storage.tables import append, read_partitions
@@ -16,6 +18,14 @@ from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob
 _QUARANTINED = StructType([*SCHEMAS["item_history"], StructField("change_date", DateType())])
 
 
+class _Batch(NamedTuple):
+    """Stored rows, with the ``event_extent`` of the usable and of the damaged ones."""
+
+    rows: DataFrame
+    usable: Row
+    damaged: Row
+
+
 class HistoryLanding(StreamJob):
     """Appends each event once to a table with one partition per day, or to a quarantine."""
 
@@ -24,19 +34,34 @@ class HistoryLanding(StreamJob):
     def __init__(self, folder: SharedPath):
         super().__init__(folder)
         self._landed = EventLog(folder / "landed", SCHEMAS[self.table].toDDL())
+        self._most_landed: int | None = None
+
+    def backfill(self, catalog: Catalog, batches: int = DEFAULT_BATCHES) -> DataFrame:
+        # A table that starts empty holds at most what arrives, so ``result`` need not count it.
+        self._most_landed = None if self._landed.exists() else 0
+        try:
+            return super().backfill(catalog, batches)
+        finally:
+            self._most_landed = None
 
     def plan(self, events: DataFrame) -> DataFrame:
         return events.withColumn("change_date", F.col("changed_at").cast("date"))
 
-    def write(self, batch: DataFrame) -> None:
-        is_usable = F.col("item_id").isNotNull() & F.col("changed_at").isNotNull()
-        self._landed.add(batch.where(is_usable))
-        damaged = batch.where(~is_usable)
-        extent = [F.min("history_id"), F.max("history_id")]
-        size, lowest, highest = damaged.select(F.count("*"), *extent).first()
+    def store(self, batch: DataFrame, folder: SharedPath) -> _Batch:
+        extents = Observation()
+        usable, damaged = event_extent(_is_usable()), event_extent(~_is_usable())
+        observed = batch.observe(extents, usable.alias("usable"), damaged.alias("damaged"))
+        rows = super().store(observed, folder)
+        return _Batch(rows, **extents.get)
+
+    def write(self, batch: _Batch) -> None:
+        self._landed.add(batch.rows.where(_is_usable()), batch.usable)
+        if self._most_landed is not None:
+            self._most_landed += batch.usable.size
+        size, lowest, highest, _ = batch.damaged
         if lowest is not None:
             seen = self.quarantine().where(F.col("history_id").between(lowest, highest))
-            fresh = unseen_events(damaged, size, seen)
+            fresh = unseen_events(batch.rows.where(~_is_usable()), size, seen)
             append(fresh.hint("rebalance"), self.folder / "quarantine")
 
     def landed(self) -> DataFrame:
@@ -49,9 +74,10 @@ class HistoryLanding(StreamJob):
 
     def result(self) -> DataFrame:
         events = self.landed().select("change_date", "item_id")
+        size = events.count() if self._most_landed is None else self._most_landed
         # Nearly every event is a pair of day and item of its own, which a task must remember.
         landed = (
-            events.repartition(tasks_for(self.spark, events.count()), *events.columns)
+            events.repartition(tasks_for(self.spark, size), *events.columns)
             .groupBy("change_date")
             .agg(F.count("*").alias("landed_rows"), F.count_distinct("item_id").alias("item_count"))
         )
@@ -64,6 +90,10 @@ class HistoryLanding(StreamJob):
         )
 
 
+def _is_usable() -> Column:
+    return F.col("item_id").isNotNull() & F.col("changed_at").isNotNull()
+
+
 def stream_history_landing(
     spark: SparkSession,
     source: Source,

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +42,16 @@ class StreamJob(ABC):
     def plan(self, events: DataFrame) -> DataFrame:
         """The streaming transformation that picks the events and columns for ``write``."""
 
+    def store(self, batch: DataFrame, folder: SharedPath) -> Any:
+        """Store a batch and return what ``write`` gets: by default, the stored rows.
+
+        A job that needs totals of the batch can observe them here, which spares it a pass.
+        """
+        batch.write.parquet(str(folder))
+        return self.spark.read.schema(batch.schema).parquet(str(folder))
+
     @abstractmethod
-    def write(self, batch: DataFrame) -> None:
+    def write(self, batch: Any) -> None:
         """Bring the job's tables up to date with one stored batch. Must be safe to repeat."""
 
     @abstractmethod
@@ -83,8 +91,7 @@ class StreamJob(ABC):
     def _store_and_write(self, batch: DataFrame) -> None:
         """Read the source once, however often the job looks at the batch."""
         with temporary_folder(self.spark, "batch") as stored:
-            batch.write.parquet(str(stored))
-            self.write(self.spark.read.schema(batch.schema).parquet(str(stored)))
+            self.write(self.store(batch, stored))
 
 
 def read_inbox(

@@ -193,6 +193,41 @@ def test_a_backfill_stages_its_batches_without_sorting_them(spark, folder, tmp_p
     assert_matches_spec(counts, "stream_history_landing", source)
 
 
+@pytest.fixture
+def scans_of(spark, monkeypatch):
+    """Tells how often the plans run so far scan a folder whose name begins with some text."""
+    plans, frame = [], type(spark.range(0))
+
+    def record(owner, action, rows_of):
+        run = getattr(owner, action)
+
+        def record_and_run(self, *arguments, **options):
+            plans.append(rows_of(self)._jdf.queryExecution().sparkPlan().toString())
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, record_and_run)
+
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for action in ("collect", "count"):
+        record(frame, action, lambda rows: rows)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield lambda name: len(re.findall(rf"Location: [^\]]*/{name}", "".join(plans)))
+
+
+def test_landing_reads_a_stored_batch_once_for_each_table_that_it_fills(spark, catalog, scans_of):
+    rows = [event(1, 1, 2, NOON), event(None, 1, 2, NOON), event(1, 1, 2, None, loaded_at=NOON)]
+    counts = stream_history_landing(spark, catalog(item_history=2 * rows), batches=1)
+    assert (scans_of("batch-"), scans_of("landed")) == (2, 0)
+    assert tuples(counts) == [(None, 0, 1, 0), (NOON.date(), 1, 1, 1)]
+
+
+def test_landing_takes_batches_that_are_empty_or_all_damaged_or_all_usable(inbox, folder):
+    job, usable, damaged = HistoryLanding(folder), event(1, 1, 2, NOON), event(None, 1, 2, NOON)
+    for rows in ([], [damaged], [usable], [damaged, usable]):
+        inbox.deliver(job, rows)
+    assert tuples(job.result()) == [(NOON.date(), 1, 1, 1)]
+
+
 def test_a_folder_refuses_settings_that_its_tables_were_not_made_with(folder):
     WeedingSessions(folder)
     with pytest.raises(ValueError, match="use a new folder"):
