@@ -1,18 +1,19 @@
 """Lost or missing copies that did not come back within a grace period."""
 
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.functions.statuses import status_in
 from shelfsync.functions.times import interval, time_slot, wall_clock
-from shelfsync.operators.skew import join_summary
+from shelfsync.operators.skew import MAX_BROADCAST_ROWS, join_summary
 from shelfsync.policy import DEFAULT_POLICY, LOST, MISSING, Policy
 from shelfsync.schedule import DEFAULT_RUN_DATE, run_start
 from shelfsync.sources.catalog import Source, open_catalog
 from shelfsync.storage.paths import Location, SharedPath
-from shelfsync.storage.scratch import folder_or_scratch
+from shelfsync.storage.scratch import folder_or_scratch, materialized
 from shelfsync.storage.tables import KeyedTable, read_partitions, write_partitions
 from shelfsync.streaming.job import DEFAULT_BATCHES, StreamJob
 
@@ -25,6 +26,14 @@ _LOSSES = (
 )
 
 
+class _Batch(NamedTuple):
+    """Stored events, with the slots that they fall in and the number of losses among them."""
+
+    rows: DataFrame
+    slots: list[int]
+    loss_count: int
+
+
 class UnrecoveredLosses(StreamJob):
     """Keeps the losses that no later sighting of the copy in circulation has answered in time.
 
@@ -50,15 +59,23 @@ class UnrecoveredLosses(StreamJob):
 
     def plan(self, events: DataFrame) -> DataFrame:
         complete = events.select("history_id", "item_id", "changed_at", "new_item_status").dropna()
-        return complete.withColumn("slot", time_slot(F.col("changed_at"), self._grace))
+        relevant = complete.where(_is_loss() | _is_sighting(self._policy))
+        return relevant.withColumn("slot", time_slot(F.col("changed_at"), self._grace))
+
+    def store(self, batch: DataFrame, folder: SharedPath) -> _Batch:
+        totals = Observation()
+        slots, loss_count = F.collect_set("slot"), F.count_if(_is_loss())
+        observed = batch.observe(totals, slots.alias("slots"), loss_count.alias("loss_count"))
+        rows = super().store(observed, folder)
+        return _Batch(rows, **totals.get)
 
-    def write(self, batch: DataFrame) -> None:
+    def write(self, batch: _Batch) -> None:
         # A batch concerns the sightings of its own slots and the next, and the losses of its own
         # slots and the one before.
-        (slots,) = batch.select(F.collect_set("slot")).first()
-        sightings = self._record_sightings(batch, [*slots, *(slot + 1 for slot in slots)])
+        events, slots, loss_count = batch
+        sightings = self._record_sightings(events, [*slots, *(slot + 1 for slot in slots)])
         old_losses = _unanswered(self._losses.read([*slots, *(slot - 1 for slot in slots)]))
-        new_losses = batch.where(status_in("new_item_status", (LOST, MISSING))).select(
+        new_losses = events.where(_is_loss()).select(
             "history_id",
             "item_id",
             F.col("new_item_status").alias("lost_status"),
@@ -69,8 +86,10 @@ class UnrecoveredLosses(StreamJob):
         losses = new_losses.unionByName(old_losses.withColumn("is_stored", F.lit(True)))
         # Only new losses that are open and stored ones that are now answered need writing.
         is_news = F.col("is_stored") == F.col("is_answered")
-        news = self._with_answers(losses, sightings).where(is_news)
-        self._losses.upsert(news.withColumn("slot", time_slot(F.col("lost_at"), self._grace)))
+        # Both joins need the losses. Stored apart, they are picked from the batch only once.
+        with materialized(losses, "open-losses") as open_losses:
+            news = self._with_answers(open_losses, sightings, loss_count).where(is_news)
+            self._losses.upsert(news.withColumn("slot", time_slot(F.col("lost_at"), self._grace)))
 
     def result(self) -> DataFrame:
         """All unanswered losses, also those whose ``due_at`` is still to come."""
@@ -78,16 +97,20 @@ class UnrecoveredLosses(StreamJob):
 
     def _record_sightings(self, batch: DataFrame, slots: list[int]) -> DataFrame:
         """Store a batch's sightings, and return all that are stored for some slots."""
-        seen = batch.where(status_in("new_item_status", self._policy.circulating))
+        seen = batch.where(_is_sighting(self._policy))
         sightings = _first_and_last(seen, "changed_at", "changed_at")
         write_partitions(sightings, self.folder / "sightings", "slot")
         return read_partitions(self.folder / "sightings", sightings.schema, "slot", slots)
 
-    def _with_answers(self, losses: DataFrame, sightings: DataFrame) -> DataFrame:
+    def _with_answers(self, losses: DataFrame, sightings: DataFrame, new_losses: int) -> DataFrame:
         """Each loss once, with ``is_stored`` and ``is_answered``."""
         slot = time_slot(F.col("lost_at"), self._grace)
         probes = losses.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        wanted = sightings.join(probes.select(_SIGHTING).distinct(), _SIGHTING, "left_semi")
+        keys = probes.select(_SIGHTING).distinct()
+        if new_losses > MAX_BROADCAST_ROWS:
+            # Going by the size of their compressed files, Spark would broadcast millions of keys.
+            keys = keys.hint("merge")
+        wanted = sightings.join(keys, _SIGHTING, "left_semi")
         in_time = (F.col("last") >= F.col("lost_at")) & (F.col("first") <= F.col("due_at"))
         return (
             join_summary(probes, _first_and_last(wanted, "first", "last"), _SIGHTING, "left")
@@ -99,6 +122,14 @@ class UnrecoveredLosses(StreamJob):
         )
 
 
+def _is_loss() -> Column:
+    return status_in("new_item_status", (LOST, MISSING))
+
+
+def _is_sighting(policy: Policy) -> Column:
+    return status_in("new_item_status", policy.circulating)
+
+
 def _unanswered(losses: DataFrame) -> DataFrame:
     return losses.where("not is_answered").drop("is_answered", "slot")
 

@@ -228,6 +228,26 @@ def test_landing_takes_batches_that_are_empty_or_all_damaged_or_all_usable(inbox
     assert tuples(job.result()) == [(NOON.date(), 1, 1, 1)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_stored_batch_is_read_once_for_sightings_and_once_for_losses(
+    spark, catalog, scans_of, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(unrecovered_losses, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = [event(1, 1, 7, NOON), event(2, 1, 10, NOON), event(2, 10, 1, NOON)]
+    rows += [event(None, 1, 7, NOON), event(1, 7, None, NOON), event(1, 7, 1, None, loaded_at=NOON)]
+    source = catalog(item_history=2 * rows)
+    overdue = unrecovered_losses.stream_unrecovered_losses(spark, source, batches=1)
+    assert scans_of("batch-") == 2
+    assert tuples(overdue) == [(rows[0]["history_id"], 1, 7, NOON, NOON + timedelta(days=30))]
+
+
+def test_a_batch_without_losses_or_sightings_changes_nothing(inbox, folder):
+    job = UnrecoveredLosses(folder)
+    for rows in ([], [event(1, 1, 7, NOON)], [event(1, 7, 11, NOON)]):
+        inbox.deliver(job, rows)
+    assert tuples(job.result(), "item_id") == [(1,)]
+
+
 def test_a_folder_refuses_settings_that_its_tables_were_not_made_with(folder):
     WeedingSessions(folder)
     with pytest.raises(ValueError, match="use a new folder"):
